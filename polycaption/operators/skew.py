@@ -1,0 +1,88 @@
+"""An equi-join that stays balanced when one key, or the null key, holds much of a table."""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from polycaption.functions.columns import column
+from polycaption.session import shuffle_partitions
+
+# Hot keys are found in a sample. It steers only where rows are joined, never which rows are.
+SAMPLE_FRACTION = 0.01
+MIN_SAMPLED_ROWS = 20
+# A key is cut so that each piece is about a quarter of an average task.
+PIECES_PER_TASK = 4
+# Any key beyond the hottest thousand holds under 0.1% of its table and is joined unsalted.
+MAX_HOT_KEYS = 1000
+
+
+def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
+    """The non-null keys too frequent for one task, each with the number of pieces it needs."""
+    counts = (
+        rows.select(column(key).alias("key"))
+        .sample(SAMPLE_FRACTION, seed=0)
+        .rollup("key")
+        .count()
+        .where(f"count >= {MIN_SAMPLED_ROWS}")
+        .orderBy(F.desc("count"))
+        .take(MAX_HOT_KEYS + 1)
+    )
+    if not counts:
+        return {}
+    # The rollup's grand total is the largest count.
+    piece_rows = counts[0]["count"] / (PIECES_PER_TASK * shuffle_partitions(rows.sparkSession))
+    return {
+        value: math.ceil(count / piece_rows)
+        for value, count in counts
+        if value is not None and count > piece_rows
+    }
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, key: str, how: str = "left", unique_right: bool = False
+) -> DataFrame:
+    """The rows of ``left.join(right, key, how)``, for an inner or a left join.
+
+    The rows of a hot key are dealt out to several tasks, and its partners on the other side are
+    copied to each of them. Left rows with a null key are dealt out too. ``unique_right`` states
+    that no key repeats on the right, which saves sampling that side.
+
+    Adaptive execution does not cover this: it cannot split the right side of a left join, nor any
+    join that is fed by an aggregate.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
+    value = column(key)
+    right = right.where(value.isNotNull())
+    if how == "inner":
+        left = left.where(value.isNotNull())
+    hot_right = {} if unique_right else hot_keys(right, key)
+    left, right = _deal(left, right, value, hot_keys(left, key), "_left_salt")
+    if not hot_right:
+        return left.join(right, [key, "_left_salt"], how).drop("_left_salt")
+    right, left = _deal(right, left, value, hot_right, "_right_salt")
+    salts = ["_left_salt", "_right_salt"]
+    joined = left.join(right.withColumn("_matched", F.lit(True)), [key, *salts], how)
+    # A copy of a left row may land in a piece without right rows, yet its key is known to match.
+    spurious = F.col("_matched").isNull() & value.isNotNull() & value.isin(list(hot_right))
+    return joined.where(~spurious).drop(*salts, "_matched")
+
+
+def _deal(
+    dealt: DataFrame, copied: DataFrame, key: Column, hot: dict[object, int], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of ``dealt`` one salt, and each row of ``copied`` every salt of its key.
+
+    The salt is the row's input partition. Unlike a hash of the row this separates identical
+    rows, and unlike a random number it is the same when a lost task runs again.
+    """
+    partition = F.spark_partition_id()
+    own = F.when(key.isNull(), partition)
+    if not hot:
+        return dealt.withColumn(salt, own.otherwise(0)), copied.withColumn(salt, F.lit(0))
+    is_hot = key.isin(list(hot))
+    pieces = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))[key]
+    every = F.explode(F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0)))
+    own = own.when(is_hot, F.pmod(partition, pieces)).otherwise(0)
+    return dealt.withColumn(salt, own), copied.withColumn(salt, every)
