@@ -1,0 +1,241 @@
+"""The command line: one subcommand per job."""
+
+import argparse
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
+
+from polycaption.functions.shards import FixedCount, TargetSize
+from polycaption.jobs import corpus, maintenance, reports, translation
+from polycaption.jobs.publishing import Pacing
+from polycaption.operators.shuffle import DEFAULT_SEED
+from polycaption.session import build_session
+from polycaption.sources import matrices, parquet, sinks
+from polycaption.sources.versioned import VersionedTable
+from polycaption.translators import (
+    NeuralTranslator,
+    TranslationSettings,
+    Translator,
+    lexicon_translator,
+)
+from polycaption.translators.neural import DEFAULT_MODEL
+
+
+def translate_requests(spark: SparkSession, args: Namespace) -> None:
+    """Translate the shards of a labelled dataset that a work queue asks for."""
+    report = translation.translate_requests(
+        spark,
+        args.dataset,
+        args.requests,
+        args.output,
+        _translator(spark, args),
+        _settings(args),
+        FixedCount(args.shards),
+        Pacing(args.rows_per_commit, args.rows_per_task),
+    )
+    print(report)
+
+
+def translate_backlog(spark: SparkSession, args: Namespace) -> None:
+    """Translate all unpublished shards of a dataset that has no language labels."""
+    report = translation.translate_backlog(
+        spark,
+        args.dataset,
+        args.listing,
+        args.output,
+        _translator(spark, args),
+        _settings(args),
+        TargetSize(args.shard_size),
+        Pacing(args.rows_per_commit, args.rows_per_task),
+        args.by_file,
+    )
+    print(report)
+
+
+def translate_range(spark: SparkSession, args: Namespace) -> None:
+    """Translate the rows from START up to END of one labelled dataset file."""
+    translation.translate_row_range(
+        spark,
+        args.dataset,
+        args.file,
+        args.start,
+        args.end,
+        args.output,
+        _translator(spark, args),
+        _settings(args),
+    )
+
+
+def merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge two corpora into one deduplicated, shuffled corpus."""
+    corpus.merge_corpora(spark, args.main, args.additional, args.output, args.files, args.seed)
+
+
+def enrich(spark: SparkSession, args: Namespace) -> None:
+    """Attach aesthetic scores to a corpus."""
+    corpus.enrich_corpus(spark, args.corpus, args.scores, args.output, args.files)
+
+
+def assemble(spark: SparkSession, args: Namespace) -> None:
+    """Merge and then enrich, with repeatable rows; resumes after a stop."""
+    folders = (args.main, args.additional, args.scores, args.merged, args.enriched)
+    corpus.assemble_corpus(spark, *folders, args.files, args.seed)
+
+
+def release(spark: SparkSession, args: Namespace) -> None:
+    """Translate, merge and score raw captions; resumes after a stop."""
+    folders = (args.labelled, args.unlabelled, args.scores, args.release)
+    corpus.build_release(spark, *folders, _translator(spark, args), args.files, args.seed)
+
+
+def stats(spark: SparkSession, args: Namespace) -> None:
+    """Print a corpus's row count and its range counts of image size and caption length."""
+    reports.dataset_stats(spark, args.corpus, swap=not args.as_stored)
+
+
+def similarity(spark: SparkSession, args: Namespace) -> None:
+    """Print the image-text similarity deciles of each variant in a folder of .npy matrices."""
+    reports.compare_similarity(matrices.list_matrix_files(spark, args.embeddings), args.skipped)
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Copy many small Parquet files into a few even ones."""
+    sinks.compact_files(spark, args.source, args.output, args.files)
+
+
+def insert(spark: SparkSession, args: Namespace) -> None:
+    """Add the new pairs of a delivery to a versioned corpus, creating it if need be."""
+    delivery = parquet.read_parquet(spark, args.delivery, skip_corrupt=True)
+    maintenance.insert_new_pairs(VersionedTable(spark, args.table), delivery, args.origin)
+
+
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Fill the missing English captions of a versioned corpus."""
+    maintenance.backfill_translations(VersionedTable(spark, args.table), _translator(spark, args))
+
+
+def build_parser() -> ArgumentParser:
+    """The parser of all subcommands. Each is named after its function and sets it as ``run``."""
+    parser = ArgumentParser(prog="polycaption", description="Jobs on image-caption tables.")
+    parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    subcommands = parser.add_subparsers(required=True, metavar="JOB")
+
+    def command(run: Callable[[SparkSession, Namespace], None], *names: str) -> ArgumentParser:
+        job = subcommands.add_parser(
+            run.__name__.replace("_", "-"),
+            help=run.__doc__,
+            description=run.__doc__,
+            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
+        )
+        job.set_defaults(run=run)
+        for name in names:
+            job.add_argument(name)
+        return job
+
+    job = command(translate_requests, "dataset", "requests", "output")
+    job.add_argument("--shards", type=int, default=FixedCount.count, help="shards per file")
+    _add_options(job, _translator_options, _column_options, _pacing_options)
+
+    job = command(translate_backlog, "dataset", "output")
+    job.add_argument("--listing", help="listing of another store whose shards are to be skipped")
+    job.add_argument("--shard-size", type=int, default=TargetSize.size, help="rows per shard")
+    job.add_argument("--by-file", action="store_true", help="commit and look again after each file")
+    _add_options(job, _translator_options, _column_options, _pacing_options)
+
+    job = command(translate_range, "dataset", "file")
+    job.add_argument("start", type=int)
+    job.add_argument("end", type=int)
+    job.add_argument("output")
+    _add_options(job, _translator_options, _column_options)
+
+    _add_options(command(merge, "main", "additional", "output"), _files_option, _seed_option)
+    _add_options(command(enrich, "corpus", "scores", "output"), _files_option)
+    job = command(assemble, "main", "additional", "scores", "merged", "enriched")
+    _add_options(job, _files_option, _seed_option)
+    job = command(release, "labelled", "unlabelled", "scores", "release")
+    _add_options(job, _translator_options, _files_option, _seed_option)
+
+    job = command(stats, "corpus")
+    job.add_argument("--as-stored", action="store_true", help="do not exchange width and height")
+    job = command(similarity, "embeddings")
+    job.add_argument("skipped", help="new folder for the list of files that cannot be used")
+
+    job = command(compact, "source", "output")
+    job.add_argument("--files", type=int, required=True, help="number of files to write")
+    command(insert, "table", "delivery", "origin")
+    _add_options(command(backfill, "table"), _translator_options)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("polycaption").setLevel(logging.INFO)
+    args.run(SparkSession.getActiveSession() or build_session(args.master), args)
+
+
+def _add_options(job: ArgumentParser, *groups: Callable[[ArgumentParser], None]) -> None:
+    for add_group in groups:
+        add_group(job)
+
+
+def _translator_options(job: ArgumentParser) -> None:
+    choice = job.add_mutually_exclusive_group()
+    choice.add_argument("--model", default=DEFAULT_MODEL, help="name or folder of a neural model")
+    choice.add_argument("--lexicon", help="Parquet word list to translate with instead")
+
+
+def _column_options(job: ArgumentParser) -> None:
+    usual = translation.PUBLISHED
+    job.add_argument("--target", default=usual.target, help="language to translate to")
+    job.add_argument("--text-col", default=usual.text_col, help="column to translate")
+    job.add_argument("--language-col", default=usual.language_col, help="column of its language")
+    job.add_argument("--output-col", default=usual.output_col, help="column of the translation")
+    job.add_argument("--batch-size", type=int, help="texts per model call, instead of 10 or 25")
+    job.add_argument(
+        "--max-tokens",
+        type=int,
+        default=usual.unlabelled_max_tokens,
+        help="cap on the translation of a text that has no language label",
+    )
+
+
+def _pacing_options(job: ArgumentParser) -> None:
+    job.add_argument(
+        "--rows-per-commit",
+        type=int,
+        default=Pacing.rows_per_commit,
+        help="about how many rows a restart may have to redo",
+    )
+    job.add_argument(
+        "--rows-per-task", type=int, default=Pacing.rows_per_task, help="rows per Spark task"
+    )
+
+
+def _files_option(job: ArgumentParser) -> None:
+    job.add_argument("--files", type=int, help="files to write, instead of 128 or more by size")
+
+
+def _seed_option(job: ArgumentParser) -> None:
+    job.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the row order")
+
+
+def _translator(spark: SparkSession, args: Namespace) -> Translator:
+    if args.lexicon:
+        return lexicon_translator(parquet.read_parquet(spark, args.lexicon))
+    return NeuralTranslator(args.model)
+
+
+def _settings(args: Namespace) -> TranslationSettings:
+    return TranslationSettings(
+        text_col=args.text_col,
+        language_col=args.language_col,
+        output_col=args.output_col,
+        target=args.target,
+        labelled_batch_size=args.batch_size or TranslationSettings.labelled_batch_size,
+        unlabelled_batch_size=args.batch_size or TranslationSettings.unlabelled_batch_size,
+        unlabelled_max_tokens=args.max_tokens,
+    )

@@ -1,22 +1,23 @@
 """Building a corpus: merging deliveries, attaching scores, and a whole release from raw captions.
 
-Corpus and score folders are read tolerantly: an unreadable file is skipped.
+Corpus and score folders are read tolerantly: an unreadable file is skipped. Outputs are ``n_files``
+files of about equal size; by default 128, and more once the input outgrows that many tasks.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from polycaption.functions.keys import PAIR
 from polycaption.operators.combine import concat_labelled, union_same_columns
 from polycaption.operators.dedup import keep_least, keep_one
 from polycaption.operators.projection import select_columns
 from polycaption.operators.scores import join_scores
-from polycaption.operators.shuffle import DEFAULT_SEED, shuffle_rows
+from polycaption.operators.shuffle import DEFAULT_SEED
 from polycaption.operators.translate import translate_labelled, translate_unlabelled
+from polycaption.session import with_fixed_partitions
 from polycaption.sources.parquet import Paths, read_dataset, read_parquet
 from polycaption.sources.sinks import (
-    DEFAULT_FILES,
+    files_for,
     require_absent,
     write_even,
     write_stage,
@@ -33,7 +34,7 @@ def merge_corpora(
     main: Paths,
     additional: Paths,
     output: str,
-    n_files: int = DEFAULT_FILES,
+    n_files: int | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Write one row per address and caption of two corpora, in random order, and read it back.
@@ -41,17 +42,18 @@ def merge_corpora(
     Which copy of a pair is kept is open, and neither corpus has priority.
     """
     require_absent(spark, output)
-    unique = keep_one(_read_both(spark, main, additional))
-    return write_table(shuffle_rows(unique, PAIR, n_files, seed), output)
+    session = with_fixed_partitions(spark, n_files or files_for(spark, main, additional))
+    merged = write_table(keep_one(_read_both(session, main, additional), shuffle_seed=seed), output)
+    return spark.read.schema(merged.schema).parquet(output)
 
 
 def enrich_corpus(
-    spark: SparkSession, corpus: Paths, scores: Paths, output: str, n_files: int = DEFAULT_FILES
+    spark: SparkSession, corpus: Paths, scores: Paths, output: str, n_files: int | None = None
 ) -> DataFrame:
     """Write the corpus with the ``prediction`` of every matching score, and read it back."""
     require_absent(spark, output)
     rows, known = (read_parquet(spark, paths, skip_corrupt=True) for paths in (corpus, scores))
-    return write_even(join_scores(rows, known), output, n_files)
+    return write_even(join_scores(rows, known), output, n_files or files_for(spark, corpus))
 
 
 def assemble_corpus(
@@ -61,7 +63,7 @@ def assemble_corpus(
     scores: Paths,
     merged: str,
     enriched: str,
-    n_files: int = DEFAULT_FILES,
+    n_files: int | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Merge into ``merged``, then enrich into ``enriched``, which is read back.
@@ -69,13 +71,13 @@ def assemble_corpus(
     The least copy of each pair is kept, so the same inputs always give the same rows. A restart
     skips a stage that is finished.
     """
-    recipe = {"main": main, "additional": additional, "n_files": n_files, "seed": seed}
-    write_stage(
-        spark,
-        merged,
-        recipe,
-        lambda: shuffle_rows(keep_least(_read_both(spark, main, additional)), PAIR, n_files, seed),
-    )
+    n_files = n_files or files_for(spark, main, additional)
+
+    def merge() -> DataFrame:
+        rows = _read_both(with_fixed_partitions(spark, n_files), main, additional)
+        return keep_least(rows, shuffle_seed=seed)
+
+    write_stage(spark, merged, {"main": main, "additional": additional, "seed": seed}, merge)
     return _enrich_stage(spark, merged, scores, enriched, n_files)
 
 
@@ -86,7 +88,7 @@ def build_release(
     scores: Paths,
     release: str,
     translator: Translator,
-    n_files: int = DEFAULT_FILES,
+    n_files: int | None = None,
     seed: int = DEFAULT_SEED,
     columns: Sequence[str] = CORPUS_COLUMNS,
 ) -> DataFrame:
@@ -96,16 +98,17 @@ def build_release(
     and a restart resumes at the first that is unfinished. Of the copies of a pair, a labelled one
     is kept before an unlabelled one, since its translation is whole, and then the earliest.
     """
+    n_files = n_files or files_for(spark, labelled, unlabelled)
     translated = {route: join_path(release, route) for route in ("labelled", "unlabelled")}
     merged = join_path(release, "merged")
 
     def merge() -> DataFrame:
-        tables = {route: spark.read.parquet(folder) for route, folder in translated.items()}
+        session = with_fixed_partitions(spark, n_files)
+        tables = {route: session.read.parquet(folder) for route, folder in translated.items()}
         preference = ["_route", "row_id", "source_file"]
         needed = dict.fromkeys([*columns, *preference])
         candidates = select_columns(concat_labelled(tables, "_route"), *needed)
-        unique = select_columns(keep_one(candidates, prefer=preference), *columns)
-        return shuffle_rows(unique, PAIR, n_files, seed)
+        return select_columns(keep_one(candidates, prefer=preference, shuffle_seed=seed), *columns)
 
     write_stage(
         spark,
@@ -119,7 +122,7 @@ def build_release(
         {"captions": unlabelled},
         lambda: translate_unlabelled(read_dataset(spark, unlabelled).rows, translator),
     )
-    write_stage(spark, merged, {"columns": columns, "n_files": n_files, "seed": seed}, merge)
+    write_stage(spark, merged, {"columns": columns, "seed": seed}, merge)
     return _enrich_stage(spark, merged, scores, join_path(release, "enriched"), n_files)
 
 
@@ -138,5 +141,5 @@ def _enrich_stage(
         known = read_parquet(spark, scores, skip_corrupt=True)
         return join_scores(spark.read.parquet(merged), known).repartition(n_files)
 
-    write_stage(spark, output, {"corpus": merged, "scores": scores, "n_files": n_files}, enrich)
+    write_stage(spark, output, {"corpus": merged, "scores": scores}, enrich)
     return spark.read.parquet(output)

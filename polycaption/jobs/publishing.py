@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polycaption.functions.shards import SHARD_KEY, ShardRule
-from polycaption.operators.backlog import only_shards, without_shards
+from polycaption.operators.backlog import only_shards
 from polycaption.operators.positions import OrderedFiles
 from polycaption.operators.ranking import with_rank
 from polycaption.operators.sharding import ShardedDataset
@@ -67,27 +67,28 @@ class ShardPublisher:
         """Publish a part of the dataset's plan; shards that the store has only if ``again``."""
         with scratch_scope():
             total = RowCounter("n_rows")
-            pending = materialize(total.watch(shards if again else self._unpublished(shards)))
+            pending = materialize(total.watch(shards if again else self.store.unpublished(shards)))
             n_waves = min(pending.n_rows, math.ceil(total.value() / self._pacing.rows_per_commit))
             if n_waves == 1:
                 self._commit(self.store.begin(pending.rows), self.dataset.select(pending))
             elif n_waves > 1:
                 self._commit_in_waves(pending.rows, self.dataset.select(pending), n_waves)
 
-    def publish_by_file(self, open_shards: Callable[[], DataFrame]) -> None:
-        """Publish one file per commit, calling ``open_shards`` anew before each.
+    def publish_by_file(self, still_wanted: Callable[[DataFrame], DataFrame]) -> None:
+        """Publish the dataset as one commit per file, in name order.
 
-        Shards that were published elsewhere in the meantime are thus not translated again.
+        ``still_wanted`` filters a table of shards and is applied anew before each commit, so that
+        shards which were published elsewhere in the meantime are not translated again.
         """
         with scratch_scope():
-            candidates = materialize(self._unpublished(open_shards()))
+            candidates = materialize(still_wanted(self.store.unpublished(self.dataset.plan())))
             if not candidates.n_rows:
                 return
             # Stored by file once, so that no commit has to scan and rank the dataset again.
             rows = self.dataset.select(candidates).withColumn("_file", F.xxhash64("source_file"))
             staged = materialize(rows, ["_file"]).rows
             while True:
-                pending = self._unpublished(only_shards(candidates.rows, open_shards()))
+                pending = still_wanted(self.store.unpublished(candidates.rows))
                 first = pending.select("source_file").orderBy("source_file").first()
                 if first is None:
                     return
@@ -96,13 +97,12 @@ class ShardPublisher:
                 in_file = staged.where(F.col("_file") == F.xxhash64(name))
                 self._commit(commit, only_shards(in_file, commit.shards.for_join()))
 
-    def _unpublished(self, shards: DataFrame) -> DataFrame:
-        return without_shards(shards, self.store.published())
-
     def _commit_in_waves(self, shards: DataFrame, rows: DataFrame, n_waves: int) -> None:
         # Shards are dealt out in turn, which gives each wave its share of large and small files.
         ranked = with_rank(shards, SHARD_KEY)
-        waves = materialize(ranked.selectExpr(*shards.columns, f"mod(position, {n_waves}) AS _wave"))
+        waves = materialize(
+            ranked.selectExpr(*shards.columns, f"mod(position, {n_waves}) AS _wave")
+        )
         # Stored by wave once, so that no commit has to scan and rank the dataset again.
         marked = rows.join(waves.for_join().select(*SHARD_KEY, "_wave"), list(SHARD_KEY))
         staged = materialize(marked, ["_wave"]).rows

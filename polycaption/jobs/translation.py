@@ -67,21 +67,20 @@ def translate_backlog(
     of some other store, names it. With ``by_file`` each file is one commit, and both are read
     again before the next.
     """
+
+    def unlisted(shards: DataFrame) -> DataFrame:
+        if listing is None:
+            return shards
+        listed = backlog.parse_listing(read_lines(spark, listing, "line"))
+        return backlog.without_shards(shards, listed)
+
     with scratch_scope():
         files = read_dataset(spark, dataset)
         publisher = unlabelled_publisher(files, output, translator, settings, rule, pacing)
-        plan = publisher.dataset.plan()
-
-        def unlisted() -> DataFrame:
-            if listing is None:
-                return plan
-            listed = backlog.listed_shards(read_lines(spark, listing, "line"))
-            return backlog.without_shards(plan, listed)
-
         if by_file:
             publisher.publish_by_file(unlisted)
         else:
-            publisher.publish(unlisted())
+            publisher.publish(unlisted(publisher.dataset.plan()))
         return publisher.report
 
 
@@ -140,10 +139,10 @@ def unlabelled_publisher(
 
 def serve_requests(publisher: ShardPublisher, queue: DataFrame) -> None:
     """Publish the shards that the queue names, and report its malformed entries."""
-    malformed = backlog.parse_requests(queue).where("NOT valid").select("request")
-    if n_invalid := malformed.count():
-        examples = [request for (request,) in malformed.take(QUOTED_REQUESTS)]
+    requests = backlog.parse_requests(queue)
+    malformed = requests.where("NOT valid").select("request")
+    if examples := [request for (request,) in malformed.take(QUOTED_REQUESTS)]:
+        n_invalid = len(examples) if len(examples) < QUOTED_REQUESTS else malformed.count()
         log.warning("ignoring %d malformed requests, such as %s", n_invalid, examples)
         publisher.report.n_invalid_requests += n_invalid
-    requested = backlog.requested_shards(queue)
-    publisher.publish(backlog.only_shards(publisher.dataset.plan(), requested))
+    publisher.publish(backlog.only_shards(publisher.dataset.plan(), requests))

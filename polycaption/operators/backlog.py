@@ -27,10 +27,14 @@ def requested_shards(queue: DataFrame) -> DataFrame:
     return valid.groupBy(*SHARD_KEY).agg(F.expr("count(*) AS n_requests"))
 
 
+def parse_listing(listing: DataFrame) -> DataFrame:
+    """``source_file`` and ``shard_id`` for each ``line`` of a store listing that names a shard."""
+    return listing.select(*listed_shard(F.col("line"))).where("shard_id IS NOT NULL")
+
+
 def listed_shards(listing: DataFrame) -> DataFrame:
-    """The distinct shards that the lines of a store listing name, with ``n_lines``."""
-    named = listing.select(*listed_shard(F.col("line"))).where("shard_id IS NOT NULL")
-    return named.groupBy(*SHARD_KEY).agg(F.expr("count(*) AS n_lines"))
+    """The distinct shards that a store listing names, with ``n_lines``."""
+    return parse_listing(listing).groupBy(*SHARD_KEY).agg(F.expr("count(*) AS n_lines"))
 
 
 def only_shards(rows: DataFrame, shards: DataFrame) -> DataFrame:

@@ -1,7 +1,11 @@
-"""Language labels, and how much text stands under them. Labels compare exactly: ``FR`` is not
-``fr``, and nothing is detected."""
+"""Language labels, and how much text stands under them.
 
+Labels compare exactly: ``FR`` is not ``fr``, and no language is detected.
+"""
+
+import operator
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +27,10 @@ def rejection_reason(language: Column, supported: Collection[str]) -> Column:
     )
 
 
-def filter_language(rows: DataFrame, wanted: str | None, language: str = "language") -> DataFrame:
-    """The rows of one language, or with None those that have no label."""
-    return rows.where(column(language).eqNullSafe(wanted))
+def filter_language(rows: DataFrame, *wanted: str | None, language: str = "language") -> DataFrame:
+    """The rows of one language, or of several in one scan; None stands for rows without a label."""
+    matches = [column(language).eqNullSafe(code) for code in wanted]
+    return rows.where(reduce(operator.or_, matches, F.lit(False)))
 
 
 def split_by_support(

@@ -52,11 +52,18 @@ class OrderedFiles:
 
         This is a prefix sum over block counts in two levels, and reads only the two key columns.
         """
+        # The keys are made non-nullable and the check rides on the count. Spark would otherwise
+        # filter nulls out of one branch only, and scan twice instead of sharing the shuffle.
+        counted = (
+            "sum(if(source_file IS NULL OR row_id IS NULL,"
+            " raise_error('source_file and row_id must not be null'), 1)) AS _size"
+        )
         blocks = (
             self._with_block()
-            .groupBy("source_file", "_block")
-            .agg(F.expr("count(*) AS _size"))
-            .withColumn("_region", F.shiftright("_block", REGION_BITS))
+            .groupBy(F.expr("nvl(source_file, '') AS source_file"), "_block")
+            .agg(F.expr(counted))
+            .selectExpr("*", f"shiftright(_block, {REGION_BITS}) AS _region")
+            .repartition("source_file", "_region")
         )
         regions = (
             blocks.groupBy("source_file", "_region")
@@ -68,30 +75,24 @@ class OrderedFiles:
                 "sum(_size) OVER (PARTITION BY source_file) AS file_rows",
             )
         )
-        return blocks.join(regions, ["source_file", "_region"], "left").selectExpr(
-            "source_file",
-            "_block",
-            "coalesce(_start, raise_error('source_file and row_id must not be null')) - _size"
-            " + sum(_size) OVER (PARTITION BY source_file, _region ORDER BY _block) AS _start",
-            "_size",
-            "file_rows",
+        in_region = "sum(_size) OVER (PARTITION BY source_file, _region ORDER BY _block) - _size"
+        return blocks.join(regions, ["source_file", "_region"]).selectExpr(
+            "source_file", "_block", f"_start + {in_region} AS _start", "_size", "file_rows"
         )
 
     def positioned(self, index: DataFrame | None = None) -> DataFrame:
         """The rows with ``position`` and ``file_rows`` added.
 
-        Given a part of ``index()``, only rows of those blocks are returned; if that part is
-        broadcast, the other rows are dropped before any shuffle.
+        The join with the index and the ranking share one shuffle. Given a part of ``index()``,
+        only rows of those blocks are returned; if it is broadcast, no other row is shuffled.
         """
-        key = ["source_file", "_block"]
-        if index is None:
-            located = self._with_block().join(self.index(), key, "left")
-        else:
-            located = self._with_block().join(index, key)
+        blocks = self.index() if index is None else index
         rank = "row_number() OVER (PARTITION BY source_file, _block ORDER BY row_id) - 1"
         position = "row_id" if self.dense else f"_start + {rank}"
-        return located.selectExpr(
-            *quote_all(self.rows.columns), f"{position} AS position", "file_rows"
+        return (
+            self._with_block()
+            .join(blocks, ["source_file", "_block"])
+            .selectExpr(*quote_all(self.rows.columns), f"{position} AS position", "file_rows")
         )
 
     def slice(self, start: int, end: int) -> DataFrame:
@@ -106,7 +107,9 @@ class OrderedFiles:
         else:
             overlap = f"_start < {end:d} AND _start + _size > {start:d}"
             blocks = materialize(self.index().where(overlap))
-            low, high = blocks.rows.selectExpr("nvl(min(_block), 0)", "nvl(max(_block), -1)").first()
+            low, high = blocks.rows.selectExpr(
+                "nvl(min(_block), 0)", "nvl(max(_block), -1)"
+            ).first()
             ids = F.col("row_id").between(low << BLOCK_BITS, ((high + 1) << BLOCK_BITS) - 1)
             nearby = OrderedFiles(self.rows.where(ids))
             taken = nearby.positioned(blocks.for_join()).drop("file_rows")
@@ -114,5 +117,5 @@ class OrderedFiles:
 
     def _with_block(self) -> DataFrame:
         # Dense ids need no ranking, so each file is one block and the index stays tiny.
-        block = "0L" if self.dense else f"shiftright(bigint(row_id), {BLOCK_BITS})"
+        block = "0L" if self.dense else f"shiftright(nvl(row_id, 0L), {BLOCK_BITS})"
         return self.rows.selectExpr("*", f"{block} AS _block")

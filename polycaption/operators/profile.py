@@ -59,7 +59,9 @@ def range_histogram(
     measures = measures or {"n_rows": "count(*)"}
 
     def line(field_no: int | None, lo: float | None, hi: float | None, test: str) -> str:
-        values = (f"nvl({sql} FILTER (WHERE {test}), 0) AS {name}" for name, sql in measures.items())
+        values = (
+            f"nvl({sql} FILTER (WHERE {test}), 0) AS {name}" for name, sql in measures.items()
+        )
         bounds = f"{_number(field_no)} AS field, {_number(lo)} AS lo, {_number(hi)} AS hi"
         return f"struct({bounds}, {', '.join(values)})"
 
@@ -107,7 +109,7 @@ def _number(value: float | None) -> str:
 
 
 def corpus_report(corpus: DataFrame, group_by: Sequence[str] = (), swap: bool = True) -> DataFrame:
-    """Sixteen lines per group, as ``label`` and ``n_rows``: the total, then three times five ranges."""
+    """Sixteen lines of ``label`` and ``n_rows`` per group: the total, then each field's ranges."""
     counts = range_histogram(corpus, report_fields(corpus, swap), group_by, with_total=True)
     label = range_label(F.col("field"), F.col("lo"), F.col("hi"))
     return counts.select(*quote_all(group_by), label.alias("label"), "n_rows")

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from polycaption.functions.columns import quote_all, quoted
-from polycaption.operators.ranking import bucket_spans, join_buckets, key_bucket
-from polycaption.sources.scratch import materialize
+from polycaption.operators.ranking import bucket_spans, join_spans, sorted_buckets
 
 # One task merges a group's partial sketches, so their number is kept within this bound.
 MAX_PARTIAL_SKETCHES = 10_000
@@ -24,31 +23,23 @@ def exact_deciles(
     """Nine rows per group: ``decile``, the number of values ``n``, and the value.
 
     Nulls are ignored; NaN counts and sorts last. ``weight`` names a column that says how many
-    times each value occurs. A histogram finds the buckets that hold a decile, and only the
-    distinct values of these buckets are shuffled and sorted.
+    times each value occurs. Equal values are counted together before any shuffle, and only the
+    buckets that hold a decile are searched.
     """
     group, measure = quote_all(group_by), quoted(value)
-    values = rows.selectExpr(*group, measure, f"{quoted(weight) if weight else 1} AS _weight")
-    # Nulls go only after storing: Spark would compute a derived value again for an earlier filter.
-    table = materialize(values)
-    known = table.rows.where(f"{measure} IS NOT NULL")
-    bucketed = known.withColumn("_bucket", key_bucket(table, [*group_by, value]))
+    # Nulls go after the tally: for an earlier filter Spark would compute a derived value twice.
+    counted = f"sum({quoted(weight) if weight else 1}) FILTER (WHERE {measure} IS NOT NULL)"
+    tally = rows.groupBy(*group, measure).agg(F.expr(f"{counted} AS _weight")).where("_weight > 0")
+    bucketed = sorted_buckets(tally, [*group_by, value])
     targets = (
-        bucket_spans(bucketed, group_by, F.col("_weight"))
+        bucket_spans(bucketed, group_by, "_weight")
         .selectExpr("*", "explode(sequence(1, 9)) AS decile")
         .selectExpr("*", "decile * (_total div 10) - _before AS _offset")
         .where("_offset >= 0 AND _offset < _size")
     )
-    # There are no more bucket numbers than cut points, so this broadcast is bounded.
-    wanted = F.broadcast(targets.select("_bucket").distinct())
-    tally = (
-        bucketed.join(wanted, "_bucket", "left_semi")
-        .groupBy(*group, "_bucket", measure)
-        .agg(F.expr("sum(_weight) AS _weight"))
-    )
-    ascending = Window.partitionBy(*group, "decile").orderBy(measure)
+    ascending = Window.partitionBy(*group, "decile").orderBy("_serial")
     return (
-        join_buckets(tally, targets, group_by, "inner")
+        join_spans(bucketed, targets, group_by)
         .withColumn("_through", F.sum("_weight").over(ascending))
         .where("_through - _weight <= _offset AND _offset < _through")
         .selectExpr(*group, "decile", "_total AS n", measure)

@@ -1,66 +1,44 @@
 """Exact ranks within groups of any size.
 
-A window over a group would sort it in one task. Instead the rows are cut into buckets of
-consecutive keys; a row's rank is its rank in its bucket plus the size of the earlier buckets.
+A window over a group would sort it in one task. Instead the rows are sorted across all tasks into
+buckets of consecutive keys; a row's rank is its place in its bucket plus the size of the earlier
+buckets of its group.
 """
 
+import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from polycaption.functions.columns import column, quote_all
-from polycaption.sources.scratch import StoredTable, materialize
+from polycaption.sources.scratch import materialize
 
-# Buckets are sized between these row counts, aiming at a few per core.
-MIN_BUCKET_ROWS = 10_000
-MAX_BUCKET_ROWS = 4_000_000
-BUCKETS_PER_CORE = 4
-# The cut points travel in the plan, which bounds their number.
-MAX_BUCKETS = 16_384
-SAMPLES_PER_BUCKET = 20
 
+def sorted_buckets(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows with a ``_bucket`` that rises with the key, and a ``_serial`` counting within it.
 
-def key_bucket(table: StoredTable, key: Sequence[str]) -> Column:
-    """A bucket number that never falls as the composite key rises.
-
-    Cut points come from a sample. They decide only how even the buckets are, never a result.
+    Spark picks bucket boundaries from a new sample each time it runs a sort, so the result is
+    stored: every later step must see the same buckets. For that sample Spark also runs the last
+    stage of ``rows`` twice; store them first if that stage is costly.
     """
-    cores = table.rows.sparkSession.sparkContext.defaultParallelism
-    n_buckets = min(
-        max(BUCKETS_PER_CORE * cores, table.n_rows // MAX_BUCKET_ROWS),
-        table.n_rows // MIN_BUCKET_ROWS,
-        MAX_BUCKETS,
+    numbered = rows.orderBy(*quote_all(key)).selectExpr(
+        "*", "spark_partition_id() AS _bucket", "monotonically_increasing_id() AS _serial"
     )
-    if n_buckets < 2:
-        return F.lit(0)
-    composite = F.struct(*(column(name).alias(f"k{i}") for i, name in enumerate(key)))
-    sample = table.rows.sample(min(1.0, SAMPLES_PER_BUCKET * n_buckets / table.n_rows), seed=0)
-    ordered = F.sort_array(F.collect_list(composite))
-    chosen = sample.agg(F.filter(ordered, lambda _, i: i % SAMPLES_PER_BUCKET == 0).alias("cuts"))
-    # One JSON literal, which Spark folds to a constant, instead of thousands of small literals.
-    encoded, n_cuts = chosen.selectExpr("to_json(cuts)", "size(cuts)").first()
-    cuts = F.from_json(F.lit(encoded), chosen.schema["cuts"].dataType)
-    return _count_below(cuts, n_cuts, composite)
-
+    return materialize(numbered).rows
 
-def _count_below(cuts: Column, n_cuts: int, key: Column) -> Column:
-    """How many of the sorted cuts are at most the key, by binary search."""
-    steps = [1 << bit for bit in range(n_cuts.bit_length(), -1, -1)]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda n, step: F.when(F.get(cuts, n + step - 1) <= key, n + step).otherwise(n),
-    )
 
+def bucket_spans(bucketed: DataFrame, group_by: Sequence[str], weight: str = "1") -> DataFrame:
+    """Per group and bucket: its ``_first`` serial, and its place among the group's rows.
 
-def bucket_spans(bucketed: DataFrame, group_by: Sequence[str], weight: Column) -> DataFrame:
-    """Per group and ``_bucket``: its weight ``_size``, that of earlier buckets, and the total."""
+    ``_size``, ``_before`` and ``_total`` sum the SQL ``weight`` over the bucket, over the group's
+    earlier buckets, and over the whole group. The window sees one row per bucket.
+    """
     group = Window.partitionBy(*quote_all(group_by))
     return (
         bucketed.groupBy(*quote_all(group_by), "_bucket")
-        .agg(F.sum(weight).alias("_size"))
+        .agg(F.expr("min(_serial) AS _first"), F.expr(f"sum({weight}) AS _size"))
         .withColumns(
             {
                 "_before": F.sum("_size").over(group.orderBy("_bucket")) - F.col("_size"),
@@ -70,30 +48,21 @@ def bucket_spans(bucketed: DataFrame, group_by: Sequence[str], weight: Column) -
     )
 
 
-def join_buckets(left: DataFrame, right: DataFrame, group_by: Sequence[str], how: str) -> DataFrame:
-    """Join on group and ``_bucket``. Null is a group like any other."""
+def join_spans(bucketed: DataFrame, spans: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """Join on group and bucket. Null is a group like any other."""
     aliases = {name: f"_key{i}" for i, name in enumerate([*group_by, "_bucket"])}
     same = (column(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items())
-    joined = left.join(right.withColumnsRenamed(aliases), reduce(Column.__and__, same), how)
+    joined = bucketed.join(spans.withColumnsRenamed(aliases), reduce(operator.and_, same))
     return joined.drop(*aliases.values())
 
 
-def with_rank(
-    rows: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = (), name: str = "position"
-) -> DataFrame:
-    """Add each row's 0-based place within its group, in ascending order; NaN sorts last.
+def with_rank(rows: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:
+    """Add each row's 0-based ``position`` within its group, ascending: nulls first, NaN last.
 
     End ``order_by`` with a unique key. That makes the result repeatable, and lets a bucket end in
-    the middle of a run of equal values. A row with a null there has no place and is left out.
+    the middle of a run of equal values.
     """
-    table = materialize(rows)
-    ordered = table.rows.where(" AND ".join(f"{c} IS NOT NULL" for c in quote_all(order_by)))
-    bucketed = ordered.withColumn("_bucket", key_bucket(table, [*group_by, *order_by]))
-    # Only the first group in a bucket can have rows in earlier buckets, so at most one span per
-    # bucket has an offset. That bounds the broadcast, however many groups there are.
-    offsets = bucket_spans(bucketed, group_by, F.lit(1)).where("_before > 0")
-    bucket = Window.partitionBy(*quote_all(group_by), "_bucket").orderBy(*quote_all(order_by))
-    rank = F.expr("nvl(_before, 0) - 1") + F.row_number().over(bucket)
-    return join_buckets(bucketed, F.broadcast(offsets), group_by, "left").select(
-        *quote_all(rows.columns), rank.alias(name)
+    bucketed = sorted_buckets(rows, [*group_by, *order_by])
+    return join_spans(bucketed, bucket_spans(bucketed, group_by), group_by).selectExpr(
+        *quote_all(rows.columns), "_before + _serial - _first AS position"
     )

@@ -112,7 +112,9 @@ def scores_by_size(corpus: DataFrame, scores: DataFrame) -> DataFrame:
             F.expr("sum(finite) AS total"),
         )
     )
-    sizes = salted_join(corpus.select("hash", "width", "height"), per_hash, "hash", unique_right=True)
+    sizes = salted_join(
+        corpus.select("hash", "width", "height"), per_hash, "hash", unique_right=True
+    )
     fields = [Field(name, F.col(name), SIZE_EDGES) for name in ("width", "height")]
     measures = {
         "n_rows": "sum(nvl(n_matches, 1))",

@@ -43,8 +43,10 @@ def similarities(images: DataFrame, texts: DataFrame, strict: bool = False) -> D
 
 def rank_similarities(scored: DataFrame) -> DataFrame:
     """Each non-null similarity with its 0-based ``position`` within its variant, ascending."""
-    values = scored.select(*VECTOR_KEY, "similarity")
-    return with_rank(values, ["similarity", "file_id", "row_idx"], ["variant"])
+    # Stored first, so that neither the filter nor the sort's sample multiplies the vectors again.
+    stored = materialize(scored.select(*VECTOR_KEY, "similarity")).rows
+    known = stored.where("similarity IS NOT NULL")
+    return with_rank(known, ["similarity", "file_id", "row_idx"], ["variant"])
 
 
 def alignment_audit(images: DataFrame, texts: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -60,13 +62,14 @@ def alignment_audit(images: DataFrame, texts: DataFrame, tolerance: float = 0.01
             euclidean_length("embedding").alias(f"{side}_length"),
         )
 
+    off_unit = F.expr("greatest(abs(image_length - 1), abs(text_length - 1))")
     # Squares of 32-bit floats cannot overflow a double, so a length is finite if all elements are.
     finding = (
         F.when(F.expr("text_size IS NULL"), "n_image_only")
         .when(F.expr("image_size IS NULL"), "n_text_only")
         .when(F.expr("image_size <> text_size"), "n_length_mismatch")
         .when(~(is_finite("image_length") & is_finite("text_length")), "n_not_finite")
-        .when(F.expr("greatest(abs(image_length - 1), abs(text_length - 1))") > tolerance, "n_not_unit")
+        .when(off_unit > tolerance, "n_not_unit")
     )
     findings = ("n_image_only", "n_text_only", "n_length_mismatch", "n_not_finite", "n_not_unit")
     return (

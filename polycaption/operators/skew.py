@@ -77,12 +77,11 @@ def _deal(
     The salt is the row's input partition. Unlike a hash of the row this separates identical
     rows, and unlike a random number it is the same when a lost task runs again.
     """
+    pieces = F.lit(1)
+    if hot:
+        by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+        pieces = F.when(key.isin(list(hot)), by_key[key]).otherwise(1)
     partition = F.spark_partition_id()
-    own = F.when(key.isNull(), partition)
-    if not hot:
-        return dealt.withColumn(salt, own.otherwise(0)), copied.withColumn(salt, F.lit(0))
-    is_hot = key.isin(list(hot))
-    pieces = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))[key]
-    every = F.explode(F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0)))
-    own = own.when(is_hot, F.pmod(partition, pieces)).otherwise(0)
+    own = F.when(key.isNull(), partition).otherwise(F.pmod(partition, pieces))
+    every = F.explode(F.sequence(F.lit(0), pieces - 1))
     return dealt.withColumn(salt, own), copied.withColumn(salt, every)

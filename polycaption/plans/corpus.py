@@ -8,7 +8,7 @@ from polycaption.plans import inputs, sql
 from polycaption.sources.catalog import load, table_path
 from polycaption.sources.parquet import read_in_order
 from polycaption.sources.scratch import scratch_path
-from polycaption.sources.sinks import DEFAULT_FILES, write_table
+from polycaption.sources.sinks import files_for, write_table
 from polycaption.sources.versioned import VersionedTable
 
 
@@ -27,7 +27,8 @@ DEDUP_BY_KEY_SQL = """
 def shuffle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the captions in a seeded random order, and return each one's stored position."""
     captions, folder = load(spark, data_dir, "captions"), scratch_path(spark, "shuffled")
-    write_table(shuffle.shuffle_rows(captions, ["row_id"], DEFAULT_FILES, seed=42), folder)
+    n_files = files_for(spark, table_path(data_dir, "captions"))
+    write_table(shuffle.shuffle_rows(captions, ["row_id"], n_files, seed=42), folder)
     return read_in_order(spark, folder, captions.schema).select("row_id", "url", "text", "position")
 
 

@@ -24,9 +24,7 @@ DISTINCT_LANGUAGES_SQL = f"""
 
 def filter_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull out the French captions, and those without a label."""
-    captions = load(spark, data_dir, "captions")
-    french = languages.filter_language(captions, "fr")
-    return french.union(languages.filter_language(captions, None))
+    return languages.filter_language(load(spark, data_dir, "captions"), "fr", None)
 
 
 FILTER_LANGUAGE_SQL = "SELECT * FROM captions WHERE language = 'fr' OR language IS NULL"

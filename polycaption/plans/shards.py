@@ -178,7 +178,7 @@ TRANSLATION_PROGRESS_SQL = f"""
 
 
 def shard_yield_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State for each labelled shard how many rows its output must hold, and the batches it takes."""
+    """State per labelled shard how many rows its output must hold, and the batches it takes."""
     return sharding.shard_yield(
         inputs.labelled_files(spark, data_dir),
         FixedCount(),

@@ -8,7 +8,7 @@ Matrices are handled in blocks of rows, so a huge one is spread over many tasks.
 location only the description of a block is shuffled, and each task reads its own byte range.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from urllib.parse import unquote, urlsplit
 
@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from polycaption.functions.columns import has_column, require_columns
 from polycaption.session import ship_package, shuffle_partitions
@@ -27,19 +28,30 @@ PATH_PATTERN = r"\A([^/]+)/(img|text)_emb/\2_emb_([0-9]{1,18})\.npy\z"
 # Values per block: 16 MiB in double precision.
 BLOCK_VALUES = 1 << 21
 
-HEADER_DDL = "n_rows bigint, n_dims bigint, problem string"
-HEADER_TYPE = pa.struct([("n_rows", pa.int64()), ("n_dims", pa.int64()), ("problem", pa.string())])
-
-# A block has its values in ``data``, row by row, or else is still in the file at ``location``.
-BLOCK_DDL = (
-    "path string, n_rows bigint, n_dims bigint, start bigint, stop bigint,"
-    " dtype string, data binary, location string"
+HEADER = pa.schema({"n_rows": pa.int64(), "n_dims": pa.int64(), "problem": pa.string()})
+
+# Rows ``start`` to ``stop`` of a matrix. They are in ``data``, or else still at ``location``.
+BLOCK = pa.schema(
+    {
+        "path": pa.string(),
+        "variant": pa.string(),
+        "side": pa.string(),
+        "number": pa.string(),
+        "n_rows": pa.int64(),
+        "n_dims": pa.int64(),
+        "start": pa.int64(),
+        "stop": pa.int64(),
+        "dtype": pa.string(),
+        "data": pa.binary(),
+        "location": pa.string(),
+    }
 )
-BLOCK_SCHEMA = pa.schema(
-    [("path", pa.string())]
-    + [(name, pa.int64()) for name in ("n_rows", "n_dims", "start", "stop")]
-    + [("dtype", pa.string()), ("data", pa.binary()), ("location", pa.string())]
+
+VECTOR_SCHEMA = (
+    "path string, variant string, side string, file_id bigint, row_idx bigint,"
+    " embedding array<float>"
 )
+SIMILARITY_SCHEMA = "variant string, file_id bigint, row_idx bigint, similarity double"
 
 
 def list_matrix_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +60,7 @@ def list_matrix_files(spark: SparkSession, folder: str) -> DataFrame:
     locations = sorted(listing.inputFiles())
     root = unquote(urlsplit(Storage(spark).uri(folder)).path).rstrip("/") + "/"
     paths = [unquote(urlsplit(location).path).removeprefix(root) for location in locations]
-    schema = pa.schema([("path", pa.string()), ("location", pa.string())])
+    schema = pa.schema({"path": pa.string(), "location": pa.string()})
     return spark.createDataFrame(pa.table([paths, locations], schema))
 
 
@@ -59,7 +71,7 @@ def validate_files(files: DataFrame) -> DataFrame:
     (``problem`` says why), ``no_partner`` (absent or unreadable), ``shape_mismatch`` and ``ok``.
     """
     # Paths are unique, so this window holds a file and at most its partner.
-    partners = "OVER (PARTITION BY variant, number, if(side = '', path, NULL))"
+    partners = "OVER (PARTITION BY variant, number, _loner)"
     status = (
         "CASE WHEN side = '' THEN 'ignored' WHEN problem IS NOT NULL THEN 'unreadable'"
         f" WHEN count(n_rows) {partners} < 2 THEN 'no_partner'"
@@ -70,42 +82,37 @@ def validate_files(files: DataFrame) -> DataFrame:
     return (
         _with_path_parts(files)
         .withColumn("header", _header(files, F.col("side") != ""))
-        .select("path", "variant", "side", "number", "header.*")
+        .selectExpr("path", "variant", "side", "number", "header.*")
+        .selectExpr("*", "if(side = '', path, NULL) AS _loner")
         .selectExpr("path", status, "n_rows", "n_dims", "problem")
     )
 
 
-def read_vectors(files: DataFrame) -> DataFrame:
+def read_vectors(files: DataFrame, block_values: int = BLOCK_VALUES) -> DataFrame:
     """One row per matrix row, as 32-bit floats. Ignored and unreadable files give none."""
-    blocks = _spread(_blocks(files), files)
-    vectors = blocks.mapInArrow(_vectors, "path string, row_idx bigint, embedding array<float>")
-    return _with_path_parts(vectors).selectExpr(
-        "path", "variant", "side", "bigint(number) AS file_id", "row_idx", "embedding"
-    )
+    blocks = _blocks(files, ["img", "text"], block_values)
+    return _spread(blocks, files).mapInArrow(_vectors, VECTOR_SCHEMA)
 
 
-def file_similarities(files: DataFrame) -> DataFrame:
+def file_similarities(files: DataFrame, block_values: int = BLOCK_VALUES) -> DataFrame:
     """``variant``, ``file_id``, ``row_idx`` and ``similarity`` for all partners of equal shape.
 
     Blocks are joined rather than single vectors, and multiplied in double precision straight from
     the stored values.
     """
     key = ["variant", "number", "n_rows", "n_dims", "start"]
-
-    def side(name: str) -> DataFrame:
-        blocks = _blocks(_with_path_parts(files).where(F.col("side") == name))
-        return _with_path_parts(blocks).select(*key, F.struct(*BLOCK_SCHEMA.names).alias(name))
-
-    pairs = side("img").join(side("text"), key)
-    pairs = pairs.selectExpr("variant", "bigint(number) AS file_id", "img", "text")
-    schema = "variant string, file_id bigint, row_idx bigint, similarity double"
-    return _spread(pairs, files).mapInArrow(_products, schema)
+    images, texts = (
+        _blocks(files, [side], block_values).select(*key, F.struct("*").alias(side))
+        for side in ("img", "text")
+    )
+    pairs = images.join(texts, key).select("img", "text")
+    return _spread(pairs, files).mapInArrow(_products, SIMILARITY_SCHEMA)
 
 
-def _with_path_parts(rows: DataFrame) -> DataFrame:
+def _with_path_parts(files: DataFrame) -> DataFrame:
     """Add ``variant``, ``side`` and ``number``; all are empty if the path is not a matrix's."""
     parts = {"variant": 1, "side": 2, "number": 3}
-    return rows.withColumns(
+    return files.withColumns(
         {name: F.regexp_extract("path", PATH_PATTERN, group) for name, group in parts.items()}
     )
 
@@ -120,70 +127,64 @@ def _spread(blocks: DataFrame, files: DataFrame) -> DataFrame:
 def _header(files: DataFrame, wanted: Column) -> Column:
     """Shape or problem of each wanted file. Python gets no more than the header's bytes."""
     ship_package(files.sparkSession)
+    result_type = from_arrow_schema(HEADER)
+    if has_column(files, "content"):
+        start = F.when(wanted, F.substring("content", 1, npy.MAX_HEADER_BYTES))
+        return F.arrow_udf(_stored_headers, result_type)(start, F.length("content"))
+    return F.arrow_udf(_located_headers, result_type)(F.when(wanted, F.col("location")))
+
+
+def _stored_headers(starts: pa.Array, sizes: pa.Array) -> pa.Array:
+    files = zip(starts.to_pylist(), sizes.to_pylist())
+    return pa.array([_describe(npy.parse_header, *file) for file in files], pa.struct(HEADER))
 
-    def describe(read, *arguments) -> dict:
-        try:
-            header = read(*arguments)
-        except npy.NotAMatrix as problem:
-            return {"problem": str(problem)}
-        return {"n_rows": header.n_rows, "n_dims": header.n_dims}
 
-    def read_located(location: str) -> npy.Header:
+def _located_headers(locations: pa.Array) -> pa.Array:
+    def read(location: str) -> npy.Header:
         with npy.open_file(location, None) as file:
             return npy.read_header(file)
 
-    @F.arrow_udf(HEADER_DDL)
-    def of_content(starts: pa.Array, sizes: pa.Array) -> pa.Array:
-        pairs = zip(starts.to_pylist(), sizes.to_pylist())
-        found = [{} if b is None else describe(npy.parse_header, b, size) for b, size in pairs]
-        return pa.array(found, HEADER_TYPE)
+    return pa.array([_describe(read, at) for at in locations.to_pylist()], pa.struct(HEADER))
 
-    @F.arrow_udf(HEADER_DDL)
-    def of_location(locations: pa.Array) -> pa.Array:
-        found = [{} if at is None else describe(read_located, at) for at in locations.to_pylist()]
-        return pa.array(found, HEADER_TYPE)
 
-    if has_column(files, "content"):
-        start = F.substring("content", 1, npy.MAX_HEADER_BYTES)
-        return of_content(F.when(wanted, start), F.length("content"))
-    return of_location(F.when(wanted, F.col("location")))
+def _describe(read: Callable[..., npy.Header], source: bytes | str | None, *more) -> dict:
+    if source is None:
+        return {}
+    try:
+        header = read(source, *more)
+    except npy.NotAMatrix as problem:
+        return {"problem": str(problem)}
+    return {"n_rows": header.n_rows, "n_dims": header.n_dims}
 
 
-def _blocks(files: DataFrame) -> DataFrame:
-    """The row blocks of all readable matrices. Matrices of equal shape are cut alike."""
+def _blocks(files: DataFrame, sides: list[str], block_values: int) -> DataFrame:
+    """The row blocks of all readable matrices of some sides. Equal shapes are cut alike."""
     ship_package(files.sparkSession)
     source = "content" if has_column(files, "content") else "location"
     require_columns(files, "path", source)
-    matrices = files.where(F.col("path").rlike(PATH_PATTERN)).select("path", source)
-    return matrices.mapInArrow(partial(_cut, block_values=BLOCK_VALUES), BLOCK_DDL)
+    matrices = _with_path_parts(files.select("path", source)).where(F.col("side").isin(sides))
+    return matrices.mapInArrow(partial(_cut, block_values=block_values), from_arrow_schema(BLOCK))
 
 
 def _cut(batches: Iterator[pa.RecordBatch], block_values: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         blocks = [block for entry in batch.to_pylist() for block in _cut_file(entry, block_values)]
-        yield pa.RecordBatch.from_pylist(blocks, BLOCK_SCHEMA)
+        yield pa.RecordBatch.from_pylist(blocks, BLOCK)
 
 
 def _cut_file(entry: dict, block_values: int) -> Iterator[dict]:
     location = entry.get("location")
-    with npy.open_file(location, entry.get("content")) as file:
+    with npy.open_file(location, entry.pop("content", None)) as file:
         try:
             header = npy.read_header(file)
         except npy.NotAMatrix:
             return
+        entry.update(n_rows=header.n_rows, n_dims=header.n_dims, dtype=header.dtype.str)
         step = max(1, block_values // max(1, header.n_dims))
         for start in range(0, header.n_rows, step):
             stop = min(start + step, header.n_rows)
-            yield {
-                "path": entry["path"],
-                "n_rows": header.n_rows,
-                "n_dims": header.n_dims,
-                "start": start,
-                "stop": stop,
-                "dtype": header.dtype.str,
-                "data": None if location else npy.read_rows(file, header, start, stop).tobytes(),
-                "location": location,
-            }
+            data = None if location else npy.read_rows(file, header, start, stop).tobytes()
+            yield {**entry, "start": start, "stop": stop, "data": data}
 
 
 def _load(block: dict) -> np.ndarray:
@@ -194,30 +195,25 @@ def _load(block: dict) -> np.ndarray:
         return npy.read_rows(file, npy.read_header(file), block["start"], block["stop"])
 
 
+def _row_keys(block: dict, *names: str) -> dict:
+    """For each row of a block: the named strings of the block, ``file_id`` and ``row_idx``."""
+    row_idx = np.arange(block["start"], block["stop"])
+    strings = {name: pa.repeat(pa.scalar(block[name], pa.string()), len(row_idx)) for name in names}
+    return {**strings, "file_id": np.full_like(row_idx, int(block["number"])), "row_idx": row_idx}
+
+
 def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in batch.to_pylist():
             matrix = _load(block).astype(np.float32)
-            n, n_dims = matrix.shape
-            offsets = pa.array(np.arange(n + 1) * n_dims, pa.int32())
-            yield pa.record_batch(
-                {
-                    "path": pa.repeat(block["path"], n),
-                    "row_idx": np.arange(block["start"], block["stop"]),
-                    "embedding": pa.ListArray.from_arrays(offsets, matrix.ravel()),
-                }
-            )
+            offsets = np.arange(len(matrix) + 1, dtype=np.int32) * block["n_dims"]
+            embedding = pa.ListArray.from_arrays(offsets, matrix.ravel())
+            keys = _row_keys(block, "path", "variant", "side")
+            yield pa.record_batch({**keys, "embedding": embedding})
 
 
 def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for pair in batch.to_pylist():
-            image, text = _load(pair["img"]), _load(pair["text"])
-            yield pa.record_batch(
-                {
-                    "variant": pa.repeat(pair["variant"], len(image)),
-                    "file_id": np.full(len(image), pair["file_id"]),
-                    "row_idx": np.arange(pair["img"]["start"], pair["img"]["stop"]),
-                    "similarity": npy.row_products(image, text),
-                }
-            )
+            similarity = npy.row_products(_load(pair["img"]), _load(pair["text"]))
+            yield pa.record_batch({**_row_keys(pair["img"], "variant"), "similarity": similarity})

@@ -80,7 +80,7 @@ def read_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_in_order(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read a written table with each row's 0-based ``position``: by file name, then stored order."""
+    """Read a table with each row's 0-based ``position``: by file name, then in stored order."""
     rows = spark.read.schema(schema).parquet(folder)
     located = rows.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
     # One row per file: no more than the file listing that Spark holds to plan the scan.

@@ -103,9 +103,16 @@ class ShardStore:
         self._storage.create(_ledger_path(self.folder, "complete", str(commit.number)))
 
     def published(self) -> DataFrame:
-        """One row per complete shard: its input ``n_rows``, and the run and commit that wrote it."""
+        """Per complete shard: its input ``n_rows``, and the run and commit that wrote it."""
         return self._latest_entries().where(~F.col("commit_no").isin(self._open_commits()))
 
+    def unpublished(self, shards: DataFrame) -> DataFrame:
+        """Those of the given shards that are not complete in this store."""
+        if not self._commits():
+            return shards
+        done = self.published() if self._open_commits() else self._entries()
+        return shards.join(done, list(SHARD_KEY), "left_anti")
+
     def read(self) -> DataFrame:
         """The rows of all complete shards."""
         rows = self._spark.read.schema(self.schema).parquet(self.folder)

@@ -1,7 +1,8 @@
-"""Parquet sinks. None of them overwrites: an output that exists is an error, or a finished stage."""
+"""Parquet sinks. None overwrites: an output that exists is an error, or a finished stage."""
 
 import json
 import logging
+import math
 import re
 import uuid
 from collections.abc import Callable, Mapping
@@ -9,13 +10,14 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from polycaption.functions.columns import column
-from polycaption.sources.parquet import Paths, read_parquet
+from polycaption.sources.parquet import Paths, path_list, read_parquet
 from polycaption.sources.storage import Storage, join_path
 
 log = logging.getLogger(__name__)
 
-# Files per written corpus. One task writes each, so raise it with the data: about one per GB.
+# A corpus is written as this many files, one task each, as long as they stay under this size.
 DEFAULT_FILES = 128
+MAX_FILE_BYTES = 2 << 30
 
 SUCCESS_MARKER = "_SUCCESS"
 RECIPE_FILE = "_recipe.json"
@@ -30,6 +32,13 @@ def require_absent(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(f"the output folder exists already: {folder}")
 
 
+def files_for(spark: SparkSession, *inputs: Paths) -> int:
+    """How many files to write a corpus made of these inputs as: 128 up to 256 GiB, then more."""
+    storage = Storage(spark)
+    n_bytes = sum(storage.size(path) for paths in inputs for path in path_list(paths))
+    return max(DEFAULT_FILES, math.ceil(n_bytes / MAX_FILE_BYTES))
+
+
 def marked_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that leaves ``_SUCCESS`` even on a cluster that has turned the marker off."""
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -44,9 +44,12 @@ class Storage:
         return sorted(entry.getPath().getName() for entry in system.listStatus(resolved))
 
     def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
+        """The bytes in a file, below a folder, or in everything that a pattern matches."""
         system, resolved = self._resolve(path)
-        return system.getContentSummary(resolved).getLength()
+        if system.exists(resolved):
+            return system.getContentSummary(resolved).getLength()
+        matches = system.globStatus(resolved) or []
+        return sum(system.getContentSummary(match.getPath()).getLength() for match in matches)
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

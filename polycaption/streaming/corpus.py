@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from polycaption.functions.keys import PAIR, digest
 from polycaption.jobs.maintenance import upsert_scores
 from polycaption.operators.profile import corpus_report
+from polycaption.operators.projection import select_columns
 from polycaption.operators.scores import join_scores
 from polycaption.session import ship_package
 from polycaption.sources.catalog import CORPUS_SCHEMA, SCHEMAS
@@ -65,12 +66,14 @@ def stream_enrich(
     The scores are first narrowed to the batch's hashes, so a small batch does not shuffle the
     whole score table. A batch that runs again finds its subfolder finished and writes nothing.
     """
-    known = read_parquet(spark, scores, skip_corrupt=True)
+    known = select_columns(read_parquet(spark, scores, skip_corrupt=True), "hash", "prediction")
 
     def enrich(rows: DataFrame) -> DataFrame:
         hashes = materialize(rows.select("hash").distinct())
-        relevant = known.join(hashes.for_join(), "hash", "left_semi") if hashes.is_small() else known
-        return join_scores(rows, relevant)
+        if not hashes.is_small():
+            return join_scores(rows, known)
+        relevant = materialize(known.join(hashes.for_join(), "hash", "left_semi"))
+        return join_scores(rows, relevant.rows)
 
     def write(rows: DataFrame, batch_id: int) -> None:
         folder = join_path(output, f"batch={batch_id}")

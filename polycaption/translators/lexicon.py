@@ -81,7 +81,7 @@ class JoinedLexicon(Translator):
             keyed.select("_text_key", "_source", "_text")
             .distinct()
             .selectExpr("_text_key", "_source", "split(_text, ' ', -1) AS _pieces")
-            .selectExpr("_text_key", "_source", f"posexplode(slice(_pieces, 1, {cap})) AS (i, word)")
+            .selectExpr("*", f"posexplode(slice(_pieces, 1, {cap})) AS (i, word)")
             .select("_text_key", "i", "word", digest(["_source", "word"]).alias("_word_key"))
         )
         in_order = "sort_array(collect_list(struct(i, nvl(translation, word) AS word)))"

@@ -55,7 +55,7 @@ def stored_rows(folder: str, name: str) -> list[dict]:
 
 def data_files(folder: Path | str) -> dict[Path, int]:
     """The Parquet files that a reader of the folder sees, with their modification times."""
-    found = sorted(Path(folder).rglob("*.parquet"))
+    found = sorted(filter(Path.is_file, Path(folder).rglob("*.parquet")))
     visible = (p for p in found if not any(n[0] in "._" for n in p.relative_to(folder).parts))
     return {path: path.stat().st_mtime_ns for path in visible}
 
