@@ -16,6 +16,7 @@ from polycaption.sources import matrices, parquet, sinks
 from polycaption.sources.versioned import VersionedTable
 from polycaption.translators import (
     NeuralTranslator,
+    OncePerText,
     TranslationSettings,
     Translator,
     lexicon_translator,
@@ -186,6 +187,9 @@ def _translator_options(job: ArgumentParser) -> None:
     choice = job.add_mutually_exclusive_group()
     choice.add_argument("--model", default=DEFAULT_MODEL, help="name or folder of a neural model")
     choice.add_argument("--lexicon", help="Parquet word list to translate with instead")
+    job.add_argument(
+        "--once-per-text", action="store_true", help="shuffle so that no text is translated twice"
+    )
 
 
 def _column_options(job: ArgumentParser) -> None:
@@ -225,8 +229,10 @@ def _seed_option(job: ArgumentParser) -> None:
 
 def _translator(spark: SparkSession, args: Namespace) -> Translator:
     if args.lexicon:
-        return lexicon_translator(parquet.read_parquet(spark, args.lexicon))
-    return NeuralTranslator(args.model)
+        translator = lexicon_translator(parquet.read_parquet(spark, args.lexicon))
+    else:
+        translator = NeuralTranslator(args.model)
+    return OncePerText(translator) if args.once_per_text else translator
 
 
 def _settings(args: Namespace) -> TranslationSettings:

@@ -20,9 +20,14 @@ def fingerprint(names: Sequence[str], seed: int = 0) -> Column:
     return F.expr(f"xxhash64({int(seed)}L, {parts})")
 
 
-def digest(names: Sequence[str]) -> Column:
-    """The SHA-256 of string columns: 32 bytes that can stand in for a key of any length."""
+def joined_key(names: Sequence[str]) -> Column:
+    """String columns as one string that is never null, and equal only if all of them are."""
     parts = ", ".join(
         f"coalesce(concat(octet_length({name}), ':', {name}), '-')" for name in quote_all(names)
     )
-    return F.expr(f"unhex(sha2(concat({parts}), 256))")
+    return F.expr(f"concat({parts})")
+
+
+def digest(names: Sequence[str]) -> Column:
+    """The SHA-256 of string columns: 32 bytes that can stand in for a key of any length."""
+    return F.unhex(F.sha2(joined_key(names), 256))

@@ -4,10 +4,11 @@ Corpus and score folders are read tolerantly: an unreadable file is skipped. Out
 files of about equal size; by default 128, and more once the input outgrows that many tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from polycaption.operators.batches import spread
 from polycaption.operators.combine import concat_labelled, union_same_columns
 from polycaption.operators.dedup import keep_least, keep_one
 from polycaption.operators.projection import select_columns
@@ -110,18 +111,8 @@ def build_release(
         candidates = select_columns(concat_labelled(tables, "_route"), *needed)
         return select_columns(keep_one(candidates, prefer=preference, shuffle_seed=seed), *columns)
 
-    write_stage(
-        spark,
-        translated["labelled"],
-        {"captions": labelled},
-        lambda: translate_labelled(read_dataset(spark, labelled).rows, translator),
-    )
-    write_stage(
-        spark,
-        translated["unlabelled"],
-        {"captions": unlabelled},
-        lambda: translate_unlabelled(read_dataset(spark, unlabelled).rows, translator),
-    )
+    _translate_stage(spark, labelled, translated["labelled"], translate_labelled, translator)
+    _translate_stage(spark, unlabelled, translated["unlabelled"], translate_unlabelled, translator)
     write_stage(spark, merged, {"columns": columns, "seed": seed}, merge)
     return _enrich_stage(spark, merged, scores, join_path(release, "enriched"), n_files)
 
@@ -133,6 +124,19 @@ def _read_both(spark: SparkSession, main: Paths, additional: Paths) -> DataFrame
     )
 
 
+def _translate_stage(
+    spark: SparkSession,
+    captions: Paths,
+    output: str,
+    route: Callable[[DataFrame, Translator], DataFrame],
+    translator: Translator,
+) -> None:
+    def translate() -> DataFrame:
+        return route(spread(read_dataset(spark, captions).rows), translator)
+
+    write_stage(spark, output, {"captions": captions}, translate)
+
+
 def _enrich_stage(
     spark: SparkSession, merged: str, scores: Paths, output: str, n_files: int
 ) -> DataFrame:

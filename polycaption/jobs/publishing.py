@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from polycaption.operators.backlog import only_shards
 from polycaption.operators.positions import OrderedFiles
 from polycaption.operators.ranking import with_rank
 from polycaption.operators.sharding import ShardedDataset
-from polycaption.sources.scratch import RowCounter, materialize, scratch_scope
+from polycaption.sources.scratch import RowCounter, StoredTable, materialize, scratch_scope
 from polycaption.sources.shard_store import Commit, ShardStore
 
 log = logging.getLogger(__name__)
@@ -70,9 +70,10 @@ class ShardPublisher:
             pending = materialize(total.watch(shards if again else self.store.unpublished(shards)))
             n_waves = min(pending.n_rows, math.ceil(total.value() / self._pacing.rows_per_commit))
             if n_waves == 1:
-                self._commit(self.store.begin(pending.rows), self.dataset.select(pending))
+                self._commit(self.store.begin(pending.rows, again), self.dataset.select(pending))
             elif n_waves > 1:
-                self._commit_in_waves(pending.rows, self.dataset.select(pending), n_waves)
+                for wave, rows in self._waves(pending, n_waves):
+                    self._commit(self.store.begin(wave, again), rows)
 
     def publish_by_file(self, still_wanted: Callable[[DataFrame], DataFrame]) -> None:
         """Publish the dataset as one commit per file, in name order.
@@ -88,27 +89,27 @@ class ShardPublisher:
             rows = self.dataset.select(candidates).withColumn("_file", F.xxhash64("source_file"))
             staged = materialize(rows, ["_file"]).rows
             while True:
-                pending = still_wanted(self.store.unpublished(candidates.rows))
-                first = pending.select("source_file").orderBy("source_file").first()
+                wanted = still_wanted(candidates.rows)
+                first = self.store.unpublished(wanted).orderBy("source_file").first()
                 if first is None:
                     return
                 name = F.lit(first["source_file"])
-                commit = self.store.begin(pending.where(F.col("source_file") == name))
+                commit = self.store.begin(wanted.where(F.col("source_file") == name))
                 in_file = staged.where(F.col("_file") == F.xxhash64(name))
                 self._commit(commit, only_shards(in_file, commit.shards.for_join()))
 
-    def _commit_in_waves(self, shards: DataFrame, rows: DataFrame, n_waves: int) -> None:
-        # Shards are dealt out in turn, which gives each wave its share of large and small files.
-        ranked = with_rank(shards, SHARD_KEY)
-        waves = materialize(
-            ranked.selectExpr(*shards.columns, f"mod(position, {n_waves}) AS _wave")
-        )
+    def _waves(self, shards: StoredTable, n_waves: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The shards and the rows of each commit.
+
+        Shards are dealt out in turn, which gives each commit its share of large and small files.
+        """
+        ranked = with_rank(shards.rows, SHARD_KEY)
+        waves = materialize(ranked.selectExpr("*", f"mod(position, {n_waves}) AS _wave"))
         # Stored by wave once, so that no commit has to scan and rank the dataset again.
-        marked = rows.join(waves.for_join().select(*SHARD_KEY, "_wave"), list(SHARD_KEY))
-        staged = materialize(marked, ["_wave"]).rows
+        wave_of = waves.for_join().select(*SHARD_KEY, "_wave")
+        staged = materialize(self.dataset.select(shards).join(wave_of, list(SHARD_KEY)), ["_wave"])
         for wave in range(n_waves):
-            current = F.col("_wave") == wave
-            self._commit(self.store.begin(waves.rows.where(current)), staged.where(current))
+            yield waves.rows.where(f"_wave = {wave}"), staged.rows.where(f"_wave = {wave}")
 
     def _commit(self, commit: Commit, rows: DataFrame) -> None:
         """Gather each shard, or slice of a large shard, in a task; transform and write it there."""

@@ -13,6 +13,7 @@ from polycaption.jobs.publishing import Pacing, RunReport, ShardPublisher
 from polycaption.operators import backlog
 from polycaption.operators.positions import OrderedFiles
 from polycaption.operators.translate import translate_labelled, translate_unlabelled
+from polycaption.session import shuffle_partitions
 from polycaption.sources.parquet import Paths, read_dataset, read_lines
 from polycaption.sources.scratch import scratch_scope
 from polycaption.sources.sinks import write_stage
@@ -26,6 +27,9 @@ PUBLISHED = TranslationSettings(output_col=PUBLISHED_ENGLISH_COLUMN)
 # How many malformed requests are quoted in the log; all of them are counted.
 QUOTED_REQUESTS = 20
 
+# Fewer rows than this are not worth a task, and a file, of their own.
+MIN_ROWS_PER_TASK = 256
+
 
 def translate_requests(
     spark: SparkSession,
@@ -102,8 +106,9 @@ def translate_row_range(
     folder = join_path(output, quote(file_name, safe=""), f"{start}-{end}")
 
     def build() -> DataFrame:
-        cores = spark.sparkContext.defaultParallelism
-        return translate_labelled(files.slice(start, end).repartition(cores), translator, settings)
+        rows = files.slice(start, end)
+        n_tasks = min(shuffle_partitions(spark), (end - start) // MIN_ROWS_PER_TASK + 1)
+        return translate_labelled(rows.repartition(n_tasks), translator, settings)
 
     write_stage(spark, folder, {"dataset": dataset, "target": settings.target}, build)
     return spark.read.parquet(folder)

@@ -16,6 +16,15 @@ from polycaption.session import ship_package
 TextFunction = Callable[[list[str]], Sequence[str]]
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer tasks than there are cores, ahead of costly work per row.
+
+    Spark sizes tasks by bytes, and would give a file that takes a model hours to a single one.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def python_strings(values: pa.Array) -> list[str | None]:
     """An Arrow string array as a list; several times faster than ``to_pylist``."""
     return values.to_numpy(zero_copy_only=False).tolist()

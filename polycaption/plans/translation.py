@@ -14,7 +14,8 @@ from polycaption.sources.catalog import load, table_path
 from polycaption.sources.scratch import scratch_path
 from polycaption.sources.shard_store import ShardStore
 from polycaption.sources.versioned import VersionedTable
-from polycaption.translators import NeuralTranslator, TranslationSettings
+from polycaption.translators import NeuralTranslator, OncePerText, TranslationSettings
+from polycaption.translators.lexicon import JoinedLexicon
 
 
 def translate_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def translate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate a table of long documents, whole, by naming its language column."""
     documents, translator = load(spark, data_dir, "documents"), inputs.translator(spark, data_dir)
     settings = TranslationSettings(language_col="lang")
-    english = translate.translate_labelled(documents, translator, settings)
+    english = translate.translate_labelled(batches.spread(documents), translator, settings)
     return english.select("doc_id", "lang", "source", "n_chars", "eng_text")
 
 
@@ -99,6 +100,24 @@ TRANSLATE_DISTINCT_TEXTS_SQL = f"""
     FROM {sql.translated(sql.SUPPORTED_CAPTIONS)} WHERE text <> '' GROUP BY ALL"""
 
 
+def translate_once_per_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Translate all labelled captions while the translator sees each distinct text only once."""
+    translator = OncePerText(inputs.translator(spark, data_dir))
+    return translate.translate_labelled(load(spark, data_dir, "captions"), translator)
+
+
+TRANSLATE_ONCE_PER_TEXT_SQL = TRANSLATE_BY_LANGUAGE_SQL
+
+
+def translate_by_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Translate all labelled captions by joins alone, as for a lexicon too large to broadcast."""
+    translator = JoinedLexicon(load(spark, data_dir, "lexicon"))
+    return translate.translate_labelled(load(spark, data_dir, "captions"), translator)
+
+
+TRANSLATE_BY_JOIN_SQL = TRANSLATE_BY_LANGUAGE_SQL
+
+
 def translate_new_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate only the crawled pairs that the main corpus does not hold yet."""
     captions = load(spark, data_dir, "captions").drop("source_file", "crawled_at")
@@ -150,12 +169,13 @@ MAP_TEXT_BATCHES_SQL = """
 
 def translate_neural_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate the labelled captions with the pretrained model; needs the ``neural`` extra."""
-    return translate.translate_labelled(load(spark, data_dir, "captions"), NeuralTranslator())
+    captions = batches.spread(load(spark, data_dir, "captions"))
+    return translate.translate_labelled(captions, NeuralTranslator())
 
 
 def translate_neural_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate the unlabelled captions with the pretrained model; needs the ``neural`` extra."""
-    captions = load(spark, data_dir, "captions_unlabelled")
+    captions = batches.spread(load(spark, data_dir, "captions_unlabelled"))
     return translate.translate_unlabelled(captions, NeuralTranslator())
 
 

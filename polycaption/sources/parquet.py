@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from polycaption.functions.columns import has_column, quote_all, require_columns
 from polycaption.functions.shards import ShardRule, TargetSize
 from polycaption.operators.positions import OrderedFiles
+from polycaption.sources.scratch import materialize
 from polycaption.sources.storage import join_path
 
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
@@ -83,13 +84,13 @@ def read_in_order(spark: SparkSession, folder: str, schema: StructType) -> DataF
     """Read a table with each row's 0-based ``position``: by file name, then in stored order."""
     rows = spark.read.schema(schema).parquet(folder)
     located = rows.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
-    # One row per file: no more than the file listing that Spark holds to plan the scan.
+    # The window sees one row per file: no more than the file listing that Spark holds anyway.
     starts = (
         located.groupBy("_file")
         .agg(F.expr("count(*) AS _size"))
         .selectExpr("_file", "sum(_size) OVER (ORDER BY _file) - _size AS _start")
     )
-    return located.join(F.broadcast(starts), "_file").selectExpr(
+    return located.join(materialize(starts).for_join(), "_file").selectExpr(
         *quote_all(rows.columns), "_start + _index AS position"
     )
 

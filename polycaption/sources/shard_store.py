@@ -6,12 +6,14 @@
     FOLDER/_ledger/layout.json                     the shard rule and the columns
     FOLDER/_ledger/commits/commit_no=K/*.parquet   the shards that commit K set out to write
     FOLDER/_ledger/complete/K                      present once all of them are written
+    FOLDER/_replaced/K/                            earlier output of these shards; safe to delete
 
 A shard's folder proves nothing, since a run may have died while writing it. A shard counts as
 published only if the last commit that named it is complete. One job writes to a store at a time.
 """
 
 import json
+import re
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,13 @@ from polycaption.sources.storage import Storage, join_path
 
 LEDGER_SCHEMA = "source_file string, shard_id int, n_rows bigint, run_no int, commit_no int"
 
+# How Spark spells a partition value in a folder name: the characters it escapes, and no value.
+ESCAPED_CHARACTER = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Where Spark keeps the task output of a running write. The next write would adopt what is in it.
+PENDING_FOLDER = "_temporary"
+
 
 class Commit(NamedTuple):
     """A fixed set of shards that become published together."""
@@ -54,6 +63,7 @@ class ShardStore:
         if not storage.exists(_ledger_path(folder, "layout.json")):
             if set(storage.names(folder)) - {"_ledger"}:
                 raise FileExistsError(f"{folder} holds other files and is not a shard store")
+            storage.make_folder(_ledger_path(folder, "commits"))
             storage.create(_ledger_path(folder, "layout.json"), json.dumps(layout).encode())
         store = cls(spark, folder)
         if store._layout["rule"] != layout["rule"]:
@@ -67,34 +77,31 @@ class ShardStore:
         """The columns of the published rows."""
         return StructType.fromJson(self._layout["schema"])
 
-    def begin(self, shards: DataFrame) -> Commit:
-        """Record that these shards are about to be written; until then they are unpublished.
+    def begin(self, shards: DataFrame, again: bool = False) -> Commit:
+        """Record that some shards are about to be written; published ones only if ``again``.
 
-        ``shards`` has ``source_file``, ``shard_id`` and the input size ``n_rows``.
+        ``shards`` has ``source_file``, ``shard_id`` and the input size ``n_rows``. From here on
+        they count as unpublished, and any earlier output of theirs makes way.
         """
         if self._run_no is None:
             self._run_no = self._last_run() + 1
+        may_have_output = again or bool(self._open_commits())
         number = max(self._commits(), default=0) + 1
-        entries = shards.select(*SHARD_KEY, "n_rows", F.lit(self._run_no).alias("run_no"))
+        entries = (shards if again else self.unpublished(shards)).selectExpr(
+            *SHARD_KEY, "n_rows", f"{self._run_no} AS run_no"
+        )
         planned = RowCounter("n_rows")
         folder = _ledger_path(self.folder, "commits", f"commit_no={number}")
-        recorded = store_table(planned.watch(entries), folder)
-        return Commit(number, recorded, planned.value())
+        commit = Commit(number, store_table(planned.watch(entries), folder), planned.value())
+        if may_have_output:
+            self._set_aside(commit)
+        return commit
 
     def publish(self, commit: Commit, rows: DataFrame) -> int:
-        """Write the rows of exactly the commit's shards, and return how many there were.
-
-        Each shard takes the place of its earlier output whole, through Spark's dynamic partition
-        overwrite. No file of another shard is touched.
-        """
+        """Write the rows of exactly the commit's shards, and return how many there were."""
         written = RowCounter()
-        (
-            written.watch(rows.select(*quote_all(self.schema.names)))
-            .write.partitionBy(*SHARD_KEY)
-            .option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .parquet(self.folder)
-        )
+        counted = written.watch(rows.select(*quote_all(self.schema.names)))
+        counted.write.partitionBy(*SHARD_KEY).mode("append").parquet(self.folder)
         self.mark_complete(commit)
         return written.value()
 
@@ -123,19 +130,26 @@ class ShardStore:
             rows = rows.join(materialize(unfinished).for_join(), list(SHARD_KEY), "left_anti")
         return rows.select(*quote_all(self.schema.names))
 
+    def _set_aside(self, commit: Commit) -> None:
+        """Move earlier output of the commit's shards out of sight: one folder rename per shard."""
+        earlier = self._entries().where(F.col("commit_no") < commit.number)
+        rewritten = commit.shards.rows.join(earlier, list(SHARD_KEY), "left_semi")
+        folders = [_shard_folder(*key) for key in rewritten.select(*SHARD_KEY).toLocalIterator()]
+        for folder in [PENDING_FOLDER, *folders]:
+            if self._storage.exists(join_path(self.folder, folder)):
+                kept = join_path(self.folder, "_replaced", str(commit.number), folder)
+                self._storage.rename(join_path(self.folder, folder), kept)
+
     def _commits(self) -> set[int]:
         names = self._storage.names(_ledger_path(self.folder, "commits"))
         return {int(name.removeprefix("commit_no=")) for name in names}
 
     def _open_commits(self) -> list[int]:
         complete = self._storage.names(_ledger_path(self.folder, "complete"))
-        return sorted(self._commits() - set(map(int, complete)))
+        return sorted(self._commits() - {int(name) for name in complete if name.isdigit()})
 
     def _entries(self) -> DataFrame:
-        folder = _ledger_path(self.folder, "commits")
-        if not self._storage.exists(folder):
-            return self._spark.createDataFrame([], LEDGER_SCHEMA).limit(0)
-        return self._spark.read.schema(LEDGER_SCHEMA).parquet(folder)
+        return self._spark.read.schema(LEDGER_SCHEMA).parquet(_ledger_path(self.folder, "commits"))
 
     def _latest_entries(self) -> DataFrame:
         latest = F.expr("max(struct(commit_no, run_no, n_rows)) AS entry")
@@ -149,3 +163,8 @@ class ShardStore:
 
 def _ledger_path(folder: str, *names: str) -> str:
     return join_path(folder, "_ledger", *names)
+
+
+def _shard_folder(source_file: str, shard_id: int) -> str:
+    name = ESCAPED_CHARACTER.sub(lambda match: f"%{ord(match[0]):02X}", source_file)
+    return f"source_file={name or EMPTY_PARTITION}/shard_id={shard_id}"

@@ -18,9 +18,8 @@ class Storage:
     """
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark.sparkContext._jvm
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
 
     def _resolve(self, path: str):
         resolved = self._path_class(str(path))
@@ -60,6 +59,11 @@ class Storage:
         finally:
             stream.close()
 
+    def make_folder(self, path: str) -> None:
+        """Make a folder and its parents, unless it exists."""
+        system, resolved = self._resolve(path)
+        system.mkdirs(resolved)
+
     def create(self, path: str, content: bytes = b"") -> None:
         """Write a new small file, which appears whole or not at all. Fails if it exists."""
         folder, _, name = path.rpartition("/")
@@ -78,7 +82,9 @@ class Storage:
         system, resolved = self._resolve(path)
         if self.exists(new_path):
             raise FileExistsError(new_path)
-        if not system.rename(resolved, self._path_class(new_path)):
+        target = self._path_class(new_path)
+        system.mkdirs(target.getParent())
+        if not system.rename(resolved, target):
             raise OSError(f"could not rename {path} to {new_path}")
 
     def temporary_folder(self, parent: str, prefix: str) -> "TemporaryFolder":

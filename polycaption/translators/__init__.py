@@ -1,12 +1,14 @@
 """Interchangeable translators: a word list, a pretrained neural model, or your own."""
 
 from polycaption.translators.base import BatchTranslator, TranslationSettings, Translator
+from polycaption.translators.distinct import OncePerText
 from polycaption.translators.lexicon import lexicon_languages, lexicon_translator
 from polycaption.translators.neural import NeuralTranslator
 
 __all__ = [
     "BatchTranslator",
     "NeuralTranslator",
+    "OncePerText",
     "TranslationSettings",
     "Translator",
     "lexicon_languages",

@@ -8,15 +8,15 @@ apply, and the smallest language code wins. A token is a piece.
 
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polycaption.functions.columns import quote_all
-from polycaption.functions.keys import digest
+from polycaption.functions.keys import joined_key
 from polycaption.operators.batches import python_strings
 from polycaption.operators.skew import salted_join
 from polycaption.sources.scratch import materialize
 from polycaption.translators.base import BatchTranslator, TranslationSettings, Translator
+from polycaption.translators.distinct import DistinctTextTranslator
 
 LEXICON_COLUMNS = ("source_lang", "target_lang", "source_word", "target_word")
 
@@ -58,50 +58,37 @@ class BroadcastLexicon(BatchTranslator):
         return [" ".join(map(lookup, pieces, pieces)) for pieces in split]
 
 
-class JoinedLexicon(Translator):
-    """Gives the results of ``BroadcastLexicon`` by joins, for a lexicon of any size."""
+class JoinedLexicon(DistinctTextTranslator):
+    """Gives the results of ``BroadcastLexicon`` by joins alone, for a lexicon of any size."""
 
     def __init__(self, lexicon: DataFrame):
         self.languages = lexicon_languages(lexicon)
         self._lexicon = lexicon
 
-    def add_translation(
-        self, rows: DataFrame, text: Column, source: Column, settings: TranslationSettings
-    ) -> DataFrame:
-        """Translate each distinct text piece by piece, and join the results back to the rows.
+    def translate_distinct(self, texts: DataFrame, settings: TranslationSettings) -> DataFrame:
+        """Look up each piece of each text, and put the pieces of a text together again.
 
-        Both joins are salted, since common words and placeholder captions are hot keys.
+        The lookup is salted, since common words are hot keys.
         """
-        if rows.isStreaming:
-            raise ValueError("a joined lexicon needs a bounded table; apply it in foreachBatch")
-        keyed = rows.withColumns({"_text": text, "_source": source})
-        keyed = materialize(keyed.withColumn("_text_key", digest(["_source", "_text"]))).rows
-        cap = f"if(_source IS NULL, {settings.unlabelled_max_tokens:d}, size(_pieces))"
+        cap = f"if(_source IS NULL, {settings.unlabelled_max_tokens:d}, size(pieces))"
         pieces = (
-            keyed.select("_text_key", "_source", "_text")
-            .distinct()
-            .selectExpr("_text_key", "_source", "split(_text, ' ', -1) AS _pieces")
-            .selectExpr("*", f"posexplode(slice(_pieces, 1, {cap})) AS (i, word)")
-            .select("_text_key", "i", "word", digest(["_source", "word"]).alias("_word_key"))
+            materialize(texts)
+            .rows.selectExpr("_text_key", "_source", "split(_text, ' ', -1) AS pieces")
+            .selectExpr("*", f"posexplode(slice(pieces, 1, {cap})) AS (i, word)")
+            .select("_text_key", "i", "word", joined_key(["_source", "word"]).alias("_word_key"))
         )
         in_order = "sort_array(collect_list(struct(i, nvl(translation, word) AS word)))"
-        translations = (
+        return (
             salted_join(pieces, self._entries(settings.target), "_word_key", unique_right=True)
             .groupBy("_text_key")
             .agg(F.expr(f"array_join({in_order}.word, ' ') AS _translation"))
         )
-        return (
-            salted_join(keyed, translations, "_text_key", unique_right=True)
-            .select(*quote_all(rows.columns), "_translation")
-            .withColumn(settings.output_col, F.col("_translation"))
-            .drop("_translation")
-        )
 
     def _entries(self, target: str) -> DataFrame:
         """One translation per language and word, and per word for the unlabelled route."""
         return (
             self._lexicon.where(F.col("target_lang") == target)
-            .selectExpr("explode(array(source_lang, NULL)) AS _source", *LEXICON_COLUMNS)
-            .groupBy(digest(["_source", "source_word"]).alias("_word_key"))
+            .selectExpr("*", "source_word AS word", "explode(array(source_lang, NULL)) AS _source")
+            .groupBy(joined_key(["_source", "word"]).alias("_word_key"))
             .agg(F.expr("min(struct(source_lang, target_word)).target_word AS translation"))
         )

@@ -22,7 +22,8 @@ def spark():
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     }
-    return build_session("local[4]", settings)
+    # Four cores, and a second attempt for every task, as on a cluster.
+    return build_session("local[4,2]", settings)
 
 
 @pytest.fixture

@@ -1,9 +1,12 @@
 """Stand-ins for a translation model."""
 
 import json
+import os
 import uuid
 from pathlib import Path
 
+from pyspark import TaskContext
+
 from polycaption.translators import BatchTranslator
 
 
@@ -35,6 +38,15 @@ class RecordingTranslator(BatchTranslator):
         return sorted(text for call in self.take_calls() for text in call["texts"])
 
 
+class FailsOnce(RecordingTranslator):
+    """Kills the first attempt of every task that calls it, as the loss of an executor would."""
+
+    def translate(self, texts, source, target, max_tokens):
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return super().translate(texts, source, target, max_tokens)
+
+
 class FixedAnswer(BatchTranslator):
     """Gives the same answer whatever it is asked."""
 

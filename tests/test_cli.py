@@ -24,7 +24,8 @@ def run(spark, odd_dir, tmp_path):
         ("translate-requests {captions} {shard_requests} {out} --lexicon {lexicon}", "ENG TEXT"),
         (
             "translate-backlog {captions_unlabelled} {out} --listing {output_listing}"
-            " --lexicon {lexicon} --target fr --output-col 'FR TEXT' --batch-size 3",
+            " --lexicon {lexicon} --target fr --output-col 'FR TEXT' --batch-size 3"
+            " --once-per-text",
             "FR TEXT",
         ),
         (

@@ -7,7 +7,7 @@ from polycaption.functions.columns import SchemaError
 from polycaption.operators import translate
 from polycaption.operators.batches import map_text_batches
 from polycaption.sources.catalog import load
-from polycaption.translators import TranslationSettings, lexicon_translator
+from polycaption.translators import OncePerText, TranslationSettings, lexicon_translator
 from polycaption.translators.lexicon import BroadcastLexicon, JoinedLexicon
 from tests.doubles import FixedAnswer
 from tests.support import assert_same_rows, rows_of, table
@@ -79,6 +79,9 @@ def test_repeats_in_different_partitions_are_translated_once(spark, recorder):
     result = translate.translate_distinct(rows, recorder)
     assert rows_of(result) == [("de", "a", "A", 20), ("fr", "a", "A", 20)]
     assert recorder.take_texts() == ["a", "a"]
+    every_row = translate.translate_labelled(rows, OncePerText(recorder))
+    assert_same_rows(every_row, [("a", "de", "A"), ("a", "fr", "A"), ("", "de", "")] * 20)
+    assert recorder.take_texts() == ["a", "a"]
 
 
 def test_known_pairs_never_reach_the_translator(spark, recorder):

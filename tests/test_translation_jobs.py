@@ -1,5 +1,8 @@
 """The translation jobs on plain dataset files: what they publish, skip and redo."""
 
+import string
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +11,11 @@ from polycaption.functions.columns import SchemaError
 from polycaption.functions.shards import FixedCount, TargetSize
 from polycaption.jobs import translation
 from polycaption.jobs.publishing import Pacing, RunReport, ShardPublisher
+from polycaption.operators.positions import OrderedFiles
 from polycaption.sources.parquet import read_dataset
 from polycaption.sources.shard_store import ShardStore
-from tests.support import data_files, rows_of, write_file
+from tests.doubles import FailsOnce
+from tests.support import data_files, rows_of, table, write_file
 
 SCHEMA = "TEXT string, LANGUAGE string"
 ALL_TEXTS = [f"a{i}" for i in range(10)] + [f"c{i}" for i in range(3)]
@@ -134,6 +139,35 @@ def test_output_that_was_never_recorded_is_hidden_and_replaced(spark, run_backlo
     assert not unfinished.keys() & data_files(output).keys()
 
 
+def test_task_output_of_a_killed_run_is_not_adopted(spark, run_backlog, output, recorder):
+    recorder.poison = "a7"
+    with pytest.raises(Exception, match="the model broke"):
+        run_backlog(pacing=Pacing(rows_per_commit=5))
+    finished_task = Path(output, "_temporary/0/task_1_0001_m_000000")
+    orphan = finished_task / "source_file=a.parquet/shard_id=1/part-0.parquet"
+    write_file(orphan, [("A5",)], "`ENG TEXT` string")
+    recorder.poison = None
+    run_backlog()
+    assert published_texts(spark, output) == ALL_TEXTS
+
+
+def test_tasks_that_run_again_repeat_no_row(spark, dataset, output, tmp_path_factory):
+    translator = FailsOnce(tmp_path_factory.mktemp("calls"))
+    report = translation.translate_backlog(spark, dataset, None, output, translator)
+    assert report == RunReport(n_commits=1, n_shards=2, n_rows_written=13)
+    assert published_texts(spark, output) == ALL_TEXTS
+
+
+def test_shards_are_replaced_whatever_their_file_is_called(spark, output):
+    names = ["", string.punctuation, "é \t\x7f📷"]
+    files = OrderedFiles(table(spark, zip(names, range(3)), "source_file string, row_id int"))
+    publisher = ShardPublisher(files, FixedCount(), output)
+    for _ in range(2):
+        publisher.publish(publisher.dataset.plan(), again=True)
+    assert rows_of(publisher.store.read().drop("shard_id")) == rows_of(files.rows)
+    assert len(data_files(f"{output}/_replaced/2")) == 3
+
+
 def test_another_shard_size_or_a_foreign_folder_is_refused(spark, run_backlog, dataset, recorder):
     run_backlog()
     with pytest.raises(ValueError, match=r"cut by TargetSize\(size=5\)"):
