@@ -5,17 +5,23 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polycaption.functions.columns import english_column
+from polycaption.functions.columns import english_column, has_column
+from polycaption.functions.keys import PAIR
 from polycaption.operators.combine import require_same_columns
 from polycaption.operators.dedup import keep_new, keep_one
+from polycaption.operators.joins import narrow_to_partners
 from polycaption.operators.languages import split_by_support
-from polycaption.operators.scores import apply_score_batch, latest_scores
+from polycaption.operators.scores import apply_score_batch, attach_latest_score, latest_scores
 from polycaption.operators.translate import fill_missing
+from polycaption.sources.scratch import scratch_scope
 from polycaption.sources.sinks import require_absent, write_table
 from polycaption.sources.storage import Storage
 from polycaption.sources.versioned import VersionedTable
 from polycaption.translators.base import TranslationSettings, Translator
 
+# Columns that the updates below add to a corpus. A later delivery need not have them.
+DERIVED_COLUMNS = ("backfilled", "prediction", "scored_at", "action")
+
 # A score table is rewritten once its additions reach this share of it, or this number.
 REWRITE_SHARE = 0.5
 MAX_ADDITIONS = 64
@@ -31,8 +37,10 @@ def insert_new_pairs(corpus: VersionedTable, delivery: DataFrame, origin: str) -
         corpus.replace(keep_one(delivery))
         return
     stored = corpus.read()
-    require_same_columns(stored, delivery)
-    corpus.append(keep_new(delivery.to(stored.schema), stored))
+    require_same_columns(stored.drop(*DERIVED_COLUMNS), delivery.drop(*DERIVED_COLUMNS))
+    with scratch_scope():
+        known = narrow_to_partners(stored.select(*PAIR), delivery, PAIR)
+        corpus.append(keep_new(delivery.to(stored.schema), known))
 
 
 def backfill_translations(corpus: VersionedTable, translator: Translator) -> None:
@@ -42,9 +50,11 @@ def backfill_translations(corpus: VersionedTable, translator: Translator) -> Non
     corpus.replace(fill_missing(stored, translator, settings))
 
 
-def refresh_scores(enriched: VersionedTable, batch: DataFrame) -> None:
-    """Apply further scores to a stored result of ``attach_latest_score``."""
-    enriched.replace(apply_score_batch(enriched.read(), batch))
+def refresh_scores(corpus: VersionedTable, batch: DataFrame) -> None:
+    """Give each row the newest of its stored score, if it has one, and those in the batch."""
+    stored = corpus.read()
+    update = apply_score_batch if has_column(stored, "prediction") else attach_latest_score
+    corpus.replace(update(stored, batch))
 
 
 def upsert_scores(table: VersionedTable, batch: DataFrame) -> None:

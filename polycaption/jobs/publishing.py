@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polycaption.functions.shards import SHARD_KEY, ShardRule
-from polycaption.operators.backlog import only_shards
 from polycaption.operators.positions import OrderedFiles
 from polycaption.operators.ranking import with_rank
 from polycaption.operators.sharding import ShardedDataset
@@ -18,18 +17,31 @@ from polycaption.sources.shard_store import Commit, ShardStore
 
 log = logging.getLogger(__name__)
 
+# By default a commit gives every core this many tasks, so waiting for the last costs little.
+TASKS_PER_CORE = 16
+
 
 @dataclass(frozen=True)
 class Pacing:
     """About how much work is at stake in one commit, and in one task.
 
     A run that dies loses at most one commit, and a lost executor only the tasks it was running.
-    A shard is never divided between commits, but a large one is divided between tasks.
+    A shard is never divided between commits, but a large one is divided between tasks. Unless
+    ``rows_per_commit`` is given, commits are sized to the cluster.
     """
 
-    rows_per_commit: int = 500_000_000
+    rows_per_commit: int | None = None
     rows_per_task: int = 100_000
 
+    def n_commits(self, n_rows: int, cores: int) -> int:
+        """The number of commits for a run of this many rows."""
+        per_commit = self.rows_per_commit or cores * TASKS_PER_CORE * self.rows_per_task
+        return math.ceil(n_rows / per_commit)
+
+    def n_tasks(self, n_rows: int, cores: int) -> int:
+        """The number of tasks for a commit of this many rows: equally many for each core."""
+        return cores * max(1, math.ceil(n_rows / self.rows_per_task / cores))
+
 
 @dataclass
 class RunReport:
@@ -63,12 +75,16 @@ class ShardPublisher:
         self._transform = transform
         self._pacing = pacing
 
+    @property
+    def _cores(self) -> int:
+        return self.dataset.files.rows.sparkSession.sparkContext.defaultParallelism
+
     def publish(self, shards: DataFrame, again: bool = False) -> None:
         """Publish a part of the dataset's plan; shards that the store has only if ``again``."""
         with scratch_scope():
             total = RowCounter("n_rows")
             pending = materialize(total.watch(shards if again else self.store.unpublished(shards)))
-            n_waves = min(pending.n_rows, math.ceil(total.value() / self._pacing.rows_per_commit))
+            n_waves = min(pending.n_rows, self._pacing.n_commits(total.value(), self._cores))
             if n_waves == 1:
                 self._commit(self.store.begin(pending.rows, again), self.dataset.select(pending))
             elif n_waves > 1:
@@ -95,8 +111,7 @@ class ShardPublisher:
                     return
                 name = F.lit(first["source_file"])
                 commit = self.store.begin(wanted.where(F.col("source_file") == name))
-                in_file = staged.where(F.col("_file") == F.xxhash64(name))
-                self._commit(commit, only_shards(in_file, commit.shards.for_join()))
+                self._commit(commit, staged.where(F.col("_file") == F.xxhash64(name)))
 
     def _waves(self, shards: StoredTable, n_waves: int) -> Iterator[tuple[DataFrame, DataFrame]]:
         """The shards and the rows of each commit.
@@ -111,13 +126,24 @@ class ShardPublisher:
         for wave in range(n_waves):
             yield waves.rows.where(f"_wave = {wave}"), staged.rows.where(f"_wave = {wave}")
 
+    def _in_even_tasks(self, commit: Commit, rows: DataFrame) -> DataFrame:
+        """The rows of the commit's shards, with each shard, or slice of a large one, in one task.
+
+        The shards are laid end to end and the line is cut into equal parts. Hashing them would give
+        some tasks several times the average, and leave the cluster waiting for their model calls.
+        """
+        # The window sees one row for each shard of this commit.
+        starts = commit.shards.rows.selectExpr(
+            *SHARD_KEY, "sum(n_rows) OVER (ORDER BY source_file, shard_id) - n_rows AS _first"
+        )
+        n_tasks = self._pacing.n_tasks(commit.n_input_rows, self._cores)
+        slice_start = f"_first + _offset - mod(_offset, {self._pacing.rows_per_task:d})"
+        task = F.expr(f"int(({slice_start}) * {n_tasks} div {max(commit.n_input_rows, 1)})")
+        lookup = F.broadcast(starts) if commit.shards.is_small() else starts
+        return rows.join(lookup, list(SHARD_KEY)).repartitionById(n_tasks, task)
+
     def _commit(self, commit: Commit, rows: DataFrame) -> None:
-        """Gather each shard, or slice of a large shard, in a task; transform and write it there."""
-        per_task = self._pacing.rows_per_task
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(cores, math.ceil(commit.n_input_rows / per_task))
-        sliced = rows.repartition(n_tasks, *SHARD_KEY, F.expr(f"_offset div {per_task:d}"))
-        n_written = self.store.publish(commit, self._transform(sliced))
+        n_written = self.store.publish(commit, self._transform(self._in_even_tasks(commit, rows)))
         self.report.n_commits += 1
         self.report.n_shards += commit.shards.n_rows
         self.report.n_rows_written += n_written

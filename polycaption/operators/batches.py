@@ -1,7 +1,7 @@
 """Running a function from texts to texts over a column, in batches of bounded size.
 
 Only the text column crosses into Python, as Arrow arrays. Every other column stays in the JVM, so
-it costs no conversion and cannot change type on the way.
+it costs no conversion and cannot change type on the way. Bytes that are not UTF-8 arrive as U+FFFD.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -69,4 +69,4 @@ def map_text_batches(
         results = apply_in_batches(function, texts, batch_size)
         return pa.array([results[value] for value in texts], pa.string())
 
-    return rows.withColumn(output, map_texts(column(text)))
+    return rows.withColumn(output, map_texts(F.make_valid_utf8(column(text))))

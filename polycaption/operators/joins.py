@@ -1,12 +1,16 @@
-"""An equi-join that stays balanced when one key, or the null key, holds much of a table."""
+"""Joins between tables that both grow: balanced under hot keys, and cheap when one is small."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from polycaption.functions.columns import column
+from polycaption.functions.columns import column, quote_all
+from polycaption.functions.keys import fingerprint
 from polycaption.session import shuffle_partitions
+from polycaption.sources.scratch import materialize
 
 # Hot keys are found in a sample. It steers only where rows are joined, never which rows are.
 SAMPLE_FRACTION = 0.01
@@ -17,6 +21,21 @@ PIECES_PER_TASK = 4
 MAX_HOT_KEYS = 1000
 
 
+def narrow_to_partners(large: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ahead of a join, drop rows of ``large`` whose key ``other`` surely lacks.
+
+    If the key hashes of ``other`` are few enough to broadcast, one scan does this, and a small
+    delivery no longer costs a shuffle of a whole corpus. Otherwise all rows stay.
+    """
+    hashed = fingerprint(keys)
+    # Equal values hash alike only if they have the same type.
+    types = large.select(*quote_all(keys)).schema.toNullable()
+    partners = materialize(other.to(types).select(hashed.alias("_partner")).distinct())
+    if not partners.is_small():
+        return large
+    return materialize(large.join(partners.for_join(), hashed == F.col("_partner"), "semi")).rows
+
+
 def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
     """The non-null keys too frequent for one task, each with the number of pieces it needs."""
     counts = (
@@ -79,8 +98,9 @@ def _deal(
     """
     pieces = F.lit(1)
     if hot:
-        by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-        pieces = F.when(key.isin(list(hot)), by_key[key]).otherwise(1)
+        key_list = F.lit(list(hot)).cast(ArrayType(dealt.select(key).schema[0].dataType))
+        by_key = F.map_from_arrays(key_list, F.lit(list(hot.values())))
+        pieces = F.when(key.isin(list(hot)), F.try_element_at(by_key, key)).otherwise(1)
     partition = F.spark_partition_id()
     own = F.when(key.isNull(), partition).otherwise(F.pmod(partition, pieces))
     every = F.explode(F.sequence(F.lit(0), pieces - 1))

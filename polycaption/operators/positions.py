@@ -87,11 +87,11 @@ class OrderedFiles:
         only rows of those blocks are returned; if it is broadcast, no other row is shuffled.
         """
         blocks = self.index() if index is None else index
-        rank = "row_number() OVER (PARTITION BY source_file, _block ORDER BY row_id) - 1"
+        rank = "row_number() OVER (PARTITION BY _block, source_file ORDER BY row_id) - 1"
         position = "row_id" if self.dense else f"_start + {rank}"
         return (
             self._with_block()
-            .join(blocks, ["source_file", "_block"])
+            .join(blocks, ["_block", "source_file"])
             .selectExpr(*quote_all(self.rows.columns), f"{position} AS position", "file_rows")
         )
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from polycaption.functions.columns import other_columns, quote_all, require_columns
 from polycaption.functions.numeric import finite_only, is_finite
+from polycaption.operators.joins import salted_join
 from polycaption.operators.profile import SIZE_EDGES, Field, range_histogram
 from polycaption.operators.projection import select_columns
 from polycaption.operators.quantiles import exact_deciles
-from polycaption.operators.skew import salted_join
 
 
 def join_scores(corpus: DataFrame, scores: DataFrame) -> DataFrame:

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from polycaption.functions.columns import other_columns, quote_all
 from polycaption.functions.numeric import dot_product, euclidean_length, finite_only, is_finite
+from polycaption.operators.joins import salted_join
 from polycaption.operators.quantiles import exact_deciles
 from polycaption.operators.ranking import with_rank
-from polycaption.operators.skew import salted_join
 from polycaption.sources.scratch import materialize
 
 # These identify a vector on either side, so joins on them are one to one and cannot skew.
 VECTOR_KEY = ("variant", "file_id", "row_idx")
 
+# Spark sorts fastest when the first join key is the one that varies most.
+JOIN_KEY = ["row_idx", "file_id", "variant"]
+
 
 def pair_embeddings(images: DataFrame, texts: DataFrame) -> DataFrame:
     """One row per image and text vector with the same key; a vector without a partner is dropped.
@@ -25,7 +28,7 @@ def pair_embeddings(images: DataFrame, texts: DataFrame) -> DataFrame:
     extra = quote_all(other_columns(texts, [*VECTOR_KEY, "embedding"]))
     return (
         images.selectExpr(*VECTOR_KEY, "embedding AS image_embedding")
-        .join(texts.withColumnRenamed("embedding", "text_embedding"), list(VECTOR_KEY))
+        .join(texts.withColumnRenamed("embedding", "text_embedding"), JOIN_KEY)
         .select(*VECTOR_KEY, *extra, "image_embedding", "text_embedding")
     )
 
@@ -74,7 +77,7 @@ def alignment_audit(images: DataFrame, texts: DataFrame, tolerance: float = 0.01
     findings = ("n_image_only", "n_text_only", "n_length_mismatch", "n_not_finite", "n_not_unit")
     return (
         summary(images, "image")
-        .join(summary(texts, "text"), list(VECTOR_KEY), "full")
+        .join(summary(texts, "text"), JOIN_KEY, "full")
         .withColumn("finding", finding)
         .groupBy("variant", "file_id")
         .agg(

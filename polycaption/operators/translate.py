@@ -42,7 +42,8 @@ def translate_labelled(
         case OnUnsupported.DROP:
             return translator.add_translation(rows.where(supported), text, language, settings)
         case OnUnsupported.KEEP:
-            kept = translator.add_translation(rows, F.when(supported, text), language, settings)
+            masked = F.when(supported, text), F.when(supported, language)
+            kept = translator.add_translation(rows, *masked, settings)
             reason = rejection_reason(language, translator.languages)
             return kept.withColumn("status", F.coalesce(reason, F.lit("translated")))
         case OnUnsupported.ERROR:

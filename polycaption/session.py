@@ -52,7 +52,8 @@ def with_fixed_partitions(spark: SparkSession, n_partitions: int) -> SparkSessio
     changed["spark.sql.shuffle.partitions"] = str(n_partitions)
     changed["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
     for key, value in changed.items():
-        copy.conf.set(key, value)
+        if copy.conf.isModifiable(key) or not key.startswith("spark."):
+            copy.conf.set(key, value)
     return copy
 
 

@@ -1,8 +1,8 @@
 """Embedding matrices in ``.npy`` files, as tables.
 
 A table of files has a ``path`` of the form ``VARIANT/SIDE_emb/SIDE_emb_N.npy``, and either the
-file's bytes as ``content`` or its URI as ``location``. Two files whose paths differ only in SIDE,
-``img`` or ``text``, are partners: row i of one belongs to row i of the other.
+file's bytes as ``content`` or, as from ``storage.list_files``, its ``location``. Two files whose
+paths differ only in SIDE, ``img`` or ``text``, are partners: their rows belong together one by one.
 
 Matrices are handled in blocks of rows, so a huge one is spread over many tasks. For files given by
 location only the description of a block is shuffled, and each task reads its own byte range.
@@ -10,18 +10,17 @@ location only the description of a block is shuffled, and each task reads its ow
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from polycaption.functions.columns import has_column, require_columns
 from polycaption.session import ship_package, shuffle_partitions
 from polycaption.sources import npy
-from polycaption.sources.storage import Storage
+from polycaption.sources.storage import open_location
 
 PATH_PATTERN = r"\A([^/]+)/(img|text)_emb/\2_emb_([0-9]{1,18})\.npy\z"
 
@@ -54,16 +53,6 @@ VECTOR_SCHEMA = (
 SIMILARITY_SCHEMA = "variant string, file_id bigint, row_idx bigint, similarity double"
 
 
-def list_matrix_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below a folder, with ``path`` relative to it and ``location``; none is opened."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    locations = sorted(listing.inputFiles())
-    root = unquote(urlsplit(Storage(spark).uri(folder)).path).rstrip("/") + "/"
-    paths = [unquote(urlsplit(location).path).removeprefix(root) for location in locations]
-    schema = pa.schema({"path": pa.string(), "location": pa.string()})
-    return spark.createDataFrame(pa.table([paths, locations], schema))
-
-
 def validate_files(files: DataFrame) -> DataFrame:
     """Per file, its shape and whether it can be used for similarity, judged from headers alone.
 
@@ -141,7 +130,7 @@ def _stored_headers(starts: pa.Array, sizes: pa.Array) -> pa.Array:
 
 def _located_headers(locations: pa.Array) -> pa.Array:
     def read(location: str) -> npy.Header:
-        with npy.open_file(location, None) as file:
+        with open_location(location) as file:
             return npy.read_header(file)
 
     return pa.array([_describe(read, at) for at in locations.to_pylist()], pa.struct(HEADER))
@@ -174,7 +163,7 @@ def _cut(batches: Iterator[pa.RecordBatch], block_values: int) -> Iterator[pa.Re
 
 def _cut_file(entry: dict, block_values: int) -> Iterator[dict]:
     location = entry.get("location")
-    with npy.open_file(location, entry.pop("content", None)) as file:
+    with open_location(location) if location else pa.BufferReader(entry.pop("content")) as file:
         try:
             header = npy.read_header(file)
         except npy.NotAMatrix:
@@ -191,7 +180,7 @@ def _load(block: dict) -> np.ndarray:
     if block["location"] is None:
         shape = (block["stop"] - block["start"], block["n_dims"])
         return np.frombuffer(block["data"], block["dtype"]).reshape(shape)
-    with npy.open_file(block["location"], None) as file:
+    with open_location(block["location"]) as file:
         return npy.read_rows(file, npy.read_header(file), block["start"], block["stop"])
 
 

@@ -5,13 +5,10 @@ file is ever executed or unpickled.
 """
 
 import io
-import re
 from typing import NamedTuple
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 
 # NumPy refuses headers over 10,000 bytes; 12 more bytes precede the header.
 MAX_HEADER_BYTES = 10_012
@@ -53,15 +50,6 @@ def parse_header(start: bytes, file_size: int) -> Header:
     return Header(int(shape[0]), int(shape[1]), dtype, column_major, stream.tell())
 
 
-def open_file(location: str | None, content: bytes | pa.Buffer | None) -> pa.NativeFile:
-    """Random access to a file that is given by its bytes, or else by its Hadoop URI."""
-    if content is not None:
-        return pa.BufferReader(content)
-    uri = quote(re.sub(r"^s3[an]:", "s3:", location), safe="%/:@")
-    system, path = FileSystem.from_uri(uri)
-    return system.open_input_file(path)
-
-
 def read_header(file: pa.NativeFile) -> Header:
     """The header of an open file."""
     return parse_header(file.read_at(min(MAX_HEADER_BYTES, file.size()), 0), file.size())

@@ -5,15 +5,18 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from polycaption.functions.columns import has_column, quote_all, require_columns
 from polycaption.functions.shards import ShardRule, TargetSize
 from polycaption.operators.positions import OrderedFiles
+from polycaption.session import ship_package
 from polycaption.sources.scratch import materialize
-from polycaption.sources.storage import join_path
+from polycaption.sources.storage import join_path, list_files, open_location
 
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
 
@@ -123,3 +126,40 @@ def file_inventory(spark: SparkSession, folder: str, rule: ShardRule = TargetSiz
         .agg(F.sum("weight").alias("file_rows"))
         .select("file_name", F.col("file_rows").alias("n_rows"), rule.n_shards().alias("n_shards"))
     )
+
+
+def audit_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Show what a tolerant read of a folder would lose, file by file.
+
+    ``n_stored`` is the row count in a file's footer and ``n_read`` what a scan of all columns gets
+    out of it. ``status`` is ``unreadable`` without a footer, ``damaged`` if the two differ, else
+    ``ok``.
+    """
+    ship_package(spark)
+    rows = read_parquet(spark, folder, skip_corrupt=True)
+    # Counting rows alone would decode no page, so the values of every column are counted as well.
+    n_read = F.greatest(F.count("*"), *map(F.count, quote_all(rows.columns))).alias("n_read")
+    scanned = rows.groupBy("_metadata.file_path").agg(n_read)
+    status = "if(n_stored IS NULL, 'unreadable', if(n_stored = nvl(n_read, 0), 'ok', 'damaged'))"
+    return (
+        list_files(spark, folder)
+        .withColumn("n_stored", F.arrow_udf(_footer_rows, "bigint")("location"))
+        .join(scanned, _uri_path("location") == _uri_path("file_path"), "left")
+        .selectExpr("path", f"{status} AS status", "n_stored", "nvl(n_read, 0) AS n_read")
+    )
+
+
+def _uri_path(uri: str) -> Column:
+    """A URI without its scheme, after which listings and scans put different numbers of slashes."""
+    return F.regexp_replace(uri, "^[^:]+:/+", "")
+
+
+def _footer_rows(locations: pa.Array) -> pa.Array:
+    def count(location: str) -> int | None:
+        with open_location(location) as file:
+            try:
+                return pq.read_metadata(file).num_rows
+            except (pa.ArrowInvalid, OSError):
+                return None
+
+    return pa.array(map(count, locations.to_pylist()), pa.int64())

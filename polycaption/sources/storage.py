@@ -1,8 +1,12 @@
 """The few file operations that jobs need besides reading and writing tables."""
 
+import re
 import uuid
+from urllib.parse import quote, unquote, urlsplit
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -10,6 +14,24 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible files below a folder: ``path`` relative to it, and the URI ``location``."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
+    # Scanning the listing would leave out the files of zero bytes.
+    locations = sorted(listing.inputFiles())
+    root = unquote(urlsplit(Storage(spark).uri(folder)).path).rstrip("/") + "/"
+    paths = [unquote(urlsplit(location).path).removeprefix(root) for location in locations]
+    schema = pa.schema({"path": pa.string(), "location": pa.string()})
+    return spark.createDataFrame(pa.table([paths, locations], schema))
+
+
+def open_location(location: str) -> pa.NativeFile:
+    """Random access to a listed file from inside a task, through PyArrow's file systems."""
+    uri = quote(re.sub(r"^s3[an]:", "s3:", location), safe="%/:@")
+    system, path = FileSystem.from_uri(uri)
+    return system.open_input_file(path)
+
+
 class Storage:
     """Markers, listings and small files, through the session's Hadoop file systems.
 

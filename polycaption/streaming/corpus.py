@@ -10,13 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from polycaption.functions.keys import PAIR, digest
 from polycaption.jobs.maintenance import upsert_scores
+from polycaption.operators.joins import narrow_to_partners
 from polycaption.operators.profile import corpus_report
 from polycaption.operators.projection import select_columns
 from polycaption.operators.scores import join_scores
 from polycaption.session import ship_package
 from polycaption.sources.catalog import CORPUS_SCHEMA, SCHEMAS
 from polycaption.sources.parquet import Paths, read_parquet
-from polycaption.sources.scratch import materialize, scratch_scope
+from polycaption.sources.scratch import scratch_scope
 from polycaption.sources.sinks import write_stage
 from polycaption.sources.storage import join_path
 from polycaption.sources.versioned import VersionedTable
@@ -69,11 +70,7 @@ def stream_enrich(
     known = select_columns(read_parquet(spark, scores, skip_corrupt=True), "hash", "prediction")
 
     def enrich(rows: DataFrame) -> DataFrame:
-        hashes = materialize(rows.select("hash").distinct())
-        if not hashes.is_small():
-            return join_scores(rows, known)
-        relevant = materialize(known.join(hashes.for_join(), "hash", "left_semi"))
-        return join_scores(rows, relevant.rows)
+        return join_scores(rows, narrow_to_partners(known, rows, ["hash"]))
 
     def write(rows: DataFrame, batch_id: int) -> None:
         folder = join_path(output, f"batch={batch_id}")

@@ -80,7 +80,7 @@ class BatchTranslator(Translator):
             pairs = list(zip(python_strings(sources), python_strings(texts)))
             return pa.array(self._translate_mixed(pairs, settings), pa.string())
 
-        return rows.withColumn(settings.output_col, translate(text, source))
+        return rows.withColumn(settings.output_col, translate(F.make_valid_utf8(text), source))
 
     def _translate_mixed(
         self, pairs: list[tuple[str | None, str | None]], settings: TranslationSettings

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from polycaption.functions.columns import column, quote_all
 from polycaption.functions.keys import digest
-from polycaption.operators.skew import salted_join
+from polycaption.operators.joins import salted_join
 from polycaption.sources.scratch import materialize
 from polycaption.translators.base import TranslationSettings, Translator
 

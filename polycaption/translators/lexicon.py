@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from polycaption.functions.keys import joined_key
 from polycaption.operators.batches import python_strings
-from polycaption.operators.skew import salted_join
+from polycaption.operators.joins import salted_join
 from polycaption.sources.scratch import materialize
 from polycaption.translators.base import BatchTranslator, TranslationSettings, Translator
 from polycaption.translators.distinct import DistinctTextTranslator

@@ -12,18 +12,27 @@ from tests.support import data_dir, table, write_file
 # The package is shipped to the Python workers, but the tests are not.
 cloudpickle.register_pickle_by_value(doubles)
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.driver.memory": "2g",
+    "spark.log.level": "OFF",
+    "spark.sql.maxMetadataStringLength": "1000",
+    # The rest only cuts the fixed cost of thousands of tiny jobs.
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -Xmn256m"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "3g",
-        "spark.log.level": "OFF",
-        "spark.sql.maxMetadataStringLength": "1000",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
-    }
     # Four cores, and a second attempt for every task, as on a cluster.
-    return build_session("local[4,2]", settings)
+    return build_session("local[4,2]", SETTINGS)
 
 
 @pytest.fixture

@@ -1,20 +1,32 @@
 """Every subcommand, run on the hand-written tables."""
 
 import shlex
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from polycaption.cli import main
+from polycaption.plans import sql
 from polycaption.sources.catalog import SCHEMAS, table_path
 from polycaption.sources.versioned import VersionedTable
 from tests.odd_tables import MATRIX_FILES
-from tests.support import data_files
+from tests.support import data_files, run_sql
+
+
+def assert_written(folder, column):
+    parts = [pq.ParquetFile(path) for path in data_files(folder)]
+    assert column in parts[0].schema_arrow.names
+    assert sum(part.metadata.num_rows for part in parts) > 0
 
 
 @pytest.fixture
 def run(spark, odd_dir, tmp_path):
-    """Runs a command line in which ``{table}`` and ``{out}`` stand for paths."""
-    paths = {name: table_path(odd_dir, name) for name in SCHEMAS} | {"out": tmp_path / "out"}
+    """Runs a command line in which ``{table}`` stands for a folder with that table."""
+    paths = {name: tmp_path / name for name in [*SCHEMAS, "out"]}
+    for name in SCHEMAS:
+        paths[name].mkdir()
+        shutil.copy(table_path(odd_dir, name), paths[name])
     return lambda line: main([word.format(**paths) for word in shlex.split(line)])
 
 
@@ -45,16 +57,33 @@ def run(spark, odd_dir, tmp_path):
             "prediction",
         ),
         ("compact {captions} {out} --files 2", "row_id"),
+        ("audit {captions} {out}", "status"),
     ],
 )
-def test_a_job_writes_its_output(spark, run, tmp_path, line, column):
+def test_a_job_writes_its_output(run, tmp_path, line, column):
     run(line)
-    written = spark.read.parquet(str(min(data_files(tmp_path / "out"))))
-    assert column in written.columns
-    assert written.count() > 0
+    assert_written(tmp_path / "out", column)
 
 
-def test_reports_are_printed(run, tmp_path, capsys):
+@pytest.mark.parametrize(
+    ("line", "column"),
+    [
+        ("stream-translate {captions} OUT --lexicon LEXICON", "language"),
+        ("stream-translate {captions_unlabelled} OUT --lexicon LEXICON --unlabelled", "ENG TEXT"),
+        ("stream-requests {shard_requests} {captions} OUT --lexicon LEXICON", "ENG TEXT"),
+        ("stream-merge {corpus_main} {corpus_additional} OUT", "eng_text"),
+        ("stream-enrich {corpus_main} {aesthetic_scores} OUT", "prediction"),
+        ("stream-scores {aesthetic_scores} OUT", "scored_at"),
+        ("stream-stats {corpus_main} OUT --files-per-batch 1", "label"),
+        ("stream-similarity {image_embeddings} {text_embeddings} OUT", "similarity"),
+    ],
+)
+def test_a_stream_works_off_its_inbox(run, tmp_path, line, column):
+    run(line.replace("OUT", "{out} {out}-checkpoint").replace("LEXICON", "{lexicon}"))
+    assert_written(tmp_path / "out", column)
+
+
+def test_reports_are_printed_and_matrices_converted(run, tmp_path, capsys):
     for path, content in MATRIX_FILES.items():
         (tmp_path / "out" / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "out" / path).write_bytes(content)
@@ -63,9 +92,24 @@ def test_reports_are_printed(run, tmp_path, capsys):
     lines = capsys.readouterr().out.splitlines()
     assert lines[0] == "Number of uniques 0M (192)"
     assert lines[16] == "Similarity for original dataset:"
+    run("vectors {out} {out}-unread {out}-vectors")
+    assert_written(tmp_path / "out-vectors", "embedding")
+
+
+def test_updates_of_a_versioned_corpus_follow_one_another_in_any_order(
+    spark, run, odd_dir, tmp_path
+):
+    for delivery in ("{corpus_main} first", "{corpus_additional} second"):
+        run("insert {out} " + delivery)
+        run("backfill {out} --lexicon {lexicon}")
+        run("rescore {out} {aesthetic_scores}")
+    rows = VersionedTable(spark, tmp_path / "out").read().collect()
+    assert len(rows) == len(run_sql(odd_dir, f"SELECT DISTINCT url, text FROM {sql.BOTH_CORPORA}"))
+    assert {row.origin for row in rows if row.prediction} == {"first", "second"}
+    assert all(row.eng_text for row in rows if row.text and row.language == "de")
 
 
-def test_a_versioned_corpus_is_grown_and_filled(spark, run, tmp_path):
-    run("insert {out} {corpus_main} first")
-    run("backfill {out} --lexicon {lexicon}")
-    assert VersionedTable(spark, tmp_path / "out").read().where("backfilled").count() > 0
+def test_a_count_must_be_positive(run, capsys):
+    with pytest.raises(SystemExit):
+        run("compact {captions} {out} --files 0")
+    assert "0 is not positive" in capsys.readouterr().err

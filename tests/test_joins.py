@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from polycaption.functions.columns import SchemaError
-from polycaption.operators import scores, skew
+from polycaption.operators import joins, scores
+from polycaption.sources import scratch
 from polycaption.sources.catalog import SCHEMAS
 from tests.support import assert_same_rows, rows_of, table
 
@@ -20,15 +21,15 @@ def keyed(spark, n, key_sql, name):
 @pytest.mark.parametrize("how", ["left", "inner"])
 @pytest.mark.parametrize("kind", ["bigint", "string"])
 def test_salting_changes_no_row(spark, like_big_data, monkeypatch, how, kind):
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     # Key -1 is hot on both sides, -2 on the left only and unmatched, and 700 on the right only.
     left_keys = "if(id < 60, -1, if(id < 300, -2, if(id > 400, id, NULL)))"
     right_keys = "if(id < 70, -1, if(id < 300, 700, if(id > 400, id div 2 * 3, NULL)))"
     left = keyed(spark, 900, f"CAST({left_keys} AS {kind})", "a")
     right = keyed(spark, 800, f"CAST({right_keys} AS {kind})", "b")
-    assert set(map(int, skew.hot_keys(left, "k"))) == {-1, -2}
-    assert set(map(int, skew.hot_keys(right, "k"))) == {-1, 700}
-    assert_same_rows(skew.salted_join(left, right, "k", how), left.join(right, "k", how))
+    assert set(map(int, joins.hot_keys(left, "k"))) == {-1, -2}
+    assert set(map(int, joins.hot_keys(right, "k"))) == {-1, 700}
+    assert_same_rows(joins.salted_join(left, right, "k", how), left.join(right, "k", how))
 
 
 @pytest.mark.parametrize(
@@ -47,7 +48,22 @@ def test_a_hot_key_is_spread_over_tasks(spark, like_big_data, left_keys, right_k
         return max(sizes) / sum(sizes)
 
     assert largest_share(left.join(right, "k", "left")) > 0.45
-    assert largest_share(skew.salted_join(left, right, "k")) < 0.3
+    assert largest_share(joins.salted_join(left, right, "k")) < 0.3
+
+
+def test_a_small_hot_key_beside_keys_of_a_wider_type(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    narrow = keyed(spark, 100, "int(if(id < 50, 7, id))", "a")
+    wide = keyed(spark, 100, "if(id < 30, 7, shiftleft(id, 40))", "b")
+    assert_same_rows(joins.salted_join(narrow, wide, "k"), narrow.join(wide, "k", "left"))
+
+
+def test_narrowing_keeps_every_partner_and_gives_up_on_many_keys(spark, monkeypatch):
+    large = table(spark, [(1,), (2,), (2,), (None,)], "k bigint")
+    other = table(spark, [(2,), (3,), (None,)], "K int")
+    assert rows_of(joins.narrow_to_partners(large, other, ["k"])) == [(None,), (2,), (2,)]
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 2)
+    assert joins.narrow_to_partners(large, other, ["k"]) is large
 
 
 def test_repeated_scores_multiply_rows_and_null_matches_nothing(spark):

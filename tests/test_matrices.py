@@ -8,6 +8,7 @@ import pytest
 
 from polycaption.sources import matrices
 from polycaption.sources.catalog import SCHEMAS
+from polycaption.sources.storage import list_files
 from tests import brute_force
 from tests.odd_tables import MATRIX_FILES, npy_bytes
 from tests.support import assert_same_rows, rows_of, table
@@ -21,7 +22,7 @@ def files(request, spark, tmp_path):
     for path, content in MATRIX_FILES.items():
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(content)
-    return matrices.list_matrix_files(spark, tmp_path)
+    return list_files(spark, tmp_path)
 
 
 def test_statuses(files):

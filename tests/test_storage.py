@@ -34,6 +34,19 @@ def test_a_broken_file_is_skipped_or_refused(spark, tmp_path, damage):
         parquet.read_parquet(spark, tmp_path)
 
 
+def test_the_audit_tells_empty_damaged_and_unreadable_files_apart(spark, tmp_path):
+    good = Path(numbers(tmp_path / "a b.parquet", range(1000))).read_bytes()
+    numbers(tmp_path / "empty.parquet", [])
+    (tmp_path / "pages.parquet").write_bytes(good[:4] + bytes(500) + good[504:])
+    (tmp_path / "cut.parquet").write_bytes(good[:-20])
+    assert rows_of(parquet.audit_files(spark, str(tmp_path))) == [
+        ("a b.parquet", "ok", 1000, 1000),
+        ("cut.parquet", "unreadable", None, 0),
+        ("empty.parquet", "ok", 0, 0),
+        ("pages.parquet", "damaged", 1000, 0),
+    ]
+
+
 def test_a_folder_a_list_and_one_file_are_accepted(spark, tmp_path):
     paths = [numbers(tmp_path / f"{n}.parquet", [n]) for n in range(3)]
     assert rows_of(parquet.read_parquet(spark, tmp_path)) == [(0,), (1,), (2,)]

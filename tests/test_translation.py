@@ -67,6 +67,12 @@ def test_a_translator_error_fails_the_job(spark, recorder):
         translate.translate_labelled(table(spark, [("a", "de")], SCHEMA), recorder).collect()
 
 
+def test_a_text_that_is_not_utf8_does_not_fail_the_job(spark, translator):
+    # The stray byte is made up for the test.
+    rows = spark.sql("SELECT concat('die ', string(X'FF')) AS text, 'de' AS language")
+    assert translate.translate_labelled(rows, translator).first().eng_text == "the \ufffd"
+
+
 def test_missing_columns_and_bad_sizes_are_refused_up_front(spark, recorder):
     with pytest.raises(SchemaError, match="language"):
         translate.translate_labelled(table(spark, [], "text string"), recorder)

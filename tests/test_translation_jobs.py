@@ -203,6 +203,20 @@ def test_a_large_shard_spans_tasks_and_is_replaced_whole(spark, dataset, output)
     assert data_files(f"{output}/source_file=crc_a.parquet") == others
 
 
+def test_tasks_get_equal_shares_of_a_commit(spark, output):
+    rows = spark.range(2400).selectExpr("if(id < 800, 'a', 'b') AS source_file", "id AS row_id")
+    publisher = ShardPublisher(
+        OrderedFiles(rows),
+        TargetSize(100),
+        output,
+        lambda shard: shard.withColumn("task", F.spark_partition_id()),
+        Pacing(rows_per_task=300),
+    )
+    publisher.publish(publisher.dataset.plan())
+    assert rows_of(publisher.store.read().groupBy("task").count()) == [(i, 300) for i in range(8)]
+    assert len(data_files(output)) == 24
+
+
 def test_row_ranges_get_separate_outputs(spark, dataset, output, recorder):
     def run(start, end):
         rows = translation.translate_row_range(
