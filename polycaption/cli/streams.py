@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from polycaption.cli import options
 from polycaption.cli.options import argument, command, positive, settings_of, translator_of
 from polycaption.functions.shards import FixedCount
+from polycaption.jobs.maintenance import consolidate_scores
 from polycaption.sources.catalog import CORPUS_SCHEMA, SCHEMAS
 from polycaption.sources.versioned import VersionedTable
 from polycaption.streaming import corpus, similarity, translation
@@ -83,6 +84,7 @@ def stream_scores(spark: SparkSession, args: Namespace) -> None:
     """Keep a versioned table of the current score per hash."""
     table = VersionedTable(spark, args.output)
     corpus.stream_scores(spark, args.inbox, table, _stream(args)).awaitTermination()
+    consolidate_scores(table)
 
 
 @command(INBOX, *STREAM, CORPUS_COLUMNS)

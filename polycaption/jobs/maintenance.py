@@ -81,6 +81,12 @@ def current_scores(table: VersionedTable) -> DataFrame:
     return stored if len(table.current_folders()) == 1 else latest_scores(stored)
 
 
+def consolidate_scores(table: VersionedTable) -> None:
+    """Fold in all additions, so that any Parquet reader finds exactly one row per hash."""
+    if len(table.current_folders()) > 1:
+        table.replace(current_scores(table))
+
+
 def quarantine_unsupported(
     captions: DataFrame, languages: Collection[str], accepted: str, rejected: str
 ) -> DataFrame:

@@ -1,7 +1,6 @@
-"""Jobs that print a report. Each also returns its lines as a table."""
+"""Jobs that print a report. Each stores its lines and returns them, so the work is done once."""
 
 import logging
-from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from polycaption.operators.profile import corpus_report, with_count_text
 from polycaption.operators.quantiles import exact_deciles
 from polycaption.sources.matrices import file_similarities, validate_files
 from polycaption.sources.parquet import Paths, read_parquet
-from polycaption.sources.scratch import store_table
+from polycaption.sources.scratch import materialize, store_table
 
 log = logging.getLogger(__name__)
 
@@ -21,12 +20,11 @@ def dataset_stats(spark: SparkSession, corpus: Paths, swap: bool = True) -> Data
 
     Counts of a part would mislead, so an unreadable file is an error.
     """
-    report = with_count_text(corpus_report(read_parquet(spark, corpus), swap=swap))
-    lines = report.toArrow()
-    for line in lines.to_pylist():
+    counts = corpus_report(read_parquet(spark, corpus), swap=swap)
+    report = materialize(with_count_text(counts)).rows
+    for line in report.collect():
         print(line["label"], line["count_text"])
-    # Sixteen lines; handing them back spares the caller a second scan.
-    return spark.createDataFrame(lines, report.schema)
+    return report
 
 
 def compare_similarity(files: DataFrame, skipped: str) -> DataFrame:
@@ -36,15 +34,14 @@ def compare_similarity(files: DataFrame, skipped: str) -> DataFrame:
     written to the folder ``skipped``, with the reason.
     """
     report_skipped(files, skipped)
-    report = exact_deciles(file_similarities(files), "similarity", ["variant"]).select(
-        "variant", "decile", decile_label(F.col("decile")).alias("label"), "n", "similarity"
-    )
-    lines = report.toArrow().sort_by([("variant", "ascending"), ("decile", "ascending")])
-    for variant, deciles in groupby(lines.to_pylist(), key=lambda line: line["variant"]):
-        print(f"Similarity for {variant} dataset:")
-        for line in deciles:
-            print(line["label"], "-", line["similarity"])
-    return files.sparkSession.createDataFrame(lines, report.schema)
+    deciles = exact_deciles(file_similarities(files), "similarity", ["variant"])
+    label = decile_label(F.col("decile")).alias("label")
+    report = materialize(deciles.select("variant", "decile", label, "n", "similarity")).rows
+    for line in sorted(report.collect()):
+        if line["decile"] == 1:
+            print(f"Similarity for {line['variant']} dataset:")
+        print(line["label"], "-", line["similarity"])
+    return report
 
 
 def report_skipped(files: DataFrame, folder: str, need_partner: bool = True) -> DataFrame:

@@ -1,6 +1,7 @@
 """Translation jobs: requested shards, a whole backlog, or one range of rows."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 from urllib.parse import quote
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polycaption.functions.columns import PUBLISHED_ENGLISH_COLUMN, require_columns
-from polycaption.functions.shards import FixedCount, ShardRule, TargetSize
+from polycaption.functions.shards import SHARD_KEY, FixedCount, ShardRule, TargetSize
 from polycaption.jobs.publishing import Pacing, RunReport, ShardPublisher
 from polycaption.operators import backlog
 from polycaption.operators.positions import OrderedFiles
@@ -18,7 +19,7 @@ from polycaption.sources.parquet import Paths, read_dataset, read_lines
 from polycaption.sources.scratch import scratch_scope
 from polycaption.sources.sinks import write_stage
 from polycaption.sources.storage import join_path
-from polycaption.translators.base import TranslationSettings, Translator
+from polycaption.translators.base import BatchTranslator, TranslationSettings, Translator
 
 log = logging.getLogger(__name__)
 
@@ -124,7 +125,7 @@ def labelled_publisher(
 ) -> ShardPublisher:
     """A publisher that translates each row from its language and drops unsupported ones."""
     require_columns(files.rows, settings.text_col, settings.language_col)
-    translate = partial(translate_labelled, translator=translator, settings=settings)
+    translate = partial(_translate_shards, translate_labelled, translator, settings)
     return ShardPublisher(files, rule, output, translate, pacing)
 
 
@@ -138,7 +139,7 @@ def unlabelled_publisher(
 ) -> ShardPublisher:
     """A publisher that translates every row without a source language."""
     require_columns(files.rows, settings.text_col)
-    translate = partial(translate_unlabelled, translator=translator, settings=settings)
+    translate = partial(_translate_shards, translate_unlabelled, translator, settings)
     return ShardPublisher(files, rule, output, translate, pacing)
 
 
@@ -151,3 +152,16 @@ def serve_requests(publisher: ShardPublisher, queue: DataFrame) -> None:
         log.warning("ignoring %d malformed requests, such as %s", n_invalid, examples)
         publisher.report.n_invalid_requests += n_invalid
     publisher.publish(backlog.only_shards(publisher.dataset.plan(), requests))
+
+
+def _translate_shards(
+    route: Callable[[DataFrame, Translator, TranslationSettings], DataFrame],
+    translator: Translator,
+    settings: TranslationSettings,
+    rows: DataFrame,
+) -> DataFrame:
+    translated = route(rows, translator, settings)
+    if isinstance(translator, BatchTranslator):
+        return translated
+    # Other translators shuffle, after which every task would write a sliver of every shard.
+    return translated.hint("rebalance", *SHARD_KEY)

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polycaption.functions.columns import quote_all
+from polycaption.functions.columns import SchemaError, has_column, quote_all, require_columns
 from polycaption.sources.scratch import materialize
 
 # Row ids are grouped by their leading bits into blocks, and blocks into regions. Ids do not repeat
@@ -17,6 +17,8 @@ REGION_BITS = 24
 # Up to this many file names are turned into a filter that the scan can use to skip data.
 MAX_PUSHED_FILES = 1000
 
+DERIVED_COLUMNS = ("position", "file_rows", "shard_id")
+
 
 @dataclass(frozen=True)
 class OrderedFiles:
@@ -29,6 +31,11 @@ class OrderedFiles:
     rows: DataFrame
     dense: bool = False
 
+    def __post_init__(self) -> None:
+        require_columns(self.rows, "source_file", "row_id")
+        if taken := [name for name in DERIVED_COLUMNS if has_column(self.rows, name)]:
+            raise SchemaError(f"rename the columns {taken}: sharding adds columns of these names")
+
     def where_file(self, condition: Column) -> "OrderedFiles":
         """Whole files, chosen by a condition on ``source_file``; positions stay as they are."""
         return replace(self, rows=self.rows.where(condition))

@@ -58,7 +58,6 @@ def read_dataset(spark: SparkSession, paths: Paths) -> OrderedFiles:
     """
     rows = read_parquet(spark, paths)
     if has_column(rows, "source_file"):
-        require_columns(rows, "row_id")
         return OrderedFiles(rows)
     names = Counter(uri.rpartition("/")[2] for uri in rows.inputFiles())
     repeated = sorted(name for name, count in names.items() if count > 1)

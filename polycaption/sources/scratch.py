@@ -99,8 +99,6 @@ class StoredTable:
 
 def store_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> StoredTable:
     """Write the rows to a new path, counting them on the way."""
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
     counter = RowCounter()
     counter.watch(rows).write.partitionBy(*partition_by).parquet(path)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)

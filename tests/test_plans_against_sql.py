@@ -1,5 +1,7 @@
 """Every ready-made query that has a SQL statement beside it returns what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from polycaption.plans import (
@@ -12,16 +14,40 @@ from polycaption.plans import (
     similarity,
     translation,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, data_dir
+
+MODULES = (files, shards, languages, translation, corpus, scores, profile, similarity)
+
+CASES = {
+    name: (query, statement)
+    for module in MODULES
+    for name, query in vars(module).items()
+    if callable(query) and (statement := getattr(module, f"{name.upper()}_SQL", None))
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir):
+    """Starts all selected comparisons, four at a time: each alone would leave the cores idle."""
+    folders = {"generated": data_dir("sf0.01"), "odd": odd_dir}
+
+    def compare(name, tables):
+        query, statement = CASES[name]
+        assert_matches_sql(query(spark, folders[tables]), folders[tables], statement)
+
+    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
 
-CASES = [
-    pytest.param(getattr(module, name.removesuffix("_SQL").lower()), statement, id=name.lower())
-    for module in (files, shards, languages, translation, corpus, scores, profile, similarity)
-    for name, statement in vars(module).items()
-    if name.endswith("_SQL")
-]
+@pytest.mark.parametrize("tables", ["generated", "odd"])
+@pytest.mark.parametrize("name", CASES)
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
-@pytest.mark.parametrize(("query", "statement"), CASES)
-def test_query_matches_its_sql(spark, folder, query, statement):
-    assert_matches_sql(query(spark, folder), folder, statement)
+def test_every_statement_has_its_query():
+    names = {name for module in MODULES for name in vars(module) if name.endswith("_SQL")}
+    assert names == {f"{name.upper()}_SQL" for name in CASES}

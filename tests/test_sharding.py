@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from polycaption.functions.columns import SchemaError
 from polycaption.functions.shards import FixedCount, TargetSize
 from polycaption.operators import positions, sharding
 from polycaption.operators.positions import OrderedFiles
@@ -46,6 +47,11 @@ def test_null_keys_are_an_error_not_a_loss(spark, row):
         OrderedFiles(table(spark, [("a", 0), row], SCHEMA)).positioned().collect()
 
 
+def test_an_input_column_is_never_overwritten(spark):
+    with pytest.raises(SchemaError, match="position"):
+        OrderedFiles(table(spark, [], f"{SCHEMA}, POSITION string"))
+
+
 @pytest.mark.parametrize("gap", [1, 30_000])
 @pytest.mark.parametrize(
     ("rule", "count"),

@@ -14,6 +14,7 @@ from polycaption.jobs.publishing import Pacing, RunReport, ShardPublisher
 from polycaption.operators.positions import OrderedFiles
 from polycaption.sources.parquet import read_dataset
 from polycaption.sources.shard_store import ShardStore
+from polycaption.translators import OncePerText
 from tests.doubles import FailsOnce
 from tests.support import data_files, rows_of, table, write_file
 
@@ -203,6 +204,14 @@ def test_a_large_shard_spans_tasks_and_is_replaced_whole(spark, dataset, output)
     assert data_files(f"{output}/source_file=crc_a.parquet") == others
 
 
+def test_a_translator_that_shuffles_still_gives_one_file_per_shard(
+    spark, like_big_data, dataset, output, recorder
+):
+    translation.translate_backlog(spark, dataset, None, output, OncePerText(recorder))
+    assert published_texts(spark, output) == ALL_TEXTS
+    assert len(data_files(output)) == 2
+
+
 def test_tasks_get_equal_shares_of_a_commit(spark, output):
     rows = spark.range(2400).selectExpr("if(id < 800, 'a', 'b') AS source_file", "id AS row_id")
     publisher = ShardPublisher(
