@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from polycaption.cli import batch, streams
 from polycaption.cli.options import Command
+from polycaption.functions.columns import SchemaError
 from polycaption.session import build_session
 
 
@@ -32,7 +33,11 @@ def build_parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("polycaption").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(args.master), args)
+    try:
+        args.run(SparkSession.getActiveSession() or build_session(args.master), args)
+    except (FileExistsError, FileNotFoundError, SchemaError) as refusal:
+        parser.exit(1, f"{parser.prog}: {refusal}\n")

@@ -1,8 +1,10 @@
 """The subcommands that run one job to its end."""
 
-from argparse import Namespace
+import pkgutil
+from argparse import ArgumentTypeError, Namespace
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from polycaption.cli import options
 from polycaption.cli.options import argument, command, positive, settings_of, translator_of
@@ -189,3 +191,22 @@ def rescore(spark: SparkSession, args: Namespace) -> None:
     """Give the rows of a versioned corpus the newest of their stored and some further scores."""
     batch = parquet.read_parquet(spark, args.scores, skip_corrupt=True)
     maintenance.refresh_scores(VersionedTable(spark, args.table), batch)
+
+
+def ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """An argument type: the function of ``polycaption.plans`` that ``MODULE.NAME`` names."""
+    try:
+        return pkgutil.resolve_name(f"polycaption.plans.{name}")
+    except (AttributeError, ImportError) as error:
+        raise ArgumentTypeError(f"polycaption.plans has no {name}") from error
+
+
+@command(
+    argument("plan", "such as shards.pending_shards", type=ready_made_query),
+    argument("data_dir", "folder with the tables that the query reads"),
+    OUTPUT,
+)
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Write the result of a ready-made query."""
+    sinks.require_absent(spark, args.output)
+    sinks.write_table(args.plan(spark, args.data_dir), args.output)

@@ -7,23 +7,18 @@ files of about equal size; by default 128, and more once the input outgrows that
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from polycaption.operators.batches import spread
 from polycaption.operators.combine import concat_labelled, union_same_columns
 from polycaption.operators.dedup import keep_least, keep_one
 from polycaption.operators.projection import select_columns
 from polycaption.operators.scores import join_scores
-from polycaption.operators.shuffle import DEFAULT_SEED
+from polycaption.operators.shuffle import DEFAULT_SEED, deal_rows, stored_turn
 from polycaption.operators.translate import translate_labelled, translate_unlabelled
 from polycaption.session import with_fixed_partitions
 from polycaption.sources.parquet import Paths, read_dataset, read_parquet
-from polycaption.sources.sinks import (
-    files_for,
-    require_absent,
-    write_even,
-    write_stage,
-    write_table,
-)
+from polycaption.sources.sinks import files_for, require_absent, write_stage, write_table
 from polycaption.sources.storage import join_path
 from polycaption.translators.base import Translator
 
@@ -54,7 +49,7 @@ def enrich_corpus(
     """Write the corpus with the ``prediction`` of every matching score, and read it back."""
     require_absent(spark, output)
     rows, known = (read_parquet(spark, paths, skip_corrupt=True) for paths in (corpus, scores))
-    return write_even(join_scores(rows, known), output, n_files or files_for(spark, corpus))
+    return write_table(_enriched(rows, known, n_files or files_for(spark, corpus)), output)
 
 
 def assemble_corpus(
@@ -124,6 +119,17 @@ def _read_both(spark: SparkSession, main: Paths, additional: Paths) -> DataFrame
     )
 
 
+def _enriched(corpus: DataFrame, scores: DataFrame, n_files: int) -> DataFrame:
+    """The join of two scans in even partitions. The score's turn spreads a row's many matches."""
+    joined = join_scores(
+        corpus.withColumn("_turn", stored_turn()),
+        scores.withColumn("_score_turn", stored_turn()),
+        ["prediction", "_score_turn"],
+    )
+    dealt = deal_rows(joined, n_files, F.expr("_turn + nvl(_score_turn, 0)"))
+    return dealt.drop("_turn", "_score_turn")
+
+
 def _translate_stage(
     spark: SparkSession,
     captions: Paths,
@@ -143,7 +149,7 @@ def _enrich_stage(
     def enrich() -> DataFrame:
         # The merged corpus is this job's own output, so damage to it must not pass in silence.
         known = read_parquet(spark, scores, skip_corrupt=True)
-        return join_scores(spark.read.parquet(merged), known).repartition(n_files)
+        return _enriched(spark.read.parquet(merged), known, n_files)
 
     write_stage(spark, output, {"corpus": merged, "scores": scores}, enrich)
     return spark.read.parquet(output)

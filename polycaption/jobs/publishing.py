@@ -132,9 +132,10 @@ class ShardPublisher:
         The shards are laid end to end and the line is cut into equal parts. Hashing them would give
         some tasks several times the average, and leave the cluster waiting for their model calls.
         """
-        # The window sees one row for each shard of this commit.
+        # A commit belongs to one run, so this window sees one row for each of its shards.
+        in_line = "OVER (PARTITION BY run_no ORDER BY source_file, shard_id)"
         starts = commit.shards.rows.selectExpr(
-            *SHARD_KEY, "sum(n_rows) OVER (ORDER BY source_file, shard_id) - n_rows AS _first"
+            *SHARD_KEY, f"sum(n_rows) {in_line} - n_rows AS _first"
         )
         n_tasks = self._pacing.n_tasks(commit.n_input_rows, self._cores)
         slice_start = f"_first + _offset - mod(_offset, {self._pacing.rows_per_task:d})"

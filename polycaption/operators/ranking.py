@@ -49,11 +49,14 @@ def bucket_spans(bucketed: DataFrame, group_by: Sequence[str], weight: str = "1"
 
 
 def join_spans(bucketed: DataFrame, spans: DataFrame, group_by: Sequence[str]) -> DataFrame:
-    """Join on group and bucket. Null is a group like any other."""
+    """Join on group and bucket, where null is a group like any other.
+
+    The spans are stored to learn their size, so that the rows are normally not shuffled again.
+    """
     aliases = {name: f"_key{i}" for i, name in enumerate([*group_by, "_bucket"])}
     same = (column(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items())
-    joined = bucketed.join(spans.withColumnsRenamed(aliases), reduce(operator.and_, same))
-    return joined.drop(*aliases.values())
+    lookup = materialize(spans.withColumnsRenamed(aliases)).for_join()
+    return bucketed.join(lookup, reduce(operator.and_, same)).drop(*aliases.values())
 
 
 def with_rank(rows: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:

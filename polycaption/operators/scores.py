@@ -4,6 +4,8 @@ The score table grows with the corpus, so it is never broadcast by hand. Joins o
 salted; reports reduce a side to one row per hash first and never build the enriched corpus.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,15 @@ from polycaption.operators.projection import select_columns
 from polycaption.operators.quantiles import exact_deciles
 
 
-def join_scores(corpus: DataFrame, scores: DataFrame) -> DataFrame:
-    """Add ``prediction`` by a left join on ``hash``, which becomes the first column.
+def join_scores(
+    corpus: DataFrame, scores: DataFrame, columns: Sequence[str] = ("prediction",)
+) -> DataFrame:
+    """Add columns of the scores by a left join on ``hash``, which becomes the first column.
 
     A hash that was scored several times gives a row per score; a null hash matches nothing.
     """
     require_columns(corpus, "hash")
-    return salted_join(corpus, select_columns(scores, "hash", "prediction"), "hash")
+    return salted_join(corpus, select_columns(scores, "hash", *columns), "hash")
 
 
 def latest_scores(scores: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
-"""A random row order that a seed reproduces."""
+"""Spreading rows over partitions, evenly or in a random order, the same way on every attempt."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polycaption.functions.columns import quote_all
@@ -11,6 +11,20 @@ from polycaption.functions.keys import fingerprint
 DEFAULT_SEED = 42
 
 
+def stored_turn() -> Column:
+    """For rows scanned from Parquet: a number that counts through each file from a random start."""
+    return F.expr("abs(bigint(hash(_metadata.file_path))) + _metadata.row_index")
+
+
+def deal_rows(rows: DataFrame, n_partitions: int, turn: Column) -> DataFrame:
+    """Deal rows out to the partitions by their ``turn``, so that identical rows cannot pile up.
+
+    ``repartition`` does the same, but sorts all rows first to be sure that a task that runs again
+    deals them alike. A turn taken from where a row is stored needs no sort, which halves the time.
+    """
+    return rows.repartitionById(n_partitions, F.pmod(turn, n_partitions).cast("int"))
+
+
 def shuffle_rows(
     rows: DataFrame, identity: Sequence[str], n_partitions: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:

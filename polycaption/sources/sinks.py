@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from polycaption.functions.columns import column
+from polycaption.operators.shuffle import deal_rows, stored_turn
 from polycaption.sources.parquet import Paths, path_list, read_parquet
 from polycaption.sources.storage import Storage, join_path
 
@@ -57,9 +58,9 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
     return read_back(rows, folder)
 
 
-def write_even(rows: DataFrame, folder: str, n_files: int = DEFAULT_FILES) -> DataFrame:
-    """Write files of equal row count. Rows are dealt out in turn, so repeats cannot pile up."""
-    return write_table(rows.repartition(n_files), folder)
+def write_even(scan: DataFrame, folder: str, n_files: int = DEFAULT_FILES) -> DataFrame:
+    """Write the rows of a Parquet scan as files of equal row count, however often a row repeats."""
+    return write_table(deal_rows(scan, n_files, stored_turn()), folder)
 
 
 def write_by_language(rows: DataFrame, folder: str, language: str = "language") -> DataFrame:

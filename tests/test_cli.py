@@ -109,7 +109,21 @@ def test_updates_of_a_versioned_corpus_follow_one_another_in_any_order(
     assert all(row.eng_text for row in rows if row.text and row.language == "de")
 
 
-def test_a_count_must_be_positive(run, capsys):
-    with pytest.raises(SystemExit):
-        run("compact {captions} {out} --files 0")
-    assert "0 is not positive" in capsys.readouterr().err
+def test_a_ready_made_query_is_found_by_name(run, odd_dir, tmp_path):
+    run(f"query shards.parse_output_listing {odd_dir} {{out}}")
+    assert_written(tmp_path / "out", "n_lines")
+
+
+@pytest.mark.parametrize(
+    ("line", "message"),
+    [
+        ("compact {captions} {out} --files 0", "0 is not positive"),
+        ("query shards.nothing {captions} {out}", "has no shards.nothing"),
+        ("merge {corpus_main} {corpus_additional} {captions}", "exists already"),
+        ("stats {lexicon}", "missing columns"),
+    ],
+)
+def test_a_mistake_is_reported_in_one_line(run, capsys, line, message):
+    with pytest.raises(SystemExit, match="[12]"):
+        run(line)
+    assert message in capsys.readouterr().err.splitlines()[-1]

@@ -8,62 +8,32 @@ from types import SimpleNamespace
 
 import pytest
 
+from polycaption.plans.translation import translate_neural_labelled, translate_neural_unlabelled
 from polycaption.translators import NeuralTranslator, neural
-
-
-class Inputs(dict):
-    def to(self, device):
-        return self
-
-
-class Tokenizer:
-    lang_code_to_id = {"de": 1, "en": 2, "fr": 3}
-
-    def __call__(self, texts, **options):
-        return Inputs(texts=texts, source=self.src_lang)
-
-    def batch_decode(self, token_ids, skip_special_tokens):
-        return token_ids
-
-
-class Network:
-    config = SimpleNamespace(max_position_embeddings=1024)
-
-    def __init__(self):
-        self.device, self.precision, self.calls = "cpu", 32, []
-
-    def half(self):
-        self.precision = 16
-        return self
-
-    def to(self, device):
-        self.device = device
-        return self
-
-    def generate(self, texts, source, forced_bos_token_id, max_length):
-        self.calls.append((len(texts), source, forced_bos_token_id, max_length))
-        return [text.upper() for text in texts]
+from tests.odd_tables import TABLES
+from tests.stand_ins import transformers
 
 
 @pytest.fixture
 def networks(monkeypatch):
-    """The networks that get loaded during the test."""
-    loaded = []
-
-    def load_network(name):
-        loaded.append(Network())
-        return loaded[-1]
-
-    library = SimpleNamespace(
-        AutoTokenizer=SimpleNamespace(from_pretrained=lambda name: Tokenizer()),
-        AutoModelForSeq2SeqLM=SimpleNamespace(from_pretrained=load_network),
-    )
-    monkeypatch.setitem(sys.modules, "transformers", library)
-    yield loaded
+    """The networks that get loaded in this process during the test."""
+    monkeypatch.setitem(sys.modules, "transformers", transformers)
+    monkeypatch.setattr(transformers, "NETWORKS", [])
+    yield transformers.NETWORKS
     neural._tokenizer.cache_clear()
     neural._network.cache_clear()
 
 
+def test_the_model_runs_on_the_workers_and_is_not_loaded_here(spark, odd_dir, networks):
+    spark.sparkContext.addPyFile(transformers.__file__)
+    labelled = translate_neural_labelled(spark, odd_dir).collect()
+    unlabelled = translate_neural_unlabelled(spark, odd_dir).collect()
+    assert {row.language for row in labelled} == {"de", "en", "fr"}
+    assert len(unlabelled) == len(TABLES["captions_unlabelled"])
+    assert all(row.eng_text == (row.text and row.text.upper()) for row in labelled + unlabelled)
+    assert not networks
+
+
 def test_languages_target_and_cap_reach_a_model_that_is_loaded_once(networks):
     translator = NeuralTranslator()
     assert translator.languages == {"de", "en", "fr"}

@@ -6,7 +6,6 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from polycaption.functions.shards import TargetSize
 from polycaption.sources import parquet, scratch, sinks
@@ -85,14 +84,15 @@ def test_two_dataset_files_of_one_name_are_refused(spark, tmp_path):
 
 
 def test_no_sink_touches_an_existing_folder(spark, tmp_path):
-    rows = table(spark, [("de", 1)], "language string, n int")
+    rows = spark.read.parquet(write_file(tmp_path / "a.parquet", [("de",)], "language string"))
     for sink in (sinks.write_table, sinks.write_even, sinks.write_by_language):
         with pytest.raises(FileExistsError):
             sink(rows, str(tmp_path))
 
 
 def test_identical_rows_are_spread_evenly(spark, tmp_path):
-    sinks.write_even(spark.range(1000).select(F.lit("same")), str(tmp_path / "out"), 10)
+    paths = [numbers(tmp_path / f"{n}.parquet", [0] * n) for n in (3, 47, 251, 699)]
+    sinks.write_even(spark.read.parquet(*paths), str(tmp_path / "out"), 10)
     sizes = [pq.read_metadata(path).num_rows for path in data_files(tmp_path / "out")]
     assert len(sizes) == 10
     assert max(sizes) - min(sizes) <= 4
