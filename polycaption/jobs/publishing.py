@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 
 # By default a commit gives every core this many tasks, so waiting for the last costs little.
 TASKS_PER_CORE = 16
+# A cluster that is still scaling up has few cores, and would otherwise plan countless tiny commits.
+MAX_COMMITS = 200
 
 
 @dataclass(frozen=True)
@@ -35,8 +37,9 @@ class Pacing:
 
     def n_commits(self, n_rows: int, cores: int) -> int:
         """The number of commits for a run of this many rows."""
-        per_commit = self.rows_per_commit or cores * TASKS_PER_CORE * self.rows_per_task
-        return math.ceil(n_rows / per_commit)
+        if self.rows_per_commit:
+            return math.ceil(n_rows / self.rows_per_commit)
+        return min(MAX_COMMITS, math.ceil(n_rows / (cores * TASKS_PER_CORE * self.rows_per_task)))
 
     def n_tasks(self, n_rows: int, cores: int) -> int:
         """The number of tasks for a commit of this many rows: equally many for each core."""
@@ -71,6 +74,7 @@ class ShardPublisher:
         schema = transform(files.rows.limit(0).withColumn("shard_id", F.lit(0))).schema
         self.store = ShardStore.open(files.rows.sparkSession, output, rule, schema)
         self.dataset = ShardedDataset(files, rule)
+        self.store.require_unchanged(self.dataset.file_sizes())
         self.report = RunReport()
         self._transform = transform
         self._pacing = pacing
@@ -137,7 +141,8 @@ class ShardPublisher:
         starts = commit.shards.rows.selectExpr(
             *SHARD_KEY, f"sum(n_rows) {in_line} - n_rows AS _first"
         )
-        n_tasks = self._pacing.n_tasks(commit.n_input_rows, self._cores)
+        most_slices = commit.shards.n_rows + commit.n_input_rows // self._pacing.rows_per_task
+        n_tasks = min(self._pacing.n_tasks(commit.n_input_rows, self._cores), max(most_slices, 1))
         slice_start = f"_first + _offset - mod(_offset, {self._pacing.rows_per_task:d})"
         task = F.expr(f"int(({slice_start}) * {n_tasks} div {max(commit.n_input_rows, 1)})")
         lookup = F.broadcast(starts) if commit.shards.is_small() else starts

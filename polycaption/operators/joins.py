@@ -33,7 +33,7 @@ def narrow_to_partners(large: DataFrame, other: DataFrame, keys: Sequence[str])
     partners = materialize(other.to(types).select(hashed.alias("_partner")).distinct())
     if not partners.is_small():
         return large
-    return materialize(large.join(partners.for_join(), hashed == F.col("_partner"), "semi")).rows
+    return large.join(partners.for_join(), hashed == F.col("_partner"), "left_semi")
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:

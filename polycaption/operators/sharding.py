@@ -19,10 +19,10 @@ def assign_shards(files: OrderedFiles, rule: ShardRule) -> DataFrame:
 
 
 def shard_plan(file_sizes: DataFrame, rule: ShardRule) -> DataFrame:
-    """``source_file``, ``shard_id`` and ``n_rows`` of every non-empty shard, from counts alone."""
+    """Every non-empty shard with its ``n_rows`` and the ``file_rows``, from counts alone."""
     shard_ids = F.explode(F.sequence(F.lit(0), (rule.n_shards() - 1).cast("int")))
     return file_sizes.withColumn("shard_id", shard_ids).select(
-        *SHARD_KEY, rule.shard_rows().alias("n_rows")
+        *SHARD_KEY, rule.shard_rows().alias("n_rows"), "file_rows"
     )
 
 
@@ -100,10 +100,13 @@ class ShardedDataset:
         self.rule = rule
         self._index = materialize(files.index())
 
+    def file_sizes(self) -> DataFrame:
+        """``source_file`` and its row count ``file_rows``."""
+        return self._index.rows.where("_start = 0").select("source_file", "file_rows")
+
     def plan(self) -> DataFrame:
-        """``source_file``, ``shard_id`` and ``n_rows`` of every non-empty shard."""
-        first_blocks = self._index.rows.where("_start = 0")
-        return shard_plan(first_blocks.select("source_file", "file_rows"), self.rule)
+        """The ``shard_plan`` of the dataset."""
+        return shard_plan(self.file_sizes(), self.rule)
 
     def select(self, shards: StoredTable) -> DataFrame:
         """The rows of the given shards, with ``shard_id`` and their ``_offset`` in the shard.

@@ -9,8 +9,8 @@ from pathlib import Path
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
-from polycaption.sources.scratch import scratch_path
-from polycaption.sources.storage import Storage
+from polycaption.sources.scratch import shared_folder
+from polycaption.sources.storage import Storage, join_path
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -73,7 +73,9 @@ def ship_package(spark: SparkSession) -> None:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
         storage = Storage(spark)
-        path = scratch_path(spark, f"{package.name}-{uuid.uuid4().hex}.zip")
+        # Outside any scratch scope: an executor that joins later must still find the archive.
+        folder = storage.temporary_folder(shared_folder(spark), package.name)
+        path = join_path(folder.path, f"{package.name}-{uuid.uuid4().hex}.zip")
         storage.create(path, content.getvalue())
         context.addPyFile(storage.uri(path))
     _supplied.add(context)

@@ -25,7 +25,9 @@ from polycaption.functions.shards import SHARD_KEY, ShardRule
 from polycaption.sources.scratch import RowCounter, StoredTable, materialize, store_table
 from polycaption.sources.storage import Storage, join_path
 
-LEDGER_SCHEMA = "source_file string, shard_id int, n_rows bigint, run_no int, commit_no int"
+LEDGER_SCHEMA = (
+    "source_file string, shard_id int, n_rows bigint, file_rows bigint, run_no int, commit_no int"
+)
 
 # How Spark spells a partition value in a folder name: the characters it escapes, and no value.
 ESCAPED_CHARACTER = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -77,18 +79,28 @@ class ShardStore:
         """The columns of the published rows."""
         return StructType.fromJson(self._layout["schema"])
 
+    def require_unchanged(self, file_sizes: DataFrame) -> None:
+        """Refuse a dataset file that has grown or shrunk since: its shards would have moved."""
+        known = self._entries().selectExpr("source_file", "file_rows AS recorded").distinct()
+        changed = known.join(file_sizes, "source_file").where("recorded <> file_rows")
+        if self._commits() and (file := changed.first()):
+            raise ValueError(
+                f"{file.source_file} has {file.file_rows} rows,"
+                f" but had {file.recorded} when its shards were written to {self.folder}"
+            )
+
     def begin(self, shards: DataFrame, again: bool = False) -> Commit:
         """Record that some shards are about to be written; published ones only if ``again``.
 
-        ``shards`` has ``source_file``, ``shard_id`` and the input size ``n_rows``. From here on
-        they count as unpublished, and any earlier output of theirs makes way.
+        ``shards`` are rows of a ``shard_plan``. From here on they count as unpublished, and any
+        earlier output of theirs makes way.
         """
         if self._run_no is None:
             self._run_no = self._last_run() + 1
         may_have_output = again or bool(self._open_commits())
         number = max(self._commits(), default=0) + 1
         entries = (shards if again else self.unpublished(shards)).selectExpr(
-            *SHARD_KEY, "n_rows", f"{self._run_no} AS run_no"
+            *SHARD_KEY, "n_rows", "file_rows", f"{self._run_no} AS run_no"
         )
         planned = RowCounter("n_rows")
         folder = _ledger_path(self.folder, "commits", f"commit_no={number}")

@@ -30,6 +30,13 @@ def test_null_equals_null_but_not_empty_and_case_matters(spark):
     )
 
 
+def test_a_table_of_only_keys_can_be_deduplicated(spark):
+    rows = table(spark, [("u", "t"), ("u", "t"), ("v", "t")], "url string, text string")
+    assert rows_of(dedup.keep_least(rows)) == [("u", "t"), ("v", "t")]
+    assert rows_of(dedup.keep_new(rows, rows.where("url = 'v'"))) == [("u", "t")]
+    assert rows_of(duplicates.conflicts(rows)) == []
+
+
 def test_the_least_copy_has_nulls_last_and_code_point_order(spark):
     copies = [("u", "t", None, 1), ("u", "t", "📷", 2), ("u", "t", "ｚ", None), ("u", "t", "ｚ", 9)]
     rows = table(spark, copies, "url string, text string, `ENG TEXT` string, `a.b` int")

@@ -61,12 +61,12 @@ def test_shards_are_consecutive_with_the_larger_first(spark, rule, count, gap):
     sizes = [1, 3, 4, 9, 10, 19, 25, 43]
     files = files_of_sizes(spark, sizes, gap)
     plan = [
-        (str(n), shard, size)
+        (str(n), shard, size, n)
         for n in sizes
         for shard, size in enumerate(brute_force.shard_sizes(n, count(n)))
     ]
     assert_same_rows(sharding.shard_plan(files.file_sizes(), rule), plan)
-    in_order = [(name, shard) for name, shard, size in sorted(plan) for _ in range(size)]
+    in_order = [(name, shard) for name, shard, size, _ in sorted(plan) for _ in range(size)]
     assigned = rows_of(sharding.assign_shards(files, rule))
     assert [(row[0], row[-1]) for row in assigned] == in_order
 

@@ -177,6 +177,20 @@ def test_another_shard_size_or_a_foreign_folder_is_refused(spark, run_backlog, d
         translation.translate_backlog(spark, dataset, None, dataset, recorder)
 
 
+def test_new_files_are_taken_up_but_a_changed_one_is_refused(run_backlog, dataset):
+    run_backlog()
+    write_file(Path(dataset, "new.parquet"), [("n0", "de")], SCHEMA)
+    assert run_backlog() == RunReport(n_commits=1, n_shards=1, n_rows_written=1)
+    write_file(Path(dataset, "new.parquet"), [("n0", "de"), ("n1", "de")], SCHEMA)
+    with pytest.raises(ValueError, match="new.parquet has 2 rows, but had 1"):
+        run_backlog()
+
+
+def test_commits_are_sized_to_the_cluster():
+    assert [Pacing().n_commits(n_rows, cores=8) for n_rows in (0, 1, 20_000_000)] == [0, 1, 2]
+    assert [Pacing().n_commits(500 * 10**9, cores) for cores in (8000, 2)] == [40, 200]
+
+
 def test_file_by_file_work_notices_what_others_publish_meanwhile(spark, dataset, output, recorder):
     files = read_dataset(spark, dataset)
     publisher = translation.unlabelled_publisher(files, output, recorder, rule=TargetSize(5))
