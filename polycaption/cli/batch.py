@@ -13,7 +13,7 @@ from polycaption.jobs import corpus, maintenance, reports, translation
 from polycaption.jobs.publishing import Pacing
 from polycaption.operators.shuffle import DEFAULT_SEED
 from polycaption.sources import matrices, parquet, sinks
-from polycaption.sources.storage import list_files
+from polycaption.sources.files import files_for_tasks
 from polycaption.sources.versioned import VersionedTable
 
 DATASET = argument("dataset", "folder of caption files")
@@ -146,13 +146,13 @@ def stats(spark: SparkSession, args: Namespace) -> None:
 @command(*MATRICES)
 def similarity(spark: SparkSession, args: Namespace) -> None:
     """Print the image-text similarity deciles of each variant in a folder of .npy matrices."""
-    reports.compare_similarity(list_files(spark, args.embeddings), args.skipped)
+    reports.compare_similarity(files_for_tasks(spark, args.embeddings), args.skipped)
 
 
 @command(*MATRICES, OUTPUT)
 def vectors(spark: SparkSession, args: Namespace) -> None:
     """Convert a folder of .npy matrices to a Parquet table with one row per vector."""
-    files = list_files(spark, args.embeddings)
+    files = files_for_tasks(spark, args.embeddings)
     reports.report_skipped(files, args.skipped, need_partner=False)
     sinks.write_table(matrices.read_vectors(files), args.output)
 

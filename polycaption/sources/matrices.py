@@ -1,8 +1,8 @@
 """Embedding matrices in ``.npy`` files, as tables.
 
 A table of files has a ``path`` of the form ``VARIANT/SIDE_emb/SIDE_emb_N.npy``, and either the
-file's bytes as ``content`` or, as from ``storage.list_files``, its ``location``. Two files whose
-paths differ only in SIDE, ``img`` or ``text``, are partners: their rows belong together one by one.
+file's bytes as ``content`` or its ``location``; ``sources.files`` makes both from a folder. Two
+files whose paths differ only in SIDE, ``img`` or ``text``, are partners, row for row.
 
 Matrices are handled in blocks of rows, so a huge one is spread over many tasks. For files given by
 location only the description of a block is shuffled, and each task reads its own byte range.
@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from polycaption.functions.columns import has_column, require_columns
 from polycaption.session import ship_package, shuffle_partitions
 from polycaption.sources import npy
-from polycaption.sources.storage import open_location
+from polycaption.sources.files import open_location
 
 PATH_PATTERN = r"\A([^/]+)/(img|text)_emb/\2_emb_([0-9]{1,18})\.npy\z"
 

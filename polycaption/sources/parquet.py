@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,8 +15,9 @@ from polycaption.functions.columns import has_column, quote_all, require_columns
 from polycaption.functions.shards import ShardRule, TargetSize
 from polycaption.operators.positions import OrderedFiles
 from polycaption.session import ship_package
+from polycaption.sources.files import is_listed_file, list_files, read_files
 from polycaption.sources.scratch import materialize
-from polycaption.sources.storage import join_path, list_files, open_location
+from polycaption.sources.storage import join_path
 
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
 
@@ -26,6 +27,9 @@ FILE_NAME_SQL = (
     " url_decode(replace(_metadata.file_name, '+', '%2B')), _metadata.file_name)"
 )
 
+# A Parquet file without rows is only a footer, and far smaller than this.
+MAX_EMPTY_FILE_BYTES = 1 << 20
+
 
 def path_list(paths: Paths) -> list[str]:
     """One path or several, as a list of strings."""
@@ -136,29 +140,33 @@ def audit_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     ship_package(spark)
     rows = read_parquet(spark, folder, skip_corrupt=True)
-    # Counting rows alone would decode no page, so the values of every column are counted as well.
-    n_read = F.greatest(F.count("*"), *map(F.count, quote_all(rows.columns))).alias("n_read")
-    scanned = rows.groupBy("_metadata.file_path").agg(n_read)
-    status = "if(n_stored IS NULL, 'unreadable', if(n_stored = nvl(n_read, 0), 'ok', 'damaged'))"
+    per_file = rows.groupBy("_metadata.file_path")
+    # Counting rows reads only footers; counting the values of every column decodes all pages.
+    stored = per_file.agg(F.count("*").alias("n_stored"))
+    read = per_file.agg(
+        F.greatest(F.count("*"), *map(F.count, quote_all(rows.columns))).alias("n_read")
+    )
+    # A scan yields nothing for a sound file without rows either, so small files are looked into.
+    is_parquet = F.arrow_udf(_has_footer, "boolean")("content").alias("sound")
+    small = read_files(spark, folder, MAX_EMPTY_FILE_BYTES).select("path", is_parquet)
+    status = "if(n_stored IS NULL, 'unreadable', if(n_stored = n_read, 'ok', 'damaged'))"
     return (
         list_files(spark, folder)
-        .withColumn("n_stored", F.arrow_udf(_footer_rows, "bigint")("location"))
-        .join(scanned, _uri_path("location") == _uri_path("file_path"), "left")
-        .selectExpr("path", f"{status} AS status", "n_stored", "nvl(n_read, 0) AS n_read")
+        .join(stored.join(read, "file_path", "left"), is_listed_file(), "left")
+        .join(small, "path", "left")
+        .selectExpr(
+            "path", "nvl(n_stored, if(sound, 0, NULL)) AS n_stored", "nvl(n_read, 0) AS n_read"
+        )
+        .selectExpr("path", f"{status} AS status", "n_stored", "n_read")
     )
 
 
-def _uri_path(uri: str) -> Column:
-    """A URI without its scheme, after which listings and scans put different numbers of slashes."""
-    return F.regexp_replace(uri, "^[^:]+:/+", "")
-
-
-def _footer_rows(locations: pa.Array) -> pa.Array:
-    def count(location: str) -> int | None:
-        with open_location(location) as file:
-            try:
-                return pq.read_metadata(file).num_rows
-            except (pa.ArrowInvalid, OSError):
-                return None
+def _has_footer(contents: pa.Array) -> pa.Array:
+    def parses(content: pa.Scalar) -> bool:
+        try:
+            pq.read_metadata(pa.BufferReader(content.as_buffer()))
+        except (pa.ArrowException, OSError):
+            return False
+        return True
 
-    return pa.array(map(count, locations.to_pylist()), pa.int64())
+    return pa.array(map(parses, contents), pa.bool_())

@@ -1,6 +1,7 @@
 """Embedding matrices read from a folder and in blocks, against NumPy."""
 
 import os
+import uuid
 from pathlib import Path
 
 import numpy as np
@@ -8,21 +9,27 @@ import pytest
 
 from polycaption.sources import matrices
 from polycaption.sources.catalog import SCHEMAS
-from polycaption.sources.storage import list_files
+from polycaption.sources.files import files_for_tasks
 from tests import brute_force
 from tests.odd_tables import MATRIX_FILES, npy_bytes
 from tests.support import assert_same_rows, rows_of, table
 
 
-@pytest.fixture(params=["content", "location"])
+@pytest.fixture(params=["table", "local folder", "folder that only Hadoop can open"])
 def files(request, spark, tmp_path):
-    """The same files, given by their bytes and as a folder."""
-    if request.param == "content":
+    """The same files in each of the forms that the readers accept."""
+    if request.param == "table":
         return table(spark, MATRIX_FILES.items(), SCHEMAS["embedding_files"])
     for path, content in MATRIX_FILES.items():
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(content)
-    return list_files(spark, tmp_path)
+    if request.param == "local folder":
+        listed = files_for_tasks(spark, tmp_path)
+        assert listed.columns == ["path", "location"]
+        return listed
+    mount = uuid.uuid4().hex
+    spark.conf.set(f"fs.viewfs.mounttable.{mount}.link./matrices", tmp_path.as_uri())
+    return files_for_tasks(spark, f"viewfs://{mount}/matrices")
 
 
 def test_statuses(files):
