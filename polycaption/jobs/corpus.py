@@ -93,6 +93,8 @@ def build_release(
     The stages write ``labelled``, ``unlabelled``, ``merged`` and ``enriched`` inside ``release``,
     and a restart resumes at the first that is unfinished. Of the copies of a pair, a labelled one
     is kept before an unlabelled one, since its translation is whole, and then the earliest.
+
+    A stage is all or nothing. For a model that needs days, translate with the shard jobs instead.
     """
     n_files = n_files or files_for(spark, labelled, unlabelled)
     translated = {route: join_path(release, route) for route in ("labelled", "unlabelled")}

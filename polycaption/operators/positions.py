@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polycaption.functions.columns import SchemaError, has_column, quote_all, require_columns
-from polycaption.sources.scratch import materialize
+from polycaption.operators.joins import narrow_to_partners
+from polycaption.sources.scratch import StoredTable, materialize
 
 # Row ids are grouped by their leading bits into blocks, and blocks into regions. Ids do not repeat
 # within a file, so a block has at most 2**16 rows, a region at most 2**24 blocks and a file at most
@@ -14,6 +15,9 @@ from polycaption.sources.scratch import materialize
 BLOCK_BITS = 16
 REGION_BITS = 24
 
+# A stretch is 2**10 neighbouring blocks.
+STRETCH_BITS = 10
+
 # Up to this many file names are turned into a filter that the scan can use to skip data.
 MAX_PUSHED_FILES = 1000
 
@@ -87,20 +91,22 @@ class OrderedFiles:
             "source_file", "_block", f"_start + {in_region} AS _start", "_size", "file_rows"
         )
 
-    def positioned(self, index: DataFrame | None = None) -> DataFrame:
-        """The rows with ``position`` and ``file_rows`` added.
+    def positioned(self) -> DataFrame:
+        """The rows with ``position`` and ``file_rows`` added."""
+        return self._ranked(self._with_block(), self.index())
+
+    def positioned_in(self, blocks: StoredTable) -> DataFrame:
+        """``positioned`` for the rows of a stored part of ``index()``.
 
-        The join with the index and the ranking share one shuffle. Given a part of ``index()``,
-        only rows of those blocks are returned; if it is broadcast, no other row is shuffled.
+        Other rows are dropped before the shuffle: by broadcasting the blocks or, if these are too
+        many, the stretches of neighbouring blocks in which they lie.
         """
-        blocks = self.index() if index is None else index
-        rank = "row_number() OVER (PARTITION BY _block, source_file ORDER BY row_id) - 1"
-        position = "row_id" if self.dense else f"_start + {rank}"
-        return (
-            self._with_block()
-            .join(blocks, ["_block", "source_file"])
-            .selectExpr(*quote_all(self.rows.columns), f"{position} AS position", "file_rows")
-        )
+        rows = self._with_block()
+        if not blocks.is_small():
+            stretch = f"shiftright(_block, {STRETCH_BITS}) AS _stretch"
+            rows, wanted = rows.selectExpr("*", stretch), blocks.rows.selectExpr("*", stretch)
+            rows = narrow_to_partners(rows, wanted, ["source_file", "_stretch"])
+        return self._ranked(rows, blocks.for_join())
 
     def slice(self, start: int, end: int) -> DataFrame:
         """The rows of each file with ``start <= position < end``, and their ``position``.
@@ -114,14 +120,20 @@ class OrderedFiles:
         else:
             overlap = f"_start < {end:d} AND _start + _size > {start:d}"
             blocks = materialize(self.index().where(overlap))
-            low, high = blocks.rows.selectExpr(
-                "nvl(min(_block), 0)", "nvl(max(_block), -1)"
-            ).first()
+            bounds = blocks.rows.selectExpr("nvl(min(_block), 0)", "nvl(max(_block), -1)")
+            low, high = bounds.first()
             ids = F.col("row_id").between(low << BLOCK_BITS, ((high + 1) << BLOCK_BITS) - 1)
-            nearby = OrderedFiles(self.rows.where(ids))
-            taken = nearby.positioned(blocks.for_join()).drop("file_rows")
+            taken = OrderedFiles(self.rows.where(ids)).positioned_in(blocks).drop("file_rows")
         return taken.where(f"position >= {start:d} AND position < {end:d}")
 
+    def _ranked(self, rows: DataFrame, blocks: DataFrame) -> DataFrame:
+        # The join and the window have the same keys, and so share one shuffle.
+        rank = "row_number() OVER (PARTITION BY _block, source_file ORDER BY row_id) - 1"
+        position = "row_id" if self.dense else f"_start + {rank}"
+        return rows.join(blocks, ["_block", "source_file"]).selectExpr(
+            *quote_all(self.rows.columns), f"{position} AS position", "file_rows"
+        )
+
     def _with_block(self) -> DataFrame:
         # Dense ids need no ranking, so each file is one block and the index stays tiny.
         block = "0L" if self.dense else f"shiftright(nvl(row_id, 0L), {BLOCK_BITS})"

@@ -125,7 +125,7 @@ class ShardedDataset:
             )
         return (
             self.files.narrowed_to(shards.rows)
-            .positioned(index.for_join())
+            .positioned_in(index)
             .withColumn("shard_id", rule.shard_at("position"))
             .join(wanted, list(SHARD_KEY), "left_semi")
             .select(

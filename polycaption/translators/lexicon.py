@@ -71,9 +71,9 @@ class JoinedLexicon(DistinctTextTranslator):
         The lookup is salted, since common words are hot keys.
         """
         cap = f"if(_source IS NULL, {settings.unlabelled_max_tokens:d}, size(pieces))"
+        stored = materialize(texts).rows
         pieces = (
-            materialize(texts)
-            .rows.selectExpr("_text_key", "_source", "split(_text, ' ', -1) AS pieces")
+            stored.selectExpr("_text_key", "_source", "split(_text, ' ', -1) AS pieces")
             .selectExpr("*", f"posexplode(slice(pieces, 1, {cap})) AS (i, word)")
             .select("_text_key", "i", "word", joined_key(["_source", "word"]).alias("_word_key"))
         )

@@ -1,5 +1,7 @@
 """Positions and shards, against plain sorting and splitting."""
 
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -105,3 +107,13 @@ def test_selecting_shards_with_and_without_broadcasts(
     rows = dataset.select(scratch.materialize(wanted))
     assert ("Broadcast" in physical_plan(rows)) == small
     assert_same_rows(rows, [("10", 6 * gap, 2, 0), ("10", 7 * gap, 2, 1)])
+
+
+def test_too_many_blocks_to_broadcast_are_narrowed_by_stretches(spark, like_big_data, monkeypatch):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 5)
+    files = files_of_sizes(spark, [400], gap=2**22)
+    blocks = scratch.materialize(files.index().where("_start BETWEEN 100 AND 139"))
+    assert not blocks.is_small()
+    rows = files.positioned_in(blocks)
+    assert re.search("BroadcastHashJoin .*LeftSemi", physical_plan(rows))
+    assert_same_rows(rows, [("400", p * 2**22, p, 400) for p in range(100, 140)])
