@@ -1,24 +1,20 @@
 """Joins between tables that both grow: balanced under hot keys, and cheap when one is small."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from polycaption.functions.columns import column, quote_all
 from polycaption.functions.keys import fingerprint
 from polycaption.session import shuffle_partitions
-from polycaption.sources.scratch import materialize
+from polycaption.sources.scratch import StoredTable, materialize
 
 # Hot keys are found in a sample. It steers only where rows are joined, never which rows are.
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 # A key is cut so that each piece is about a quarter of an average task.
 PIECES_PER_TASK = 4
-# Any key beyond the hottest thousand holds under 0.1% of its table and is joined unsalted.
-MAX_HOT_KEYS = 1000
 
 
 def narrow_to_partners(large: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -36,26 +32,21 @@ def narrow_to_partners(large: DataFrame, other: DataFrame, keys: Sequence[str])
     return large.join(partners.for_join(), hashed == F.col("_partner"), "left_semi")
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
-    """The non-null keys too frequent for one task, each with the number of pieces it needs."""
+def hot_keys(rows: DataFrame, key: str) -> StoredTable:
+    """Each non-null ``_hot_key`` that is too frequent for one task, and the ``_pieces`` it needs."""
     counts = (
-        rows.select(column(key).alias("key"))
+        rows.select(column(key).alias("_hot_key"))
         .sample(SAMPLE_FRACTION, seed=0)
-        .rollup("key")
+        .groupBy("_hot_key")
         .count()
-        .where(f"count >= {MIN_SAMPLED_ROWS}")
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS + 1)
     )
-    if not counts:
-        return {}
-    # The rollup's grand total is the largest count.
-    piece_rows = counts[0]["count"] / (PIECES_PER_TASK * shuffle_partitions(rows.sparkSession))
-    return {
-        value: math.ceil(count / piece_rows)
-        for value, count in counts
-        if value is not None and count > piece_rows
-    }
+    n_pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    pieces = F.ceil(F.col("count") * n_pieces / counts.agg(F.sum("count")).scalar())
+    return materialize(
+        counts.where(f"_hot_key IS NOT NULL AND count >= {MIN_SAMPLED_ROWS}")
+        .select("_hot_key", pieces.cast("int").alias("_pieces"))
+        .where("_pieces > 1")
+    )
 
 
 def salted_join(
@@ -65,7 +56,8 @@ def salted_join(
 
     The rows of a hot key are dealt out to several tasks, and its partners on the other side are
     copied to each of them. Left rows with a null key are dealt out too. ``unique_right`` states
-    that no key repeats on the right, which saves sampling that side.
+    that no key repeats on the right, which saves sampling that side. If the right side is so small
+    that Spark broadcasts it, no row moves and nothing is sampled.
 
     Adaptive execution does not cover this: it cannot split the right side of a left join, nor any
     join that is fed by an aggregate.
@@ -74,34 +66,54 @@ def salted_join(
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     value = column(key)
     right = right.where(value.isNotNull())
+    if _is_broadcast_by_spark(right):
+        return left.join(right, key, how)
     if how == "inner":
         left = left.where(value.isNotNull())
-    hot_right = {} if unique_right else hot_keys(right, key)
+    hot_right = None if unique_right else hot_keys(right, key)
     left, right = _deal(left, right, value, hot_keys(left, key), "_left_salt")
-    if not hot_right:
+    right = right.drop("_pieces")
+    if hot_right is None or not hot_right.n_rows:
         return left.join(right, [key, "_left_salt"], how).drop("_left_salt")
     right, left = _deal(right, left, value, hot_right, "_right_salt")
     salts = ["_left_salt", "_right_salt"]
     joined = left.join(right.withColumn("_matched", F.lit(True)), [key, *salts], how)
     # A copy of a left row may land in a piece without right rows, yet its key is known to match.
-    spurious = F.col("_matched").isNull() & value.isNotNull() & value.isin(list(hot_right))
-    return joined.where(~spurious).drop(*salts, "_matched")
+    return joined.where("_matched OR _pieces IS NULL").drop(*salts, "_matched", "_pieces")
+
+
+def lookup(rows: DataFrame, entries: StoredTable, key: str, how: str = "left") -> DataFrame:
+    """Join a stored table of one row per key: broadcast if measured small, otherwise salted."""
+    if entries.is_small():
+        return rows.join(F.broadcast(entries.rows), key, how)
+    return salted_join(rows, entries.rows, key, how, unique_right=True)
+
+
+def _is_broadcast_by_spark(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
 def _deal(
-    dealt: DataFrame, copied: DataFrame, key: Column, hot: dict[object, int], salt: str
+    dealt: DataFrame, copied: DataFrame, key: Column, hot: StoredTable, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row of ``dealt`` one salt, and each row of ``copied`` every salt of its key.
 
     The salt is the row's input partition. Unlike a hash of the row this separates identical
-    rows, and unlike a random number it is the same when a lost task runs again.
+    rows, and unlike a random number it is the same when a lost task runs again. The copies also
+    get their key's number of ``_pieces``, which is null unless the key is hot.
     """
-    pieces = F.lit(1)
-    if hot:
-        key_list = F.lit(list(hot)).cast(ArrayType(dealt.select(key).schema[0].dataType))
-        by_key = F.map_from_arrays(key_list, F.lit(list(hot.values())))
-        pieces = F.when(key.isin(list(hot)), F.try_element_at(by_key, key)).otherwise(1)
-    partition = F.spark_partition_id()
-    own = F.when(key.isNull(), partition).otherwise(F.pmod(partition, pieces))
-    every = F.explode(F.sequence(F.lit(0), pieces - 1))
-    return dealt.withColumn(salt, own), copied.withColumn(salt, every)
+
+    def with_pieces(rows: DataFrame) -> DataFrame:
+        if not hot.n_rows:
+            return rows.withColumn("_pieces", F.lit(None).cast("int"))
+        return rows.join(hot.for_join(), key == F.col("_hot_key"), "left").drop("_hot_key")
+
+    pieces = F.coalesce("_pieces", F.lit(1))
+    own = F.when(key.isNull(), F.col(salt)).otherwise(F.pmod(salt, pieces))
+    dealt = with_pieces(dealt.withColumn(salt, F.spark_partition_id()))
+    return (
+        dealt.withColumn(salt, own).drop("_pieces"),
+        with_pieces(copied).withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
+    )

@@ -4,9 +4,10 @@ import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cache
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from polycaption.sources.storage import Storage, TemporaryFolder, join_path
@@ -15,6 +16,8 @@ from polycaption.sources.storage import Storage, TemporaryFolder, join_path
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 32 << 20
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -29,8 +32,12 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="polycaption-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="polycaption-")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -38,10 +45,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
     That folder lasts until the enclosing ``scratch_scope`` ends, or else the application.
     """
+    return join_path(_scratch_folder(spark).path, name)
+
+
+def _scratch_folder(spark: SparkSession) -> TemporaryFolder:
     folder = Storage(spark).temporary_folder(shared_folder(spark), "polycaption")
     if (folders := _scope.get()) is not None:
         folders.append(folder)
-    return join_path(folder.path, name)
+    return folder
 
 
 @contextmanager
@@ -84,6 +95,16 @@ class StoredTable:
     rows: DataFrame
     n_rows: int
     path: str
+    scratch: TemporaryFolder | None = None
+
+    def select(self, *columns: Column | str) -> "StoredTable":
+        """The same table with some of its columns, or with other names for them."""
+        return replace(self, rows=self.rows.select(*columns))
+
+    def discard(self) -> None:
+        """Free a scratch copy that nothing will read again. Any other table is left alone."""
+        if self.scratch is not None:
+            self.scratch.discard()
 
     def is_small(self) -> bool:
         """Whether its measured size allows a broadcast."""
@@ -109,6 +130,15 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> StoredTabl
     """Compute the rows once and continue from a scratch copy.
 
     This cuts the lineage and fixes the result for plans that read it several times. Unlike a
-    checkpoint, the copy is compressed and can be read column by column.
+    checkpoint, the copy is compressed and can be read column by column. The shuffle files that led
+    to it are freed at once, so a job of many steps needs disk for its largest step only.
     """
-    return store_table(rows, scratch_path(rows.sparkSession, "rows"), partition_by)
+    settings = rows.sparkSession.conf
+    folder = _scratch_folder(rows.sparkSession)
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        stored = store_table(rows, join_path(folder.path, "rows"), partition_by)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+    return replace(stored, scratch=folder)

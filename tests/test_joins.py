@@ -18,6 +18,10 @@ def keyed(spark, n, key_sql, name):
     return spark.range(n, numPartitions=24).selectExpr(f"{key_sql} AS k", f"id AS {name}")
 
 
+def hot(rows):
+    return {int(key) for key, _ in joins.hot_keys(rows, "k").rows.collect()}
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 @pytest.mark.parametrize("kind", ["bigint", "string"])
 def test_salting_changes_no_row(spark, like_big_data, monkeypatch, how, kind):
@@ -27,8 +31,8 @@ def test_salting_changes_no_row(spark, like_big_data, monkeypatch, how, kind):
     right_keys = "if(id < 70, -1, if(id < 300, 700, if(id > 400, id div 2 * 3, NULL)))"
     left = keyed(spark, 900, f"CAST({left_keys} AS {kind})", "a")
     right = keyed(spark, 800, f"CAST({right_keys} AS {kind})", "b")
-    assert set(map(int, joins.hot_keys(left, "k"))) == {-1, -2}
-    assert set(map(int, joins.hot_keys(right, "k"))) == {-1, 700}
+    assert hot(left) == {-1, -2}
+    assert hot(right) == {-1, 700}
     assert_same_rows(joins.salted_join(left, right, "k", how), left.join(right, "k", how))
 
 
@@ -51,7 +55,28 @@ def test_a_hot_key_is_spread_over_tasks(spark, like_big_data, left_keys, right_k
     assert largest_share(joins.salted_join(left, right, "k")) < 0.3
 
 
-def test_a_small_hot_key_beside_keys_of_a_wider_type(spark, monkeypatch):
+def test_every_hot_key_is_found_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "PIECES_PER_TASK", 1000)
+    assert hot(keyed(spark, 30_000, "id % 1500", "a")) == set(range(1500))
+
+
+def test_a_side_that_spark_broadcasts_needs_no_sample(spark, monkeypatch):
+    monkeypatch.delattr(joins, "hot_keys")
+    left, right = keyed(spark, 900, "id % 2", "a"), keyed(spark, 10, "id", "b")
+    assert_same_rows(joins.salted_join(left, right, "k"), left.join(right, "k", "left"))
+
+
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_a_lookup_gives_the_same_rows_on_both_routes(spark, like_big_data, monkeypatch, limit):
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", limit)
+    rows = keyed(spark, 900, "if(id < 400, 3, nullif(id, 500))", "a")
+    entries = scratch.materialize(keyed(spark, 600, "id", "b"))
+    assert_same_rows(joins.lookup(rows, entries, "k"), rows.join(entries.rows, "k", "left"))
+
+
+def test_a_small_hot_key_beside_keys_of_a_wider_type(spark, like_big_data, monkeypatch):
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     narrow = keyed(spark, 100, "int(if(id < 50, 7, id))", "a")
     wide = keyed(spark, 100, "if(id < 30, 7, shiftleft(id, 40))", "b")
