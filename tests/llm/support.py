@@ -1,7 +1,11 @@
-"""Made-up corpora, and plain-Python helpers that several tests share."""
+"""Made-up corpora, and helpers that several tests share."""
 
 import random
+from functools import cache
 
+from tokenizers import Tokenizer
+
+from polycaption.llm.tokenization import vocabulary_path
 from tests.support import table
 
 DOCS = "doc_id bigint, text string"
@@ -19,6 +23,11 @@ def prose(seed: int, n_words: int, vocabulary: int = 3000) -> str:
     return " ".join("".join("taénorisöl"[int(digit)] for digit in str(7919 * n)) for n in numbers)
 
 
+@cache
+def tokenizer(name: str) -> Tokenizer:
+    return Tokenizer.from_file(vocabulary_path(name))
+
+
 def documents(spark, texts):
     """The texts with ids from 0."""
     return table(spark, enumerate(texts), DOCS)
@@ -32,18 +41,3 @@ def with_working_names(rows):
 def assert_working_names_survive(result):
     quoted = [f"`{name}`" for name in WORKING_NAMES]
     assert {tuple(row) for row in result.select(*quoted).collect()} == {tuple(WORKING_NAMES)}
-
-
-def smallest_reachable(nodes, links) -> dict:
-    """For each node, the smallest node that the links lead to."""
-    parent = {node: node for node in nodes}
-
-    def find(node):
-        while parent[node] != node:
-            parent[node] = node = parent[parent[node]]
-        return node
-
-    for a, b in links:
-        low, high = sorted((find(a), find(b)))
-        parent[high] = low
-    return {node: find(node) for node in parent}

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from polycaption.llm.components import spanning_links, with_roots
-from tests.llm.support import smallest_reachable
+from tests.llm.brute_force import smallest_reachable
 from tests.support import table
 
 

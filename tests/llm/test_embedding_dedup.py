@@ -4,20 +4,13 @@ import numpy as np
 
 from polycaption.llm import embedding_dedup
 from polycaption.llm.embedding_dedup import near_duplicate_vectors
-from tests.llm.support import smallest_reachable, with_working_names
+from tests.llm import brute_force
+from tests.llm.support import with_working_names
 from tests.support import rows_of, table
 
 VECTORS = "vec_id bigint, embedding array<float>, label int"
 
 
-def all_pairs(vectors: np.ndarray, labels: np.ndarray) -> list[tuple]:
-    units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
-    np.fill_diagonal(linked, False)
-    roots = smallest_reachable(range(len(units)), zip(*np.nonzero(linked)))
-    return [(n, linked[n].sum(), roots[n], roots[n] == n) for n in range(len(units))]
-
-
 def as_table(spark, vectors, labels):
     return table(spark, zip(range(len(labels)), vectors.tolist(), labels.tolist()), VECTORS)
 
@@ -31,7 +24,7 @@ def test_a_crowd_larger_than_the_window_is_counted_exactly(spark, without_broadc
     vectors = draw.permutation(np.vstack([loners, crowd, crowd[:40], partners, partners[:9]]))
     vectors, labels = vectors.astype(np.float32), draw.choice(2, len(vectors), p=[0.8, 0.2])
     found = near_duplicate_vectors(as_table(spark, vectors, labels), passes=12, window=16)
-    assert rows_of(found) == all_pairs(vectors, labels)
+    assert rows_of(found) == brute_force.vector_groups(np.arange(len(labels)), vectors, labels)
 
 
 def test_recall_of_pairs_right_at_the_threshold(spark):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from polycaption.llm import mixing
 from polycaption.llm.mixing import cyclic_weights, mix_sources, repeat_copies
+from tests.llm import brute_force
 from tests.llm.support import assert_working_names_survive, with_working_names
 from tests.support import physical_plan, rows_of, table
 
@@ -15,16 +16,6 @@ SOURCED = "doc_id bigint, source string, text string"
 WEIGHTS = "source string, weight double"
 
 
-def plain_targets(sizes: dict, weights: dict, max_epochs: float = 3) -> dict:
-    targets, left = {}, sum(sizes.values())
-    while open_sources := sizes.keys() - targets.keys():
-        level = left / sum(weights[source] for source in open_sources)
-        over = {s for s in open_sources if level * weights[s] > max_epochs * sizes[s]}
-        targets |= {s: min(level * weights[s], max_epochs * sizes[s]) for s in over or open_sources}
-        left -= sum(targets[source] for source in over)
-    return targets
-
-
 @pytest.fixture(scope="module")
 def sized(spark):
     draw = random.Random(0)
@@ -46,7 +37,7 @@ def test_every_source_comes_within_half_a_document_of_its_target(
         sizes[row.source] += row.words
         taken[row.source] += row.words * row.copies
         copies[row.source].add(row.copies)
-    targets = plain_targets(sizes, dict(weights.collect()))
+    targets = brute_force.targets(sizes, dict(weights.collect()))
     assert {row.source: row.target for row in mixed} == pytest.approx(targets)
     assert {row.source: row.source_size for row in mixed} == sizes
     assert taken == pytest.approx(targets, abs=100)

@@ -1,7 +1,7 @@
 """Token ids against the tokenizer itself, and packings against exhaustive search."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from functools import cache
 from itertools import accumulate, permutations
 
@@ -10,17 +10,19 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from polycaption.llm import wordwise
 from polycaption.llm.bin_packing import best_fit_decreasing, lower_bound
 from polycaption.llm.packing import cut_pieces, pack_pieces
 from polycaption.llm.tokenization import IdEncoder, vocabulary_path
+from tests.llm import brute_force
+from tests.llm.brute_force import count_gapless_sequences
 from tests.llm.support import (
     DOCS,
     assert_working_names_survive,
     documents,
     prose,
+    tokenizer,
     with_working_names,
 )
 from tests.support import table
@@ -30,15 +32,14 @@ AWKWARD = [*"aBJİIΣßǅé.,'s7 \n\t\x1c\x85\xa0̌́가漢😀", "<|endoftex
 
 
 @cache
-def encoders(name: str) -> tuple[IdEncoder, Tokenizer]:
-    return IdEncoder.from_file(vocabulary_path(name)), Tokenizer.from_file(vocabulary_path(name))
+def encoder(name: str) -> IdEncoder:
+    return IdEncoder.from_file(vocabulary_path(name))
 
 
 def assert_same_ids(name: str, texts: list[str]):
-    encoder, tokenizer = encoders(name)
-    ids, offsets = encoder.encode(pa.array(texts))
+    ids, offsets = encoder(name).encode(pa.array(texts))
     found = [ids[start:stop].tolist() for start, stop in zip(offsets, offsets[1:])]
-    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert found == [tokenizer(name).encode(text, add_special_tokens=False).ids for text in texts]
 
 
 def fewest_bins(lengths: list[int], capacity: int) -> int:
@@ -49,15 +50,6 @@ def fewest_bins(lengths: list[int], capacity: int) -> int:
     return min(map(next_fit, set(permutations(lengths))))
 
 
-def count_gapless_sequences(pieces, capacity: int) -> int:
-    ends = defaultdict(int)
-    for piece in sorted(pieces, key=lambda piece: piece.offset):
-        assert piece.offset == ends[piece.sequence_id]
-        ends[piece.sequence_id] += piece.length or 0
-    assert max(ends.values()) <= capacity
-    return len(ends)
-
-
 @pytest.mark.parametrize("name", [WORDS, BYTES])
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD)).map("".join) | st.text(), min_size=1))
@@ -104,16 +96,13 @@ def test_exchanges_close_gaps(spark, without_broadcasts):
 
 
 def test_odd_documents_survive_a_round_trip(spark):
-    encoder, tokenizer = encoders(WORDS)
     rows = [(n, prose(n, n)) for n in range(30)] + [(None, "a " * 63), (40, "a " * 64)]
     rows += [(41, None), (41, None), (42, prose(42, 20_000))]
-    pieces = cut_pieces(with_working_names(table(spark, rows, DOCS)), encoder, 64, end_id=1)
+    pieces = cut_pieces(with_working_names(table(spark, rows, DOCS)), encoder(WORDS), 64, end_id=1)
     packing = pack_pieces(with_working_names(pieces), 64)
     placed, expected = packing.pieces.collect(), Counter()
     for doc_id, text in rows:
-        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
-        cuts = ((at, ids[at : at + 64]) for at in range(0, len(ids), 64))
-        expected.update((doc_id, at // 64, at, len(part), part.tobytes()) for at, part in cuts)
+        expected.update((doc_id, *each) for each in brute_force.pieces(text, tokenizer(WORDS), 64))
     assert Counter(row[:5] for row in placed) == expected
     (certificate,) = packing.certificates.collect()
     assert count_gapless_sequences(placed, 64) <= certificate.lower_bound + 1
@@ -130,5 +119,5 @@ def test_null_and_oversized_lengths(spark):
 
 
 def test_an_empty_table(spark):
-    pieces = cut_pieces(documents(spark, []), encoders(WORDS)[0], 64, end_id=1)
+    pieces = cut_pieces(documents(spark, []), encoder(WORDS), 64, end_id=1)
     assert pack_pieces(pieces, 64).sequences().collect() == []

@@ -1,49 +1,36 @@
 """SimHash groups and the pigeonhole search against comparing all pairs."""
 
 import random
-import re
 from itertools import product
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from xxhash import xxh64_intdigest
 
 from polycaption.llm import pigeonhole
 from polycaption.llm.simhash import drop_near_duplicates, simhash, simhash_groups
 from polycaption.sources.scratch import materialize
+from tests.llm import brute_force
+from tests.llm.brute_force import close_pairs, smallest_reachable
 from tests.llm.support import (
     DOCS,
     assert_working_names_survive,
     documents,
     prose,
-    smallest_reachable,
     with_working_names,
 )
 from tests.support import rows_of, table
 
 
-def plain_simhash(text: str) -> int:
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
-    starts = range(max(len(words) - 3, 1) if words else 0)
-    hashes = [xxh64_intdigest(" ".join(words[at : at + 4]).encode(), 42) for at in starts]
-    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
-
-
-def close_pairs(values: list[int], distance: int):
-    bits = np.array([value % (1 << 64) for value in values], np.uint64)
-    return zip(*np.nonzero(np.bitwise_count(bits[:, None] ^ bits) <= distance))
-
-
 @given(st.text("abAÉé \t\n\x0b\x0c\r\x1c\x85\xa0", max_size=40))
 def test_fingerprints_follow_their_definition(text):
-    assert simhash(text.encode()) == plain_simhash(text)
+    assert simhash(text.encode()) == brute_force.simhash(text)
 
 
 def test_a_very_long_text_is_hashed_whole():
     text = "one more time " * 12_000 + prose(1, 34_000)
-    assert simhash(text.encode()) == plain_simhash(text)
+    assert simhash(text.encode()) == brute_force.simhash(text)
 
 
 @pytest.mark.parametrize(("distance", "tile_rows"), [(0, 1000), (4, 1000), (4, 7), (7, 1000)])
@@ -85,10 +72,8 @@ def test_groups_of_copies_and_near_copies(spark, without_broadcasts):
     texts = [*(prose(n, 80) for n in range(1, 60)), None, "", " "]
     texts += [base] * 30 + [f"{base} {prose(n, n % 12)}" for n in range(40)]
     random.Random(0).shuffle(texts)
-    values = [plain_simhash(text or "") for text in texts]
-    roots = smallest_reachable(range(len(texts)), close_pairs(values, 4))
-    expected = [(n, f"{value:016x}", roots[n]) for n, value in enumerate(values)]
-    assert len(set(roots.values())) < len(set(values))
+    expected = brute_force.simhash_groups(dict(enumerate(texts)))
+    assert len({row[2] for row in expected}) < len({row[1] for row in expected})
     assert rows_of(simhash_groups(documents(spark, texts))) == expected
 
 

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from polycaption.llm import anchors, burrows_wheeler, substring_dedup
 from polycaption.llm.substring_dedup import mark_repeats, remove_repeats
+from tests.llm import brute_force
 from tests.llm.support import (
     DOCS,
     assert_working_names_survive,
@@ -20,25 +21,9 @@ from tests.llm.support import (
 from tests.support import rows_of, table
 
 
-def plain_repeats(texts, length: int) -> list[tuple[list[tuple[int, int]], bytes]]:
-    """Per text, in order: the removed ranges and the bytes that are left."""
-    seen, results = set(), []
-    for text in texts:
-        content = (text or "").encode()
-        removed = np.zeros(len(content), bool)
-        for at in range(len(content) - length + 1):
-            if (window := content[at : at + length]) in seen:
-                removed[at : at + length] = True
-            seen.add(window)
-        edges = np.flatnonzero(np.diff(removed, prepend=False, append=False)).tolist()
-        kept = np.frombuffer(content, np.uint8)[~removed].tobytes()
-        results.append((list(zip(edges[::2], edges[1::2])), kept))
-    return results
-
-
 def assert_exact(spark, texts, length):
     found = sorted(mark_repeats(documents(spark, texts).repartition(3), length).collect())
-    assert [(row.repeats, row.kept_bytes) for row in found] == plain_repeats(texts, length)
+    assert [(row.repeats, row.kept_bytes) for row in found] == brute_force.repeats(texts, length)
 
 
 @given(st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=60), st.integers(1, 12))
