@@ -79,25 +79,33 @@ def validate_files(files: DataFrame) -> DataFrame:
 
 def read_vectors(files: DataFrame, block_values: int = BLOCK_VALUES) -> DataFrame:
     """One row per matrix row, as 32-bit floats. Ignored and unreadable files give none."""
-    blocks = _blocks(files, ["img", "text"], block_values)
+    blocks = _blocks(files, block_values)
     return _spread(blocks, files).mapInArrow(_vectors, VECTOR_SCHEMA)
 
 
 def file_similarities(files: DataFrame, block_values: int = BLOCK_VALUES) -> DataFrame:
     """``variant``, ``file_id``, ``row_idx`` and ``similarity`` for all partners of equal shape.
 
-    Blocks are joined rather than single vectors, and multiplied in double precision straight from
-    the stored values.
+    Both sides are cut from one scan. Blocks are paired rather than single vectors, and multiplied
+    in double precision straight from the stored values.
     """
-    key = ["variant", "number", "n_rows", "n_dims", "start"]
-    images, texts = (
-        _blocks(files, [side], block_values).select(*key, F.struct("*").alias(side))
-        for side in ("img", "text")
+    # Paths are unique, so a group holds a block and at most its partner.
+    pairs = (
+        _blocks(files, block_values)
+        .repartition("variant", "number", "start")
+        .groupBy("variant", "number", "n_rows", "n_dims", "start")
+        .agg(*(_block_of(side) for side in ("img", "text")))
+        .select("img", "text")
+        .dropna()
     )
-    pairs = images.join(texts, key).select("img", "text")
     return _spread(pairs, files).mapInArrow(_products, SIMILARITY_SCHEMA)
 
 
+def _block_of(side: str) -> Column:
+    block = F.when(F.col("side") == side, F.struct(*BLOCK.names))
+    return F.first(block, ignorenulls=True).alias(side)
+
+
 def _with_path_parts(files: DataFrame) -> DataFrame:
     """Add ``variant``, ``side`` and ``number``; all are empty if the path is not a matrix's."""
     parts = {"variant": 1, "side": 2, "number": 3}
@@ -146,12 +154,12 @@ def _describe(read: Callable[..., npy.Header], source: bytes | str | None, *more
     return {"n_rows": header.n_rows, "n_dims": header.n_dims}
 
 
-def _blocks(files: DataFrame, sides: list[str], block_values: int) -> DataFrame:
-    """The row blocks of all readable matrices of some sides. Equal shapes are cut alike."""
+def _blocks(files: DataFrame, block_values: int) -> DataFrame:
+    """The row blocks of all readable matrices. Equal shapes are cut alike."""
     ship_package(files.sparkSession)
     source = "content" if has_column(files, "content") else "location"
     require_columns(files, "path", source)
-    matrices = _with_path_parts(files.select("path", source)).where(F.col("side").isin(sides))
+    matrices = _with_path_parts(files.select("path", source)).where("side != ''")
     return matrices.mapInArrow(partial(_cut, block_values=block_values), from_arrow_schema(BLOCK))
 
 

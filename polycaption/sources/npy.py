@@ -56,7 +56,7 @@ def read_header(file: pa.NativeFile) -> Header:
 
 
 def read_rows(file: pa.NativeFile, header: Header, start: int, stop: int) -> np.ndarray:
-    """Rows ``start`` to ``stop`` in the file's own precision, reading no other row."""
+    """Rows ``start`` to ``stop`` in the file's own precision and byte order, reading no other row."""
 
     def values(skipped: int, count: int) -> np.ndarray:
         width = header.dtype.itemsize
@@ -66,7 +66,7 @@ def read_rows(file: pa.NativeFile, header: Header, start: int, stop: int) -> np.
     n = stop - start
     if header.column_major and header.n_dims:
         columns = [values(dim * header.n_rows + start, n) for dim in range(header.n_dims)]
-        return np.stack(columns, axis=1)
+        return np.stack(columns, axis=1, dtype=header.dtype)
     return values(start * header.n_dims, n * header.n_dims).reshape(n, header.n_dims)
 
 

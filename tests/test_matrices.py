@@ -2,6 +2,7 @@
 
 import os
 import uuid
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -51,6 +52,26 @@ def test_similarities_are_the_same_when_matrices_are_cut_into_blocks(files):
     )
 
 
+@pytest.mark.parametrize("as_table", [True, False])
+def test_every_width_byte_order_and_layout_reads_as_in_numpy(spark, tmp_path, as_table):
+    vectors, similarities = [], []
+    for number, (width, order, layout) in enumerate(product("248", "<>", "CF")):
+        matrix = np.array(np.arange(15).reshape(5, 3) + number, f"{order}f{width}", order=layout)
+        for side in ("img", "text"):
+            path = tmp_path / "v" / f"{side}_emb" / f"{side}_emb_{number}.npy"
+            path.parent.mkdir(parents=True, exist_ok=True)
+            np.save(path, matrix)
+            vectors += [(side, number, *row) for row in enumerate(np.load(path).tolist())]
+        products = (np.load(path).astype(float) ** 2).sum(axis=1)
+        similarities += [("v", number, *row) for row in enumerate(products.tolist())]
+    files = files_for_tasks(spark, tmp_path)
+    if as_table:
+        stored = [(name, (tmp_path / name).read_bytes()) for name, _ in files.collect()]
+        files = table(spark, stored, SCHEMAS["embedding_files"])
+    assert rows_of(matrices.read_vectors(files, 6).drop("path", "variant")) == sorted(vectors)
+    assert rows_of(matrices.file_similarities(files, 6)) == similarities
+
+
 class Trap:
     """Made up for the test: unpickling this object would create a folder."""
 
