@@ -7,62 +7,123 @@ follows this rule.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from polycaption.functions.columns import quote_all, quoted
-from polycaption.operators.ranking import bucket_spans, join_spans, sorted_buckets
+from polycaption.functions.columns import column, quote_all, quoted
+from polycaption.sources.scratch import RowCounter, StoredTable, materialize
 
-# One task merges a group's partial sketches, so their number is kept within this bound.
-MAX_PARTIAL_SKETCHES = 10_000
+# A bucket that holds a decile is sorted by one task, and is first divided if it has more rows.
+MAX_SORTED_ROWS = 1_000_000
+DIVISIONS = 4096
+# One task merges the sketches of at most so many others.
+SKETCHES_PER_MERGE = 256
+
+# Buckets that need no look at the data: 256 for each power of two, in the order of their values.
+_BUCKET_SQL = """
+    CASE WHEN isnan(_value) THEN 2000000 WHEN _value = 0 THEN 0
+    ELSE int(signum(_value) * least((log2(abs(double(_value))) + 1075) * 256, 1000000)) END"""
 
 
 def exact_deciles(
     rows: DataFrame, value: str, group_by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
-    """Nine rows per group: ``decile``, the number of values ``n``, and the value.
+    """Nine rows per group: ``decile``, the number of values ``n``, and the numeric value.
 
     Nulls are ignored; NaN counts and sorts last. ``weight`` names a column that says how many
-    times each value occurs. Equal values are counted together before any shuffle, and only the
-    buckets that hold a decile are searched.
+    times each value occurs. The values are computed once and counted per bucket. Only those in the
+    buckets that hold a decile are ever shuffled and sorted.
     """
-    group, measure = quote_all(group_by), quoted(value)
-    # Nulls go after the tally: for an earlier filter Spark would compute a derived value twice.
-    counted = f"sum({quoted(weight) if weight else 1}) FILTER (WHERE {measure} IS NOT NULL)"
-    tally = rows.groupBy(*group, measure).agg(F.expr(f"{counted} AS _weight")).where("_weight > 0")
-    bucketed = sorted_buckets(tally, [*group_by, value])
-    targets = (
-        bucket_spans(bucketed, group_by, "_weight")
-        .selectExpr("*", "explode(sequence(1, 9)) AS decile")
-        .selectExpr("*", "decile * (_total div 10) - _before AS _offset")
-        .where("_offset >= 0 AND _offset < _size")
+    groups = [f"_group{i}" for i in range(len(group_by))]
+    stored = materialize(
+        rows.select(
+            *(column(name).alias(alias) for name, alias in zip(group_by, groups)),
+            column(value).alias("_value"),
+            (column(weight) if weight else F.lit(1)).alias("_weight"),
+        )
     )
-    ascending = Window.partitionBy(*group, "decile").orderBy("_serial")
-    return (
-        join_spans(bucketed, targets, group_by)
-        .withColumn("_through", F.sum("_weight").over(ascending))
-        .where("_through - _weight <= _offset AND _offset < _through")
-        .selectExpr(*group, "decile", "_total AS n", measure)
+    values = stored.rows.where("_value IS NOT NULL AND _weight > 0").selectExpr(
+        f"struct({', '.join([*groups, '0 AS _all'])}) AS _group",
+        f"{_BUCKET_SQL} AS _bucket",
+        "_value",
+        "_weight",
     )
+    tally = (
+        _within(values, _target_ranges(values))
+        .groupBy("_group", "decile", "n", "_offset", "_value")
+        .agg(F.sum("_weight").alias("_size"))
+    )
+    names = (f"_group.{alias} AS {name}" for alias, name in zip(groups, quote_all(group_by)))
+    found = _holding_offset(tally, "_value")
+    return found.selectExpr(*names, "decile", "n", f"_value AS {quoted(value)}")
 
 
 def approx_deciles(
     rows: DataFrame, value: str, group_by: Sequence[str] = (), rank_error: float = 0.0005
 ) -> DataFrame:
-    """The columns of ``exact_deciles`` from one pass that shuffles only sketches.
+    """The columns of ``exact_deciles`` from one pass that shuffles and stores only sketches.
 
     Each estimate is one of the values and lies within ``rank_error * n + 10`` positions of the
-    exact decile (Greenwald and Khanna, 2001).
+    exact decile. Neighbouring tasks share a sketch (Greenwald and Khanna, 2001), whose evenly spaced
+    quantiles then stand for their rows. So no task merges the sketches of the whole scan.
     """
     group, measure = quote_all(group_by), quoted(value)
-    shares = [decile / 10 for decile in range(1, 10)]
-    return (
-        rows.coalesce(MAX_PARTIAL_SKETCHES)
-        .groupBy(*group)
+    n_points = round(4 / rank_error)
+    # A point stands for the rows from its own share to the next point's.
+    weight = f"(_index + 1) * _n div {n_points} - _index * _n div {n_points}"
+    summary = (
+        rows.withColumn("_part", F.expr(f"spark_partition_id() div {SKETCHES_PER_MERGE}"))
+        .groupBy(*group, "_part")
         .agg(
-            F.count(measure).alias("n"),
-            F.percentile_approx(measure, shares, round(1 / rank_error)).alias("_estimates"),
+            F.count(measure).alias("_n"),
+            F.percentile_approx(measure, _even_shares(n_points), n_points).alias("_points"),
         )
-        .selectExpr(*group, "n", f"posexplode(_estimates) AS (_index, {measure})")
-        .selectExpr(*group, "_index + 1 AS decile", "n", measure)
+        .selectExpr(*group, "_n", f"posexplode(_points) AS (_index, {measure})")
+        .selectExpr(*group, measure, f"{weight} AS _stands_for")
+    )
+    return exact_deciles(summary.where("_stands_for > 0"), value, group_by, "_stands_for")
+
+
+def _even_shares(count: int) -> Column:
+    """The constant array 0, 1/count, 2/count and so on. As text it is one literal, not thousands."""
+    return F.split(F.lit(" ".join(str(i / count) for i in range(count))), " ").cast("array<double>")
+
+
+def _target_ranges(values: DataFrame) -> StoredTable:
+    """Per group and decile, a range of values that one task can sort, and the ``_offset`` in it."""
+    extent = [
+        F.sum("_weight").alias("_size"),
+        F.min("_value").alias("_low"),
+        F.max("_value").alias("_high"),
+        F.count("*").alias("_rows"),
+    ]
+    buckets = (
+        values.groupBy("_group", "_bucket")
+        .agg(*extent)
+        .selectExpr("*", "sum(_size) OVER (PARTITION BY _group) AS n")
+        .selectExpr("*", "explode(sequence(1, 9)) AS decile")
+        .selectExpr("*", "decile * (n div 10) AS _offset")
+    )
+    ranges = _holding_offset(buckets, "_bucket")
+    while True:
+        crowded = RowCounter(f"int(_rows > {MAX_SORTED_ROWS} AND double(_low) < double(_high))")
+        targets = materialize(crowded.watch(ranges))
+        if not crowded.value():
+            return targets
+        part = F.expr(f"width_bucket(_value, _low, _high, {DIVISIONS}) AS _part")
+        parts = _within(values, targets).groupBy("_group", "_bucket", "decile", "n", "_offset", part)
+        ranges = _holding_offset(parts.agg(*extent), "_part")
+
+
+def _within(values: DataFrame, targets: StoredTable) -> DataFrame:
+    bounds = targets.select("_group", "_bucket", "decile", "n", "_offset", "_low", "_high")
+    joined = values.join(bounds.for_join(), ["_group", "_bucket"])
+    return joined.where("_value >= _low AND _value <= _high")
+
+
+def _holding_offset(parts: DataFrame, order: str) -> DataFrame:
+    """Of a decile's consecutive parts, the one in which its ``_offset`` falls, counted anew."""
+    before = F.sum("_size").over(Window.partitionBy("_group", "decile").orderBy(order)) - F.col("_size")
+    return parts.withColumn("_offset", F.col("_offset") - before).where(
+        "_offset >= 0 AND _offset < _size"
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from polycaption.functions.columns import column, quote_all
-from polycaption.sources.scratch import materialize
+from polycaption.sources.scratch import StoredTable, materialize
 
 
 def sorted_buckets(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -69,3 +69,19 @@ def with_rank(rows: DataFrame, order_by: Sequence[str], group_by: Sequence[str]
     return join_spans(bucketed, bucket_spans(bucketed, group_by), group_by).selectExpr(
         *quote_all(rows.columns), "_before + _serial - _first AS position"
     )
+
+
+def with_running_total(table: StoredTable, order_by: Sequence[str], weight: str) -> DataFrame:
+    """Add ``_before``: the sum of the SQL ``weight`` over the rows that precede by a unique key.
+
+    A table that is measured small enough to broadcast is also small enough for one task.
+    """
+    columns, order = quote_all(table.rows.columns), ", ".join(quote_all(order_by))
+    if table.is_small():
+        before = f"sum({weight}) OVER (PARTITION BY _task ORDER BY {order}) - {weight}"
+        together = table.rows.coalesce(1).withColumn("_task", F.spark_partition_id())
+        return together.selectExpr(*columns, f"{before} AS _before")
+    bucketed = sorted_buckets(table.rows, order_by)
+    before = f"_before + sum({weight}) OVER (PARTITION BY _bucket ORDER BY _serial) - {weight}"
+    spanned = join_spans(bucketed, bucket_spans(bucketed, (), weight), ())
+    return spanned.selectExpr(*columns, f"{before} AS _before")

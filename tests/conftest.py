@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import DataFrameWriter
 
 from polycaption.session import build_session
 from polycaption.sources.catalog import SCHEMAS
@@ -57,6 +58,19 @@ def like_big_data(configure):
     configure("spark.sql.shuffle.partitions", "8")
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """Every DataFrame that is written as Parquet during the test, scratch tables included."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        seen.append(writer._df)
+        return write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return seen
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory):
     """A data folder with the hand-written tables."""

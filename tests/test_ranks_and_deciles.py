@@ -7,8 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from polycaption.operators import quantiles
 from polycaption.operators.quantiles import approx_deciles, exact_deciles
-from polycaption.operators.ranking import sorted_buckets, with_rank
+from polycaption.operators.ranking import sorted_buckets, with_rank, with_running_total
+from polycaption.sources import scratch
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, table
 
@@ -49,6 +51,21 @@ def test_a_weight_stands_for_repeats(spark, weighted):
     assert_same_rows(exact_deciles(values, "x", weight="w"), expected)
 
 
+def test_a_crowded_bucket_is_divided_before_it_is_sorted(spark, monkeypatch, writes):
+    monkeypatch.setattr(quantiles, "MAX_SORTED_ROWS", 20)
+    values = [1 + n * 1e-13 for n in range(2000)] + [1.0] * 1000 + [1.001, -0.0, 5e-324, -inf]
+    deciles = exact_deciles(table(spark, zip(values), "x double"), "x")
+    assert rows_of(deciles) == rows_of(brute_force.deciles(values))
+    assert writes[-1].where("_rows > 20 AND _low < _high").isEmpty()
+
+
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_running_totals_of_small_and_large_tables(spark, like_big_data, monkeypatch, limit):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", limit)
+    totals = with_running_total(scratch.materialize(spark.range(300)), ["id"], "id")
+    assert rows_of(totals) == [(n, sum(range(n))) for n in range(300)]
+
+
 def test_ranks_continue_across_buckets(spark, like_big_data):
     rows = skewed_rows()
     expected = [
@@ -64,6 +81,8 @@ def test_neither_a_large_group_nor_a_common_value_fills_one_bucket(spark, like_b
     assert max(size for _, size in buckets.groupBy("_bucket").count().collect()) < 600
 
 
-def test_estimates_hold_their_bound_on_many_values(spark):
+@pytest.mark.parametrize("per_merge", [2, 256])
+def test_estimates_hold_their_bound_on_many_values(spark, monkeypatch, per_merge):
+    monkeypatch.setattr(quantiles, "SKETCHES_PER_MERGE", per_merge)
     values = spark.range(300_000, numPartitions=7).selectExpr("id * 7919 % 300000 AS x")
     brute_force.assert_near_deciles(rows_of(approx_deciles(values, "x")), range(300_000))
