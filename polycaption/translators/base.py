@@ -41,6 +41,26 @@ class Translator(ABC):
 
     languages: frozenset[str]
 
+    @property
+    def identity(self) -> str:
+        """Stored with resumable output, so that a restart cannot mix two translators' work.
+
+        By default it is the class name. Override it to add whatever else decides the translations.
+        """
+        return type(self).__qualname__
+
+    def recipe(self, settings: TranslationSettings, labelled: bool) -> dict[str, str | int]:
+        """Everything that decides a row's translation on one route. Batch sizes do not."""
+        shared = {
+            "translator": self.identity,
+            "target": settings.target,
+            "text_col": settings.text_col.lower(),
+            "output_col": settings.output_col,
+        }
+        if labelled:
+            return shared | {"language_col": settings.language_col.lower()}
+        return shared | {"max_tokens": settings.unlabelled_max_tokens}
+
     @abstractmethod
     def add_translation(
         self, rows: DataFrame, text: Column, source: Column, settings: TranslationSettings

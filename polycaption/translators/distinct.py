@@ -52,6 +52,11 @@ class OncePerText(DistinctTextTranslator):
         self.languages = translator.languages
         self._translator = translator
 
+    @property
+    def identity(self) -> str:
+        """That of the wrapped translator, whose results these are."""
+        return self._translator.identity
+
     def translate_distinct(self, texts: DataFrame, settings: TranslationSettings) -> DataFrame:
         """Hand the texts to the wrapped translator."""
         done = self._translator.add_translation(texts, F.col("_text"), F.col("_source"), settings)

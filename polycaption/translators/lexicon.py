@@ -7,11 +7,12 @@ apply, and the smallest language code wins. A token is a piece.
 """
 
 from collections import defaultdict
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polycaption.functions.keys import joined_key
+from polycaption.functions.keys import fingerprint, joined_key
 from polycaption.operators.batches import python_strings
 from polycaption.operators.joins import salted_join
 from polycaption.sources.scratch import materialize
@@ -31,23 +32,44 @@ def lexicon_languages(lexicon: DataFrame) -> frozenset[str]:
 
 
 def lexicon_translator(lexicon: DataFrame, max_entries: int = MAX_BROADCAST_ENTRIES) -> Translator:
-    """A translator for the lexicon: a broadcast one if it is small, else one that joins."""
-    head = lexicon.select(*LEXICON_COLUMNS).limit(max_entries + 1).toArrow()
-    if head.num_rows > max_entries or head.nbytes > MAX_BROADCAST_BYTES:
-        return JoinedLexicon(lexicon)
-    return BroadcastLexicon(lexicon.sparkSession, list(zip(*map(python_strings, head.columns))))
+    """A translator for the lexicon: a broadcast one if it is measured small, else one that joins.
 
+    Both accept the same input, give the same rows and have the same identity.
+    """
+    n_bytes = F.sum(F.octet_length(F.concat_ws("", *LEXICON_COLUMNS)))
+    ((n_entries, n_bytes),) = lexicon.agg(F.count("*"), n_bytes).collect()
+    is_small = n_entries <= max_entries and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+    return BroadcastLexicon(lexicon) if is_small else JoinedLexicon(lexicon)
 
-class BroadcastLexicon(BatchTranslator):
+
+class _Lexicon(Translator):
+    """What both routes share: the table, which stays behind when the translator goes to a task."""
+
+    def __init__(self, lexicon: DataFrame):
+        self._lexicon = lexicon.select(*LEXICON_COLUMNS)
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "_lexicon"}
+
+    @cached_property
+    def identity(self) -> str:
+        """A checksum of the entries that ignores their order."""
+        checksum = F.sum(fingerprint(LEXICON_COLUMNS).cast("decimal(20)"))
+        return f"lexicon {self._lexicon.agg(checksum).collect()[0][0]}"
+
+
+class BroadcastLexicon(_Lexicon, BatchTranslator):
     """Looks words up in dictionaries that each Python worker receives once."""
 
-    def __init__(self, spark: SparkSession, entries: list[tuple[str, str, str, str]]):
+    def __init__(self, lexicon: DataFrame):
+        super().__init__(lexicon)
+        entries = list(zip(*map(python_strings, self._lexicon.toArrow().columns)))
         words: dict[tuple[str | None, str], dict[str, str]] = defaultdict(dict)
         for source, target, word, translation in sorted(entries):
             words[source, target].setdefault(word, translation)
             words[None, target].setdefault(word, translation)
         self.languages = frozenset(entry[0] for entry in entries)
-        self._words = spark.sparkContext.broadcast(dict(words))
+        self._words = lexicon.sparkSession.sparkContext.broadcast(dict(words))
 
     def translate(
         self, texts: list[str], source: str | None, target: str, max_tokens: int | None
@@ -58,12 +80,12 @@ class BroadcastLexicon(BatchTranslator):
         return [" ".join(map(lookup, pieces, pieces)) for pieces in split]
 
 
-class JoinedLexicon(DistinctTextTranslator):
+class JoinedLexicon(_Lexicon, DistinctTextTranslator):
     """Gives the results of ``BroadcastLexicon`` by joins alone, for a lexicon of any size."""
 
     def __init__(self, lexicon: DataFrame):
+        super().__init__(lexicon)
         self.languages = lexicon_languages(lexicon)
-        self._lexicon = lexicon
 
     def translate_distinct(self, texts: DataFrame, settings: TranslationSettings) -> DataFrame:
         """Look up each piece of each text, and put the pieces of a text together again.
@@ -72,10 +94,12 @@ class JoinedLexicon(DistinctTextTranslator):
         """
         cap = f"if(_source IS NULL, {settings.unlabelled_max_tokens:d}, size(pieces))"
         stored = materialize(texts).rows
+        # An empty text is not looked up, although an empty piece of a longer text is.
+        word_key = F.when(F.col("_text") != "", joined_key(["_source", "word"]))
         pieces = (
-            stored.selectExpr("_text_key", "_source", "split(_text, ' ', -1) AS pieces")
+            stored.selectExpr("*", "split(_text, ' ', -1) AS pieces")
             .selectExpr("*", f"posexplode(slice(pieces, 1, {cap})) AS (i, word)")
-            .select("_text_key", "i", "word", joined_key(["_source", "word"]).alias("_word_key"))
+            .select("_text_key", "i", "word", word_key.alias("_word_key"))
         )
         in_order = "sort_array(collect_list(struct(i, nvl(translation, word) AS word)))"
         return (

@@ -5,12 +5,12 @@ JMLR 2021). Both libraries are optional and imported on first use.
 """
 
 import functools
-import textwrap
-from itertools import islice
 
 from pyspark import TaskContext
 
+from polycaption.operators.batches import apply_in_batches
 from polycaption.translators.base import BatchTranslator
+from polycaption.translators.segments import split_to_fit
 
 DEFAULT_MODEL = "facebook/m2m100_1.2B"
 
@@ -24,34 +24,47 @@ class NeuralTranslator(BatchTranslator):
     ``model`` is a model name or a folder that the executors can read. A task uses the GPU that
     Spark assigned to it (``spark.task.resource.gpu.amount``), or else the CPU.
 
-    The model reads and writes a limited number of tokens. So that no part of a long text is lost,
-    an uncapped text is translated in segments of at most ``segment_chars`` characters.
+    The model reads a limited number of tokens. An uncapped text beyond that limit is translated in
+    segments that end with sentences, and the spacing between them is kept. Of a capped text, the
+    model reads as much as it can. Neither shares a call with texts that it would pad.
     """
 
-    def __init__(self, model: str = DEFAULT_MODEL, segment_chars: int = 400):
+    def __init__(self, model: str = DEFAULT_MODEL):
         self.model = model
-        self.segment_chars = segment_chars
         self.languages = frozenset(_tokenizer(model).lang_code_to_id)
 
+    @property
+    def identity(self) -> str:
+        """The name or folder of the model."""
+        return f"model {self.model}"
+
     def translate(
         self, texts: list[str], source: str | None, target: str, max_tokens: int | None
     ) -> list[str]:
         """Run the model, never on more inputs at once than there are texts."""
-        if max_tokens is not None:
-            return self._generate(texts, source, target, max_tokens)
-        segments = [self._segments(text) for text in texts]
-        queue = [segment for parts in segments for segment in parts]
-        answers = (
-            answer
-            for start in range(0, len(queue), len(texts))
-            for answer in self._generate(queue[start : start + len(texts)], source, target, None)
-        )
-        return [" ".join(islice(answers, len(parts))) for parts in segments]
 
-    def _segments(self, text: str) -> list[str]:
-        if len(text) <= self.segment_chars:
-            return [text]
-        return textwrap.wrap(text, self.segment_chars, break_on_hyphens=False)
+        def run(inputs: list[str]) -> dict[str, str]:
+            def generate(batch: list[str]) -> list[str]:
+                return self._generate(batch, source, target, max_tokens)
+
+            return apply_in_batches(generate, inputs, len(texts))
+
+        answers = run(list(filter(self._fits, texts)))
+        too_long = [text for text in texts if text not in answers]
+        if max_tokens is not None:
+            answers |= run(too_long)
+        else:
+            for text in too_long:
+                parts = split_to_fit(text, self._fits)
+                translated = run(list(filter(str.strip, parts[::2])))
+                parts[::2] = [translated.get(segment, segment) for segment in parts[::2]]
+                answers[text] = "".join(parts)
+        return [answers[text] for text in texts]
+
+    def _fits(self, text: str) -> bool:
+        tokenizer = _tokenizer(self.model)
+        n_tokens = len(tokenizer.tokenize(text)) + tokenizer.num_special_tokens_to_add()
+        return n_tokens <= tokenizer.model_max_length
 
     def _generate(
         self, texts: list[str], source: str | None, target: str, max_tokens: int | None
@@ -59,9 +72,9 @@ class NeuralTranslator(BatchTranslator):
         tokenizer = _tokenizer(self.model)
         network = _network(self.model, _task_device())
         tokenizer.src_lang = source or UNLABELLED_SOURCE
-        inputs = tokenizer(texts, padding=True, return_tensors="pt").to(network.device)
+        inputs = tokenizer(texts, padding=True, truncation=True, return_tensors="pt")
         token_ids = network.generate(
-            **inputs,
+            **inputs.to(network.device),
             forced_bos_token_id=tokenizer.lang_code_to_id[target],
             max_length=max_tokens or network.config.max_position_embeddings,
         )

@@ -13,12 +13,22 @@ class Inputs(dict):
 
 class AutoTokenizer:
     lang_code_to_id = {"de": 1, "en": 2, "fr": 3}
+    model_max_length = 128
 
     @classmethod
     def from_pretrained(cls, name):
         return cls()
 
-    def __call__(self, texts, **options):
+    def tokenize(self, text):
+        return [text[start : start + 4] for start in range(0, len(text), 4)]
+
+    def num_special_tokens_to_add(self):
+        return 2
+
+    def __call__(self, texts, truncation=False, **options):
+        limit = self.model_max_length - self.num_special_tokens_to_add()
+        assert truncation or all(len(self.tokenize(text)) <= limit for text in texts)
+        texts = ["".join(self.tokenize(text)[:limit]) for text in texts]
         return Inputs(texts=texts, source=self.src_lang)
 
     def batch_decode(self, token_ids, skip_special_tokens):

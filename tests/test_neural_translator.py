@@ -7,9 +7,12 @@ import sys
 from types import SimpleNamespace
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from polycaption.plans.translation import translate_neural_labelled, translate_neural_unlabelled
 from polycaption.translators import NeuralTranslator, neural
+from polycaption.translators.segments import split_to_fit
 from tests.odd_tables import TABLES
 from tests.stand_ins import transformers
 
@@ -44,13 +47,41 @@ def test_languages_target_and_cap_reach_a_model_that_is_loaded_once(networks):
 
 
 def test_a_long_text_is_translated_whole_in_bounded_batches(networks):
-    texts = [" ".join(f"word{i}" for i in range(200)), "short"]
-    answers = NeuralTranslator(segment_chars=50).translate(texts, "de", "en", None)
+    texts = [" ".join(f"word{i}" for i in range(2000)), "short"]
+    answers = NeuralTranslator().translate(texts, "de", "en", None)
     assert answers == [text.upper() for text in texts]
     assert len(networks[0].calls) > 10
     assert max(call[0] for call in networks[0].calls) == 2
 
 
+@pytest.mark.parametrize("text", ["Ja.\n\n Nein?\t" * 99, "你好。" * 400, "字" * 999, " " * 999])
+def test_spacing_and_unspaced_scripts_survive(networks, text):
+    assert NeuralTranslator().translate([text], "de", "en", None) == [text.upper()]
+
+
+def test_a_text_is_cut_only_beyond_the_limit_of_the_model(networks):
+    NeuralTranslator().translate(["Ja. " * 126], "de", "en", None)
+    assert len(networks[0].calls) == 1
+
+
+def test_a_long_capped_text_does_not_pad_the_others(networks):
+    answers = NeuralTranslator().translate(["a", "long " * 9000, "b"], None, "en", 30)
+    assert [len(answer) for answer in answers] == [1, 504, 1]
+    assert [call[0] for call in networks[0].calls] == [2, 1]
+
+
+@given(st.text("ab .?。\n\t", max_size=60), st.integers(1, 12))
+def test_segments_fit_and_give_the_text_back(text, limit):
+    parts = split_to_fit(text, lambda segment: len(segment) <= limit)
+    assert "".join(parts) == text
+    assert max(map(len, parts[::2])) <= limit and not "".join(parts[1::2]).strip()
+
+
+def test_a_sentence_end_is_preferred_to_a_space():
+    parts = split_to_fit("Go.  It is far too late", lambda segment: len(segment) < 20)
+    assert parts == ["Go.", "  ", "It is far too late"]
+
+
 def test_the_gpu_that_spark_assigned_is_used_in_half_precision(networks, monkeypatch):
     task = SimpleNamespace(resources=lambda: {"gpu": SimpleNamespace(addresses=["3"])})
     monkeypatch.setattr(neural.TaskContext, "get", lambda: task)

@@ -143,6 +143,20 @@ def test_a_lexicon_too_large_to_broadcast_gives_the_same_rows(spark, folder):
     )
 
 
+@pytest.mark.parametrize("max_entries", [0, 9])
+def test_empty_text_stays_empty_although_the_empty_word_has_an_entry(spark, lexicon, max_entries):
+    entries = table(spark, [("de", "en", "", "GAP")], lexicon.schema.toDDL())
+    rows = table(spark, [("", "de"), (None, "de"), ("a  b", "de")], "text string, language string")
+    translated = translate.translate_labelled(rows, lexicon_translator(entries, max_entries))
+    assert_same_rows(translated.select("eng_text"), [("",), (None,), ("a GAP b",)])
+
+
+def test_a_lexicon_is_known_by_its_entries_on_either_route(lexicon):
+    identity = lexicon_translator(lexicon).identity
+    assert lexicon_translator(lexicon.repartition(3), max_entries=0).identity == identity
+    assert lexicon_translator(lexicon.replace("en", "it", "target_lang")).identity != identity
+
+
 def test_mapping_keeps_large_integers_beside_nulls(spark):
     rows = [(f"t{i}", None if i % 2 else 2**53 + 1) for i in range(7)] + [(None, 1), ("", 2)]
     texts = table(spark, rows, "text string, hash bigint").coalesce(1)
