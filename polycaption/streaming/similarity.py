@@ -6,6 +6,7 @@ are still waiting.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,9 @@ from polycaption.streaming.runtime import StreamSettings
 # and a bound on the entry's size.
 BLOCK_BITS = 8
 
-STATE_SCHEMA = "row_idx array<bigint>, is_image array<boolean>, vector array<binary>"
+# The arrays of the waiting ``_Vectors``, as raw bytes.
+STATE_SCHEMA = "slots binary, lengths binary, values binary"
+STATE_TYPES = (np.int64, np.int64, np.float32)
 
 # Pandas cannot tell NaN from null, so ``defined`` carries the difference.
 PAIR_SCHEMA = "variant string, file_id bigint, row_idx bigint, similarity double, defined boolean"
@@ -39,13 +42,15 @@ def stream_similarity(
         return stream.arrivals(spark, inbox, SCHEMAS["image_embeddings"]).selectExpr(
             *VECTOR_KEY,
             f"shiftright(row_idx, {BLOCK_BITS}) AS block",
-            f"{is_image} AS is_image",
+            f"pmod(row_idx, {1 << BLOCK_BITS}) * 2 + {is_image:d} AS slot",
             "if(exists(embedding, x -> x IS NULL), NULL, embedding) AS embedding",
         )
 
     pairs = (
         vectors(image_inbox, True)
         .union(vectors(text_inbox, False))
+        .selectExpr("variant", "file_id", "block", "slot", "embedding")
+        .selectExpr("*", "bigint(nvl(array_size(embedding), -1)) AS length")
         .groupBy("variant", "file_id", "block")
         .applyInPandasWithState(
             _pair_up, PAIR_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
@@ -55,31 +60,56 @@ def stream_similarity(
     return stream.append_stateful(pairs, output)
 
 
+class _Vectors(NamedTuple):
+    """Vectors of one block, end to end."""
+
+    # Twice the row within the block, plus one for an image; partners differ in the last bit.
+    slots: np.ndarray
+    # The length of a null vector is -1.
+    lengths: np.ndarray
+    values: np.ndarray
+
+
 def _pair_up(
     key: tuple[str, int, int], arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Match the new vectors of one block with each other and with the waiting ones."""
-    waiting = {(row, side): vector for row, side, vector in zip(*state.get)} if state.exists else {}
-    matched = []
-    for frame in arrivals:
-        columns = (frame[name].tolist() for name in ("row_idx", "is_image", "embedding"))
-        for row, is_image, embedding in zip(*columns):
-            vector = None if embedding is None else np.asarray(embedding, np.float32).tobytes()
-            if (row, not is_image) in waiting:
-                value = _similarity(vector, waiting.pop((row, not is_image)))
-                matched.append((key[0], key[1], row, value, value is not None))
-            else:
-                waiting[row, is_image] = vector
-    if waiting:
-        rows, sides = zip(*waiting)
-        state.update((list(rows), list(sides), list(waiting.values())))
+    waiting = [_Vectors(*map(np.frombuffer, state.get, STATE_TYPES))] if state.exists else []
+    vectors = _Vectors(*map(np.concatenate, zip(*waiting, *map(_arrived, arrivals))))
+    places = np.full(2 << BLOCK_BITS, -1)
+    places[vectors.slots] = np.arange(len(vectors.slots))
+    lonely = places[vectors.slots ^ 1] < 0
+    if lonely.any():
+        values = vectors.values[lonely.repeat(vectors.lengths.clip(0))]
+        kept = (vectors.slots[lonely], vectors.lengths[lonely], values)
+        state.update(tuple(part.tobytes() for part in kept))
     else:
         state.remove()
-    if matched:
-        yield pd.DataFrame(matched, columns=[*VECTOR_KEY, "similarity", "defined"])
+    rows = np.flatnonzero(np.minimum(places[::2], places[1::2]) >= 0)
+    if len(rows):
+        variant, file_id, block = key
+        scores = _similarities(vectors, places[2 * rows], places[2 * rows + 1])
+        columns = (variant, file_id, (int(block) << BLOCK_BITS) + rows, *scores)
+        yield pd.DataFrame(dict(zip([*VECTOR_KEY, "similarity", "defined"], columns)))
+
+
+def _arrived(frame: pd.DataFrame) -> _Vectors:
+    lengths = frame["length"].to_numpy()
+    embeddings = frame["embedding"].to_numpy()[lengths > 0]
+    values = np.concatenate([[], *embeddings], dtype=np.float32)
+    return _Vectors(frame["slot"].to_numpy(), lengths, values)
 
 
-def _similarity(left: bytes | None, right: bytes | None) -> float | None:
-    if left is None or right is None or len(left) != len(right):
-        return None
-    return float(row_products(np.frombuffer(left, np.float32), np.frombuffer(right, np.float32)))
+def _similarities(
+    vectors: _Vectors, texts: np.ndarray, images: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The products of the vectors at these places, one matrix per length, and which are defined."""
+    sizes = vectors.lengths.clip(0)
+    starts, lengths = np.cumsum(sizes) - sizes, vectors.lengths[texts]
+    defined = (lengths == vectors.lengths[images]) & (lengths >= 0)
+    products = np.zeros(len(texts))
+    for length in np.unique(lengths[defined]):
+        chosen = defined & (lengths == length)
+        cells = (starts[side[chosen], None] + np.arange(length) for side in (texts, images))
+        products[chosen] = row_products(*map(vectors.values.take, cells))
+    return products, defined
