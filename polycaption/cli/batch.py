@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from polycaption.cli import options
 from polycaption.cli.options import argument, command, positive, settings_of, translator_of
 from polycaption.functions.shards import FixedCount, TargetSize
-from polycaption.jobs import corpus, maintenance, reports, translation
+from polycaption.jobs import corpus, maintenance, reports, store_checks, translation
 from polycaption.jobs.publishing import Pacing
 from polycaption.operators.shuffle import DEFAULT_SEED
 from polycaption.sources import matrices, parquet, sinks
 from polycaption.sources.files import files_for_tasks
+from polycaption.sources.shard_store import NamedStore, ShardStore
 from polycaption.sources.versioned import VersionedTable
 
 DATASET = argument("dataset", "folder of caption files")
@@ -26,13 +27,22 @@ MATRICES = (
     argument("embeddings", "folder with VARIANT/img_emb and VARIANT/text_emb"),
     argument("skipped", "new folder for the list of files that cannot be used"),
 )
-FILES = argument("--files", "files to write, instead of 128 or more by size", type=positive)
+REQUESTS = argument("requests", "work queue: a .txt file, or Parquet with a request column")
+FILES = (
+    argument("--files", "files to write", type=positive, default=sinks.DEFAULT_FILES),
+    argument("--file-mb", "write one file per so many MiB of input instead", type=positive),
+)
 SEED = argument("--seed", "seed of the row order", type=int, default=DEFAULT_SEED)
 
 
+def _n_files(spark: SparkSession, args: Namespace, *inputs: str) -> int:
+    """The number of files that the ``FILES`` options ask for."""
+    return sinks.files_for(spark, args.file_mb << 20, *inputs) if args.file_mb else args.files
+
+
 @command(
     DATASET,
-    argument("requests", "work queue: a .txt file, or Parquet with a request column"),
+    REQUESTS,
     STORE,
     options.SHARDS,
     *options.TRANSLATION,
@@ -59,6 +69,7 @@ def translate_requests(spark: SparkSession, args: Namespace) -> None:
     argument("--listing", "listing of another store, whose shards are to be skipped"),
     argument("--shard-size", "rows per shard", type=positive, default=TargetSize.size),
     argument("--by-file", "commit, and read the listing again, per file", action="store_true"),
+    argument("--named", "write each shard as one file FILE_SHARD.parquet", action="store_true"),
     *options.TRANSLATION,
     *options.PACING,
 )
@@ -74,10 +85,40 @@ def translate_backlog(spark: SparkSession, args: Namespace) -> None:
         TargetSize(args.shard_size),
         Pacing(args.rows_per_commit, args.rows_per_task),
         args.by_file,
+        NamedStore if args.named else ShardStore,
     )
     print(report)
 
 
+@command(DATASET, argument("store", "shard store to look at"), OUTPUT)
+def progress(spark: SparkSession, args: Namespace) -> None:
+    """Write a table that says how much of each dataset file a shard store has published."""
+    sinks.write_table(store_checks.store_progress(spark, args.dataset, args.store), args.output)
+
+
+@command(
+    DATASET,
+    REQUESTS,
+    argument("store", "shard store to check and repair"),
+    argument("report", "new folder for the table of faults"),
+    *options.TRANSLATION,
+    *options.PACING,
+)
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Find lost, misplaced and repeated rows in the requested shards, and redo the faulty shards."""
+    sinks.require_absent(spark, args.report)
+    faults = store_checks.repair_shards(
+        spark,
+        args.dataset,
+        args.requests,
+        args.store,
+        translator_of(spark, args),
+        settings_of(args),
+        Pacing(args.rows_per_commit, args.rows_per_task),
+    )
+    sinks.write_table(faults, args.report)
+
+
 @command(
     DATASET,
     argument("file", "name of one file of the dataset"),
@@ -93,16 +134,32 @@ def translate_range(spark: SparkSession, args: Namespace) -> None:
     translation.translate_row_range(spark, *rows, args.output, translator, settings_of(args))
 
 
-@command(*CORPORA, OUTPUT, FILES, SEED)
+@command(
+    *CORPORA,
+    OUTPUT,
+    argument("--by-position", "match columns by their order, not their names", action="store_true"),
+    *FILES,
+    SEED,
+)
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge two corpora into one deduplicated, shuffled corpus."""
-    corpus.merge_corpora(spark, args.main, args.additional, args.output, args.files, args.seed)
+    both = (args.main, args.additional)
+    n_files = _n_files(spark, args, *both)
+    corpus.merge_corpora(spark, *both, args.output, n_files, args.seed, args.by_position)
+
+
+@command(argument("stores", "shard stores", nargs="+"), OUTPUT, *FILES, SEED)
+def merge_stores(spark: SparkSession, args: Namespace) -> None:
+    """Merge the finished shards of some stores into one deduplicated, shuffled corpus."""
+    n_files = _n_files(spark, args, *args.stores)
+    corpus.merge_stores(spark, args.stores, args.output, n_files, args.seed)
 
 
-@command(argument("corpus", "corpus with a hash column"), SCORES, OUTPUT, FILES)
+@command(argument("corpus", "corpus with a hash column"), SCORES, OUTPUT, *FILES)
 def enrich(spark: SparkSession, args: Namespace) -> None:
     """Attach aesthetic scores to a corpus."""
-    corpus.enrich_corpus(spark, args.corpus, args.scores, args.output, args.files)
+    n_files = _n_files(spark, args, args.corpus)
+    corpus.enrich_corpus(spark, args.corpus, args.scores, args.output, n_files)
 
 
 @command(
@@ -110,13 +167,13 @@ def enrich(spark: SparkSession, args: Namespace) -> None:
     SCORES,
     argument("merged", "folder for the merged corpus"),
     argument("enriched", "folder for the enriched corpus"),
-    FILES,
+    *FILES,
     SEED,
 )
 def assemble(spark: SparkSession, args: Namespace) -> None:
     """Merge and then enrich, with repeatable rows; resumes after a stop."""
     folders = (args.main, args.additional, args.scores, args.merged, args.enriched)
-    corpus.assemble_corpus(spark, *folders, args.files, args.seed)
+    corpus.assemble_corpus(spark, *folders, _n_files(spark, args, *folders[:2]), args.seed)
 
 
 @command(
@@ -124,14 +181,15 @@ def assemble(spark: SparkSession, args: Namespace) -> None:
     argument("unlabelled", "captions without one"),
     SCORES,
     argument("release", "folder that gets a subfolder per stage"),
-    FILES,
+    *FILES,
     SEED,
     *options.TRANSLATOR,
 )
 def release(spark: SparkSession, args: Namespace) -> None:
     """Translate, merge and score raw captions; resumes after a stop."""
     folders = (args.labelled, args.unlabelled, args.scores, args.release)
-    corpus.build_release(spark, *folders, translator_of(spark, args), args.files, args.seed)
+    n_files = _n_files(spark, args, args.labelled, args.unlabelled)
+    corpus.build_release(spark, *folders, translator_of(spark, args), n_files, args.seed)
 
 
 @command(

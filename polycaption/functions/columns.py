@@ -56,3 +56,10 @@ def english_column(rows: DataFrame) -> str:
         f"missing column {ENGLISH_COLUMN!r} or {PUBLISHED_ENGLISH_COLUMN!r}; "
         f"the table has {rows.columns}"
     )
+
+
+def with_corpus_spelling(rows: DataFrame) -> DataFrame:
+    """The rows with ``ENG TEXT`` called ``eng_text``, unless they have such a column already."""
+    if has_column(rows, ENGLISH_COLUMN):
+        return rows
+    return rows.withColumnRenamed(PUBLISHED_ENGLISH_COLUMN, ENGLISH_COLUMN)

@@ -1,7 +1,7 @@
 """How a dataset file is cut into shards, and how shards are named in queues and stores."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,16 @@ class ShardRule(ABC):
     def _count_sql(self) -> str:
         """SQL for the number of shards, at least 1."""
 
+    def to_json(self) -> dict:
+        """The rule in a form that can be stored beside its shards."""
+        return {"name": type(self).__name__, "settings": asdict(self)}
+
+    @staticmethod
+    def from_json(stored: dict) -> "ShardRule":
+        """The rule that ``to_json`` describes."""
+        rules = {rule.__name__: rule for rule in ShardRule.__subclasses__()}
+        return rules[stored["name"]](**stored["settings"])
+
     def n_shards(self) -> Column:
         """The number of shards of the file that hold a row."""
         return F.expr(f"bigint(least({self._count_sql()}, file_rows))")

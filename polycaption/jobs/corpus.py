@@ -1,26 +1,34 @@
 """Building a corpus: merging deliveries, attaching scores, and a whole release from raw captions.
 
 Corpus and score folders are read tolerantly: an unreadable file is skipped. Outputs are ``n_files``
-files of about equal size; by default 128, and more once the input outgrows that many tasks.
+files of about equal size, one task each. Deduplication and joins run at the session's shuffle width
+whatever that number is.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polycaption.functions.columns import ENGLISH_COLUMN, has_column, with_corpus_spelling
+from polycaption.functions.keys import PAIR
 from polycaption.operators.batches import spread
-from polycaption.operators.combine import concat_labelled, union_same_columns
+from polycaption.operators.combine import (
+    concat_by_name,
+    concat_labelled,
+    union_by_position,
+    union_same_columns,
+)
 from polycaption.operators.dedup import keep_least, keep_one
 from polycaption.operators.projection import select_columns
 from polycaption.operators.scores import join_scores
-from polycaption.operators.shuffle import DEFAULT_SEED, deal_rows, stored_turn
+from polycaption.operators.shuffle import DEFAULT_SEED, deal_rows, shuffle_rows, stored_turn
 from polycaption.operators.translate import translate_labelled, translate_unlabelled
-from polycaption.session import with_fixed_partitions
-from polycaption.sources.parquet import Paths, read_dataset, read_parquet
-from polycaption.sources.sinks import files_for, require_absent, write_stage, write_table
+from polycaption.sources.parquet import Paths, path_list, read_dataset, read_parquet
+from polycaption.sources.shard_store import existing_store, is_store
+from polycaption.sources.sinks import DEFAULT_FILES, require_absent, write_stage, write_table
 from polycaption.sources.storage import join_path
-from polycaption.translators.base import Translator
+from polycaption.translators.base import TranslationSettings, Translator
 
 CORPUS_COLUMNS = ("url", "text", "eng_text", "language", "width", "height", "hash")
 
@@ -30,26 +38,45 @@ def merge_corpora(
     main: Paths,
     additional: Paths,
     output: str,
-    n_files: int | None = None,
+    n_files: int = DEFAULT_FILES,
     seed: int = DEFAULT_SEED,
+    by_position: bool = False,
 ) -> DataFrame:
     """Write one row per address and caption of two corpora, in random order, and read it back.
 
-    Which copy of a pair is kept is open, and neither corpus has priority.
+    Which copy of a pair is kept is open, and neither corpus has priority. Columns are matched by
+    name, with ``ENG TEXT`` as ``eng_text`` if the two spell it differently. ``by_position`` matches
+    them in order instead, under the names of ``main``. Of a shard store, only finished shards count.
     """
     require_absent(spark, output)
-    session = with_fixed_partitions(spark, n_files or files_for(spark, main, additional))
-    merged = write_table(keep_one(_read_both(session, main, additional), shuffle_seed=seed), output)
-    return spark.read.schema(merged.schema).parquet(output)
+    rows = _read_both(spark, main, additional, by_position)
+    return write_table(shuffle_rows(keep_one(rows), PAIR, n_files, seed), output)
+
+
+def merge_stores(
+    spark: SparkSession,
+    stores: Sequence[str],
+    output: str,
+    n_files: int = DEFAULT_FILES,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """``merge_corpora`` for the finished shards of any number of shard stores.
+
+    A column that a store lacks, such as the ``language`` of unlabelled captions, is null in its
+    rows. The translation is called ``eng_text``.
+    """
+    require_absent(spark, output)
+    rows = concat_by_name([with_corpus_spelling(_read_store(spark, store)) for store in stores])
+    return write_table(shuffle_rows(keep_one(rows), PAIR, n_files, seed), output)
 
 
 def enrich_corpus(
-    spark: SparkSession, corpus: Paths, scores: Paths, output: str, n_files: int | None = None
+    spark: SparkSession, corpus: Paths, scores: Paths, output: str, n_files: int = DEFAULT_FILES
 ) -> DataFrame:
     """Write the corpus with the ``prediction`` of every matching score, and read it back."""
     require_absent(spark, output)
     rows, known = (read_parquet(spark, paths, skip_corrupt=True) for paths in (corpus, scores))
-    return write_table(_enriched(rows, known, n_files or files_for(spark, corpus)), output)
+    return write_table(_enriched(rows, known, n_files), output)
 
 
 def assemble_corpus(
@@ -59,7 +86,7 @@ def assemble_corpus(
     scores: Paths,
     merged: str,
     enriched: str,
-    n_files: int | None = None,
+    n_files: int = DEFAULT_FILES,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Merge into ``merged``, then enrich into ``enriched``, which is read back.
@@ -67,11 +94,9 @@ def assemble_corpus(
     The least copy of each pair is kept, so the same inputs always give the same rows. A restart
     skips a stage that is finished.
     """
-    n_files = n_files or files_for(spark, main, additional)
 
     def merge() -> DataFrame:
-        rows = _read_both(with_fixed_partitions(spark, n_files), main, additional)
-        return keep_least(rows, shuffle_seed=seed)
+        return shuffle_rows(keep_least(_read_both(spark, main, additional)), PAIR, n_files, seed)
 
     write_stage(spark, merged, {"main": main, "additional": additional, "seed": seed}, merge)
     return _enrich_stage(spark, merged, scores, enriched, n_files)
@@ -84,7 +109,7 @@ def build_release(
     scores: Paths,
     release: str,
     translator: Translator,
-    n_files: int | None = None,
+    n_files: int = DEFAULT_FILES,
     seed: int = DEFAULT_SEED,
     columns: Sequence[str] = CORPUS_COLUMNS,
 ) -> DataFrame:
@@ -94,31 +119,47 @@ def build_release(
     and a restart resumes at the first that is unfinished. Of the copies of a pair, a labelled one
     is kept before an unlabelled one, since its translation is whole, and then the earliest.
 
-    A stage is all or nothing. For a model that needs days, translate with the shard jobs instead.
+    A stage is all or nothing, and a restart with another translator is refused. For a model that
+    needs days, translate with the shard jobs and continue with ``merge_stores`` instead.
     """
-    n_files = n_files or files_for(spark, labelled, unlabelled)
     translated = {route: join_path(release, route) for route in ("labelled", "unlabelled")}
     merged = join_path(release, "merged")
 
     def merge() -> DataFrame:
-        session = with_fixed_partitions(spark, n_files)
-        tables = {route: session.read.parquet(folder) for route, folder in translated.items()}
+        tables = {route: spark.read.parquet(folder) for route, folder in translated.items()}
         preference = ["_route", "row_id", "source_file"]
         needed = dict.fromkeys([*columns, *preference])
         candidates = select_columns(concat_labelled(tables, "_route"), *needed)
-        return select_columns(keep_one(candidates, prefer=preference, shuffle_seed=seed), *columns)
+        unique = keep_one(candidates, prefer=preference)
+        return select_columns(shuffle_rows(unique, PAIR, n_files, seed), *columns)
 
-    _translate_stage(spark, labelled, translated["labelled"], translate_labelled, translator)
-    _translate_stage(spark, unlabelled, translated["unlabelled"], translate_unlabelled, translator)
+    _translate_stage(spark, labelled, translated["labelled"], translator, labelled=True)
+    _translate_stage(spark, unlabelled, translated["unlabelled"], translator, labelled=False)
     write_stage(spark, merged, {"columns": columns, "seed": seed}, merge)
     return _enrich_stage(spark, merged, scores, join_path(release, "enriched"), n_files)
 
 
-def _read_both(spark: SparkSession, main: Paths, additional: Paths) -> DataFrame:
-    return union_same_columns(
-        read_parquet(spark, main, skip_corrupt=True),
-        read_parquet(spark, additional, skip_corrupt=True),
-    )
+def _read_both(
+    spark: SparkSession, main: Paths, additional: Paths, by_position: bool = False
+) -> DataFrame:
+    both = [_read_delivery(spark, paths) for paths in (main, additional)]
+    if by_position:
+        return union_by_position(*both)
+    if any(has_column(rows, ENGLISH_COLUMN) for rows in both):
+        return union_same_columns(*map(with_corpus_spelling, both))
+    return union_same_columns(*both)
+
+
+def _read_delivery(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Parquet folders, or one shard store, whose ledger then says which files count."""
+    first, *others = path_list(paths)
+    if not others and is_store(spark, first):
+        return _read_store(spark, first)
+    return read_parquet(spark, paths, skip_corrupt=True)
+
+
+def _read_store(spark: SparkSession, folder: str) -> DataFrame:
+    return existing_store(spark, folder).read().drop("shard_id")
 
 
 def _enriched(corpus: DataFrame, scores: DataFrame, n_files: int) -> DataFrame:
@@ -133,16 +174,15 @@ def _enriched(corpus: DataFrame, scores: DataFrame, n_files: int) -> DataFrame:
 
 
 def _translate_stage(
-    spark: SparkSession,
-    captions: Paths,
-    output: str,
-    route: Callable[[DataFrame, Translator], DataFrame],
-    translator: Translator,
+    spark: SparkSession, captions: Paths, output: str, translator: Translator, labelled: bool
 ) -> None:
+    route = translate_labelled if labelled else translate_unlabelled
+
     def translate() -> DataFrame:
         return route(spread(read_dataset(spark, captions).rows), translator)
 
-    write_stage(spark, output, {"captions": captions}, translate)
+    recipe = {"captions": captions, **translator.recipe(TranslationSettings(), labelled)}
+    write_stage(spark, output, recipe, translate)
 
 
 def _enrich_stage(

@@ -1,26 +1,30 @@
-"""Sending shards through a translation into a shard store, in commits that survive a restart."""
+"""Sending shards through a translation into a shard store, in commits that survive a restart.
+
+A run is planned on the two key columns alone. Its shards are laid end to end and the line is cut
+into commits, and each commit into equal tasks. A commit then scans only its own files and id
+ranges, and shuffles its rows once. No row is ever staged.
+"""
 
 import logging
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polycaption.functions.shards import SHARD_KEY, ShardRule
+from polycaption.operators.backlog import only_shards
 from polycaption.operators.positions import OrderedFiles
-from polycaption.operators.ranking import with_rank
+from polycaption.operators.ranking import with_running_total
 from polycaption.operators.sharding import ShardedDataset
 from polycaption.sources.scratch import RowCounter, StoredTable, materialize, scratch_scope
-from polycaption.sources.shard_store import Commit, ShardStore
+from polycaption.sources.shard_store import ShardStore
 
 log = logging.getLogger(__name__)
 
 # By default a commit gives every core this many tasks, so waiting for the last costs little.
 TASKS_PER_CORE = 16
-# A cluster that is still scaling up has few cores, and would otherwise plan countless tiny commits.
-MAX_COMMITS = 200
 
 
 @dataclass(frozen=True)
@@ -29,23 +33,32 @@ class Pacing:
 
     A run that dies loses at most one commit, and a lost executor only the tasks it was running.
     A shard is never divided between commits, but a large one is divided between tasks. Unless
-    ``rows_per_commit`` is given, commits are sized to the cluster.
+    ``rows_per_commit`` is given, each commit is sized to the cores that the cluster has just then.
     """
 
     rows_per_commit: int | None = None
     rows_per_task: int = 100_000
 
-    def n_commits(self, n_rows: int, cores: int) -> int:
-        """The number of commits for a run of this many rows."""
-        if self.rows_per_commit:
-            return math.ceil(n_rows / self.rows_per_commit)
-        return min(MAX_COMMITS, math.ceil(n_rows / (cores * TASKS_PER_CORE * self.rows_per_task)))
+    def commit_rows(self, cores: int) -> int:
+        """The rows after which a commit takes no further shard, however many are waiting."""
+        return self.rows_per_commit or cores * TASKS_PER_CORE * self.rows_per_task
 
     def n_tasks(self, n_rows: int, cores: int) -> int:
         """The number of tasks for a commit of this many rows: equally many for each core."""
         return cores * max(1, math.ceil(n_rows / self.rows_per_task / cores))
 
 
+@dataclass(frozen=True)
+class Transform:
+    """What is done to rows on their way into a store. It may add columns and drop rows."""
+
+    apply: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    # Whatever decides the outcome. A store that was filled by another recipe is refused.
+    recipe: Mapping[str, str | int] = field(default_factory=dict)
+    # Whether it moves rows between tasks, so that each shard must be gathered again.
+    shuffles: bool = False
+
+
 @dataclass
 class RunReport:
     """What one run did. Dropped rows are those in no supported language."""
@@ -58,42 +71,43 @@ class RunReport:
 
 
 class ShardPublisher:
-    """Publishes shards of ``files`` to the store at ``output``, passing them through ``transform``.
-
-    ``transform`` must work row by row: it may add columns and drop rows.
-    """
+    """Publishes shards of ``files`` to the store at ``output``, passing them through a transform."""
 
     def __init__(
         self,
         files: OrderedFiles,
         rule: ShardRule,
         output: str,
-        transform: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        transform: Transform = Transform(),
         pacing: Pacing = Pacing(),
+        kind: type[ShardStore] = ShardStore,
     ):
-        schema = transform(files.rows.limit(0).withColumn("shard_id", F.lit(0))).schema
-        self.store = ShardStore.open(files.rows.sparkSession, output, rule, schema)
+        self._spark = files.rows.sparkSession
+        schema = transform.apply(files.rows.limit(0).withColumn("shard_id", F.lit(0))).schema
+        self.store = kind.open(self._spark, output, rule, schema, transform.recipe)
         self.dataset = ShardedDataset(files, rule)
         self.store.require_unchanged(self.dataset.file_sizes())
         self.report = RunReport()
         self._transform = transform
         self._pacing = pacing
 
-    @property
-    def _cores(self) -> int:
-        return self.dataset.files.rows.sparkSession.sparkContext.defaultParallelism
-
     def publish(self, shards: DataFrame, again: bool = False) -> None:
         """Publish a part of the dataset's plan; shards that the store has only if ``again``."""
         with scratch_scope():
             total = RowCounter("n_rows")
             pending = materialize(total.watch(shards if again else self.store.unpublished(shards)))
-            n_waves = min(pending.n_rows, self._pacing.n_commits(total.value(), self._cores))
-            if n_waves == 1:
-                self._commit(self.store.begin(pending.rows, again), self.dataset.select(pending))
-            elif n_waves > 1:
-                for wave, rows in self._waves(pending, n_waves):
-                    self._commit(self.store.begin(wave, again), rows)
+            if not pending.n_rows:
+                return
+            slices = self._slices(pending, with_running_total(pending, SHARD_KEY, "n_rows"))
+            if total.value() <= self._pacing.commit_rows(self._cores()):
+                return self._commit(slices, 0, again)
+            start = 0
+            while start is not None:
+                stop = start + self._pacing.commit_rows(self._cores())
+                with scratch_scope():
+                    due = slices.rows.where(f"_before >= {start} AND _before < {stop}")
+                    self._commit(materialize(due), start, again)
+                start = slices.rows.where(f"_before >= {stop}").agg(F.min("_before")).first()[0]
 
     def publish_by_file(self, still_wanted: Callable[[DataFrame], DataFrame]) -> None:
         """Publish the dataset as one commit per file, in name order.
@@ -105,53 +119,43 @@ class ShardPublisher:
             candidates = materialize(still_wanted(self.store.unpublished(self.dataset.plan())))
             if not candidates.n_rows:
                 return
-            # Stored by file once, so that no commit has to scan and rank the dataset again.
-            rows = self.dataset.select(candidates).withColumn("_file", F.xxhash64("source_file"))
-            staged = materialize(rows, ["_file"]).rows
+            slices = self._slices(candidates, candidates.rows).rows
+            in_file = "sum(_size) OVER (PARTITION BY source_file ORDER BY shard_id) - n_rows"
             while True:
-                wanted = still_wanted(candidates.rows)
-                first = self.store.unpublished(wanted).orderBy("source_file").first()
-                if first is None:
+                wanted = still_wanted(self.store.unpublished(candidates.rows))
+                if (first := wanted.orderBy("source_file").first()) is None:
                     return
-                name = F.lit(first["source_file"])
-                commit = self.store.begin(wanted.where(F.col("source_file") == name))
-                self._commit(commit, staged.where(F.col("_file") == F.xxhash64(name)))
+                of_file = slices.where(F.col("source_file") == first["source_file"])
+                due = only_shards(of_file, wanted).selectExpr("*", f"{in_file} AS _before")
+                with scratch_scope():
+                    self._commit(materialize(due), 0, again=False)
 
-    def _waves(self, shards: StoredTable, n_waves: int) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """The shards and the rows of each commit.
+    def _cores(self) -> int:
+        return self._spark.sparkContext.defaultParallelism
 
-        Shards are dealt out in turn, which gives each commit its share of large and small files.
-        """
-        ranked = with_rank(shards.rows, SHARD_KEY)
-        waves = materialize(ranked.selectExpr("*", f"mod(position, {n_waves}) AS _wave"))
-        # Stored by wave once, so that no commit has to scan and rank the dataset again.
-        wave_of = waves.for_join().select(*SHARD_KEY, "_wave")
-        staged = materialize(self.dataset.select(shards).join(wave_of, list(SHARD_KEY)), ["_wave"])
-        for wave in range(n_waves):
-            yield waves.rows.where(f"_wave = {wave}"), staged.rows.where(f"_wave = {wave}")
-
-    def _in_even_tasks(self, commit: Commit, rows: DataFrame) -> DataFrame:
-        """The rows of the commit's shards, with each shard, or slice of a large one, in one task.
-
-        The shards are laid end to end and the line is cut into equal parts. Hashing them would give
-        some tasks several times the average, and leave the cluster waiting for their model calls.
+    def _slices(self, shards: StoredTable, details: DataFrame) -> StoredTable:
+        """The id ranges that tasks will take, each with the further columns of its shard."""
+        most_rows = None if self.store.whole_shards else self._pacing.rows_per_task
+        return materialize(self.dataset.slices(shards, most_rows).join(details, list(SHARD_KEY)))
+
+    def _commit(self, slices: StoredTable, start: int, again: bool) -> None:
+        """Publish the shards of these slices, whose rows are in line from ``start`` on.
+
+        The line is cut into equal tasks. Hashing the shards would give some tasks several times the
+        average, and leave the cluster waiting for their model calls.
         """
-        # A commit belongs to one run, so this window sees one row for each of its shards.
-        in_line = "OVER (PARTITION BY run_no ORDER BY source_file, shard_id)"
-        starts = commit.shards.rows.selectExpr(
-            *SHARD_KEY, f"sum(n_rows) {in_line} - n_rows AS _first"
-        )
-        most_slices = commit.shards.n_rows + commit.n_input_rows // self._pacing.rows_per_task
-        n_tasks = min(self._pacing.n_tasks(commit.n_input_rows, self._cores), max(most_slices, 1))
-        slice_start = f"_first + _offset - mod(_offset, {self._pacing.rows_per_task:d})"
-        task = F.expr(f"int(({slice_start}) * {n_tasks} div {max(commit.n_input_rows, 1)})")
-        lookup = F.broadcast(starts) if commit.shards.is_small() else starts
-        return rows.join(lookup, list(SHARD_KEY)).repartitionById(n_tasks, task)
-
-    def _commit(self, commit: Commit, rows: DataFrame) -> None:
-        n_written = self.store.publish(commit, self._transform(self._in_even_tasks(commit, rows)))
+        commit = self.store.begin(slices.rows.where("_offset = 0"), again)
+        n_rows = max(commit.n_input_rows, 1)
+        n_tasks = max(1, min(self._pacing.n_tasks(n_rows, self._cores()), slices.n_rows))
+        task = F.expr(f"int((_before + _offset - {start}) * {n_tasks} div {n_rows}) AS _task")
+        dealt = self.dataset.rows_in(slices, task).repartitionById(n_tasks, "_task").drop("_task")
+        rows = self._transform.apply(dealt)
+        if self._transform.shuffles:
+            # Otherwise every task would write a sliver of every shard.
+            rows = rows.hint("repartition" if self.store.whole_shards else "rebalance", *SHARD_KEY)
+        n_written = self.store.publish(commit, rows)
         self.report.n_commits += 1
-        self.report.n_shards += commit.shards.n_rows
+        self.report.n_shards += commit.n_shards
         self.report.n_rows_written += n_written
         self.report.n_rows_dropped += commit.n_input_rows - n_written
         log.info("commit %d to %s: %s", commit.number, self.store.folder, self.report)

@@ -1,22 +1,20 @@
 """Translation jobs: requested shards, a whole backlog, or one range of rows."""
 
 import logging
-from collections.abc import Callable
-from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from polycaption.functions.columns import PUBLISHED_ENGLISH_COLUMN, require_columns
-from polycaption.functions.shards import SHARD_KEY, FixedCount, ShardRule, TargetSize
-from polycaption.jobs.publishing import Pacing, RunReport, ShardPublisher
+from polycaption.functions.shards import FixedCount, ShardRule, TargetSize
+from polycaption.jobs.publishing import Pacing, RunReport, ShardPublisher, Transform
 from polycaption.operators import backlog
 from polycaption.operators.positions import OrderedFiles
 from polycaption.operators.translate import translate_labelled, translate_unlabelled
 from polycaption.session import shuffle_partitions
-from polycaption.sources.parquet import Paths, read_dataset, read_lines
+from polycaption.sources.parquet import Paths, read_dataset, read_dataset_file, read_lines
 from polycaption.sources.scratch import scratch_scope
+from polycaption.sources.shard_store import ShardStore
 from polycaption.sources.sinks import write_stage
 from polycaption.sources.storage import join_path
 from polycaption.translators.base import BatchTranslator, TranslationSettings, Translator
@@ -47,12 +45,8 @@ def translate_requests(
     ``output`` is a ``ShardStore``. Shards are cut before rows in unsupported languages are
     dropped. A restart skips the shards that are complete.
     """
-    with scratch_scope():
-        queue = read_lines(spark, requests, "request")
-        files = read_dataset(spark, dataset)
-        publisher = labelled_publisher(files, output, translator, settings, rule, pacing)
-        serve_requests(publisher, queue)
-        return publisher.report
+    queue, files = read_lines(spark, requests, "request"), read_dataset(spark, dataset)
+    return serve_requests(queue, files, output, translator, settings, rule, pacing)
 
 
 def translate_backlog(
@@ -65,12 +59,13 @@ def translate_backlog(
     rule: ShardRule = TargetSize(),
     pacing: Pacing = Pacing(),
     by_file: bool = False,
+    kind: type[ShardStore] = ShardStore,
 ) -> RunReport:
     """Translate every shard of an unlabelled dataset that is not yet published.
 
     A shard is published if the ``ShardStore`` at ``output`` has it, or if ``listing``, the listing
     of some other store, names it. With ``by_file`` each file is one commit, and both are read
-    again before the next.
+    again before the next. With ``kind=NamedStore`` each shard is one file ``FILE_SHARD.parquet``.
     """
 
     def unlisted(shards: DataFrame) -> DataFrame:
@@ -81,7 +76,7 @@ def translate_backlog(
 
     with scratch_scope():
         files = read_dataset(spark, dataset)
-        publisher = unlabelled_publisher(files, output, translator, settings, rule, pacing)
+        publisher = unlabelled_publisher(files, output, translator, settings, rule, pacing, kind)
         if by_file:
             publisher.publish_by_file(unlisted)
         else:
@@ -101,9 +96,10 @@ def translate_row_range(
 ) -> DataFrame:
     """Translate the labelled rows at ``start <= position < end`` of one dataset file.
 
-    They are written to ``OUTPUT/FILE/START-END``, unless that is finished, and read back.
+    They are written to ``OUTPUT/FILE/START-END``, unless that is finished, and read back. A range
+    that was made with another translator or other settings is refused.
     """
-    files = read_dataset(spark, dataset).where_file(F.col("source_file") == file_name)
+    files = read_dataset_file(spark, dataset, file_name)
     folder = join_path(output, quote(file_name, safe=""), f"{start}-{end}")
 
     def build() -> DataFrame:
@@ -111,7 +107,8 @@ def translate_row_range(
         n_tasks = min(shuffle_partitions(spark), (end - start) // MIN_ROWS_PER_TASK + 1)
         return translate_labelled(rows.repartition(n_tasks), translator, settings)
 
-    write_stage(spark, folder, {"dataset": dataset, "target": settings.target}, build)
+    recipe = {"dataset": dataset, **translator.recipe(settings, labelled=True)}
+    write_stage(spark, folder, recipe, build)
     return spark.read.parquet(folder)
 
 
@@ -125,7 +122,7 @@ def labelled_publisher(
 ) -> ShardPublisher:
     """A publisher that translates each row from its language and drops unsupported ones."""
     require_columns(files.rows, settings.text_col, settings.language_col)
-    translate = partial(_translate_shards, translate_labelled, translator, settings)
+    translate = _translation(translator, settings, labelled=True)
     return ShardPublisher(files, rule, output, translate, pacing)
 
 
@@ -136,32 +133,44 @@ def unlabelled_publisher(
     settings: TranslationSettings = PUBLISHED,
     rule: ShardRule = TargetSize(),
     pacing: Pacing = Pacing(),
+    kind: type[ShardStore] = ShardStore,
 ) -> ShardPublisher:
     """A publisher that translates every row without a source language."""
     require_columns(files.rows, settings.text_col)
-    translate = partial(_translate_shards, translate_unlabelled, translator, settings)
-    return ShardPublisher(files, rule, output, translate, pacing)
+    translate = _translation(translator, settings, labelled=False)
+    return ShardPublisher(files, rule, output, translate, pacing, kind)
 
 
-def serve_requests(publisher: ShardPublisher, queue: DataFrame) -> None:
-    """Publish the shards that the queue names, and report its malformed entries."""
+def serve_requests(
+    queue: DataFrame,
+    files: OrderedFiles,
+    output: str,
+    translator: Translator,
+    settings: TranslationSettings = PUBLISHED,
+    rule: ShardRule = FixedCount(),
+    pacing: Pacing = Pacing(),
+) -> RunReport:
+    """Publish the shards that the queue names, and report its malformed entries.
+
+    Files that no request names are not indexed, and not read.
+    """
     requests = backlog.parse_requests(queue)
-    malformed = requests.where("NOT valid").select("request")
-    if examples := [request for (request,) in malformed.take(QUOTED_REQUESTS)]:
-        n_invalid = len(examples) if len(examples) < QUOTED_REQUESTS else malformed.count()
-        log.warning("ignoring %d malformed requests, such as %s", n_invalid, examples)
-        publisher.report.n_invalid_requests += n_invalid
-    publisher.publish(backlog.only_shards(publisher.dataset.plan(), requests))
+    with scratch_scope():
+        named = files.narrowed_to(requests)
+        publisher = labelled_publisher(named, output, translator, settings, rule, pacing)
+        malformed = requests.where("NOT valid").select("request")
+        if examples := [request for (request,) in malformed.take(QUOTED_REQUESTS)]:
+            n_invalid = len(examples) if len(examples) < QUOTED_REQUESTS else malformed.count()
+            log.warning("ignoring %d malformed requests, such as %s", n_invalid, examples)
+            publisher.report.n_invalid_requests = n_invalid
+        publisher.publish(backlog.only_shards(publisher.dataset.plan(), requests))
+        return publisher.report
 
 
-def _translate_shards(
-    route: Callable[[DataFrame, Translator, TranslationSettings], DataFrame],
-    translator: Translator,
-    settings: TranslationSettings,
-    rows: DataFrame,
-) -> DataFrame:
-    translated = route(rows, translator, settings)
-    if isinstance(translator, BatchTranslator):
-        return translated
-    # Other translators shuffle, after which every task would write a sliver of every shard.
-    return translated.hint("rebalance", *SHARD_KEY)
+def _translation(translator: Translator, settings: TranslationSettings, labelled: bool) -> Transform:
+    route = translate_labelled if labelled else translate_unlabelled
+    return Transform(
+        lambda rows: route(rows, translator, settings),
+        translator.recipe(settings, labelled),
+        shuffles=not isinstance(translator, BatchTranslator),
+    )

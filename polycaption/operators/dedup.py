@@ -14,14 +14,14 @@ from polycaption.functions.keys import PAIR, fingerprint
 from polycaption.operators.combine import concat_by_name
 
 
-def group_by_key(rows: DataFrame, keys: Sequence[str], seed: int = 0) -> GroupedData:
+def group_by_key(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group by long string keys, for aggregates that Spark computes by sorting.
 
     Spark's sort is fast only while the first eight bytes differ, and addresses all start with
     ``https://``. Leading with a hash restores that; the keys follow it, so groups stay exact.
     """
     require_columns(rows, *keys)
-    return rows.groupBy(fingerprint(keys, seed).alias("_fingerprint"), *quote_all(keys))
+    return rows.groupBy(fingerprint(keys).alias("_fingerprint"), *quote_all(keys))
 
 
 def keep_one(
@@ -29,27 +29,19 @@ def keep_one(
     keys: Sequence[str] = PAIR,
     prefer: Sequence[str] = (),
     count_as: str | None = None,
-    shuffle_seed: int | None = None,
 ) -> DataFrame:
     """One whole row per key: the least by the ``prefer`` columns (nulls last), or else any.
 
-    ``count_as`` adds a column with the number of rows that had the key. ``shuffle_seed`` leaves
-    the rows in a random order at no further cost: they are spread over the partitions by a hash
-    of the key already, and the aggregate has sorted each by the seeded one.
+    ``count_as`` adds a column with the number of rows that had the key.
     """
-    groups = group_by_key(rows, keys, shuffle_seed or 0)
-    kept = groups.agg(_survivor(rows, keys, prefer), F.expr("count(*) AS _n"))
-    if shuffle_seed is not None:
-        kept = kept.sortWithinPartitions("_fingerprint", *quote_all(keys))
+    kept = group_by_key(rows, keys).agg(_survivor(rows, keys, prefer), F.expr("count(*) AS _n"))
     copies = [F.col("_n").alias(count_as)] if count_as else []
     return kept.select(*_unpacked(rows, keys), *copies)
 
 
-def keep_least(
-    rows: DataFrame, keys: Sequence[str] = PAIR, shuffle_seed: int | None = None
-) -> DataFrame:
+def keep_least(rows: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     """One row per key, repeatably and without a row id: the least by all other columns."""
-    return keep_one(rows, keys, other_columns(rows, keys), shuffle_seed=shuffle_seed)
+    return keep_one(rows, keys, other_columns(rows, keys))
 
 
 def keep_new(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polycaption.functions.columns import column, quote_all
+from polycaption.functions.columns import column, quote_all, quoted
 from polycaption.functions.keys import fingerprint
 from polycaption.session import shuffle_partitions
 from polycaption.sources.scratch import StoredTable, materialize
@@ -89,6 +89,27 @@ def lookup(rows: DataFrame, entries: StoredTable, key: str, how: str = "left") -
     return salted_join(rows, entries.rows, key, how, unique_right=True)
 
 
+def range_join(rows: DataFrame, ranges: StoredTable, key: str, value: str) -> DataFrame:
+    """Give each row the columns of the range ``[_low, _high]`` of its key that holds its value.
+
+    Values are integers, and the ranges of a key must not overlap. A range is filed on the finest
+    grid, of cells 16 times wider each, in which it touches at most two cells. A cell then holds at
+    most 17 ranges, so this is an equi-join with few candidates, however the values cluster.
+    """
+    width = f"nvl(try_subtract(_high, _low), {2**63 - 1}L)"
+    filed = ranges.select("*", F.expr(f"least((length(bin({width})) + 3) div 4 * 4, 63) AS _grid"))
+    grids = [grid for (grid,) in filed.rows.select("_grid").distinct().collect()]
+    cells = "explode(sequence(shiftright(_low, int(_grid)), shiftright(_high, int(_grid))))"
+    probes = rows.withColumn("_grid", F.explode(F.lit(grids).cast("array<bigint>"))).withColumn(
+        "_cell", F.expr(f"shiftright(bigint({quoted(value)}), int(_grid))")
+    )
+    return (
+        probes.join(filed.select("*", F.expr(f"{cells} AS _cell")).for_join(), [key, "_grid", "_cell"])
+        .where(column(value).between(F.col("_low"), F.col("_high")))
+        .drop("_grid", "_cell")
+    )
+
+
 def _is_broadcast_by_spark(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,6 +1,9 @@
 """The position of each row in its dataset file, found without sorting a file in one task."""
 
+import math
+import operator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +21,12 @@ REGION_BITS = 24
 # A stretch is 2**10 neighbouring blocks.
 STRETCH_BITS = 10
 
-# Up to this many file names are turned into a filter that the scan can use to skip data.
+# A scan is told up to this many file names, and beyond that the first and the last.
 MAX_PUSHED_FILES = 1000
+# It is also told up to this many id ranges, each for one file or several.
+MAX_PUSHED_RANGES = 16
 
-DERIVED_COLUMNS = ("position", "file_rows", "shard_id")
+DERIVED_COLUMNS = ("position", "file_rows", "shard_id", "commit_no")
 
 
 @dataclass(frozen=True)
@@ -45,14 +50,33 @@ class OrderedFiles:
         return replace(self, rows=self.rows.where(condition))
 
     def narrowed_to(self, wanted: DataFrame) -> "OrderedFiles":
-        """Leave out files that ``wanted`` does not name, if it names few enough to list.
+        """Leave out files that ``wanted`` does not name, by a filter that the scan can use.
 
         This only saves reading: the caller's own join must still pick the exact rows.
         """
-        names = wanted.select("source_file").distinct().take(MAX_PUSHED_FILES + 1)
+        file = F.col("source_file")
+        names = wanted.select(file).dropna().distinct().take(MAX_PUSHED_FILES + 1)
         if len(names) > MAX_PUSHED_FILES:
-            return self
-        return self.where_file(F.col("source_file").isin([name for (name,) in names]))
+            return self.where_file(file.between(*wanted.agg(F.min(file), F.max(file)).first()))
+        return self.where_file(file.isin([name for (name,) in names]))
+
+    def rows_around(self, ranges: DataFrame) -> DataFrame:
+        """At least the rows in the ranges ``(source_file, _low, _high)`` of ids, by a scan filter."""
+        file, row_id = F.col("source_file"), F.col("row_id")
+        hull = [F.min("_low"), F.max("_high")]
+        spans = sorted(ranges.groupBy(file).agg(*hull).take(MAX_PUSHED_FILES + 1))
+        if len(spans) > MAX_PUSHED_FILES:
+            first, last, low, high = ranges.agg(F.min(file), F.max(file), *hull).first()
+            return self.rows.where(file.between(first, last) & row_id.between(low, high))
+        step = math.ceil(len(spans) / MAX_PUSHED_RANGES) or 1
+        groups = (zip(*spans[start : start + step]) for start in range(0, len(spans), step))
+        wanted = (
+            file.isin(*names) & row_id.between(min(lows), max(highs))
+            for names, lows, highs in groups
+        )
+        # Whole files are skipped only for a condition on the name alone.
+        named = self.rows.where(file.isin([name for name, _, _ in spans]))
+        return named.where(reduce(operator.or_, wanted, F.lit(False)))
 
     def file_sizes(self) -> DataFrame:
         """``source_file`` and its row count ``file_rows``."""

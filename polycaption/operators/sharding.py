@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from polycaption.functions.columns import quote_all
 from polycaption.functions.shards import SHARD_KEY, ShardRule, TargetSize, output_name
 from polycaption.functions.text import has_text
+from polycaption.operators.joins import range_join
 from polycaption.operators.languages import is_supported
 from polycaption.operators.positions import OrderedFiles
 from polycaption.sources.scratch import StoredTable, materialize
@@ -109,28 +110,48 @@ class ShardedDataset:
         return shard_plan(self.file_sizes(), self.rule)
 
     def select(self, shards: StoredTable) -> DataFrame:
-        """The rows of the given shards, with ``shard_id`` and their ``_offset`` in the shard.
+        """The rows of the given shards, with their ``shard_id``."""
+        return self.rows_in(materialize(self.slices(shards)))
 
-        Rows are narrowed in three steps, so that a few shards do not cost a shuffle of the
-        dataset: to the wanted files, to the blocks that overlap a wanted shard, and to the shards.
+    def slices(self, shards: StoredTable, most_rows: int | None = None) -> DataFrame:
+        """The given shards as ranges ``[_low, _high]`` of ids, of at most so many rows each.
+
+        A slice also has its ``_size`` and its ``_offset`` in the shard. Only the two key columns are
+        read, and only the blocks that overlap a wanted shard are ranked.
         """
         rule, wanted = self.rule, shards.for_join().select(*SHARD_KEY)
+        step = most_rows or 1 << 62
         if self.files.dense:
-            index = self._index
-        else:
-            touched = F.sequence(rule.shard_at("_start"), rule.shard_at("_start + _size - 1"))
-            blocks = self._index.rows.withColumn("shard_id", F.explode(touched))
-            index = materialize(
-                blocks.join(wanted, list(SHARD_KEY), "left_semi").drop("shard_id").distinct()
+            return (
+                self.plan()
+                .join(wanted, list(SHARD_KEY), "left_semi")
+                .selectExpr("*", f"explode(sequence(0L, n_rows - 1, {step}L)) AS _offset")
+                .withColumn("_low", rule.shard_start() + F.col("_offset"))
+                .selectExpr(*SHARD_KEY, "_offset", f"least(n_rows - _offset, {step}) AS _size", "_low")
+                .selectExpr("*", "_low + _size - 1 AS _high")
             )
+        touched = F.sequence(rule.shard_at("_start"), rule.shard_at("_start + _size - 1"))
+        blocks = self._index.rows.withColumn("shard_id", F.explode(touched))
+        blocks = blocks.join(wanted, list(SHARD_KEY), "left_semi").drop("shard_id").distinct()
+        offset = F.col("position") - rule.shard_start()
         return (
-            self.files.narrowed_to(shards.rows)
-            .positioned_in(index)
+            self.files.positioned_in(materialize(blocks))
             .withColumn("shard_id", rule.shard_at("position"))
-            .join(wanted, list(SHARD_KEY), "left_semi")
-            .select(
-                *quote_all(self.files.rows.columns),
-                "shard_id",
-                (F.col("position") - rule.shard_start()).alias("_offset"),
+            .groupBy(*SHARD_KEY, (offset - offset % step).alias("_offset"))
+            .agg(
+                F.expr("count(*) AS _size"),
+                F.expr("bigint(min(row_id)) AS _low"),
+                F.expr("bigint(max(row_id)) AS _high"),
             )
+            .join(wanted, list(SHARD_KEY), "left_semi")
         )
+
+    def rows_in(self, slices: StoredTable, *carried: Column) -> DataFrame:
+        """The rows of stored slices, with their ``shard_id`` and any values ``carried`` from them.
+
+        The slices' files and ids reach the scan, and rows learn their shard where they lie.
+        """
+        ranges = slices.select(*SHARD_KEY, "_low", "_high", *carried)
+        added = ranges.rows.drop("source_file", "_low", "_high").columns
+        rows = range_join(self.files.rows_around(ranges.rows), ranges, "source_file", "row_id")
+        return rows.select(*quote_all([*self.files.rows.columns, *added]))

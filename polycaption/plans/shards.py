@@ -81,9 +81,9 @@ SHARD_NAMES_SQL = f"""
 
 def select_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull out the labelled captions of the shards that the work queue asks for."""
-    dataset = sharding.ShardedDataset(inputs.labelled_files(spark, data_dir), FixedCount())
-    requested = backlog.requested_shards(load(spark, data_dir, "shard_requests"))
-    return dataset.select(materialize(requested)).drop("_offset")
+    requested = materialize(backlog.requested_shards(load(spark, data_dir, "shard_requests")))
+    files = inputs.labelled_files(spark, data_dir).narrowed_to(requested.rows)
+    return sharding.ShardedDataset(files, FixedCount()).select(requested)
 
 
 SELECT_SHARDS_SQL = f"SELECT * FROM {sql.REQUESTED_CAPTIONS}"

@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from polycaption.functions.columns import ENGLISH_COLUMN, PUBLISHED_ENGLISH_COLUMN
+from polycaption.functions.columns import with_corpus_spelling
 from polycaption.functions.shards import SHARD_KEY
 from polycaption.jobs import maintenance, translation
 from polycaption.jobs.corpus import CORPUS_COLUMNS
+from polycaption.jobs.store_checks import store_progress
 from polycaption.operators import batches, translate
 from polycaption.operators.combine import concat_labelled
 from polycaption.operators.profile import count_rows
 from polycaption.plans import inputs, sql
 from polycaption.sources.catalog import load, table_path
 from polycaption.sources.scratch import scratch_path
-from polycaption.sources.shard_store import ShardStore
+from polycaption.sources.shard_store import NamedStore, ShardStore
 from polycaption.sources.versioned import VersionedTable
 from polycaption.translators import NeuralTranslator, OncePerText, TranslationSettings
 from polycaption.translators.lexicon import JoinedLexicon
@@ -182,14 +183,15 @@ def translate_neural_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame
 def job_translate_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate the requested labelled shards, and publish one output for each."""
     output = scratch_path(spark, "shards")
-    translation.translate_requests(
+    report = translation.translate_requests(
         spark,
         table_path(data_dir, "captions"),
         table_path(data_dir, "shard_requests"),
         output,
         inputs.translator(spark, data_dir),
     )
-    return _with_corpus_spelling(ShardStore(spark, output).read())
+    print(report)
+    return with_corpus_spelling(ShardStore(spark, output).read())
 
 
 JOB_TRANSLATE_LABELLED_SQL = f"""
@@ -198,7 +200,7 @@ JOB_TRANSLATE_LABELLED_SQL = f"""
 
 def job_translate_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate and publish every unlabelled shard that the output listing lacks."""
-    return _with_corpus_spelling(_translate_backlog(spark, data_dir, by_file=False).read())
+    return with_corpus_spelling(_translate_backlog(spark, data_dir, by_file=False).read())
 
 
 JOB_TRANSLATE_RESUMABLE_SQL = f"SELECT * FROM {sql.translated(sql.PENDING_CAPTIONS, 'NULL')}"
@@ -217,6 +219,37 @@ DRAIN_BACKLOG_ROUNDS_SQL = f"""
     FROM {sql.PENDING_CAPTIONS} GROUP BY source_file, shard_id"""
 
 
+def job_resume_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish named shard files in two runs, and report the store's progress after each.
+
+    The first run skips what the output listing names; the second only what the store itself holds.
+    """
+    dataset, output = table_path(data_dir, "captions_unlabelled"), scratch_path(spark, "shards")
+    translator = inputs.translator(spark, data_dir)
+
+    def run(number: int, listing: str | None) -> DataFrame:
+        translation.translate_backlog(spark, dataset, listing, output, translator, kind=NamedStore)
+        return store_progress(spark, dataset, output).selectExpr(f"{number} AS run_no", "*")
+
+    return run(1, table_path(data_dir, "output_listing")).union(run(2, None))
+
+
+JOB_RESUME_FROM_STORE_SQL = f"""
+    WITH shards AS (
+        SELECT run_no, source_file, shard_id, count(*) AS n_rows,
+            run_no = 2 OR max(n_lines) IS NULL AS done
+        FROM {sql.unlabelled_shards()} LEFT JOIN {sql.LISTED_SHARDS} USING (source_file, shard_id),
+            (VALUES (1), (2)) AS runs (run_no)
+        GROUP BY run_no, source_file, shard_id)
+    SELECT run_no, source_file, count(*) AS n_shards,
+        coalesce(
+            list(source_file || '_' || shard_id || '.parquet' ORDER BY shard_id) FILTER (done), []
+        ) AS output_names,
+        sum(if(done, n_rows, 0))::BIGINT AS n_published_rows,
+        n_published_rows / sum(n_rows) AS share_done
+    FROM shards GROUP BY run_no, source_file"""
+
+
 def job_translate_row_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate two neighbouring row ranges of one dataset file, each into its own output."""
     dataset, output = table_path(data_dir, "captions"), scratch_path(spark, "ranges")
@@ -227,7 +260,7 @@ def job_translate_row_range(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for start, end in ((0, 1000), (1000, 2000))
     }
-    both = _with_corpus_spelling(concat_labelled(parts, "part_name"))
+    both = with_corpus_spelling(concat_labelled(parts, "part_name"))
     return both.select("row_id", "position", "part_name", "language", "text", "eng_text")
 
 
@@ -249,7 +282,3 @@ def _translate_backlog(spark: SparkSession, data_dir: str, by_file: bool) -> Sha
         by_file=by_file,
     )
     return ShardStore(spark, output)
-
-
-def _with_corpus_spelling(published: DataFrame) -> DataFrame:
-    return published.withColumnRenamed(PUBLISHED_ENGLISH_COLUMN, ENGLISH_COLUMN)

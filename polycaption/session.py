@@ -40,23 +40,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(int(configured), spark.sparkContext.defaultParallelism)
 
 
-def with_fixed_partitions(spark: SparkSession, n_partitions: int) -> SparkSession:
-    """A copy of the session in which every shuffle has exactly this many partitions.
-
-    An aggregate's own shuffle can then lay out the output files. ``repartition`` cannot do that:
-    after the aggregate it is a second shuffle, and before it, it moves rows that the partial
-    aggregate would have removed.
-    """
-    copy = spark.newSession()
-    changed = dict(spark.conf.getAll.items() - copy.conf.getAll.items())
-    changed["spark.sql.shuffle.partitions"] = str(n_partitions)
-    changed["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
-    for key, value in changed.items():
-        if copy.conf.isModifiable(key) or not key.startswith("spark."):
-            copy.conf.set(key, value)
-    return copy
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per application.
 

@@ -36,7 +36,7 @@ def read_files(spark: SparkSession, folder: str, max_bytes: int | None = None) -
 def files_for_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """``list_files`` if tasks can open such locations themselves, and otherwise ``read_files``."""
     try:
-        _resolve(Storage(spark).uri(folder))
+        resolve_location(Storage(spark).uri(folder))
     except (pa.ArrowException, OSError):
         return read_files(spark, folder)
     return list_files(spark, folder)
@@ -44,10 +44,15 @@ def files_for_tasks(spark: SparkSession, folder: str) -> DataFrame:
 
 def open_location(location: str) -> pa.NativeFile:
     """Random access to a listed file from inside a task, through PyArrow's file systems."""
-    system, path = _resolve(location)
+    system, path = resolve_location(location)
     return system.open_input_file(path)
 
 
+def resolve_location(location: str) -> tuple[FileSystem, str]:
+    """The PyArrow file system and path for a Hadoop URI."""
+    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe="%/:@"))
+
+
 def is_listed_file() -> Column:
     """Whether a scan's ``file_path`` is a listing's ``location``, up to leading slashes."""
     scheme = "^[^:]+:/+"
@@ -57,7 +62,3 @@ def is_listed_file() -> Column:
 def _binary_files(spark: SparkSession, folder: str) -> DataFrame:
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     return reader.load(str(folder)).select("_metadata.file_path", "length", "content")
-
-
-def _resolve(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe="%/:@"))

@@ -4,6 +4,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,7 +18,7 @@ from polycaption.operators.positions import OrderedFiles
 from polycaption.session import ship_package
 from polycaption.sources.files import is_listed_file, list_files, read_files
 from polycaption.sources.scratch import materialize
-from polycaption.sources.storage import join_path
+from polycaption.sources.storage import Storage, join_path
 
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
 
@@ -60,7 +61,25 @@ def read_dataset(spark: SparkSession, paths: Paths) -> OrderedFiles:
     A table that has ``source_file`` and ``row_id`` columns is taken at its word. Plain files get
     them from where each row is stored: the file's base name, and the row's index in the file.
     """
-    rows = read_parquet(spark, paths)
+    return _in_file_order(read_parquet(spark, paths))
+
+
+def read_dataset_file(spark: SparkSession, paths: Paths, file_name: str) -> OrderedFiles:
+    """``read_dataset`` for one file. Of plain files only that one is opened, and it must exist."""
+    storage = Storage(spark)
+    for folder in path_list(paths):
+        if storage.is_file(join_path(folder, file_name)):
+            member = read_member(spark, folder, file_name)
+            if not has_column(member, "source_file"):
+                return _in_file_order(member)
+    rows = read_parquet(spark, paths, skip_corrupt=True)
+    if not has_column(rows, "source_file"):
+        if file_name not in (unquote(uri.rpartition("/")[2]) for uri in rows.inputFiles()):
+            raise FileNotFoundError(f"{paths} has no file {file_name!r}")
+    return read_dataset(spark, paths).where_file(F.col("source_file") == file_name)
+
+
+def _in_file_order(rows: DataFrame) -> OrderedFiles:
     if has_column(rows, "source_file"):
         return OrderedFiles(rows)
     names = Counter(uri.rpartition("/")[2] for uri in rows.inputFiles())

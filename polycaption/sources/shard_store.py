@@ -1,75 +1,103 @@
-"""A folder of published shards, with a ledger of which ones are complete.
+"""Folders of published shards, from which a stopped run resumes. One job writes at a time.
 
 ::
 
-    FOLDER/source_file=NAME/shard_id=N/part-*.parquet
-    FOLDER/_ledger/layout.json                     the shard rule and the columns
+    FOLDER/commit_no=K/source_file=NAME/shard_id=N/part-*.parquet
+    FOLDER/_ledger/layout.json                     shard rule, columns and translation settings
     FOLDER/_ledger/commits/commit_no=K/*.parquet   the shards that commit K set out to write
     FOLDER/_ledger/complete/K                      present once all of them are written
-    FOLDER/_replaced/K/                            earlier output of these shards; safe to delete
 
-A shard's folder proves nothing, since a run may have died while writing it. A shard counts as
-published only if the last commit that named it is complete. One job writes to a store at a time.
+Each commit writes a folder of its own, so nothing is ever moved or overwritten. Readers see a shard
+as the last complete commit wrote it. A commit that died has no marker and is never read again.
 """
 
 import json
-import re
-from typing import NamedTuple
+from collections.abc import Mapping
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from polycaption.functions.columns import quote_all
-from polycaption.functions.shards import SHARD_KEY, ShardRule
-from polycaption.sources.scratch import RowCounter, StoredTable, materialize, store_table
+from polycaption.functions.shards import SHARD_KEY, ShardRule, output_name
+from polycaption.sources import named_files
+from polycaption.sources.scratch import RowCounter, materialize, store_table
 from polycaption.sources.storage import Storage, join_path
 
 LEDGER_SCHEMA = (
     "source_file string, shard_id int, n_rows bigint, file_rows bigint, run_no int, commit_no int"
 )
 
-# How Spark spells a partition value in a folder name: the characters it escapes, and no value.
-ESCAPED_CHARACTER = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
-EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-# Where Spark keeps the task output of a running write. The next write would adopt what is in it.
-PENDING_FOLDER = "_temporary"
+# Ends the marker of a commit that may have replaced shards. Without one, reading needs no join.
+REWRITE_SUFFIX = ".rewrite"
 
 
 class Commit(NamedTuple):
     """A fixed set of shards that become published together."""
 
     number: int
-    shards: StoredTable
+    n_shards: int
     n_input_rows: int
+    is_rewrite: bool
+
+
+def is_store(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder is a store of either kind."""
+    return Storage(spark).exists(_ledger_path(folder, "layout.json"))
+
+
+def existing_store(spark: SparkSession, folder: str) -> "ShardStore":
+    """The store in a folder, of the kind that it was created as."""
+    is_named = _read_layout(spark, folder).get("kind") == NamedStore.__name__
+    return (NamedStore if is_named else ShardStore)(spark, folder)
 
 
 class ShardStore:
     """An existing store. Each object that publishes is one run in the ledger."""
 
+    # Whether a shard must be written by a single task.
+    whole_shards = False
+
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = str(folder)
         self._spark = spark
         self._storage = Storage(spark)
-        self._layout = json.loads(self._storage.read_text(_ledger_path(folder, "layout.json")))
+        self._layout = _read_layout(spark, folder)
         self._run_no: int | None = None
+        if self._layout.get("kind") != type(self).__name__:
+            raise ValueError(f"{folder} is not laid out as a {type(self).__name__}")
 
     @classmethod
     def open(
-        cls, spark: SparkSession, folder: str, rule: ShardRule, schema: StructType
-    ) -> "ShardStore":
-        """Create a store or resume it. Another rule would renumber its shards and is refused."""
+        cls,
+        spark: SparkSession,
+        folder: str,
+        rule: ShardRule,
+        schema: StructType,
+        recipe: Mapping[str, str | int],
+    ) -> Self:
+        """Create a store or resume it.
+
+        ``recipe`` says how its rows are made. Another recipe would mix unlike rows and another rule
+        would renumber the shards, so both are refused.
+        """
         storage = Storage(spark)
-        layout = {"rule": repr(rule), "schema": schema.toNullable().jsonValue()}
-        if not storage.exists(_ledger_path(folder, "layout.json")):
+        if not is_store(spark, folder):
             if set(storage.names(folder)) - {"_ledger"}:
                 raise FileExistsError(f"{folder} holds other files and is not a shard store")
-            storage.make_folder(_ledger_path(folder, "commits"))
+            layout = {
+                "kind": cls.__name__,
+                "rule": rule.to_json(),
+                "schema": schema.toNullable().jsonValue(),
+                "recipe": dict(recipe),
+            }
             storage.create(_ledger_path(folder, "layout.json"), json.dumps(layout).encode())
         store = cls(spark, folder)
-        if store._layout["rule"] != layout["rule"]:
-            raise ValueError(f"{folder} is cut by {store._layout['rule']}, not by {rule}")
+        if store.rule != rule:
+            raise ValueError(f"{folder} is cut by {store.rule}, not by {rule}")
+        if store._layout["recipe"] != recipe:
+            raise ValueError(f"{folder} was made with {store._layout['recipe']}, not with {recipe}")
         if store.schema.simpleString() != schema.simpleString():
             raise ValueError(f"{folder} holds other columns: {store.schema.simpleString()}")
         return store
@@ -79,11 +107,17 @@ class ShardStore:
         """The columns of the published rows."""
         return StructType.fromJson(self._layout["schema"])
 
+    @property
+    def rule(self) -> ShardRule:
+        """How the dataset files are cut into this store's shards."""
+        return ShardRule.from_json(self._layout["rule"])
+
     def require_unchanged(self, file_sizes: DataFrame) -> None:
         """Refuse a dataset file that has grown or shrunk since: its shards would have moved."""
+        if not self._recorded_commits():
+            return
         known = self._entries().selectExpr("source_file", "file_rows AS recorded").distinct()
-        changed = known.join(file_sizes, "source_file").where("recorded <> file_rows")
-        if self._commits() and (file := changed.first()):
+        if file := known.join(file_sizes, "source_file").where("recorded <> file_rows").first():
             raise ValueError(
                 f"{file.source_file} has {file.file_rows} rows,"
                 f" but had {file.recorded} when its shards were written to {self.folder}"
@@ -92,91 +126,140 @@ class ShardStore:
     def begin(self, shards: DataFrame, again: bool = False) -> Commit:
         """Record that some shards are about to be written; published ones only if ``again``.
 
-        ``shards`` are rows of a ``shard_plan``. From here on they count as unpublished, and any
-        earlier output of theirs makes way.
+        ``shards`` are rows of a ``shard_plan``. Their earlier output stays readable meanwhile.
         """
         if self._run_no is None:
             self._run_no = self._last_run() + 1
-        may_have_output = again or bool(self._open_commits())
-        number = max(self._commits(), default=0) + 1
+        number = max(self._begun_commits(), default=0) + 1
         entries = (shards if again else self.unpublished(shards)).selectExpr(
             *SHARD_KEY, "n_rows", "file_rows", f"{self._run_no} AS run_no"
         )
         planned = RowCounter("n_rows")
         folder = _ledger_path(self.folder, "commits", f"commit_no={number}")
-        commit = Commit(number, store_table(planned.watch(entries), folder), planned.value())
-        if may_have_output:
-            self._set_aside(commit)
-        return commit
+        n_shards = store_table(planned.watch(entries), folder).n_rows
+        return Commit(number, n_shards, planned.value(), again)
 
     def publish(self, commit: Commit, rows: DataFrame) -> int:
         """Write the rows of exactly the commit's shards, and return how many there were."""
-        written = RowCounter()
-        counted = written.watch(rows.select(*quote_all(self.schema.names)))
-        counted.write.partitionBy(*SHARD_KEY).mode("append").parquet(self.folder)
+        n_written = self._write(commit, rows.select(*quote_all(self.schema.names)))
         self.mark_complete(commit)
-        return written.value()
+        return n_written
 
     def mark_complete(self, commit: Commit) -> None:
-        """The last step of a commit, from which on its shards count as published."""
-        self._storage.create(_ledger_path(self.folder, "complete", str(commit.number)))
+        """The last step of a commit, which switches all its shards to their new rows at once."""
+        marker = f"{commit.number}{REWRITE_SUFFIX if commit.is_rewrite else ''}"
+        self._storage.create(_ledger_path(self.folder, "complete", marker))
 
     def published(self) -> DataFrame:
         """Per complete shard: its input ``n_rows``, and the run and commit that wrote it."""
-        return self._latest_entries().where(~F.col("commit_no").isin(self._open_commits()))
+        latest = F.expr("max(struct(commit_no, run_no, n_rows)) AS entry")
+        return self._entries().groupBy(*SHARD_KEY).agg(latest).select(*SHARD_KEY, "entry.*")
 
     def unpublished(self, shards: DataFrame) -> DataFrame:
         """Those of the given shards that are not complete in this store."""
-        if not self._commits():
+        if not self._recorded_commits():
             return shards
-        done = self.published() if self._open_commits() else self._entries()
-        return shards.join(done, list(SHARD_KEY), "left_anti")
+        return shards.join(self._entries().select(*SHARD_KEY), list(SHARD_KEY), "left_anti")
+
+    def listing(self) -> DataFrame:
+        """One ``line`` per complete shard, as the jobs and reports that take a listing expect."""
+        return self.published().select(output_name().alias("line"))
 
     def read(self) -> DataFrame:
-        """The rows of all complete shards."""
-        rows = self._spark.read.schema(self.schema).parquet(self.folder)
+        """The current rows of all complete shards."""
+        rows = self._read_commits(self.folder, self.schema.add("commit_no", "integer"))
         # A folder name cannot tell an empty string from null, and file names are never null.
         rows = rows.fillna({"source_file": ""})
-        if open_commits := self._open_commits():
-            unfinished = self._latest_entries().where(F.col("commit_no").isin(open_commits))
-            rows = rows.join(materialize(unfinished).for_join(), list(SHARD_KEY), "left_anti")
+        if any(marker.endswith(REWRITE_SUFFIX) for marker in self._markers()):
+            version = [*SHARD_KEY, "commit_no"]
+            replaced = self._entries().join(self.published(), version, "left_anti")
+            rows = rows.join(materialize(replaced.select(*version)).for_join(), version, "left_anti")
         return rows.select(*quote_all(self.schema.names))
 
-    def _set_aside(self, commit: Commit) -> None:
-        """Move earlier output of the commit's shards out of sight: one folder rename per shard."""
-        earlier = self._entries().where(F.col("commit_no") < commit.number)
-        rewritten = commit.shards.rows.join(earlier, list(SHARD_KEY), "left_semi")
-        folders = [_shard_folder(*key) for key in rewritten.select(*SHARD_KEY).toLocalIterator()]
-        for folder in [PENDING_FOLDER, *folders]:
-            if self._storage.exists(join_path(self.folder, folder)):
-                kept = join_path(self.folder, "_replaced", str(commit.number), folder)
-                self._storage.rename(join_path(self.folder, folder), kept)
-
-    def _commits(self) -> set[int]:
+    def obsolete_folders(self) -> list[str]:
+        """The folders of dead or wholly replaced commits, which may be deleted between runs."""
+        current = self.published().select("commit_no").distinct().collect()
+        needed = {f"commit_no={number}" for (number,) in current}
+        present = (name for name in self._storage.names(self.folder) if name.startswith("commit_no"))
+        return [join_path(self.folder, name) for name in present if name not in needed]
+
+    def _write(self, commit: Commit, rows: DataFrame) -> int:
+        written = RowCounter()
+        folder = join_path(self.folder, f"commit_no={commit.number}")
+        written.watch(rows).write.partitionBy(*SHARD_KEY).parquet(folder)
+        return written.value()
+
+    def _begun_commits(self) -> list[int]:
         names = self._storage.names(_ledger_path(self.folder, "commits"))
-        return {int(name.removeprefix("commit_no=")) for name in names}
+        return [int(name.removeprefix("commit_no=")) for name in names]
 
-    def _open_commits(self) -> list[int]:
-        complete = self._storage.names(_ledger_path(self.folder, "complete"))
-        return sorted(self._commits() - {int(name) for name in complete if name.isdigit()})
+    def _markers(self) -> list[str]:
+        names = self._storage.names(_ledger_path(self.folder, "complete"))
+        return [name for name in names if name[0].isdigit()]
+
+    def _recorded_commits(self) -> list[int]:
+        """The commits that may have published anything."""
+        return [int(marker.removesuffix(REWRITE_SUFFIX)) for marker in self._markers()]
 
     def _entries(self) -> DataFrame:
-        return self._spark.read.schema(LEDGER_SCHEMA).parquet(_ledger_path(self.folder, "commits"))
+        return self._read_commits(_ledger_path(self.folder, "commits"), LEDGER_SCHEMA)
 
-    def _latest_entries(self) -> DataFrame:
-        latest = F.expr("max(struct(commit_no, run_no, n_rows)) AS entry")
-        return self._entries().groupBy(*SHARD_KEY).agg(latest).select(*SHARD_KEY, "entry.*")
+    def _read_commits(self, base: str, schema: StructType | str) -> DataFrame:
+        folders = [join_path(base, f"commit_no={number}") for number in self._recorded_commits()]
+        reader = self._spark.read.schema(schema)
+        return (reader.option("basePath", base) if folders else reader).parquet(*folders)
 
     def _last_run(self) -> int:
-        if not self._commits():
+        if not self._recorded_commits():
             return 0
         return self._entries().selectExpr("nvl(max(run_no), 0)").first()[0]
 
 
-def _ledger_path(folder: str, *names: str) -> str:
-    return join_path(folder, "_ledger", *names)
+class NamedStore(ShardStore):
+    """A store for other programs to read: each shard is one file ``FOLDER/FILE_SHARD.parquet``.
+
+    A file gets its name only when it is whole, so the folder's own listing says what is published;
+    the ledger only guards against changed inputs. A shard must keep all its rows, and is never
+    replaced. Tasks write the files through PyArrow, which must be able to reach the folder.
+    """
+
+    whole_shards = True
+
+    def begin(self, shards: DataFrame, again: bool = False) -> Commit:
+        """As for any store, but a rewrite is refused: it would destroy the earlier file."""
+        if again:
+            raise ValueError(f"{self.folder} is a store of named files, which are never replaced")
+        return super().begin(shards)
+
+    def published(self) -> DataFrame:
+        """Per listed shard, the ``n_rows`` in its file."""
+        weighted = self.read().selectExpr(*SHARD_KEY, "1L AS n_rows")
+        listed = named_files.listed(self._spark, self.folder).selectExpr("*", "0L")
+        return weighted.union(listed).groupBy(*SHARD_KEY).agg(F.sum("n_rows").alias("n_rows"))
+
+    def unpublished(self, shards: DataFrame) -> DataFrame:
+        """Those of the given shards that the folder's listing lacks."""
+        listed = named_files.listed(self._spark, self.folder)
+        return shards.join(listed, list(SHARD_KEY), "left_anti")
+
+    def read(self) -> DataFrame:
+        """The rows of all listed shards."""
+        return named_files.read(self._spark, self.folder, self.schema)
+
+    def obsolete_folders(self) -> list[str]:
+        """None: this store has no folders of commits."""
+        return []
+
+    def _write(self, commit: Commit, rows: DataFrame) -> int:
+        return named_files.write(rows, self.folder)
 
+    def _recorded_commits(self) -> list[int]:
+        return self._begun_commits()
 
-def _shard_folder(source_file: str, shard_id: int) -> str:
-    name = ESCAPED_CHARACTER.sub(lambda match: f"%{ord(match[0]):02X}", source_file)
-    return f"source_file={name or EMPTY_PARTITION}/shard_id={shard_id}"
+
+def _read_layout(spark: SparkSession, folder: str) -> dict:
+    return json.loads(Storage(spark).read_text(_ledger_path(folder, "layout.json")))
+
+
+def _ledger_path(folder: str, *names: str) -> str:
+    return join_path(folder, "_ledger", *names)

@@ -16,9 +16,8 @@ from polycaption.sources.storage import Storage, join_path
 
 log = logging.getLogger(__name__)
 
-# A corpus is written as this many files, one task each, as long as they stay under this size.
+# A corpus is written as this many files, one task each, unless the caller asks for others.
 DEFAULT_FILES = 128
-MAX_FILE_BYTES = 2 << 30
 
 SUCCESS_MARKER = "_SUCCESS"
 RECIPE_FILE = "_recipe.json"
@@ -33,11 +32,11 @@ def require_absent(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(f"the output folder exists already: {folder}")
 
 
-def files_for(spark: SparkSession, *inputs: Paths) -> int:
-    """How many files to write a corpus made of these inputs as: 128 up to 256 GiB, then more."""
+def files_for(spark: SparkSession, file_bytes: int, *inputs: Paths) -> int:
+    """The number of files of about this size that a corpus made of these inputs needs."""
     storage = Storage(spark)
     n_bytes = sum(storage.size(path) for paths in inputs for path in path_list(paths))
-    return max(DEFAULT_FILES, math.ceil(n_bytes / MAX_FILE_BYTES))
+    return max(1, math.ceil(n_bytes / file_bytes))
 
 
 def marked_writer(rows: DataFrame) -> DataFrameWriter:

@@ -30,6 +30,11 @@ class Storage:
         system, resolved = self._resolve(path)
         return system.exists(resolved)
 
+    def is_file(self, path: str) -> bool:
+        """Whether a file, not a folder, is there."""
+        system, resolved = self._resolve(path)
+        return system.isFile(resolved)
+
     def uri(self, path: str) -> str:
         """The absolute, percent-encoded URI of a path."""
         system, resolved = self._resolve(path)

@@ -1,11 +1,12 @@
 """Keeping a corpus, its scores and its report up to date while files arrive."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from polycaption.functions.keys import PAIR, digest
@@ -17,9 +18,7 @@ from polycaption.operators.scores import join_scores
 from polycaption.session import ship_package
 from polycaption.sources.catalog import CORPUS_SCHEMA, SCHEMAS
 from polycaption.sources.parquet import Paths, read_parquet
-from polycaption.sources.scratch import scratch_scope
-from polycaption.sources.sinks import write_stage
-from polycaption.sources.storage import join_path
+from polycaption.sources.scratch import materialize
 from polycaption.sources.versioned import VersionedTable
 from polycaption.streaming.runtime import Schema, StreamSettings
 
@@ -39,19 +38,17 @@ def stream_merge(
     ship_package(spark)
     arrivals = reduce(DataFrame.union, (stream.arrivals(spark, inbox, schema) for inbox in inboxes))
     keyed = arrivals.withColumn("_pair", digest(PAIR))
-    thinned = keyed.mapInArrow(_drop_local_copies, keyed.schema)
+    thinned = keyed.where(F.arrow_udf(_is_first_copy, "boolean").asNondeterministic()("_pair"))
     return stream.append_stateful(thinned.dropDuplicates(["_pair"]).drop("_pair"), output)
 
 
-def _drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep one row per pair and Arrow batch.
+def _is_first_copy(pairs: pa.Array) -> pa.Array:
+    """Marks one row per pair and Arrow batch. Only the digests enter Python.
 
     Streaming deduplication has no partial step of its own, and would send every copy of a
     placeholder to the same task.
     """
-    for batch in batches:
-        pairs = batch.column("_pair")
-        yield batch.take(pc.index_in(pc.unique(pairs), pairs))
+    return pc.equal(pc.index_in(pairs, pairs), pa.array(range(len(pairs)), pa.int32()))
 
 
 def stream_enrich(
@@ -64,20 +61,15 @@ def stream_enrich(
 ) -> StreamingQuery:
     """Append arriving corpus rows with their scores, one subfolder ``batch=N`` per batch.
 
-    The scores are first narrowed to the batch's hashes, so a small batch does not shuffle the
-    whole score table. A batch that runs again finds its subfolder finished and writes nothing.
+    Each batch scans the scores once and stores those of its own hashes, so a small batch does not
+    shuffle the whole score table.
     """
     known = select_columns(read_parquet(spark, scores, skip_corrupt=True), "hash", "prediction")
 
     def enrich(rows: DataFrame) -> DataFrame:
-        return join_scores(rows, narrow_to_partners(known, rows, ["hash"]))
+        return join_scores(rows, materialize(narrow_to_partners(known, rows, ["hash"])).rows)
 
-    def write(rows: DataFrame, batch_id: int) -> None:
-        folder = join_path(output, f"batch={batch_id}")
-        with scratch_scope():
-            write_stage(spark, folder, {"checkpoint": stream.checkpoint}, lambda: enrich(rows))
-
-    return stream.start(stream.arrivals(spark, inbox, schema).writeStream.foreachBatch(write))
+    return stream.append_batches(stream.arrivals(spark, inbox, schema), enrich, output)
 
 
 def stream_scores(

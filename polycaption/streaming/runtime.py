@@ -1,6 +1,6 @@
 """What all streams share: the file source, the checkpoint, the trigger and the state store."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from polycaption.sources.scratch import scratch_scope
+from polycaption.sources.sinks import write_stage
+from polycaption.sources.storage import join_path
+
 Schema = StructType | str
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -45,6 +49,22 @@ class StreamSettings:
         """Append a stream to a Parquet folder. Spark's commit log makes each row appear once."""
         return self.start(rows.writeStream.format("parquet").option("path", str(output)))
 
+    def append_batches(
+        self, rows: DataFrame, transform: Callable[[DataFrame], DataFrame], output: str
+    ) -> StreamingQuery:
+        """Append each batch, as transformed, in a subfolder ``batch=N``.
+
+        The transform gets a bounded table and may join, aggregate or store it. A batch that runs
+        again finds its subfolder finished and writes nothing.
+        """
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            folder, recipe = join_path(output, f"batch={batch_id}"), {"checkpoint": self.checkpoint}
+            with scratch_scope():
+                write_stage(batch.sparkSession, folder, recipe, lambda: transform(batch))
+
+        return self.start(rows.writeStream.foreachBatch(write))
+
     def append_stateful(self, rows: DataFrame, output: str) -> StreamingQuery:
         """``append`` for a stream whose state grows with the data.
 

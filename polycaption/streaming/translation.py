@@ -1,10 +1,15 @@
-"""Translating caption files, or requested shards, as they arrive."""
+"""Translating caption files, or requested shards, as they arrive.
+
+Each batch is translated as a bounded table, so every translator works here, also one that joins.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from polycaption.functions.shards import FixedCount, ShardRule
-from polycaption.jobs.translation import PUBLISHED, labelled_publisher, serve_requests
+from polycaption.jobs.translation import PUBLISHED, serve_requests
 from polycaption.operators.translate import translate_labelled, translate_unlabelled
 from polycaption.sources.catalog import SCHEMAS
 from polycaption.sources.parquet import Paths, read_dataset
@@ -22,8 +27,8 @@ def stream_labelled(
     settings: TranslationSettings = TranslationSettings(),
 ) -> StreamingQuery:
     """Append the translations of arriving labelled captions; unsupported languages are dropped."""
-    captions = stream.arrivals(spark, inbox, schema)
-    return stream.append(translate_labelled(captions, translator, settings), output)
+    translate = partial(translate_labelled, translator=translator, settings=settings)
+    return stream.append_batches(stream.arrivals(spark, inbox, schema), translate, output)
 
 
 def stream_unlabelled(
@@ -36,8 +41,8 @@ def stream_unlabelled(
     settings: TranslationSettings = TranslationSettings(),
 ) -> StreamingQuery:
     """Append the translations of arriving captions that have no language label."""
-    captions = stream.arrivals(spark, inbox, schema)
-    return stream.append(translate_unlabelled(captions, translator, settings), output)
+    translate = partial(translate_unlabelled, translator=translator, settings=settings)
+    return stream.append_batches(stream.arrivals(spark, inbox, schema), translate, output)
 
 
 def stream_requests(
@@ -53,13 +58,12 @@ def stream_requests(
     """Serve a live queue of shard requests against a fixed dataset, into a ``ShardStore``.
 
     The store's ledger is the only state: it absorbs both repeated requests and a batch that runs
-    again after a failure. The dataset is indexed once for all batches.
+    again after a failure. A batch reads only the files that its requests name.
     """
     files = read_dataset(spark, dataset)
-    publisher = labelled_publisher(files, output, translator, settings, rule)
 
     def serve(queue: DataFrame, _batch_id: int) -> None:
-        serve_requests(publisher, queue)
+        serve_requests(queue, files, output, translator, settings, rule)
 
     requests = stream.arrivals(spark, inbox, SCHEMAS["shard_requests"])
     return stream.start(requests.writeStream.foreachBatch(serve))

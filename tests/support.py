@@ -22,6 +22,7 @@ DUCKDB_TYPES = {
     "boolean": "BOOLEAN",
     "timestamp_ntz": "TIMESTAMP",
     "array<float>": "FLOAT[]",
+    "array<string>": "VARCHAR[]",
 }
 
 

@@ -45,6 +45,7 @@ def run(spark, odd_dir, tmp_path):
             "position",
         ),
         ("merge {corpus_main} {corpus_additional} {out} --files 2 --seed 7", "eng_text"),
+        ("merge {corpus_main} {corpus_additional} {out} --file-mb 64 --by-position", "eng_text"),
         ("enrich {corpus_main} {aesthetic_scores} {out} --files 2", "prediction"),
         (
             "assemble {corpus_main} {corpus_additional} {aesthetic_scores} {out}/m {out}/e"
@@ -127,3 +128,13 @@ def test_a_mistake_is_reported_in_one_line(run, capsys, line, message):
     with pytest.raises(SystemExit, match="[12]"):
         run(line)
     assert message in capsys.readouterr().err.splitlines()[-1]
+
+
+def test_stores_are_checked_repaired_and_merged(run, tmp_path):
+    run("translate-requests {captions} {shard_requests} {out}/a --lexicon {lexicon}")
+    run("translate-backlog {captions_unlabelled} {out}/b --named --lexicon {lexicon}")
+    run("progress {captions_unlabelled} {out}/b {out}/progress")
+    run("repair {captions} {shard_requests} {out}/a {out}/faults --lexicon {lexicon}")
+    run("merge-stores {out}/a {out}/b {out}/merged --files 2")
+    for name, column in {"progress": "share_done", "faults": "repaired", "merged": "eng_text"}.items():
+        assert_written(tmp_path / "out" / name, column)

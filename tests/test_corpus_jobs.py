@@ -56,6 +56,31 @@ def test_merge_refuses_inputs_with_different_columns(spark, folders, tmp_path):
         corpus.merge_corpora(spark, main, scores, str(tmp_path / "out"))
 
 
+def test_merge_matches_both_spellings_or_else_positions(spark, tmp_path):
+    main = write_file(tmp_path / "a.parquet", corpus_rows([1]), SCHEMA)
+
+    def merge(schema, rows=corpus_rows([2]), **options):
+        folder = tmp_path / str(len(list(tmp_path.iterdir())))
+        other = write_file(folder / "b.parquet", rows, schema)
+        return corpus.merge_corpora(spark, main, other, str(folder / "out"), 1, **options)
+
+    assert "eng_text" in merge(SCHEMA.replace("ENG TEXT", "eng_text")).columns
+    renamed = merge("a string, b string, c string, HEIGHT int, WIDTH int, d long", by_position=True)
+    assert (renamed.columns[2], rows_of(renamed)) == ("ENG TEXT", corpus_rows([1, 2]))
+    with pytest.raises(SchemaError, match="different numbers of columns"):
+        merge("URL string", [("u",)], by_position=True)
+
+
+def test_a_release_is_not_resumed_with_another_translator(
+    spark, odd_dir, tmp_path, recorder, translator
+):
+    names = ("captions", "captions_unlabelled", "aesthetic_scores")
+    folders = [*(table_path(odd_dir, name) for name in names), str(tmp_path / "release")]
+    corpus.build_release(spark, *folders, translator, n_files=1)
+    with pytest.raises(FileExistsError, match="RecordingTranslator"):
+        corpus.build_release(spark, *folders, recorder, n_files=1)
+
+
 def test_enrich_writes_128_even_files_and_keeps_the_sizes(spark, folders, tmp_path):
     main, _, scores = folders
     enriched = corpus.enrich_corpus(spark, main, scores, str(tmp_path / "out"))

@@ -83,6 +83,20 @@ def test_a_small_hot_key_beside_keys_of_a_wider_type(spark, like_big_data, monke
     assert_same_rows(joins.salted_join(narrow, wide, "k"), narrow.join(wide, "k", "left"))
 
 
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_a_range_join_on_ranges_of_every_width(spark, like_big_data, monkeypatch, limit):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", limit)
+    top = 2**63 - 1
+    spans = [("a", 3**n, 2 * 3**n - 1) for n in range(39)] + [("a", -99, -1), ("b", -top - 1, top)]
+    values = {edge + step for _, *edges in spans[:-1] for edge in edges for step in (-1, 0, 1)}
+    rows = [(key, value) for key in "abc" for value in [*values, top, -top - 1]]
+    ranges = scratch.materialize(table(spark, spans, "k string, _low bigint, _high bigint"))
+    assert_same_rows(
+        joins.range_join(table(spark, rows, "k string, v bigint"), ranges, "k", "v"),
+        [(k, v, low, high) for k, v in rows for at, low, high in spans if k == at and low <= v <= high],
+    )
+
+
 def test_narrowing_keeps_every_partner_and_gives_up_on_many_keys(spark, monkeypatch):
     large = table(spark, [(1,), (2,), (2,), (None,)], "k bigint")
     other = table(spark, [(2,), (3,), (None,)], "K int")

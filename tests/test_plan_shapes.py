@@ -4,10 +4,8 @@ import re
 
 import pytest
 
-from polycaption.operators.dedup import keep_one
 from polycaption.plans import (
     corpus,
-    inputs,
     languages,
     profile,
     scores,
@@ -68,11 +66,23 @@ def test_the_translator_runs_once_per_plan(spark, odd_dir, query, n_shuffles):
     assert (plan.count("translate("), shuffles(plan)) == (1, n_shuffles)
 
 
-def test_random_order_adds_neither_a_shuffle_nor_a_sort_to_deduplication(spark, odd_dir):
-    rows = inputs.both_corpora(spark, odd_dir)
-    plain, shuffled = physical_plan(keep_one(rows)), physical_plan(keep_one(rows, shuffle_seed=1))
-    assert shuffles(plain) == shuffles(shuffled) == 1
-    assert plain.count("Sort [") == shuffled.count("Sort [")
+def test_a_merge_deduplicates_at_the_shuffle_width_and_writes_128_files(spark, odd_dir, writes):
+    corpus.job_merge(spark, odd_dir)
+    widths = re.findall(r"Exchange \w+\(.*, (\d+)\), ", physical_plan(*writes))
+    assert widths == ["128", "8"]
+
+
+def test_deciles_read_the_matrices_once_and_sort_nothing_globally(spark, odd_dir, writes):
+    similarity.job_compare_similarity(spark, odd_dir)
+    _skipped_files, *plans = map(physical_plan, writes)
+    assert "".join(plans).count("content:binary") == 1
+    assert "rangepartitioning" not in "".join(plans)
+
+
+def test_sketching_does_not_narrow_the_scan(spark, odd_dir, writes):
+    profile.approx_profile_deciles(spark, odd_dir)
+    plan = physical_plan(writes[0])
+    assert "Coalesce" not in plan and "partial_percentile_approx" in plan.split("Exchange")[1]
 
 
 @pytest.mark.parametrize(
@@ -83,8 +93,8 @@ def test_random_order_adds_neither_a_shuffle_nor_a_sort_to_deduplication(spark,
         similarity.similarity_change_by_language,
     ],
 )
-def test_vectors_are_multiplied_once_and_in_the_jvm(spark, odd_dir, query):
-    plan = physical_plan(query(spark, odd_dir))
+def test_vectors_are_multiplied_once_and_in_the_jvm(spark, odd_dir, query, writes):
+    plan = "".join(map(physical_plan, [query(spark, odd_dir), *writes]))
     assert plan.count("zip_with") == 1
     assert "Python" not in plan
 

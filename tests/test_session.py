@@ -1,4 +1,4 @@
-"""Session copies, and the archive of the package that executors fetch."""
+"""The archive of the package that executors fetch."""
 
 import weakref
 import zipfile
@@ -18,11 +18,3 @@ def test_the_shipped_archive_outlives_the_job_that_made_it(spark, monkeypatch):
     (uri,) = shipped
     with zipfile.ZipFile(unquote(urlsplit(uri).path)) as archive:
         assert "polycaption/translators/base.py" in archive.namelist()
-
-
-def test_a_session_copy_inherits_settings_and_changes_only_its_own(spark, configure):
-    configure("spark.sql.parquet.compression.codec", "zstd")
-    copy = session.with_fixed_partitions(spark, 7)
-    assert copy.conf.get("spark.sql.parquet.compression.codec") == "zstd"
-    assert copy.range(100).selectExpr("id div 2").distinct().rdd.getNumPartitions() == 7
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"

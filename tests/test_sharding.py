@@ -106,7 +106,7 @@ def test_selecting_shards_with_and_without_broadcasts(
     wanted = table(spark, [("10", 2), ("10", 2), ("10", 4), ("gone", 0)], SHARDS)
     rows = dataset.select(scratch.materialize(wanted))
     assert ("Broadcast" in physical_plan(rows)) == small
-    assert_same_rows(rows, [("10", 6 * gap, 2, 0), ("10", 7 * gap, 2, 1)])
+    assert_same_rows(rows, [("10", 6 * gap, 2), ("10", 7 * gap, 2)])
 
 
 def test_too_many_blocks_to_broadcast_are_narrowed_by_stretches(spark, like_big_data, monkeypatch):

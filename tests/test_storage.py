@@ -98,11 +98,10 @@ def test_identical_rows_are_spread_evenly(spark, tmp_path):
     assert max(sizes) - min(sizes) <= 4
 
 
-def test_file_count_grows_only_with_very_large_input(spark, tmp_path, monkeypatch):
+def test_a_target_file_size_gives_a_file_count(spark, tmp_path):
     size = Path(numbers(tmp_path / "a.parquet", range(100))).stat().st_size
-    assert sinks.files_for(spark, tmp_path) == 128
-    monkeypatch.setattr(sinks, "MAX_FILE_BYTES", 1)
-    assert sinks.files_for(spark, tmp_path, [tmp_path / "*.parquet"]) == 2 * size
+    assert sinks.files_for(spark, 1 << 30, tmp_path) == 1
+    assert sinks.files_for(spark, 1, tmp_path, [tmp_path / "*.parquet"]) == 2 * size
 
 
 def test_one_language_is_read_without_the_others(spark, tmp_path):

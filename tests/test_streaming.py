@@ -9,14 +9,16 @@ import pytest
 from polycaption.functions.shards import FixedCount
 from polycaption.jobs.maintenance import current_scores
 from polycaption.operators.profile import corpus_report
+from polycaption.operators.translate import translate_labelled, translate_unlabelled
 from polycaption.plans.similarity import embedding_similarity
 from polycaption.sources.catalog import CORPUS_SCHEMA, SCHEMAS, load
 from polycaption.sources.shard_store import ShardStore
 from polycaption.sources.versioned import VersionedTable
 from polycaption.streaming import corpus, similarity, translation
 from polycaption.streaming.runtime import STATE_STORE, StreamSettings
+from polycaption.translators import lexicon_translator
 from tests.odd_tables import TABLES
-from tests.support import assert_same_rows, rows_of, write_file
+from tests.support import assert_same_rows, physical_plan, rows_of, write_file
 
 
 class Site:
@@ -66,6 +68,25 @@ def test_each_file_is_translated_once_however_old(spark, site, recorder, start):
     assert rows_of(spark.read.parquet(site.output).select("eng_text")) == [(None,), ("A",), ("B",)]
 
 
+@pytest.mark.parametrize(
+    ("start", "route"),
+    [
+        (translation.stream_labelled, translate_labelled),
+        (translation.stream_unlabelled, translate_unlabelled),
+    ],
+)
+def test_a_stream_goes_on_when_its_lexicon_outgrows_a_broadcast(
+    spark, site, odd_dir, lexicon, translator, start, route
+):
+    joined = lexicon_translator(lexicon, max_entries=0)
+    for part, current in enumerate([translator, joined, joined]):
+        inbox = site.deliver(TABLES["captions"][part::3], SCHEMAS["captions"])
+        start(spark, inbox, site.output, current, site.stream, SCHEMAS["captions"]).awaitTermination()
+        site.forget_last_commit()
+    expected = route(load(spark, odd_dir, "captions"), translator)
+    assert_same_rows(spark.read.parquet(site.output).drop("batch"), expected)
+
+
 def test_a_repeated_request_is_not_translated_again(spark, site, recorder):
     rows = [(f"t{i}", "de") for i in range(4)]
     dataset = write_file(site.root / "a.parquet", rows, "text string, language string")
@@ -104,7 +125,7 @@ def test_a_merge_remembers_its_pairs_and_thins_out_a_placeholder(spark, site):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
 
 
-def test_a_replayed_batch_is_not_enriched_twice(spark, site):
+def test_a_replayed_batch_is_not_enriched_twice(spark, site, like_big_data, writes):
     scores = write_file(
         site.root / "s.parquet", [(1, 5.0), (1, 6.0)], "hash bigint, prediction double"
     )
@@ -119,6 +140,8 @@ def test_a_replayed_batch_is_not_enriched_twice(spark, site):
     run([2])
     expected = [(None, None, 0), (1, 5.0, 0), (1, 6.0, 0), (2, None, 1)]
     assert rows_of(spark.read.parquet(site.output)) == expected
+    scans_of_scores = sum(physical_plan(rows).count(scores) for rows in writes)
+    assert scans_of_scores == 2
 
 
 def test_an_older_score_that_arrives_later_does_not_win(spark, site):

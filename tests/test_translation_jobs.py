@@ -1,6 +1,8 @@
 """The translation jobs on plain dataset files: what they publish, skip and redo."""
 
+import re
 import string
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,13 +12,16 @@ from pyspark.sql import functions as F
 from polycaption.functions.columns import SchemaError
 from polycaption.functions.shards import FixedCount, TargetSize
 from polycaption.jobs import translation
-from polycaption.jobs.publishing import Pacing, RunReport, ShardPublisher
+from polycaption.jobs.corpus import merge_corpora, merge_stores
+from polycaption.jobs.publishing import Pacing, RunReport, ShardPublisher, Transform
+from polycaption.jobs.store_checks import repair_shards, store_progress
+from polycaption.operators.backlog import progress
 from polycaption.operators.positions import OrderedFiles
 from polycaption.sources.parquet import read_dataset
-from polycaption.sources.shard_store import ShardStore
-from polycaption.translators import OncePerText
+from polycaption.sources.shard_store import NamedStore, ShardStore, existing_store
+from polycaption.translators import OncePerText, lexicon_translator
 from tests.doubles import FailsOnce
-from tests.support import data_files, rows_of, table, write_file
+from tests.support import data_files, physical_plan, rows_of, table, write_file
 
 SCHEMA = "TEXT string, LANGUAGE string"
 ALL_TEXTS = [f"a{i}" for i in range(10)] + [f"c{i}" for i in range(3)]
@@ -137,14 +142,16 @@ def test_output_that_was_never_recorded_is_hidden_and_replaced(spark, run_backlo
     assert published_texts(spark, output) == []
     run_backlog()
     assert published_texts(spark, output) == ALL_TEXTS
-    assert not unfinished.keys() & data_files(output).keys()
+    (obsolete,) = ShardStore(spark, output).obsolete_folders()
+    assert data_files(obsolete) == unfinished
+    assert "Join" not in physical_plan(ShardStore(spark, output).read())
 
 
 def test_task_output_of_a_killed_run_is_not_adopted(spark, run_backlog, output, recorder):
     recorder.poison = "a7"
     with pytest.raises(Exception, match="the model broke"):
         run_backlog(pacing=Pacing(rows_per_commit=5))
-    finished_task = Path(output, "_temporary/0/task_1_0001_m_000000")
+    finished_task = Path(output, "commit_no=2/_temporary/0/task_1_0001_m_000000")
     orphan = finished_task / "source_file=a.parquet/shard_id=1/part-0.parquet"
     write_file(orphan, [("A5",)], "`ENG TEXT` string")
     recorder.poison = None
@@ -166,7 +173,137 @@ def test_shards_are_replaced_whatever_their_file_is_called(spark, output):
     for _ in range(2):
         publisher.publish(publisher.dataset.plan(), again=True)
     assert rows_of(publisher.store.read().drop("shard_id")) == rows_of(files.rows)
-    assert len(data_files(f"{output}/_replaced/2")) == 3
+    assert publisher.store.obsolete_folders() == [f"{output}/commit_no=1"]
+    assert len(data_files(f"{output}/commit_no=1")) == 3
+
+
+def test_a_failed_rewrite_leaves_the_earlier_rows_readable(spark, dataset, output, recorder):
+    publisher = translation.unlabelled_publisher(read_dataset(spark, dataset), output, recorder)
+    publisher.publish(publisher.dataset.plan())
+    recorder.poison = "a7"
+    with pytest.raises(Exception, match="the model broke"):
+        publisher.publish(publisher.dataset.plan(), again=True)
+    assert published_texts(spark, output) == ALL_TEXTS
+
+
+@pytest.mark.parametrize("job", ["backlog", "range"])
+def test_a_restart_with_another_translator_or_other_settings_is_refused(
+    spark, dataset, output, lexicon, recorder, job
+):
+    def run(translator, **changes):
+        settings = replace(translation.PUBLISHED, **changes)
+        if job == "backlog":
+            translation.translate_backlog(spark, dataset, None, output, translator, settings)
+        else:
+            rows = (dataset, "a.parquet", 0, 5)
+            translation.translate_row_range(spark, *rows, output, translator, settings)
+
+    same = lexicon_translator(lexicon)
+    run(same)
+    before = data_files(output)
+    of_route = {"unlabelled_max_tokens": 5} if job == "backlog" else {"language_col": "TEXT"}
+    others = [(same, {"target": "fr"}), (same, {"text_col": "LANGUAGE"}), (same, of_route)]
+    for translator, changes in [*others, (recorder, {}), (lexicon_translator(lexicon.limit(2)), {})]:
+        with pytest.raises((ValueError, FileExistsError), match="was (not )?made"):
+            run(translator, **changes)
+    run(OncePerText(same), labelled_batch_size=1, unlabelled_batch_size=1)
+    assert data_files(output) == before
+
+
+def test_commits_scan_their_own_ranges_and_shuffle_their_text_once(
+    spark, like_big_data, tmp_path, output, recorder, writes
+):
+    rows = [(f"{name}.parquet", 7 * n, f"t{n}", "de") for name in "abc" for n in range(40)]
+    schema = f"source_file string, row_id bigint, {SCHEMA}"
+    dataset = write_file(tmp_path / "table.parquet", rows, schema)
+    queue = lines_file(tmp_path / "queue.txt", "a.parquet:1", "b.parquet:3")
+    translation.translate_requests(
+        spark, dataset, queue, output, recorder, rule=FixedCount(4), pacing=Pacing(10)
+    )
+    assert "In(source_file, [a.parquet,b.parquet])" in physical_plan(writes[0])
+    commits = [physical_plan(rows) for rows in writes if "TEXT" in rows.columns]
+    for plan, name, low, high in zip(commits, "ab", (70, 210), (133, 273), strict=True):
+        assert f"EqualTo(source_file,{name}.parquet)" in plan
+        assert f"GreaterThanOrEqual(row_id,{low}), LessThanOrEqual(row_id,{high})" in plan
+        assert len(re.findall(r"\bExchange ", plan)) == 1
+
+
+@pytest.mark.parametrize("kind", [ShardStore, NamedStore])
+def test_progress_on_a_store_reaches_one(spark, run_backlog, dataset, output, tmp_path, kind):
+    run_backlog(lines_file(tmp_path / "listing.txt", "a.parquet_0.parquet"), kind=kind)
+    half, _ = rows_of(store_progress(spark, dataset, output))
+    assert half == ("a.parquet", 2, ["a.parquet_1.parquet"], 5, 0.5)
+    assert run_backlog(kind=kind) == RunReport(n_commits=1, n_shards=1, n_rows_written=5)
+    before, store = data_files(output), existing_store(spark, output)
+    assert run_backlog(kind=kind) == RunReport()
+    assert data_files(output) == before
+    report = progress(store.listing(), read_dataset(spark, dataset), store.rule)
+    assert [row.share_done for row in report.collect()] == [1, 1]
+
+
+def test_named_files_are_whole_whatever_fails_or_shuffles(
+    spark, like_big_data, dataset, tmp_path_factory
+):
+    calls = tmp_path_factory.mktemp("calls")
+    for translator in FailsOnce(calls), OncePerText(FailsOnce(calls)):
+        output = tmp_path_factory.mktemp("named")
+        translation.translate_backlog(
+            spark, dataset, None, output, translator, pacing=Pacing(99, 2), kind=NamedStore
+        )
+        large, small = data_files(output)
+        assert (large.name, small.name) == ("a.parquet_0.parquet", "crc_a.parquet_0.parquet")
+        stored = pq.read_table(large)
+        assert stored.column_names == ["row_id", "source_file", "TEXT", "LANGUAGE", "ENG TEXT"]
+        assert stored["TEXT"].to_pylist() == ALL_TEXTS[:10]
+
+
+def test_named_files_take_any_file_name(spark, output):
+    names = ["", "_a", ".b", string.punctuation, "é \t\n📷"]
+    files = OrderedFiles(table(spark, zip(names, range(5)), "source_file string, row_id int"))
+    publisher = ShardPublisher(files, FixedCount(), output, kind=NamedStore)
+    publisher.publish(publisher.dataset.plan())
+    assert rows_of(publisher.store.read().drop("shard_id")) == rows_of(files.rows)
+    assert publisher.store.unpublished(publisher.dataset.plan()).isEmpty()
+
+
+def test_only_faulty_shards_are_repaired_and_only_once(spark, dataset, output, recorder, tmp_path):
+    queue = lines_file(tmp_path / "queue.txt", *(f"a.parquet:{n}" for n in range(4)))
+    translation.translate_requests(spark, dataset, queue, output, recorder, rule=FixedCount(4))
+    first, _, third, fourth = data_files(output)
+    # Deliberate damage: the third shard also holds the first, and the fourth is gone.
+    third.with_name("copy.parquet").write_bytes(third.read_bytes())
+    third.with_name("foreign.parquet").write_bytes(first.read_bytes())
+    fourth.unlink()
+    damaged, recorder.poison = published_texts(spark, output), "a9"
+    with pytest.raises(Exception, match="the model broke"):
+        repair_shards(spark, dataset, queue, output, recorder)
+    assert published_texts(spark, output) == damaged
+
+    recorder.poison = None
+    recorder.take_texts()
+    assert rows_of(repair_shards(spark, dataset, queue, output, recorder).drop("source_file")) == [
+        (0, 0, 0, 0, False, 3),
+        (1, 0, 0, 0, False, 3),
+        (2, 0, 3, 1, True, 1),
+        (3, 2, 0, 0, True, 2),
+    ]
+    before = data_files(output)
+    assert repair_shards(spark, dataset, queue, output, recorder).where("repaired").isEmpty()
+    assert (recorder.take_texts(), data_files(output)) == (["a6", "a8", "a9"], before)
+
+
+def test_a_merge_takes_only_the_finished_shards_of_stores(spark, recorder, tmp_path):
+    labelled, unlabelled = str(tmp_path / "labelled"), str(tmp_path / "unlabelled")
+    first = write_file(tmp_path / "a.parquet", zip("uv", "ab", ["de"] * 2), f"URL string, {SCHEMA}")
+    second = write_file(tmp_path / "b.parquet", [("w", "c")] * 2, "URL string, TEXT string")
+    publisher = translation.labelled_publisher(read_dataset(spark, first), labelled, recorder)
+    publisher.publish(publisher.dataset.plan().where("shard_id = 0"))
+    publisher.store.mark_complete = lambda commit: None
+    publisher.publish(publisher.dataset.plan())
+    translation.translate_backlog(spark, second, None, unlabelled, recorder, kind=NamedStore)
+    merged = merge_stores(spark, [labelled, unlabelled], str(tmp_path / "merged"), n_files=2)
+    assert rows_of(merged.select("URL", "language", "eng_text")) == [("u", "de", "A"), ("w", None, "C")]
+    assert merge_corpora(spark, labelled, labelled, str(tmp_path / "again"), 1).count() == 1
 
 
 def test_another_shard_size_or_a_foreign_folder_is_refused(spark, run_backlog, dataset, recorder):
@@ -187,8 +324,8 @@ def test_new_files_are_taken_up_but_a_changed_one_is_refused(run_backlog, datase
 
 
 def test_commits_are_sized_to_the_cluster():
-    assert [Pacing().n_commits(n_rows, cores=8) for n_rows in (0, 1, 20_000_000)] == [0, 1, 2]
-    assert [Pacing().n_commits(500 * 10**9, cores) for cores in (8000, 2)] == [40, 200]
+    assert [Pacing().commit_rows(cores) for cores in (2, 8000)] == [3_200_000, 12_800_000_000]
+    assert Pacing(rows_per_commit=5).commit_rows(cores=8) == 5
 
 
 def test_file_by_file_work_notices_what_others_publish_meanwhile(spark, dataset, output, recorder):
@@ -209,13 +346,13 @@ def test_a_large_shard_spans_tasks_and_is_replaced_whole(spark, dataset, output)
     files, rule = read_dataset(spark, dataset), FixedCount(1)
     first = ShardPublisher(files, rule, output, pacing=Pacing(rows_per_task=3))
     first.publish(first.dataset.plan())
-    assert len(data_files(f"{output}/source_file=a.parquet")) > 1
-    others = data_files(f"{output}/source_file=crc_a.parquet")
+    assert len(data_files(f"{output}/commit_no=1/source_file=a.parquet")) > 1
+    others = data_files(f"{output}/commit_no=1/source_file=crc_a.parquet")
 
-    second = ShardPublisher(files, rule, output, lambda rows: rows.where("TEXT = 'a1'"))
+    second = ShardPublisher(files, rule, output, Transform(lambda rows: rows.where("TEXT = 'a1'")))
     second.publish(second.dataset.plan().where("source_file = 'a.parquet'"), again=True)
     assert sorted(row.TEXT for row in second.store.read().collect()) == ["a1", "c0", "c1", "c2"]
-    assert data_files(f"{output}/source_file=crc_a.parquet") == others
+    assert data_files(f"{output}/commit_no=1/source_file=crc_a.parquet") == others
 
 
 def test_a_translator_that_shuffles_still_gives_one_file_per_shard(
@@ -232,7 +369,7 @@ def test_tasks_get_equal_shares_of_a_commit(spark, output):
         OrderedFiles(rows),
         TargetSize(100),
         output,
-        lambda shard: shard.withColumn("task", F.spark_partition_id()),
+        Transform(lambda shard: shard.withColumn("task", F.spark_partition_id())),
         Pacing(rows_per_task=300),
     )
     publisher.publish(publisher.dataset.plan())
