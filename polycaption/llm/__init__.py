@@ -5,5 +5,5 @@ Operators take and return DataFrames. They share these rules:
 - A null text is an empty text, and an empty table gives an empty result with the usual columns.
 - Columns that an operator does not read may have any name. Where the input rows are returned, a
   column named like one of the added ones is replaced by it.
-- Ids should be unique, but rows with a null or repeated id are never lost or multiplied.
+- Ids should be unique integers, but rows with a null or repeated id are never lost or multiplied.
 """

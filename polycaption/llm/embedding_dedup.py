@@ -6,7 +6,7 @@ angle share long prefixes, so after a lexicographic sort each is compared with j
 The verified pairs of all passes are united.
 
 A window cannot show a vector all its partners in a crowd that is larger than the window. The passes
-do connect such a crowd, and its links are then counted exactly, in tiles, without being listed.
+do connect such a crowd, and ``crowds`` then counts its links exactly.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,7 +15,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +22,14 @@ from polycaption.functions.columns import require_columns
 from polycaption.functions.keys import digest
 from polycaption.llm.arrays import run_starts
 from polycaption.llm.components import with_roots
+from polycaption.llm.crowds import count_links, unit_vectors
 from polycaption.operators.joins import lookup
 from polycaption.operators.ranking import with_rank
 from polycaption.session import ship_package
 from polycaption.sources.scratch import StoredTable, materialize
 
 KEY_BITS = 63
-# Vectors are compared in tiles of this many rows.
+# The sorted order is cut into tiles of this many rows.
 TILE_ROWS = 1024
 # Each pass shuffles every vector, so only this many passes are on disk at a time.
 PASSES_AT_ONCE = 4
@@ -50,9 +50,11 @@ def near_duplicate_vectors(
     """
     if min(passes, window) < 1 or window > TILE_ROWS:
         raise ValueError(f"passes must be positive, and the window from 1 to {TILE_ROWS}")
+    if not -1 <= threshold <= 1:
+        raise ValueError(f"a cosine lies between -1 and 1, unlike {threshold}")
     require_columns(vectors, "vec_id", "embedding", "label")
     ship_package(vectors.sparkSession)
-    described = _describe(vectors)
+    described = materialize(_describe(vectors)).rows
     points = materialize(
         described.where("point IS NOT NULL")
         .groupBy("point", "space", "embedding")
@@ -60,22 +62,9 @@ def near_duplicate_vectors(
         .withColumn("node", F.monotonically_increasing_id())
     )
     pairs = _sorted_passes(points.rows, threshold, passes, window, seed).rows
-    rooted = with_roots(points.rows, pairs)
-    components = materialize(
-        rooted.groupBy("root").agg(
-            F.min("first_id").alias("component_id"), F.count("*").alias("n_points")
-        )
-    )
-    members = lookup(rooted, components, "root")
-    counted = _count_in_crowds(members.where(F.col("n_points") > window), threshold)
-    ends = pairs.selectExpr("stack(2, a, b_copies, b, a_copies) AS (node, seen)")
-    outcome = materialize(
-        members.join(ends.groupBy("node").agg(F.sum("seen").alias("seen")), "node", "left")
-        .join(counted, "node", "left")
-        .selectExpr("point", "component_id", "coalesce(counted, seen, 0) + copies - 1 AS n_links")
-    )
+    outcome = materialize(_summarise(points.rows, pairs, threshold, window))
     return (
-        lookup(materialize(described.select("vec_id", "point")).rows, outcome, "point")
+        lookup(described.select("vec_id", "point"), outcome, "point")
         .selectExpr(
             "vec_id",
             "coalesce(n_links, 0) AS n_links",
@@ -90,13 +79,15 @@ def _describe(vectors: DataFrame) -> DataFrame:
     usable = """
         label IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < double('inf'))"""
-    return vectors.selectExpr(
+    spelled = vectors.selectExpr(
         "vec_id",
         "embedding",
         f"{usable} AS usable",
         "concat(size(embedding), ':', string(label)) AS space",
         "string(embedding) AS digits",
-    ).withColumn("point", F.when(F.col("usable"), digest(["space", "digits"])))
+    )
+    point = F.when(F.col("usable"), digest(["space", "digits"])).alias("point")
+    return spelled.select("vec_id", "embedding", "space", point)
 
 
 def _sorted_passes(
@@ -111,7 +102,8 @@ def _sorted_passes(
     for first in range(0, passes, PASSES_AT_ONCE):
         numbers = range(first, min(first + PASSES_AT_ONCE, passes))
         keys = points.select("node", F.xxhash64("space").alias("area"), "embedding").mapInArrow(
-            partial(_sort_keys, numbers=numbers, seed=seed), "pass long, area long, key long, node long"
+            partial(_sort_keys, numbers=numbers, seed=seed),
+            "pass long, area long, key long, node long",
         )
         tile = f"position div {TILE_ROWS}"
         tiles = f"if(position % {TILE_ROWS} < {window}, array({tile}, {tile} - 1), array({tile}))"
@@ -133,26 +125,26 @@ def _sorted_passes(
     return united
 
 
-def _count_in_crowds(members: DataFrame, threshold: float) -> DataFrame:
-    """Per ``node``, the rows of other points of its component that it links with, ``counted``."""
-    return (
-        members.withColumn("slices", F.ceil(F.col("n_points") / TILE_ROWS))
-        .withColumn("own", F.pmod(F.xxhash64("node"), "slices"))
-        .withColumn("other", F.expr("explode(sequence(0, slices - 1))"))
-        .selectExpr(
-            "root",
-            "least(own, other) AS low",
-            "greatest(own, other) AS high",
-            "own",
-            "node",
-            "copies",
-            "embedding",
-        )
-        .groupBy("root", "low", "high")
-        .applyInArrow(lambda rows: _count_links(rows, threshold), "node long, counted long")
+def _summarise(points: DataFrame, pairs: DataFrame, threshold: float, window: int) -> DataFrame:
+    """Each ``point`` with its ``component_id`` and the ``n_links`` of each of its copies."""
+    rooted = with_roots(points, pairs)
+    components = rooted.groupBy("root").agg(
+        F.min("first_id").alias("component_id"), F.count("*").alias("n_points")
+    )
+    members = lookup(rooted, materialize(components), "root")
+    counts = (
+        pairs.selectExpr("stack(2, a, b_copies, b, a_copies) AS (node, counted)")
         .groupBy("node")
         .agg(F.sum("counted").alias("counted"))
     )
+    crowded = members.where(F.col("n_points") > window)
+    crowds = materialize(crowded.select("root", "node", "copies", "embedding"))
+    if crowds.n_rows:
+        both = counts.union(count_links(crowds, threshold))
+        counts = both.groupBy("node").agg(F.max("counted").alias("counted"))
+    return members.join(counts, "node", "left").selectExpr(
+        "point", "component_id", "coalesce(counted, 0) + copies - 1 AS n_links"
+    )
 
 
 def _sort_keys(
@@ -163,7 +155,7 @@ def _sort_keys(
         lengths = batch["embedding"].value_lengths().to_numpy()
         for length in np.unique(lengths).tolist():
             rows = batch.filter(lengths == length)
-            units = _unit_vectors(rows["embedding"])
+            units = unit_vectors(rows["embedding"])
             for number in numbers:
                 yield pa.record_batch(
                     {
@@ -181,7 +173,7 @@ def _compare_neighbours(rows: pa.Table, threshold: float, window: int) -> pa.Tab
     nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
     found = [np.empty((2, 0), np.int64)]
     for start, stop in pairwise([*run_starts(rows["space"].to_numpy()), len(rows)]):
-        units = _unit_vectors(rows["embedding"][start:stop])
+        units = unit_vectors(rows["embedding"][start:stop])
         for gap in range(1, min(window + 1, len(units))):
             close = start + np.flatnonzero(np.vecdot(units[:-gap], units[gap:]) >= threshold)
             found.append(np.stack([close, close + gap]))
@@ -192,26 +184,6 @@ def _compare_neighbours(rows: pa.Table, threshold: float, window: int) -> pa.Tab
     return pa.table({"a": nodes[a], "b": nodes[b], "a_copies": copies[a], "b_copies": copies[b]})
 
 
-def _count_links(rows: pa.Table, threshold: float) -> pa.Table:
-    """The links between two slices of a crowd, or within one, as a count per point."""
-    own, copies = rows["own"].to_numpy(), rows["copies"].to_numpy()
-    low, high = own == rows["low"][0].as_py(), own == rows["high"][0].as_py()
-    units = _unit_vectors(rows["embedding"])
-    linked = units[low] @ units[high].T >= threshold
-    if np.array_equal(low, high):
-        np.fill_diagonal(linked, False)
-    counted = np.zeros(len(rows), np.int64)
-    counted[low], counted[high] = linked @ copies[high], copies[low] @ linked
-    return pa.table({"node": rows["node"], "counted": counted})
-
-
-def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    matrix = pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(len(embeddings), -1)
-    # Scaling by a power of two is exact, and keeps the squares of extreme doubles finite.
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
 @lru_cache(maxsize=32)
 def _hyperplanes(seed: int, number: int, length: int) -> np.ndarray:
     return np.random.default_rng([seed, number]).standard_normal((length, KEY_BITS))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from polycaption.functions.columns import require_columns
 from polycaption.llm.arrays import scramble, sum_counts
 from polycaption.llm.labelled import labelled_sample
-from polycaption.llm.rows import readable_text, text_or_empty, unpack_row, whole_row
+from polycaption.llm.rows import DOCUMENT_KEY, document_key, readable_text, unpack_row, whole_row
 from polycaption.llm.terms import Terms, hashed_terms
 from polycaption.operators.ranking import with_rank
 from polycaption.session import ship_package
@@ -84,16 +84,10 @@ def resample(
     """
     require_columns(docs, "doc_id", "text")
     ship_package(docs.sparkSession)
-    identity = [
-        F.xxhash64(F.lit(seed), "doc_id").alias("id"),
-        F.hash(text_or_empty()).alias("version"),
-    ]
-    uniform = (F.shiftrightunsigned(F.xxhash64("id", "version"), 12) + 0.5) / float(1 << 52)
-    weighed = materialize(
-        docs.select(*identity, model.log_weight().alias("log_weight")).withColumn(
-            "gumbel_key", F.col("log_weight") - F.log(-F.log(uniform))
-        )
-    )
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *DOCUMENT_KEY), 12)
+    noise = -F.log(-F.log((draw + 0.5) / float(1 << 52)))
+    weights = docs.select(*document_key(), model.log_weight().alias("log_weight"))
+    weighed = materialize(weights.withColumn("gumbel_key", F.col("log_weight") + noise))
     if k is None:
         k = weighed.rows.where(F.col("log_weight") >= boundary).count()
     if k <= 0 or k >= weighed.n_rows:
@@ -102,10 +96,10 @@ def resample(
         ranked = with_rank(weighed.rows.select("gumbel_key"), ["gumbel_key"])
         last = ranked.where(F.col("position") == weighed.n_rows - k).first()
         selected = F.col("gumbel_key") >= last["gumbel_key"]
-    keys = materialize(weighed.rows.dropDuplicates(["id", "version"]))
+    keys = materialize(weighed.rows.dropDuplicates(DOCUMENT_KEY))
     weighed.discard()
     return unpack_row(
-        docs.select(*identity, whole_row()).join(keys.for_join(), ["id", "version"]),
+        docs.select(*document_key(), whole_row()).join(keys.for_join(), DOCUMENT_KEY),
         log_weight=F.col("log_weight"),
         gumbel_key=F.col("gumbel_key"),
         selected=selected,

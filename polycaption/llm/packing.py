@@ -61,7 +61,7 @@ class Packing:
 def cut_pieces(docs: DataFrame, encoder: IdEncoder, capacity: int, end_id: int) -> DataFrame:
     """Each document's ids and then ``end_id``, cut every ``capacity`` tokens.
 
-    A row has ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length``
+    A row has ``doc_id``, ``piece`` (from 0), ``start`` (the tokens before it), ``length``
     and ``ids`` (little-endian unsigned 32-bit numbers). A null or empty text is the end id alone.
     Ids are only carried along, so a repeated row is cut as often as it occurs.
     """
@@ -108,8 +108,8 @@ def pack_pieces(
         plan = _exchange(plan, capacity, partition_size, seed)
         if _count_sequences(plan) == before:
             break
-    places = plan.select("serial", "offset", F.expr("shiftleft(partition, 32) | bin AS sequence_id"))
-    placed = stored.rows.join(places.for_join(), "serial")
+    sequence_id = F.expr("shiftleft(partition, 32) | bin AS sequence_id")
+    placed = stored.rows.join(plan.select("serial", "offset", sequence_id).for_join(), "serial")
     return Packing(
         unpack_row(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset")),
         _certificates(plan),

@@ -67,9 +67,8 @@ def link_replies(messages: DataFrame, scope: str | None = None) -> DataFrame:
         keyed.select("node", "role", without_quotes(F.col("text")).alias("text"))
         .dropDuplicates(["node"])
         .join(turns.for_join(), "node")
-        .selectExpr(
-            "conversation_id", "position AS turn", "message_id", "parent_id", "depth", "role", "text"
-        )
+        .withColumnRenamed("position", "turn")
+        .select("conversation_id", "turn", "message_id", "parent_id", "depth", "role", "text")
     )
 
 
@@ -81,11 +80,16 @@ def format_conversations(
     ``text`` fills the template with each turn's role and words; a null role is ``unknown``. A long
     conversation continues in further parts, so that no row grows without bound and no turn is lost.
     """
+
+    def render(turn: Column) -> Column:
+        role = F.coalesce(turn["role"].cast("string"), F.lit("unknown"))
+        return F.format_string(template, role, turn["text"])
+
     message = F.struct("turn", "message_id", "parent_id", "role", "text")
     return (
         turns.groupBy("conversation_id", F.expr(f"turn div {int(turns_per_part)} AS part"))
         .agg(F.sort_array(F.collect_list(message)).alias("messages"))
-        .withColumn("text", F.array_join(F.transform("messages", _renderer(template)), ""))
+        .withColumn("text", F.array_join(F.transform("messages", render), ""))
     )
 
 
@@ -95,12 +99,6 @@ def without_quotes(text: Column) -> Column:
     return F.btrim(own, F.lit(" \t\n"))
 
 
-def _renderer(template: str):
-    return lambda turn: F.format_string(
-        template, F.coalesce(turn["role"].cast("string"), F.lit("unknown")), turn["text"]
-    )
-
-
 def _plain_lines(text: Column) -> Column:
     """The text with line feeds as its only line ends, and without attribution lines."""
     unix = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
@@ -131,7 +129,9 @@ def _passages(keyed: DataFrame) -> DataFrame:
         .withColumn("breaks", F.expr(breaks))
         .selectExpr("message", "scope", f"inline(concat(lines, {paragraphs}))")
         .where("words != ''")
-        .selectExpr("xxhash64(scope, words) AS passage", "message", "level", "length(words) AS weight")
+        .selectExpr(
+            "xxhash64(scope, words) AS passage", "message", "level", "length(words) AS weight"
+        )
     )
 
 
@@ -151,9 +151,10 @@ def _find_originals(passages: DataFrame) -> DataFrame:
     tagged.discard()
     own = F.when(F.col("is_own"), F.col("message"))
     # Only the first and the last passage of a bucket can go on in a neighbouring one.
-    borders = bucketed.groupBy("_bucket").agg(F.array(F.min("passage"), F.max("passage")).alias("at"))
-    borders = materialize(borders.select(F.explode("at").alias("passage")).distinct())
-    earlier = Window.partitionBy("passage").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    ends = bucketed.groupBy("_bucket").agg(F.expr("array(min(passage), max(passage)) AS ends"))
+    borders = materialize(ends.selectExpr("explode(ends) AS passage").distinct())
+    by_bucket = Window.partitionBy("passage").orderBy("_bucket")
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
     carried = materialize(
         bucketed.join(borders.for_join(), "passage", "left_semi")
         .groupBy("passage", "_bucket")

@@ -7,6 +7,17 @@ from pyspark.sql import functions as F
 
 from polycaption.functions.columns import other_columns
 
+DOCUMENT_KEY = ["id", "version"]
+_LAST_ID = (1 << 63) - 1
+
+
+def document_key() -> list[Column]:
+    """A key that is never null: the ``id``, with null last, and the text's hash as ``version``."""
+    return [
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"),
+        F.hash(text_or_empty()).alias("version"),
+    ]
+
 
 def whole_row() -> Column:
     """All columns as one struct named ``row``, beside which any working name is free."""

@@ -4,14 +4,14 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from polycaption.functions.columns import require_columns
 from polycaption.llm.components import with_roots
 from polycaption.llm.pigeonhole import hamming_links
-from polycaption.llm.rows import text_or_empty, unpack_row, whole_row
+from polycaption.llm.rows import DOCUMENT_KEY, document_key, text_or_empty, unpack_row, whole_row
 from polycaption.operators.joins import lookup
 from polycaption.session import ship_package
 from polycaption.sources.scratch import materialize
@@ -61,16 +61,13 @@ def drop_near_duplicates(
     leaders = (
         _groups(docs, shingle_words, max_distance)
         .where("doc_id <=> component_id")
-        .groupBy("root", F.col("doc_id").alias("leader_id"))
-        .agg(F.min("version").alias("leader_version"))
+        .groupBy("root", "id")
+        .agg(F.min("version").alias("version"))
         .drop("root")
     )
-    kept = docs.select("doc_id", _version(), whole_row()).join(
-        materialize(leaders).for_join(),
-        F.expr("doc_id <=> leader_id AND version = leader_version"),
-        "left_semi",
-    )
-    return unpack_row(kept.dropDuplicates(["doc_id", "version"]))
+    rows = docs.select(*document_key(), whole_row())
+    kept = rows.join(materialize(leaders).for_join(), DOCUMENT_KEY, "left_semi")
+    return unpack_row(kept.dropDuplicates(DOCUMENT_KEY))
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -89,14 +86,9 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
         return pa.array(np.fromiter(values, np.uint64, len(texts)).view(np.int64))
 
     node = fingerprint(text_or_empty().cast("binary")).alias("node")
-    hashed = materialize(docs.select("doc_id", _version(), node)).rows
+    hashed = materialize(docs.select("doc_id", *document_key(), node)).rows
     nodes = materialize(hashed.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     links = hamming_links(nodes.select(F.col("node").alias("fingerprint")), max_distance)
     rooted = with_roots(nodes.rows, links)
     names = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
     return lookup(hashed, materialize(lookup(rooted.drop("first_id"), names, "root")), "node")
-
-
-def _version() -> Column:
-    """Tells apart the texts of rows that share an id."""
-    return F.xxhash64(text_or_empty()).alias("version")

@@ -35,7 +35,7 @@ def count_section_tokens(docs: DataFrame, encoder: SpanEncoder, rule: str = "mid
     ``share`` by characters. If the sections tile the text, their counts add up to the document's.
 
     The columns are ``doc_id``, ``section`` (from 0), ``name``, ``start``, ``stop``, ``n_tokens``
-    (fractional only under ``share``), ``n_crossing`` (tokens partly inside) and ``document_tokens``.
+    (fractional only under ``share``), ``n_crossing`` (partly inside) and ``document_tokens``.
 
     Sections may overlap or leave gaps; each is counted by itself. Bounds are clipped to the text, a
     null bound is that end of the text, and a reversed section is empty. A document without sections

@@ -2,8 +2,9 @@
 
 import numpy as np
 
-from polycaption.llm import embedding_dedup
+from polycaption.llm import crowds, embedding_dedup
 from polycaption.llm.embedding_dedup import near_duplicate_vectors
+from polycaption.sources.scratch import materialize
 from tests.llm import brute_force
 from tests.llm.support import with_working_names
 from tests.support import rows_of, table
@@ -17,9 +18,10 @@ def as_table(spark, vectors, labels):
 
 def test_a_crowd_larger_than_the_window_is_counted_exactly(spark, without_broadcasts, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 64)
+    monkeypatch.setattr(crowds, "SLICE_ROWS", 40)
     draw = np.random.default_rng(0)
     loners = draw.normal(size=(300, 32))
-    crowd = loners[0] + 0.13 * draw.normal(size=(250, 32))
+    crowd = loners[0] + draw.uniform(0.01, 0.15, (250, 1)) * draw.normal(size=(250, 32))
     partners = loners[1:60] + 0.19 * draw.normal(size=(59, 32))
     vectors = draw.permutation(np.vstack([loners, crowd, crowd[:40], partners, partners[:9]]))
     vectors, labels = vectors.astype(np.float32), draw.choice(2, len(vectors), p=[0.8, 0.2])
@@ -27,6 +29,15 @@ def test_a_crowd_larger_than_the_window_is_counted_exactly(spark, without_broadc
     assert rows_of(found) == brute_force.vector_groups(np.arange(len(labels)), vectors, labels)
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "_count_tile", None)
+    members = spark.range(50_000).selectExpr(
+        "0 AS root", "id AS node", "2L AS copies", "array(1D, 2D, id / 1e6) AS embedding"
+    )
+    counts = crowds.count_links(materialize(members), 0.98)
+    assert rows_of(counts.groupBy("counted").count()) == [(99_998, 50_000)]
+
+
 def test_recall_of_pairs_right_at_the_threshold(spark):
     draw = np.random.default_rng(1)
     n = 10_000

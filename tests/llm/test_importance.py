@@ -32,7 +32,8 @@ def junk(n: int) -> str:
 
 
 def assert_terms_match(texts):
-    found = [h[owners == n] for h, owners, size in hashed_terms(pa.array(texts)) for n in range(size)]
+    parts = hashed_terms(pa.array(texts))
+    found = [hashes[owners == n] for hashes, owners, size in parts for n in range(size)]
     expected = [re.findall(r"\w+|[^\w\s]+", text) for text in texts]
     assert list(map(len, found)) == list(map(len, expected))
     pairs = {pair for both in zip(found, expected) for pair in zip(*both)}

@@ -48,7 +48,8 @@ def test_embedding_duplicates(spark, tables):
 
 def test_source_mix(spark, tables, texts):
     mixed = queries.source_mix(spark, tables).collect()
-    assert {row[:2] for row in mixed} == {(n, len(text.encode().split())) for n, text in texts.items()}
+    n_words = [(doc_id, len(text.encode().split())) for doc_id, text in texts.items()]
+    assert sorted(row[:2] for row in mixed) == n_words
     sizes, taken = Counter(), Counter()
     for row in mixed:
         assert row.taken <= 3 * row.size

@@ -1,4 +1,4 @@
-"""Token attribution against another library's offsets and a join of every token to every section."""
+"""Token attribution against another library's offsets, token by token."""
 
 import numpy as np
 import pytest
@@ -15,10 +15,10 @@ from polycaption.llm.token_counts import (
     outline,
 )
 from polycaption.llm.tokenization import SpanEncoder, vocabulary_path
-from tests.llm.support import documents, prose, with_working_names
+from tests.llm.support import DOCS, documents, prose, with_working_names
 from tests.support import physical_plan, rows_of, table
 
-SECTIONED = "doc_id bigint, text string, sections array<struct<name: string, start: int, stop: int>>"
+SECTIONED = f"{DOCS}, sections array<struct<name: string, start: int, stop: int>>"
 
 
 @pytest.fixture(scope="module")

@@ -1,4 +1,4 @@
-"""Held-out accuracy of the toxicity model. The insults and groups here are made up for the tests."""
+"""Held-out accuracy of the toxicity model. The insults and groups are made up for the tests."""
 
 import random
 
@@ -23,7 +23,7 @@ LABELS = "doc_id bigint, toxic int"
 def test_the_machine_sums_over_all_pairs_and_its_gradient_is_right():
     draw = np.random.default_rng(0)
     weights, factors = draw.normal(size=5), draw.normal(size=(5, 3))
-    terms, owners, labels = np.array([0, 2, 4, 2, 3]), np.array([0, 0, 0, 2, 2]), np.array([1, 0, 0])
+    terms, owners, labels = map(np.array, ([0, 2, 4, 2, 3], [0, 0, 0, 2, 2], [1, 0, 0]))
     machine = FactorizationMachine(-1.0, weights, factors)
     pairs = sum(factors[a] @ factors[b] for a, b in [(0, 2), (0, 4), (2, 4)])
     log_odds = np.array([-1 + weights[[0, 2, 4]].sum() + pairs / np.sqrt(3), -1])
