@@ -71,7 +71,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of a data folder, and return the packed pieces."""
+    """Apply all stages to the ``documents`` of a data folder, and return the packed pieces."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         output = scratch_path(spark, name)
