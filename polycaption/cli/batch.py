@@ -105,7 +105,7 @@ def progress(spark: SparkSession, args: Namespace) -> None:
     *options.PACING,
 )
 def repair(spark: SparkSession, args: Namespace) -> None:
-    """Find lost, misplaced and repeated rows in the requested shards, and redo the faulty shards."""
+    """Find lost, misplaced and repeated rows in the requested shards, and redo the faulty ones."""
     sinks.require_absent(spark, args.report)
     faults = store_checks.repair_shards(
         spark,

@@ -46,7 +46,7 @@ def merge_corpora(
 
     Which copy of a pair is kept is open, and neither corpus has priority. Columns are matched by
     name, with ``ENG TEXT`` as ``eng_text`` if the two spell it differently. ``by_position`` matches
-    them in order instead, under the names of ``main``. Of a shard store, only finished shards count.
+    them in order instead, under the names of ``main``. A shard store gives its finished shards.
     """
     require_absent(spark, output)
     rows = _read_both(spark, main, additional, by_position)

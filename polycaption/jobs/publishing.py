@@ -71,7 +71,7 @@ class RunReport:
 
 
 class ShardPublisher:
-    """Publishes shards of ``files`` to the store at ``output``, passing them through a transform."""
+    """Publishes shards of ``files`` to the store at ``output``, through a transform."""
 
     def __init__(
         self,

@@ -1,4 +1,4 @@
-"""Holding a shard store against its dataset: how far it has come, and whether its rows are right."""
+"""Holding a shard store against its dataset: how far it has come, and whether it is right."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,8 @@ def store_progress(spark: SparkSession, dataset: Paths, output: str) -> DataFram
         .groupBy("source_file")
         .agg(F.sort_array(F.collect_list(named)).alias("shards"), F.sum("n_rows").alias("done"))
     )
-    return (
+    # Stored, because Spark takes two scans of one folder for the same, whenever each was listed.
+    return materialize(
         read_dataset(spark, dataset)
         .file_sizes()
         .join(published, "source_file", "left")
@@ -37,7 +38,7 @@ def store_progress(spark: SparkSession, dataset: Paths, output: str) -> DataFram
             F.expr("nvl(done, 0) AS n_published_rows"),
             F.expr("nvl(done, 0) / file_rows AS share_done"),
         )
-    )
+    ).rows
 
 
 def repair_shards(
@@ -61,7 +62,8 @@ def repair_shards(
     publisher = labelled_publisher(files, output, translator, settings, store.rule, pacing)
     due = supported_rows(publisher.dataset.select(requested), translator, settings)
     faults = shard_faults(due, only_shards(store.read(), requested.for_join()))
-    report = materialize(faults.selectExpr("*", "n_missing + n_foreign + n_repeated > 0 AS repaired"))
+    is_faulty = F.expr("n_missing + n_foreign + n_repeated > 0")
+    report = materialize(faults.withColumn("repaired", is_faulty))
     faulty = only_shards(publisher.dataset.plan(), report.rows.where("repaired"))
     publisher.publish(faulty, again=True)
     counts = store.read().groupBy(*SHARD_KEY).agg(F.count("*").alias("n_rows"))

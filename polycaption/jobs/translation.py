@@ -167,7 +167,9 @@ def serve_requests(
         return publisher.report
 
 
-def _translation(translator: Translator, settings: TranslationSettings, labelled: bool) -> Transform:
+def _translation(
+    translator: Translator, settings: TranslationSettings, labelled: bool
+) -> Transform:
     route = translate_labelled if labelled else translate_unlabelled
     return Transform(
         lambda rows: route(rows, translator, settings),

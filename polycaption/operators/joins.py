@@ -33,7 +33,7 @@ def narrow_to_partners(large: DataFrame, other: DataFrame, keys: Sequence[str])
 
 
 def hot_keys(rows: DataFrame, key: str) -> StoredTable:
-    """Each non-null ``_hot_key`` that is too frequent for one task, and the ``_pieces`` it needs."""
+    """Each non-null ``_hot_key`` too frequent for one task, and the ``_pieces`` it needs."""
     counts = (
         rows.select(column(key).alias("_hot_key"))
         .sample(SAMPLE_FRACTION, seed=0)
@@ -103,8 +103,9 @@ def range_join(rows: DataFrame, ranges: StoredTable, key: str, value: str) -> Da
     probes = rows.withColumn("_grid", F.explode(F.lit(grids).cast("array<bigint>"))).withColumn(
         "_cell", F.expr(f"shiftright(bigint({quoted(value)}), int(_grid))")
     )
+    by_cell = filed.select("*", F.expr(f"{cells} AS _cell"))
     return (
-        probes.join(filed.select("*", F.expr(f"{cells} AS _cell")).for_join(), [key, "_grid", "_cell"])
+        probes.join(by_cell.for_join(), [key, "_grid", "_cell"])
         .where(column(value).between(F.col("_low"), F.col("_high")))
         .drop("_grid", "_cell")
     )

@@ -61,7 +61,7 @@ class OrderedFiles:
         return self.where_file(file.isin([name for (name,) in names]))
 
     def rows_around(self, ranges: DataFrame) -> DataFrame:
-        """At least the rows in the ranges ``(source_file, _low, _high)`` of ids, by a scan filter."""
+        """At least the rows in the id ranges ``(source_file, _low, _high)``, by a scan filter."""
         file, row_id = F.col("source_file"), F.col("row_id")
         hull = [F.min("_low"), F.max("_high")]
         spans = sorted(ranges.groupBy(file).agg(*hull).take(MAX_PUSHED_FILES + 1))

@@ -23,6 +23,7 @@ SKETCHES_PER_MERGE = 256
 _BUCKET_SQL = """
     CASE WHEN isnan(_value) THEN 2000000 WHEN _value = 0 THEN 0
     ELSE int(signum(_value) * least((log2(abs(double(_value))) + 1075) * 256, 1000000)) END"""
+_TARGET = ("_group", "_bucket", "decile", "n", "_offset")
 
 
 def exact_deciles(
@@ -64,8 +65,8 @@ def approx_deciles(
     """The columns of ``exact_deciles`` from one pass that shuffles and stores only sketches.
 
     Each estimate is one of the values and lies within ``rank_error * n + 10`` positions of the
-    exact decile. Neighbouring tasks share a sketch (Greenwald and Khanna, 2001), whose evenly spaced
-    quantiles then stand for their rows. So no task merges the sketches of the whole scan.
+    exact decile. Neighbouring tasks share a sketch (Greenwald and Khanna, 2001), whose evenly
+    spaced quantiles then stand for their rows. So no task merges the sketches of the whole scan.
     """
     group, measure = quote_all(group_by), quoted(value)
     n_points = round(4 / rank_error)
@@ -85,7 +86,7 @@ def approx_deciles(
 
 
 def _even_shares(count: int) -> Column:
-    """The constant array 0, 1/count, 2/count and so on. As text it is one literal, not thousands."""
+    """The constant array 0, 1/count, 2/count and so on, from one literal instead of thousands."""
     return F.split(F.lit(" ".join(str(i / count) for i in range(count))), " ").cast("array<double>")
 
 
@@ -111,19 +112,20 @@ def _target_ranges(values: DataFrame) -> StoredTable:
         if not crowded.value():
             return targets
         part = F.expr(f"width_bucket(_value, _low, _high, {DIVISIONS}) AS _part")
-        parts = _within(values, targets).groupBy("_group", "_bucket", "decile", "n", "_offset", part)
+        parts = _within(values, targets).groupBy(*_TARGET, part)
         ranges = _holding_offset(parts.agg(*extent), "_part")
 
 
 def _within(values: DataFrame, targets: StoredTable) -> DataFrame:
-    bounds = targets.select("_group", "_bucket", "decile", "n", "_offset", "_low", "_high")
+    bounds = targets.select(*_TARGET, "_low", "_high")
     joined = values.join(bounds.for_join(), ["_group", "_bucket"])
     return joined.where("_value >= _low AND _value <= _high")
 
 
 def _holding_offset(parts: DataFrame, order: str) -> DataFrame:
     """Of a decile's consecutive parts, the one in which its ``_offset`` falls, counted anew."""
-    before = F.sum("_size").over(Window.partitionBy("_group", "decile").orderBy(order)) - F.col("_size")
+    ascending = Window.partitionBy("_group", "decile").orderBy(order)
+    before = F.sum("_size").over(ascending) - F.col("_size")
     return parts.withColumn("_offset", F.col("_offset") - before).where(
         "_offset >= 0 AND _offset < _size"
     )

@@ -116,7 +116,7 @@ class ShardedDataset:
     def slices(self, shards: StoredTable, most_rows: int | None = None) -> DataFrame:
         """The given shards as ranges ``[_low, _high]`` of ids, of at most so many rows each.
 
-        A slice also has its ``_size`` and its ``_offset`` in the shard. Only the two key columns are
+        A slice also has its ``_size`` and its ``_offset`` in the shard. Only the key columns are
         read, and only the blocks that overlap a wanted shard are ranked.
         """
         rule, wanted = self.rule, shards.for_join().select(*SHARD_KEY)
@@ -127,8 +127,8 @@ class ShardedDataset:
                 .join(wanted, list(SHARD_KEY), "left_semi")
                 .selectExpr("*", f"explode(sequence(0L, n_rows - 1, {step}L)) AS _offset")
                 .withColumn("_low", rule.shard_start() + F.col("_offset"))
-                .selectExpr(*SHARD_KEY, "_offset", f"least(n_rows - _offset, {step}) AS _size", "_low")
-                .selectExpr("*", "_low + _size - 1 AS _high")
+                .selectExpr("*", f"least(n_rows - _offset, {step}) AS _size")
+                .selectExpr(*SHARD_KEY, "_offset", "_size", "_low", "_low + _size - 1 AS _high")
             )
         touched = F.sequence(rule.shard_at("_start"), rule.shard_at("_start + _size - 1"))
         blocks = self._index.rows.withColumn("shard_id", F.explode(touched))

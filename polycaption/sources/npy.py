@@ -56,7 +56,7 @@ def read_header(file: pa.NativeFile) -> Header:
 
 
 def read_rows(file: pa.NativeFile, header: Header, start: int, stop: int) -> np.ndarray:
-    """Rows ``start`` to ``stop`` in the file's own precision and byte order, reading no other row."""
+    """Rows ``start`` to ``stop`` in the file's precision and byte order, reading no other row."""
 
     def values(skipped: int, count: int) -> np.ndarray:
         width = header.dtype.itemsize

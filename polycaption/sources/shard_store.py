@@ -172,16 +172,16 @@ class ShardStore:
         rows = rows.fillna({"source_file": ""})
         if any(marker.endswith(REWRITE_SUFFIX) for marker in self._markers()):
             version = [*SHARD_KEY, "commit_no"]
-            replaced = self._entries().join(self.published(), version, "left_anti")
-            rows = rows.join(materialize(replaced.select(*version)).for_join(), version, "left_anti")
+            replaced = self._entries().select(*version).join(self.published(), version, "left_anti")
+            rows = rows.join(materialize(replaced).for_join(), version, "left_anti")
         return rows.select(*quote_all(self.schema.names))
 
     def obsolete_folders(self) -> list[str]:
         """The folders of dead or wholly replaced commits, which may be deleted between runs."""
         current = self.published().select("commit_no").distinct().collect()
         needed = {f"commit_no={number}" for (number,) in current}
-        present = (name for name in self._storage.names(self.folder) if name.startswith("commit_no"))
-        return [join_path(self.folder, name) for name in present if name not in needed]
+        unneeded = (name for name in self._storage.names(self.folder) if name not in needed)
+        return [join_path(self.folder, name) for name in unneeded if name.startswith("commit_no=")]
 
     def _write(self, commit: Commit, rows: DataFrame) -> int:
         written = RowCounter()

@@ -136,5 +136,5 @@ def test_stores_are_checked_repaired_and_merged(run, tmp_path):
     run("progress {captions_unlabelled} {out}/b {out}/progress")
     run("repair {captions} {shard_requests} {out}/a {out}/faults --lexicon {lexicon}")
     run("merge-stores {out}/a {out}/b {out}/merged --files 2")
-    for name, column in {"progress": "share_done", "faults": "repaired", "merged": "eng_text"}.items():
+    for name, column in ("progress", "share_done"), ("faults", "repaired"), ("merged", "eng_text"):
         assert_written(tmp_path / "out" / name, column)

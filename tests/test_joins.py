@@ -93,7 +93,7 @@ def test_a_range_join_on_ranges_of_every_width(spark, like_big_data, monkeypatch
     ranges = scratch.materialize(table(spark, spans, "k string, _low bigint, _high bigint"))
     assert_same_rows(
         joins.range_join(table(spark, rows, "k string, v bigint"), ranges, "k", "v"),
-        [(k, v, low, high) for k, v in rows for at, low, high in spans if k == at and low <= v <= high],
+        [(k, v, lo, hi) for k, v in rows for key, lo, hi in spans if k == key and lo <= v <= hi],
     )
 
 

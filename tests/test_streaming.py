@@ -78,10 +78,10 @@ def test_each_file_is_translated_once_however_old(spark, site, recorder, start):
 def test_a_stream_goes_on_when_its_lexicon_outgrows_a_broadcast(
     spark, site, odd_dir, lexicon, translator, start, route
 ):
-    joined = lexicon_translator(lexicon, max_entries=0)
+    joined, schema = lexicon_translator(lexicon, max_entries=0), SCHEMAS["captions"]
     for part, current in enumerate([translator, joined, joined]):
-        inbox = site.deliver(TABLES["captions"][part::3], SCHEMAS["captions"])
-        start(spark, inbox, site.output, current, site.stream, SCHEMAS["captions"]).awaitTermination()
+        inbox = site.deliver(TABLES["captions"][part::3], schema)
+        start(spark, inbox, site.output, current, site.stream, schema).awaitTermination()
         site.forget_last_commit()
     expected = route(load(spark, odd_dir, "captions"), translator)
     assert_same_rows(spark.read.parquet(site.output).drop("batch"), expected)

@@ -203,7 +203,8 @@ def test_a_restart_with_another_translator_or_other_settings_is_refused(
     before = data_files(output)
     of_route = {"unlabelled_max_tokens": 5} if job == "backlog" else {"language_col": "TEXT"}
     others = [(same, {"target": "fr"}), (same, {"text_col": "LANGUAGE"}), (same, of_route)]
-    for translator, changes in [*others, (recorder, {}), (lexicon_translator(lexicon.limit(2)), {})]:
+    others += [(recorder, {}), (lexicon_translator(lexicon.limit(2)), {})]
+    for translator, changes in others:
         with pytest.raises((ValueError, FileExistsError), match="was (not )?made"):
             run(translator, **changes)
     run(OncePerText(same), labelled_batch_size=1, unlabelled_batch_size=1)
@@ -302,7 +303,7 @@ def test_a_merge_takes_only_the_finished_shards_of_stores(spark, recorder, tmp_p
     publisher.publish(publisher.dataset.plan())
     translation.translate_backlog(spark, second, None, unlabelled, recorder, kind=NamedStore)
     merged = merge_stores(spark, [labelled, unlabelled], str(tmp_path / "merged"), n_files=2)
-    assert rows_of(merged.select("URL", "language", "eng_text")) == [("u", "de", "A"), ("w", None, "C")]
+    assert rows_of(merged.select("language", "eng_text")) == [(None, "C"), ("de", "A")]
     assert merge_corpora(spark, labelled, labelled, str(tmp_path / "again"), 1).count() == 1
 
 
