@@ -28,7 +28,8 @@ def link_replies(messages: DataFrame, scope: str | None = None) -> DataFrame:
 
     The result has ``conversation_id`` (the id of the opening message), ``turn`` (from 0, in order
     of sending, so always after the message answered), ``message_id``, ``parent_id``, ``depth``,
-    ``role`` and ``text``. Messages link only if they agree in the optional ``scope`` column.
+    ``role``, ``text``, and a ``thread`` digest that names the conversation even if ids repeat.
+    Messages link only if they agree in the optional ``scope`` column.
 
     A quote may be some lines of the original or a rewrapped paragraph; case and spacing do not
     matter. The parent is the message with the most text quoted at the lowest level that matches
@@ -62,13 +63,21 @@ def link_replies(messages: DataFrame, scope: str | None = None) -> DataFrame:
             "coalesce(depth, 0) AS depth",
         )
     )
-    turns = materialize(with_rank(placed, ["sent", "message_id", "node"], ["root"]).drop("root"))
+    turns = materialize(with_rank(placed, ["sent", "message_id", "node"], ["root"]))
     return (
         keyed.select("node", "role", without_quotes(F.col("text")).alias("text"))
         .dropDuplicates(["node"])
         .join(turns.for_join(), "node")
-        .withColumnRenamed("position", "turn")
-        .select("conversation_id", "turn", "message_id", "parent_id", "depth", "role", "text")
+        .selectExpr(
+            "conversation_id",
+            "position AS turn",
+            "message_id",
+            "parent_id",
+            "depth",
+            "role",
+            "text",
+            "lower(hex(root)) AS thread",
+        )
     )
 
 
@@ -87,9 +96,10 @@ def format_conversations(
 
     message = F.struct("turn", "message_id", "parent_id", "role", "text")
     return (
-        turns.groupBy("conversation_id", F.expr(f"turn div {int(turns_per_part)} AS part"))
+        turns.groupBy("thread", "conversation_id", F.expr(f"turn div {turns_per_part:d} AS part"))
         .agg(F.sort_array(F.collect_list(message)).alias("messages"))
         .withColumn("text", F.array_join(F.transform("messages", render), ""))
+        .drop("thread")
     )
 
 

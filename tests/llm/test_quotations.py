@@ -26,7 +26,7 @@ def parents(linked) -> dict:
 
 def test_partial_rewrapped_nested_and_lost_quotes(spark):
     linked = link_replies(mail(spark, THREAD))
-    assert rows_of(linked.drop("role")) == [
+    assert rows_of(linked.drop("role", "thread")) == [
         (0, 0, 0, None, 0, THREAD[0]),
         (0, 1, 1, 0, 1, "Friday suits me."),
         (0, 2, 2, 0, 1, "Only after lunch."),
@@ -74,7 +74,7 @@ def test_odd_rows(spark):
         (8, 7, "e", ""),
     ]
     linked = link_replies(with_working_names(table(spark, rows, MESSAGES)))
-    assert rows_of(linked) == [
+    assert rows_of(linked.drop("thread")) == [
         (1, 0, 1, None, 0, None, "Anyone?"),
         (1, 1, 2, 1, 1, "a", "Me."),
         (1, 2, 3, 2, 2, "b", ""),
@@ -82,7 +82,8 @@ def test_odd_rows(spark):
         (8, 0, 8, None, 0, "d", ""),
         (8, 0, 8, None, 0, "e", ""),
     ]
-    assert min(format_conversations(linked).collect()).text.startswith("<|unknown|>\nAnyone?\n")
+    first, *others = (chat.text for chat in sorted(format_conversations(linked).collect()))
+    assert first.startswith("<|unknown|>\nAnyone?\n") and others == ["<|d|>\n\n", "<|e|>\n\n"]
 
 
 def test_an_empty_table(spark):
