@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from polycaption.llm.arrays import byte_lengths, flat_bytes, scramble, slices_by_size
-from polycaption.operators.joins import lookup
+from polycaption.operators.joins import salted_join
 from polycaption.sources.scratch import StoredTable, materialize
 
 PASSAGE_KEY = ["id", "version", "origin"]
@@ -47,7 +47,7 @@ def route_windows(passages: DataFrame, length: int, anchor_length: int, seed: in
         .where("total > 1")
         .selectExpr("anchor", "home", f"{splits} AS splits")
     )
-    routed = lookup(segments.rows.drop("occurrences"), shared, "anchor", "inner").select(
+    routed = salted_join(segments.rows, shared.rows, "anchor", "inner", unique_right=True).select(
         *PASSAGE_KEY,
         "start",
         "stop",

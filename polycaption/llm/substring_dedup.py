@@ -65,7 +65,7 @@ def mark_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
     spans = materialize(_merge_spans(_find_spans(_passages(docs, min_length), min_length)))
     marked = (
         docs.select(*_document_key(), whole_row())
-        .join(spans.for_join(), ["id", "version"], "left")
+        .join(spans.rows, ["id", "version"], "left")
         .select("row", F.col("row.text"), F.coalesce("repeats", F.array()).alias("repeats"))
     )
     content, repeats = text_or_empty().cast("binary"), F.col("repeats")
@@ -115,7 +115,7 @@ def _find_spans(passages: DataFrame, length: int) -> DataFrame:
         anchor_length = length if sweep else min(ANCHOR_BYTES, length)
         routes = route_windows(passages, length, anchor_length, seed=sweep)
         shards = (
-            passages.join(routes.for_join(), PASSAGE_KEY)
+            passages.join(routes.rows, PASSAGE_KEY)
             .selectExpr(
                 "shard",
                 "is_split",
