@@ -124,16 +124,15 @@ class ShardStore:
             )
 
     def begin(self, shards: DataFrame, again: bool = False) -> Commit:
-        """Record that some shards are about to be written; published ones only if ``again``.
+        """Record that some shards are about to be written.
 
-        ``shards`` are rows of a ``shard_plan``. Their earlier output stays readable meanwhile.
+        ``shards`` are rows of a ``shard_plan``, and must be unpublished unless ``again`` is set.
+        Their earlier output stays readable meanwhile.
         """
         if self._run_no is None:
             self._run_no = self._last_run() + 1
         number = max(self._begun_commits(), default=0) + 1
-        entries = (shards if again else self.unpublished(shards)).selectExpr(
-            *SHARD_KEY, "n_rows", "file_rows", f"{self._run_no} AS run_no"
-        )
+        entries = shards.selectExpr(*SHARD_KEY, "n_rows", "file_rows", f"{self._run_no} AS run_no")
         planned = RowCounter("n_rows")
         folder = _ledger_path(self.folder, "commits", f"commit_no={number}")
         n_shards = store_table(planned.watch(entries), folder).n_rows
