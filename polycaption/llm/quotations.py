@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from polycaption.functions.columns import column, require_columns
 from polycaption.llm.rows import text_or_empty
-from polycaption.operators.joins import lookup
+from polycaption.operators.joins import lookup, narrow_to_partners
 from polycaption.operators.ranking import sorted_buckets, with_rank
-from polycaption.sources.scratch import RowCounter, StoredTable, materialize
+from polycaption.sources.scratch import RowCounter, materialize
 
 CHAT_TEMPLATE = "<|%s|>\n%s\n"
 
@@ -52,7 +52,7 @@ def link_replies(messages: DataFrame, scope: str | None = None) -> DataFrame:
     parents = materialize(_choose_parents(_find_originals(_passages(keyed))))
     placed = (
         headers.rows.join(parents.rows, "node", "left")
-        .join(_find_roots(parents).rows, "node", "left")
+        .join(_find_roots(parents.rows), "node", "left")
         .selectExpr(
             "node",
             "sent",
@@ -192,28 +192,29 @@ def _choose_parents(quotes: DataFrame) -> DataFrame:
     )
 
 
-def _find_roots(parents: StoredTable) -> StoredTable:
-    """Each reply's ``root``, ``root_id`` and ``depth``; every step doubles the distance covered.
+def _find_roots(parents: DataFrame) -> DataFrame:
+    """Each reply's ``root``, ``root_id`` and ``depth``.
 
-    A parent is strictly earlier than its reply, so there are no cycles.
+    Every step doubles the distance covered, and only replies that have not reached their root go
+    on. A parent is strictly earlier than its reply, so there are no cycles.
     """
-    reached = materialize(
-        parents.rows.selectExpr("node", "parent AS root", "parent_id AS root_id", "1L AS depth")
+    climbing = parents.selectExpr(
+        "node", "parent AS root", "parent_id AS root_id", "1L AS depth", "true AS climbs"
     )
-    while reached.n_rows:
-        above = reached.select(
-            F.col("node").alias("root"), F.struct("root", "root_id", "depth").alias("above")
-        )
-        further = lookup(reached.rows, above, "root").selectExpr(
+    arrived = climbing.limit(0)
+    while True:
+        known = climbing.union(arrived).selectExpr("node AS root", "struct(*) AS above")
+        ancestors = materialize(narrow_to_partners(known, climbing, ["root"]))
+        further = lookup(climbing, ancestors, "root").selectExpr(
             "node",
             "coalesce(above.root, root) AS root",
             "nvl2(above, above.root_id, root_id) AS root_id",
             "depth + coalesce(above.depth, 0) AS depth",
-            "above IS NOT NULL AS moved",
+            "coalesce(above.climbs, false) AS climbs",
         )
-        n_moved = RowCounter("int(moved)")
-        previous, reached = reached, materialize(n_moved.watch(further))
-        previous.discard()
-        if not n_moved.value():
-            break
-    return reached
+        n_climbing = RowCounter("int(climbs)")
+        step = materialize(n_climbing.watch(further)).rows
+        ancestors.discard()
+        climbing, arrived = step.where("climbs"), arrived.union(step.where("NOT climbs"))
+        if not n_climbing.value():
+            return arrived
