@@ -28,7 +28,14 @@ from polycaption.llm.arrays import (
     whole_groups,
 )
 from polycaption.llm.burrows_wheeler import repeated_windows
-from polycaption.llm.rows import bind, text_or_empty, unpack_row, whole_row
+from polycaption.llm.rows import (
+    DOCUMENT_KEY,
+    bind,
+    document_key,
+    text_or_empty,
+    unpack_row,
+    whole_row,
+)
 from polycaption.session import ship_package, shuffle_partitions
 from polycaption.sources.scratch import materialize
 
@@ -41,7 +48,6 @@ MAX_LENGTH = 1 << 16
 
 # A repeat covers the bytes [origin, stop). A row with content is a passage for the next sweep.
 _FINDINGS = "id long, version int, origin int, stop int, content binary"
-_LAST_ID = (1 << 63) - 1
 
 
 def mark_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
@@ -64,8 +70,8 @@ def mark_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
     ship_package(docs.sparkSession)
     spans = materialize(_merge_spans(_find_spans(_passages(docs, min_length), min_length)))
     marked = (
-        docs.select(*_document_key(), whole_row())
-        .join(spans.rows, ["id", "version"], "left")
+        docs.select(*document_key(), whole_row())
+        .join(spans.rows, DOCUMENT_KEY, "left")
         .select("row", F.col("row.text"), F.coalesce("repeats", F.array()).alias("repeats"))
     )
     content, repeats = text_or_empty().cast("binary"), F.col("repeats")
@@ -87,13 +93,6 @@ def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
     return unpack_row(left.where("NOT was_cut OR row.text != ''"))
 
 
-def _document_key() -> list[Column]:
-    return [
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"),
-        F.hash(text_or_empty()).alias("version"),
-    ]
-
-
 def _passages(docs: DataFrame, length: int) -> DataFrame:
     """The documents as passages in which every window lies exactly once."""
     cut = f"""inline(transform(
@@ -103,7 +102,7 @@ def _passages(docs: DataFrame, length: int) -> DataFrame:
             'content', substring(whole, origin + 1, {PASSAGE_WINDOWS + length - 1}))))"""
     return (
         docs.where(F.octet_length(text_or_empty()) >= length)
-        .select(*_document_key(), text_or_empty().cast("binary").alias("whole"))
+        .select(*document_key(), text_or_empty().cast("binary").alias("whole"))
         .selectExpr(cut)
     )
 
@@ -174,15 +173,15 @@ def _search_passages(passages: pa.RecordBatch, length: int) -> Iterator[pa.Recor
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
     """Per document, its ranges joined wherever they touch or overlap."""
-    in_order = Window.partitionBy("id", "version").orderBy("origin")
+    in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy("origin")
     reach = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(reach >= F.col("origin"), None).otherwise(F.col("origin"))
     return (
         spans.withColumn("opening", opening)
         .withColumn("start", F.max("opening").over(in_order))
-        .groupBy("id", "version", "start")
+        .groupBy(*DOCUMENT_KEY, "start")
         .agg(F.max("stop").alias("stop"))
-        .groupBy("id", "version")
+        .groupBy(*DOCUMENT_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("repeats"))
     )
 
