@@ -2,25 +2,27 @@
 
 A line's quote level is the number of ``>`` marks that open it. Passages are normalised and hashed,
 and each quoted passage is joined to the latest earlier message that said it in its own words. The
-shallowest matched quotes decide which message a reply answers. Texts are shuffled only to meet
-their finished links; everything is DataFrame operations, with no Python on the executors.
+shallowest matched quotes decide which message a reply answers. Texts are parsed once, and move only
+to meet their finished links. Everything is DataFrame operations, with no Python on the executors.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from polycaption.functions.columns import column, require_columns
-from polycaption.llm.rows import text_or_empty
+from polycaption.llm.rows import bind, text_or_empty
 from polycaption.operators.joins import lookup, narrow_to_partners
 from polycaption.operators.ranking import sorted_buckets, with_rank
 from polycaption.sources.scratch import RowCounter, materialize
 
 CHAT_TEMPLATE = "<|%s|>\n%s\n"
 
-_MARKS = r"\A(?:[ \t]*+>)*+"
+# Spacing within a line, which is ignored when passages are compared.
+_SPACES = (" ", "\t", "\xa0")
 # "On Monday, Kim wrote:" directly above a quote belongs to the quote, not to the reply.
 _ATTRIBUTION = r"(?md)^((?:[ \t]*+>)*+)[^\n]*wrote:[ \t]*+\n(?=\n*+\1[ \t]*+>)"
-_QUOTED_LINE = r"(?md)^[ \t]*+>[^\n]*+\n?"
 
 
 def link_replies(messages: DataFrame, scope: str | None = None) -> DataFrame:
@@ -47,11 +49,27 @@ def link_replies(messages: DataFrame, scope: str | None = None) -> DataFrame:
         text_or_empty().alias("text"),
         (column(scope) if scope else F.lit("")).alias("scope"),
     )
-    keyed = named.withColumn("node", F.unhex(F.md5(F.to_json(F.struct("*")))))
-    headers = materialize(keyed.select("node", "message_id", "sent").distinct())
-    parents = materialize(_choose_parents(_find_originals(_passages(keyed))))
+    identity = F.struct("message_id", "sent", "role", "scope", F.xxhash64("text").alias("hash"))
+    parsed = materialize(
+        named.select(
+            F.unhex(F.md5(F.to_json(identity))).alias("node"),
+            "message_id",
+            "sent",
+            "role",
+            "scope",
+            _plain_lines(F.col("text")).alias("plain"),
+        )
+        .withColumn("text", _own_words(F.col("plain")))
+        .withColumn("passages", _passages(F.col("plain"), F.col("scope")))
+        .drop("plain", "scope")
+    ).rows
+    message = F.struct("sent", "message_id", "node").alias("message")
+    quotes = _find_originals(parsed.select(message, F.inline("passages")))
+    parents = materialize(_choose_parents(quotes))
     placed = (
-        headers.rows.join(parents.rows, "node", "left")
+        parsed.select("node", "message_id", "sent")
+        .distinct()
+        .join(parents.rows, "node", "left")
         .join(_find_roots(parents.rows), "node", "left")
         .selectExpr(
             "node",
@@ -65,7 +83,7 @@ def link_replies(messages: DataFrame, scope: str | None = None) -> DataFrame:
     )
     turns = materialize(with_rank(placed, ["sent", "message_id", "node"], ["root"]))
     return (
-        keyed.select("node", "role", without_quotes(F.col("text")).alias("text"))
+        parsed.select("node", "role", "text")
         .dropDuplicates(["node"])
         .join(turns.for_join(), "node")
         .selectExpr(
@@ -103,50 +121,63 @@ def format_conversations(
     )
 
 
-def without_quotes(text: Column) -> Column:
-    """A message's own words: no quoted lines, no line that introduces them, no outer spacing."""
-    own = F.regexp_replace(_plain_lines(text), _QUOTED_LINE, "")
-    return F.btrim(own, F.lit(" \t\n"))
-
-
 def _plain_lines(text: Column) -> Column:
     """The text with line feeds as its only line ends, and without attribution lines."""
     unix = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
     return F.when(text.contains("wrote:"), F.regexp_replace(unix, _ATTRIBUTION, "")).otherwise(unix)
 
 
-def _passages(keyed: DataFrame) -> DataFrame:
-    """The ``level``, ``weight`` and hash of every line and every paragraph of each ``message``.
+def _own_words(plain: Column) -> Column:
+    """A message without its quoted lines and its outer spacing."""
+    lines = F.split(plain, "\n")
+    own = F.filter(lines, lambda line: ~F.ltrim(line, F.lit("".join(_SPACES))).startswith(">"))
+    return F.btrim(F.array_join(own, "\n"), F.lit(" \t\n"))
+
+
+def _passages(plain: Column, scope: Column) -> Column:
+    """The hash, ``level`` and ``weight`` of every line and every paragraph of a message.
 
     A paragraph is a run of non-blank lines of one level.
     """
-    lines = F.transform(
-        F.split(_plain_lines(F.col("text")), "\n"),
-        lambda line: F.struct(
-            F.regexp_count(F.regexp_extract(line, _MARKS, 0), F.lit(">")).alias("level"),
-            _normalised(F.regexp_replace(line, _MARKS, "")).alias("words"),
-        ),
-    )
-    breaks = """filter(sequence(0, size(lines)), i ->
-        i IN (0, size(lines)) OR lines[i].level != lines[i - 1].level
-        OR '' IN (lines[i].words, lines[i - 1].words))"""
-    paragraphs = """transform(slice(breaks, 2, size(breaks)), (stop, i) -> named_struct(
-        'level', lines[stop - 1].level,
-        'words', array_join(slice(lines, breaks[i] + 1, stop - breaks[i]).words, ' ')))"""
-    message = F.struct("sent", "message_id", "node").alias("message")
-    return (
-        keyed.select(message, "scope", lines.alias("lines"))
-        .withColumn("breaks", F.expr(breaks))
-        .selectExpr("message", "scope", f"inline(concat(lines, {paragraphs}))")
-        .where("words != ''")
-        .selectExpr(
-            "xxhash64(scope, words) AS passage", "message", "level", "length(words) AS weight"
+
+    def parse(line: Column) -> Column:
+        words = F.ltrim(line, F.lit(">"))
+        return _passage(F.octet_length(line) - F.octet_length(words), words)
+
+    def summarise(passage: Column) -> Column:
+        return F.struct(
+            F.xxhash64(scope, passage["words"]).alias("passage"),
+            passage["level"].alias("level"),
+            F.octet_length(passage["words"]).alias("weight"),
         )
+
+    normalised = F.lower(reduce(F.replace, map(F.lit, _SPACES), plain))
+    lines = F.transform(F.split(normalised, "\n"), parse)
+    passages = bind(lines, lambda parsed: F.concat(parsed, _paragraphs(parsed)))
+    spoken = F.filter(passages, lambda passage: passage["words"] != "")
+    return F.transform(spoken, summarise)
+
+
+def _paragraphs(lines: Column) -> Column:
+    """The paragraphs of several lines, each as one passage."""
+
+    def is_break(at: Column) -> Column:
+        line, before = F.get(lines, at), F.get(lines, at - 1)
+        both_filled = (line["words"] != "") & (before["words"] != "")
+        return ~F.coalesce(both_filled & (line["level"] == before["level"]), F.lit(False))
+
+    def join(start: Column, stop: Column) -> Column:
+        words = F.array_join(F.slice(lines, start + 1, stop - start)["words"], "")
+        return F.when(stop - start > 1, _passage(lines[start]["level"], words))
+
+    return bind(
+        F.filter(F.sequence(F.lit(0), F.size(lines)), is_break),
+        lambda breaks: F.zip_with(breaks, F.slice(breaks, 2, F.size(breaks)), join),
     )
 
 
-def _normalised(words: Column) -> Column:
-    return F.lower(F.trim(F.regexp_replace(words, r"[\s\p{Z}]+", " ")))
+def _passage(level: Column, words: Column) -> Column:
+    return F.struct(level.alias("level"), words.alias("words"))
 
 
 def _find_originals(passages: DataFrame) -> DataFrame:
@@ -156,9 +187,8 @@ def _find_originals(passages: DataFrame) -> DataFrame:
     of all messages spans many tasks, and each bucket is told the last original before it.
     """
     # Within one message, its quotes of a passage must come before its own use of it.
-    tagged = materialize(passages.withColumn("is_own", F.expr("level = 0")))
-    bucketed = sorted_buckets(tagged.rows, ["passage", "message", "is_own"])
-    tagged.discard()
+    tagged = passages.withColumn("is_own", F.expr("level = 0"))
+    bucketed = sorted_buckets(tagged, ["passage", "message", "is_own"])
     own = F.when(F.col("is_own"), F.col("message"))
     # Only the first and the last passage of a bucket can go on in a neighbouring one.
     ends = bucketed.groupBy("_bucket").agg(F.expr("array(min(passage), max(passage)) AS ends"))
