@@ -47,8 +47,9 @@ def mix_sources(
 
     The sources share the ``budget`` (by default the size of the corpus) as ``water_fill`` says.
     Sizes are words unless ``size`` gives others. A target of 2.3 epochs takes every document twice,
-    and then once more in a seeded random order until the target is met as nearly as that order
-    allows: within half a document. The choice does not depend on the partitioning.
+    and then once more in a seeded random order as long as they fit. The one document that best
+    fills the gap comes last, so the target is met to within half a document and mostly far better.
+    The choice does not depend on the partitioning.
 
     A null source is a source like any other, and a null or negative size is 0. A source that has no
     positive weight in the table ``(source, weight)``, or no size, gets no copies. Repeated weights
@@ -69,13 +70,13 @@ def mix_sources(
     targets = water_fill(sources.join(shares, "source", "left"), budget, max_epochs)
     epochs = F.expr("int(nvl(floor(try_divide(target, source_size)), 0)) AS epochs")
     plan = targets.select("source", "source_size", "target", epochs)
-    plan = materialize(plan.rows.join(_last_draws(draws, plan), "source", "left"))
+    plan = materialize(plan.rows.join(_fractional_epochs(draws, plan), "source", "left"))
     return unpack_row(
         lookup(sized, plan, "source"),
         size=F.col("size"),
         source_size=F.col("source_size"),
         target=F.col("target"),
-        copies=F.expr("epochs + if(draw <= last_draw, 1, 0)"),
+        copies=F.expr("epochs + if(draw < first_left OR draw = filler, 1, 0)"),
     )
 
 
@@ -112,8 +113,22 @@ def water_fill(sources: DataFrame, budget: float | None, max_epochs: float) -> S
         level, n_open = max(level, (budget - (spent or 0)) / open_weight), still_open
 
 
-def _last_draws(draws: DataFrame, plan: StoredTable) -> DataFrame:
-    """Per source with a fractional epoch, the highest draw that still earns an extra copy."""
+def _fractional_epochs(draws: DataFrame, plan: StoredTable) -> DataFrame:
+    """Per source, the draws that earn an extra copy: all below ``first_left``, and a ``filler``."""
+    miss = F.abs(F.col("size") - F.col("gap"))
+    filler = F.min(F.when(miss < F.col("gap"), F.struct(miss, "draw")))["draw"]
+    return (
+        lookup(draws, materialize(_first_left_out(draws, plan)), "source", "inner")
+        .where("draw >= first_left")
+        .groupBy("source", "first_left", "gap", "draw")
+        .agg(F.sum("size").alias("size"))
+        .groupBy("source", "first_left")
+        .agg(filler.alias("filler"))
+    )
+
+
+def _first_left_out(draws: DataFrame, plan: StoredTable) -> DataFrame:
+    """Per source, the first draw that overshoots the fractional epoch, and the ``gap`` left."""
     shift = 63 - BAND_BITS
     banded = draws.withColumn("band", F.shiftright("draw", shift))
     wanted = plan.select("source", F.expr("target - epochs * source_size AS wanted"))
@@ -125,17 +140,16 @@ def _last_draws(draws: DataFrame, plan: StoredTable) -> DataFrame:
         banded.groupBy("source", "band")
         .agg(F.sum("size").alias("size"))
         .join(wanted.for_join(), "source")
+        .where("wanted > 0")
         .withColumn("wanted", F.col("wanted") - size_before("band"))
-        .where("wanted > 0 AND wanted <= size")
+        .where("wanted >= 0 AND wanted < size")
         .drop("size")
     )
-    brings_nearer = F.col("before") + F.col("size") / 2 < F.col("wanted")
-    below_band = F.shiftleft("band", shift) - 1
     return (
         banded.join(last_bands.for_join(), ["source", "band"])
         .groupBy("source", "band", "wanted", "draw")
         .agg(F.sum("size").alias("size"))
-        .withColumn("before", size_before("draw"))
-        .groupBy("source")
-        .agg(F.max(F.when(brings_nearer, F.col("draw")).otherwise(below_band)).alias("last_draw"))
+        .withColumn("gap", F.col("wanted") - size_before("draw"))
+        .where("gap >= 0 AND gap < size")
+        .selectExpr("source", "draw AS first_left", "gap")
     )

@@ -58,7 +58,7 @@ def test_odd_rows(spark):
     rows = [(n, vector, 0) for n, vector in enumerate(unusable * 2, 100)]
     rows += [(n, [1.0, 0.0], None) for n in (200, 201)] + [(202, [1.0, 0.0, 0.0], 0)]
     alone = [(n, 0, n, True) for n, _, _ in rows]
-    rows += [(3, [1.0, 0.0], 0), (3, [1.0, 0.0], 0), (None, [3e38, 1.0], 0), (4, [1e-40, 0.0], 0)]
+    rows += [(3, [1.0, 0.0], 0), (3, [1.0, -0.0], 0), (None, [3e38, 1.0], 0), (4, [1e-40, 0.0], 0)]
     linked = [(3, 3, 3, True), (3, 3, 3, True), (None, 3, 3, False), (4, 3, 3, False)]
     found = near_duplicate_vectors(with_working_names(table(spark, rows, VECTORS)), passes=2)
     assert rows_of(found) == rows_of(alone + linked)

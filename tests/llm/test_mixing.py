@@ -25,7 +25,7 @@ def sized(spark):
 
 
 @pytest.mark.parametrize("band_bits", [2, 12])
-def test_every_source_comes_within_half_a_document_of_its_target(
+def test_every_source_comes_within_a_few_words_of_its_target(
     sized, without_broadcasts, monkeypatch, band_bits
 ):
     monkeypatch.setattr(mixing, "BAND_BITS", band_bits)
@@ -40,7 +40,7 @@ def test_every_source_comes_within_half_a_document_of_its_target(
     targets = brute_force.targets(sizes, dict(weights.collect()))
     assert {row.source: row.target for row in mixed} == pytest.approx(targets)
     assert {row.source: row.source_size for row in mixed} == sizes
-    assert taken == pytest.approx(targets, abs=100)
+    assert taken == pytest.approx(targets, abs=10)
     assert copies["D"] == {3} and copies["B"] == {0, 1} and copies["c"] == {2, 3}
 
 

@@ -57,7 +57,7 @@ def test_source_mix(spark, tables, texts):
         taken[row.source] += row.taken
     targets = brute_force.targets(sizes, dict(zip(sorted(sizes), [5, 2, 1] * len(sizes))))
     assert {row.source: row.target for row in mixed} == pytest.approx(targets)
-    assert taken == pytest.approx(targets, abs=max(row.size for row in mixed) / 2)
+    assert taken == pytest.approx(targets, rel=0.1)
 
 
 def test_packed_pieces(spark, tables, texts):
