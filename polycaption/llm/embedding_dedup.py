@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polycaption.functions.columns import require_columns
-from polycaption.functions.keys import digest
 from polycaption.llm.arrays import run_starts
-from polycaption.llm.components import with_roots
+from polycaption.llm.components import spanning_links, with_roots
 from polycaption.llm.crowds import count_links, unit_vectors
 from polycaption.operators.joins import lookup
 from polycaption.operators.ranking import with_rank
@@ -77,17 +76,13 @@ def near_duplicate_vectors(
 def _describe(vectors: DataFrame) -> DataFrame:
     """Add the ``space`` in which a vector is compared, and a ``point`` that its copies share."""
     usable = """
-        label IS NOT NULL AND exists(embedding, x -> x != 0)
+        space IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < double('inf'))"""
-    spelled = vectors.selectExpr(
-        "vec_id",
-        "embedding",
-        f"{usable} AS usable",
-        "concat(size(embedding), ':', string(label)) AS space",
-        "string(embedding) AS digits",
-    )
-    point = F.when(F.col("usable"), digest(["space", "digits"])).alias("point")
-    return spelled.select("vec_id", "embedding", "space", point)
+    # Two hashes, because 64 bits would confuse some vectors among billions.
+    point = "concat(xxhash64(1, space, embedding), ':', xxhash64(2, space, embedding))"
+    return vectors.selectExpr(
+        "vec_id", "embedding", "concat(size(embedding), ':', string(label)) AS space"
+    ).selectExpr("*", f"if({usable}, {point}, NULL) AS point")
 
 
 def _sorted_passes(
@@ -127,7 +122,7 @@ def _sorted_passes(
 
 def _summarise(points: DataFrame, pairs: DataFrame, threshold: float, window: int) -> DataFrame:
     """Each ``point`` with its ``component_id`` and the ``n_links`` of each of its copies."""
-    rooted = with_roots(points, pairs)
+    rooted = with_roots(points, pairs.select("a", "b").mapInArrow(_thin_out, "a long, b long"))
     components = rooted.groupBy("root").agg(
         F.min("first_id").alias("component_id"), F.count("*").alias("n_points")
     )
@@ -167,6 +162,13 @@ def _sort_keys(
                 )
 
 
+def _thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewer links that connect the same points; a crowd has hundreds for each of its points."""
+    for batch in batches:
+        links = spanning_links(batch["a"].to_numpy(), batch["b"].to_numpy())
+        yield pa.record_batch(list(links), names=["a", "b"])
+
+
 def _compare_neighbours(rows: pa.Table, threshold: float, window: int) -> pa.Table:
     """The links between each row of a tile and the ``window`` rows after it."""
     rows = rows.sort_by("position")
