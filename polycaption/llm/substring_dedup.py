@@ -69,9 +69,10 @@ def mark_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
     require_columns(docs, "doc_id", "text")
     ship_package(docs.sparkSession)
     spans = materialize(_merge_spans(_find_spans(_passages(docs, min_length), min_length)))
+    # The spans are small beside their texts, which a hash join need not sort.
     marked = (
         docs.select(*document_key(), whole_row())
-        .join(spans.rows, DOCUMENT_KEY, "left")
+        .join(spans.rows.hint("shuffle_hash"), DOCUMENT_KEY, "left")
         .select("row", F.col("row.text"), F.coalesce("repeats", F.array()).alias("repeats"))
     )
     content, repeats = text_or_empty().cast("binary"), F.col("repeats")
