@@ -10,13 +10,18 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from polycaption.settings import configured, unless_chosen
 from polycaption.sources.storage import Storage, TemporaryFolder, join_path
 
 # A stored table is broadcast only within both bounds. Bytes are those of the Parquet files.
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 32 << 20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Bounds on the disk and the memory of a stored step, unless the session sets others.
+_STEP_DEFAULTS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -133,12 +138,8 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> StoredTabl
     checkpoint, the copy is compressed and can be read column by column. The shuffle files that led
     to it are freed at once, so a job of many steps needs disk for its largest step only.
     """
-    settings = rows.sparkSession.conf
-    folder = _scratch_folder(rows.sparkSession)
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    spark = rows.sparkSession
+    folder = _scratch_folder(spark)
+    with configured(spark, unless_chosen(spark, _STEP_DEFAULTS)):
         stored = store_table(rows, join_path(folder.path, "rows"), partition_by)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
     return replace(stored, scratch=folder)

@@ -1,13 +1,13 @@
 """What all streams share: the file source, the checkpoint, the trigger and the state store."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from polycaption.settings import configured, unless_chosen
 from polycaption.sources.scratch import scratch_scope
 from polycaption.sources.sinks import write_stage
 from polycaption.sources.storage import join_path
@@ -72,24 +72,9 @@ class StreamSettings:
         than on the executors' heaps.
         """
         spark = rows.sparkSession
-        settings = {STATE_STORE: spark.conf.get(STATE_STORE, None) or ROCKSDB}
+        settings = unless_chosen(spark, {STATE_STORE: ROCKSDB})
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the session's settings as it starts, so they can be restored at once.
-        with _configured(spark, settings):
+        with configured(spark, settings):
             return self.append(rows, output)
-
-
-@contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

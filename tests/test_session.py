@@ -1,10 +1,11 @@
-"""The archive of the package that executors fetch."""
+"""Temporary settings, and the archive of the package that executors fetch."""
 
 import weakref
 import zipfile
 from urllib.parse import unquote, urlsplit
 
 from polycaption import session
+from polycaption.settings import configured, unless_chosen
 from polycaption.sources.scratch import scratch_scope
 
 
@@ -18,3 +19,10 @@ def test_the_shipped_archive_outlives_the_job_that_made_it(spark, monkeypatch):
     (uri,) = shipped
     with zipfile.ZipFile(unquote(urlsplit(uri).path)) as archive:
         assert "polycaption/translators/base.py" in archive.namelist()
+
+
+def test_a_default_yields_to_the_session_and_is_undone(spark):
+    unset, chosen = "spark.sql.files.openCostInBytes", "spark.sql.shuffle.partitions"
+    with configured(spark, unless_chosen(spark, {unset: "1k", chosen: "99"})):
+        assert [spark.conf.get(unset), spark.conf.get(chosen)] == ["1k", "4"]
+    assert spark.conf.get(unset, None) is None
