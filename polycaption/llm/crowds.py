@@ -24,7 +24,7 @@ _MARGIN = 1e-9
 
 
 def count_links(members: StoredTable, threshold: float) -> DataFrame:
-    """Per ``node``, ``counted``: the ``copies`` of the other nodes of its ``root`` it links with."""
+    """Per ``node``, ``counted``: the ``copies`` of the nodes of its ``root`` it links with."""
     core_cosine = math.cos(math.acos(threshold) / 2) + _MARGIN
     to_mean = F.try_divide(_dot("embedding", "mean"), _norm("embedding") * _norm("mean"))
     placed = materialize(
