@@ -15,23 +15,29 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from polycaption.functions.columns import require_columns
 from polycaption.llm.arrays import run_starts
 from polycaption.llm.components import spanning_links, with_roots
 from polycaption.llm.crowds import count_links, unit_vectors
 from polycaption.operators.joins import lookup
-from polycaption.operators.ranking import with_rank
+from polycaption.operators.ranking import with_running_total
 from polycaption.session import ship_package
 from polycaption.sources.scratch import StoredTable, materialize
 
 KEY_BITS = 63
-# The sorted order is cut into tiles of this many rows.
+# Rows at the seams of the sorted order are compared in tiles of this many positions.
 TILE_ROWS = 1024
 # Each pass shuffles every vector, so only this many passes are on disk at a time.
-PASSES_AT_ONCE = 4
+PASSES_AT_ONCE = 2
+
+_PAIR = pa.schema([(name, pa.int64()) for name in ("a", "b", "a_copies", "b_copies")])
+# One of a task's first or last rows, with the ``step`` in rows to the next of these.
+_SEAM = pa.schema([(name, pa.int64()) for name in ("position", "step", "node")])
+_FINDINGS = pa.schema({"pair": pa.struct(_PAIR), "seam": pa.struct(_SEAM)})
 
 
 def near_duplicate_vectors(
@@ -53,17 +59,19 @@ def near_duplicate_vectors(
         raise ValueError(f"a cosine lies between -1 and 1, unlike {threshold}")
     require_columns(vectors, "vec_id", "embedding", "label")
     ship_package(vectors.sparkSession)
-    described = materialize(_describe(vectors)).rows
+    described = materialize(_describe(vectors))
+    ids = materialize(described.rows.select("vec_id", "point"))
     points = materialize(
-        described.where("point IS NOT NULL")
+        described.rows.where("point IS NOT NULL")
         .groupBy("point", "space", "embedding")
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
+    described.discard()
     pairs = _sorted_passes(points.rows, threshold, passes, window, seed).rows
     outcome = materialize(_summarise(points.rows, pairs, threshold, window))
     return (
-        lookup(described.select("vec_id", "point"), outcome, "point")
+        lookup(ids.rows, outcome, "point")
         .selectExpr(
             "vec_id",
             "coalesce(n_links, 0) AS n_links",
@@ -90,36 +98,53 @@ def _sorted_passes(
 ) -> StoredTable:
     """The distinct pairs ``a < b`` that link and stand within a window of each other in any pass.
 
-    Only keys are sorted. Exact ranks then cut the order into equal tiles, however the keys cluster,
-    and the first rows of each tile are also sent to the tile before.
+    A pass is one range sort, so tasks get equal shares however the keys cluster. Each task slides
+    the window over its share. Windows that reach from one task into the next are done afterwards.
     """
-    found = []
+    sweep, found = partial(_sweep, threshold=threshold, window=window), []
     for first in range(0, passes, PASSES_AT_ONCE):
-        numbers = range(first, min(first + PASSES_AT_ONCE, passes))
-        keys = points.select("node", F.xxhash64("space").alias("area"), "embedding").mapInArrow(
-            partial(_sort_keys, numbers=numbers, seed=seed),
-            "pass long, area long, key long, node long",
-        )
-        tile = f"position div {TILE_ROWS}"
-        tiles = f"if(position % {TILE_ROWS} < {window}, array({tile}, {tile} - 1), array({tile}))"
-        pairs = (
-            with_rank(keys, keys.columns)
-            .join(points, "node")
-            .withColumn("tile", F.explode(F.expr(tiles)))
-            .select("tile", "position", "node", "copies", "space", "embedding")
-            .groupBy("tile")
-            .applyInArrow(
-                lambda rows: _compare_neighbours(rows, threshold, window),
-                "a long, b long, a_copies long, b_copies long",
-            )
+        keys = _sort_keys(range(first, min(first + PASSES_AT_ONCE, passes)), seed)
+        swept = (
+            points.select("*", F.posexplode(keys).alias("pass", "key"))
+            .drop("point", "first_id")
+            .orderBy("pass", "space", "key", "node")
+            .withColumn("position", F.monotonically_increasing_id())
+            .select("position", "node", "copies", "space", "embedding")
+            .mapInArrow(sweep, from_arrow_schema(_FINDINGS))
         )
-        found.append(materialize(pairs))
-    united = materialize(reduce(DataFrame.union, (each.rows for each in found)).distinct())
-    for each in found:
+        found.append(materialize(swept.withColumn("sort", F.lit(first))))
+    findings = reduce(DataFrame.union, (each.rows for each in found))
+    seams = materialize(findings.where("seam IS NOT NULL").select("sort", "seam.*"))
+    within = findings.where("pair IS NOT NULL").select("pair.*")
+    united = materialize(within.union(_across_seams(seams, points, threshold, window)).distinct())
+    for each in [*found, seams]:
         each.discard()
     return united
 
 
+def _across_seams(
+    seams: StoredTable, points: DataFrame, threshold: float, window: int
+) -> DataFrame:
+    """The links among the first and last rows of all tasks, at their places in the whole order.
+
+    The first rows of each tile are also sent to the tile before.
+    """
+    totals = with_running_total(seams, ["sort", "position"], "step")
+    placed = materialize(totals.selectExpr("node", "_before AS position"))
+    tile = f"position div {TILE_ROWS}"
+    tiles = f"if(position % {TILE_ROWS} < {window}, array({tile}, {tile} - 1), array({tile}))"
+    return (
+        points.join(placed.for_join(), "node")
+        .withColumn("tile", F.explode(F.expr(tiles)))
+        .select("tile", "position", "node", "copies", "space", "embedding")
+        .groupBy("tile")
+        .applyInArrow(
+            lambda rows: _neighbours(rows.sort_by("position"), threshold, window),
+            from_arrow_schema(_PAIR),
+        )
+    )
+
+
 def _summarise(points: DataFrame, pairs: DataFrame, threshold: float, window: int) -> DataFrame:
     """Each ``point`` with its ``component_id`` and the ``n_links`` of each of its copies."""
     rooted = with_roots(points, pairs.select("a", "b").mapInArrow(_thin_out, "a long, b long"))
@@ -142,24 +167,47 @@ def _summarise(points: DataFrame, pairs: DataFrame, threshold: float, window: in
     )
 
 
-def _sort_keys(
-    batches: Iterable[pa.RecordBatch], numbers: range, seed: int
-) -> Iterator[pa.RecordBatch]:
-    place_values = 1 << np.arange(KEY_BITS)
-    for batch in batches:
-        lengths = batch["embedding"].value_lengths().to_numpy()
+def _sort_keys(numbers: range, seed: int) -> Column:
+    """The ``embedding``'s key in each of the numbered passes."""
+
+    @F.arrow_udf("array<long>")
+    def sort_keys(embeddings: pa.Array) -> pa.Array:
+        lengths = embeddings.value_lengths().to_numpy()
+        keys = np.empty((len(lengths), len(numbers)), np.int64)
         for length in np.unique(lengths).tolist():
-            rows = batch.filter(lengths == length)
-            units = unit_vectors(rows["embedding"])
-            for number in numbers:
-                yield pa.record_batch(
-                    {
-                        "pass": np.full(len(rows), number),
-                        "area": rows["area"],
-                        "key": (units @ _hyperplanes(seed, number, length) > 0) @ place_values,
-                        "node": rows["node"],
-                    }
-                )
+            units = unit_vectors(embeddings.filter(lengths == length))
+            for at, number in enumerate(numbers):
+                sides = units @ _hyperplanes(seed, number, length) > 0
+                keys[lengths == length, at] = sides @ (1 << np.arange(KEY_BITS))
+        return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * len(numbers), keys.ravel())
+
+    return sort_keys("embedding")
+
+
+def _sweep(
+    batches: Iterable[pa.RecordBatch], threshold: float, window: int
+) -> Iterator[pa.RecordBatch]:
+    """The links within one task's sorted rows, then its first and last ``window`` rows."""
+    head = tail = None
+    for batch in filter(len, batches):
+        rows = batch if tail is None else pa.concat_batches([tail, batch])
+        if head is None or len(head) < window:
+            head = rows[:window]
+        tail = rows[-window:]
+        yield _finding("pair", _neighbours(pa.table(rows), threshold, window))
+    if head is not None:
+        ends = pa.concat_batches([head, tail])
+        positions, at = np.unique(ends["position"].to_numpy(), return_index=True)
+        steps = np.diff(positions, append=positions[-1] + 1)
+        seam = {"position": positions, "step": steps, "node": ends["node"].take(at)}
+        yield _finding("seam", pa.table(seam))
+
+
+def _finding(kind: str, rows: pa.Table) -> pa.RecordBatch:
+    """The rows as the struct column ``kind``, with the other kind null."""
+    columns = {field.name: pa.nulls(len(rows), field.type) for field in _FINDINGS}
+    fields = [column.combine_chunks() for column in rows.columns]
+    return pa.record_batch(columns | {kind: pa.StructArray.from_arrays(fields, rows.column_names)})
 
 
 def _thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,10 +217,9 @@ def _thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(links), names=["a", "b"])
 
 
-def _compare_neighbours(rows: pa.Table, threshold: float, window: int) -> pa.Table:
-    """The links between each row of a tile and the ``window`` rows after it."""
-    rows = rows.sort_by("position")
-    nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+def _neighbours(rows: pa.Table, threshold: float, window: int) -> pa.Table:
+    """The links among rows in order of ``position`` that are at most ``window`` positions apart."""
+    positions, nodes, copies = (rows[name].to_numpy() for name in ("position", "node", "copies"))
     found = [np.empty((2, 0), np.int64)]
     for start, stop in pairwise([*run_starts(rows["space"].to_numpy()), len(rows)]):
         units = unit_vectors(rows["embedding"][start:stop])
@@ -180,6 +227,7 @@ def _compare_neighbours(rows: pa.Table, threshold: float, window: int) -> pa.Tab
             close = start + np.flatnonzero(np.vecdot(units[:-gap], units[gap:]) >= threshold)
             found.append(np.stack([close, close + gap]))
     pairs = np.hstack(found)
+    pairs = pairs[:, positions[pairs[1]] - positions[pairs[0]] <= window]
     # Where one pass ends and the next begins, a point can stand next to itself.
     pairs = pairs[:, nodes[pairs[0]] != nodes[pairs[1]]]
     a, b = np.where(nodes[pairs[0]] < nodes[pairs[1]], pairs, pairs[::-1])

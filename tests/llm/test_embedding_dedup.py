@@ -1,6 +1,7 @@
 """Embedding groups against the cosines of all pairs."""
 
 import numpy as np
+import pytest
 
 from polycaption.llm import crowds, embedding_dedup
 from polycaption.llm.embedding_dedup import near_duplicate_vectors
@@ -29,6 +30,22 @@ def test_a_crowd_larger_than_the_window_is_counted_exactly(spark, without_broadc
     assert rows_of(found) == brute_force.vector_groups(np.arange(len(labels)), vectors, labels)
 
 
+@pytest.mark.parametrize("window", [3, 20])
+def test_windows_reach_across_batches_and_tasks(
+    spark, without_broadcasts, configure, monkeypatch, window
+):
+    # A task holds about 15 rows, in batches of 4. With a threshold of -1 all neighbours link.
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 25)
+    vectors = as_table(spark, np.random.default_rng(2).normal(size=(120, 32)), np.zeros(120, int))
+    points = vectors.selectExpr("vec_id AS node", "1L AS copies", "'' AS space", "embedding")
+    keys = embedding_dedup._sort_keys(range(1), seed=0)
+    order = [node for _, node in sorted(points.select(keys, "node").collect())]
+    near = [sorted((a, b)) for n, a in enumerate(order, 1) for b in order[n : n + window]]
+    pairs = embedding_dedup._sorted_passes(points, -1, passes=1, window=window, seed=0)
+    assert sorted(map(list, pairs.rows.select("a", "b").collect())) == sorted(near)
+
+
 def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
     monkeypatch.setattr(crowds, "_count_tile", None)
     members = spark.range(50_000).selectExpr(
