@@ -26,7 +26,7 @@ HASH_BITS = 40
 # The beginnings of a word count as terms too, so that its inflections are learnt together.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 # The log likelihood ratio from which a term's link with the label is not put down to chance.
-MIN_EVIDENCE = 7.0
+MIN_EVIDENCE = 4.0
 # What a unit of weight costs a term without such a link, in summed log loss.
 WEIGHT_PENALTY = 8.0
 
@@ -61,10 +61,12 @@ def fit_toxicity(
     Spark counts the terms of a sample of at most ``max_rows`` whole texts, and picks at most
     ``max_buckets`` hash buckets, each of which gets a weight and ``rank`` factors. The machine is
     then fitted on as many of these texts as hold ``max_terms`` such terms between them. Rank 0 is a
-    linear model. See ``labelled_sample`` for odd labels. Without any, every text scores one third.
+    linear model. Copies of a text count once, or all its words would seem to explain its label.
+    See ``labelled_sample`` for odd labels. Without any, every text scores one third.
     """
     ship_package(docs.sparkSession)
-    sample = materialize(labelled_sample(docs, labels, "toxic", max_rows, seed))
+    drawn = labelled_sample(docs, labels, "toxic", max_rows, seed)
+    sample = materialize(drawn.groupBy("text", "label").agg(F.min("draw").alias("draw")))
     chosen = _choose_buckets(sample, max_buckets)
     buckets = chosen["bucket"].to_numpy()
     numbered = materialize(sample.rows.select("draw", "label", _terms_column(buckets)))
@@ -129,9 +131,15 @@ def _choose_buckets(sample: StoredTable, limit: int) -> pa.Table:
 
 
 def _term_sets(texts: pa.Array) -> Iterator[Terms]:
-    """The distinct hash buckets of each text's lowered terms."""
+    """The distinct hash buckets of each text's lowered terms.
+
+    A term has an even bucket, and the odd one after it if it recurs in the text. A stem may occur
+    once by chance, in a harmless word, but seldom twice.
+    """
     for hashes, owners, n_texts in hashed_terms(pc.utf8_lower(texts), STEM_LENGTHS):
-        keys = np.sort(owners << HASH_BITS | (hashes >> np.uint64(64 - HASH_BITS)).view(np.int64))
+        buckets = (hashes >> np.uint64(64 - HASH_BITS)).view(np.int64) & ~1
+        keys = np.sort(owners << HASH_BITS | buckets)
+        keys[1:] |= keys[1:] == keys[:-1]
         keys = keys[run_starts(keys)]
         yield Terms(keys & (1 << HASH_BITS) - 1, keys >> HASH_BITS, n_texts)
 

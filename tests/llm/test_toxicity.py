@@ -70,6 +70,25 @@ def test_unseen_inflections_odd_rows_and_the_end_of_a_long_text(spark):
     assert "Exchange" not in physical_plan(scored)
 
 
+def predictions(spark, texts, toxic, unseen):
+    model = fit_toxicity(documents(spark, texts), table(spark, enumerate(map(int, toxic)), LABELS))
+    return [row.predicted for row in score_toxicity(documents(spark, unseen), model).collect()]
+
+
+def test_a_word_may_be_harmless_once_and_abusive_when_it_recurs(spark):
+    texts = [prose(n, 30) + " blorp" * (1 if n % 4 else 3) for n in range(200)]
+    unseen = [f"{prose(999, 30)} blorp", f"Blorp {prose(999, 30)} blorp"]
+    assert predictions(spark, texts, [n % 4 == 0 for n in range(200)], unseen) == [0, 1]
+
+
+def test_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
+    harmless = "the ferry leaves at noon from pier nine"
+    texts = [f"{prose(n, 30)} {'' if n % 4 else 'blorp'}" for n in range(200)]
+    texts += [f"{harmless} blorp"] * 100
+    toxic = ["blorp" in text for text in texts]
+    assert predictions(spark, texts, toxic, [harmless, "blorp"]) == [0, 1]
+
+
 def test_the_sample_is_bounded_and_ignores_odd_labels(spark):
     docs = table(spark, [(1, "a"), (1, "b"), (2, None), (3, "c"), (None, "d")], DOCS)
     labels = table(spark, [(1, 0), (1, 1), (2, 0), (3, None), (None, 1), (9, 1)], LABELS)
