@@ -4,9 +4,13 @@ Each stage is a function of ``(spark, docs, data_dir)``. Its result is written a
 again as the next stage's input. All stages but the last return the columns of their input.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
+
+OUTPUT gets one folder per stage. After a crash, the same command goes on from the first stage that
+did not finish.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +30,9 @@ from polycaption.llm.rows import unpack_row, whole_row
 from polycaption.llm.simhash import drop_near_duplicates
 from polycaption.llm.substring_dedup import remove_repeats
 from polycaption.session import build_session
-from polycaption.sources.scratch import scratch_path, scratch_scope, store_table
+from polycaption.sources.scratch import scratch_path, scratch_scope
+from polycaption.sources.sinks import write_stage
+from polycaption.sources.storage import join_path
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -70,20 +76,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder, and return the packed pieces."""
-    docs = read_table(spark, sf_dir, "documents")
+def build_corpus(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Write each stage to its folder in ``output`` unless it is there, and return the last one.
+
+    A folder that was made from other data or by other stages is refused.
+    """
+    docs, applied = read_table(spark, data_dir, "documents"), []
     for name, stage in STAGES:
-        output = scratch_path(spark, name)
+        applied.append(name)
+        folder, recipe = join_path(output, name), {"data": data_dir, "stages": applied}
         # Once a stage is written, its intermediate tables are of no further use.
         with scratch_scope():
-            docs = store_table(stage(spark, docs, sf_dir), output).rows
+            write_stage(spark, folder, recipe, partial(stage, spark, docs, data_dir))
+        docs = spark.read.parquet(folder)
     return docs
 
 
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder, and return the packed pieces."""
+    return build_corpus(spark, sf_dir, scratch_path(spark, "corpus"))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="a folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="the folder for the results of all stages")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+    build_corpus(build_session(), arguments.data_dir, arguments.output)
