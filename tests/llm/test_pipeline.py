@@ -74,3 +74,30 @@ def test_every_copy_is_packed(stages):
 def test_a_whole_run(spark, tmp_path, n_documents):
     folder = write_tables(tmp_path, [(n, prose(n, 40), "a") for n in range(n_documents)], [])
     assert ids(corpus_pipeline.run(spark, folder).collect()) == Counter(range(n_documents))
+
+
+def test_a_run_goes_on_from_the_stage_that_failed(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def keeping(condition):
+        def stage(spark, docs, data_dir):
+            calls.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    def build(folder, *conditions):
+        stages = [(f"stage_{n}", keeping(each)) for n, each in enumerate(conditions)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.build_corpus(spark, folder, str(tmp_path / "output"))
+
+    rows = [(n, prose(n, 5), "a") for n in range(4)]
+    folder, failing = write_tables(tmp_path, rows, []), "1 / (doc_id - 2) > 0"
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        build(folder, "doc_id > 0", failing)
+    assert ids(build(folder, "doc_id > 0", "doc_id < 3").collect()) == Counter([1, 2])
+    assert calls == ["doc_id > 0", failing, "doc_id < 3"]
+
+    (tmp_path / "other").mkdir()
+    with pytest.raises(FileExistsError):
+        build(write_tables(tmp_path / "other", rows, []), "doc_id > 0")
