@@ -61,18 +61,20 @@ def link_replies(messages: DataFrame, scope: str | None = None) -> DataFrame:
         )
         .withColumn("text", _own_words(F.col("plain")))
         .withColumn("passages", _passages(F.col("plain"), F.col("scope")))
+        .withColumn("serial", F.monotonically_increasing_id())
         .drop("plain", "scope")
     ).rows
     message = F.struct("sent", "message_id", "node").alias("message")
     quotes = _find_originals(parsed.select(message, F.inline("passages")))
     parents = materialize(_choose_parents(quotes))
     placed = (
-        parsed.select("node", "message_id", "sent")
-        .distinct()
+        parsed.groupBy("node", "message_id", "sent")
+        .agg(F.min("serial").alias("serial"))
         .join(parents.rows, "node", "left")
         .join(_find_roots(parents.rows), "node", "left")
         .selectExpr(
             "node",
+            "serial",
             "sent",
             "message_id",
             "parent_id",
@@ -82,10 +84,10 @@ def link_replies(messages: DataFrame, scope: str | None = None) -> DataFrame:
         )
     )
     turns = materialize(with_rank(placed, ["sent", "message_id", "node"], ["root"]))
+    # The stored serial picks one of a message's repeated rows, so no text is sorted to drop them.
     return (
-        parsed.select("node", "role", "text")
-        .dropDuplicates(["node"])
-        .join(turns.for_join(), "node")
+        parsed.select("serial", "role", "text")
+        .join(turns.for_join(), "serial")
         .selectExpr(
             "conversation_id",
             "position AS turn",
