@@ -25,7 +25,7 @@ PASSAGE_KEY = ["id", "version", "origin"]
 MAX_OCCURRENCES = 256
 BYTES_AT_ONCE = 1 << 16
 
-_SEGMENTS = "id long, version int, origin int, start int, stop int, anchor long, occurrences int"
+_SEGMENTS = "id long, version long, origin int, start int, stop int, anchor long, occurrences int"
 _POSITION_MASK = np.uint64((1 << 24) - 1)
 
 

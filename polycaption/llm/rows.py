@@ -15,7 +15,7 @@ def document_key() -> list[Column]:
     """A key that is never null: the ``id``, with null last, and the text's hash as ``version``."""
     return [
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"),
-        F.hash(text_or_empty()).alias("version"),
+        F.xxhash64(text_or_empty()).alias("version"),
     ]
 
 

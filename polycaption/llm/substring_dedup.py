@@ -47,7 +47,7 @@ INDEX_BYTES = 1 << 17
 MAX_LENGTH = 1 << 16
 
 # A repeat covers the bytes [origin, stop). A row with content is a passage for the next sweep.
-_FINDINGS = "id long, version int, origin int, stop int, content binary"
+_FINDINGS = "id long, version long, origin int, stop int, content binary"
 
 
 def mark_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
