@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser
 from collections.abc import Sequence
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
@@ -12,12 +13,16 @@ from polycaption.functions.columns import SchemaError
 from polycaption.session import build_session
 
 
-def build_parser() -> ArgumentParser:
-    """The parser of all subcommands. The chosen one's function is returned as ``run``."""
-    parser = ArgumentParser(prog="polycaption", description="Jobs on image-caption tables.")
+def build_parser(
+    prog: str = "polycaption",
+    description: str = "Jobs on image-caption tables.",
+    modules: Sequence[ModuleType] = (batch, streams),
+) -> ArgumentParser:
+    """The parser of the modules' subcommands. The chosen one's function is returned as ``run``."""
+    parser = ArgumentParser(prog=prog, description=description)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     subcommands = parser.add_subparsers(required=True, metavar="JOB")
-    members = [*vars(batch).values(), *vars(streams).values()]
+    members = [member for module in modules for member in vars(module).values()]
     for run, arguments in (member for member in members if isinstance(member, Command)):
         job = subcommands.add_parser(
             run.__name__.replace("_", "-"),
@@ -32,8 +37,12 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    parser = build_parser()
+    """Run the caption job that the arguments name."""
+    run_job(build_parser(), argv)
+
+
+def run_job(parser: ArgumentParser, argv: Sequence[str] | None) -> None:
+    """Run the chosen subcommand. An unusable input or output ends it with a one-line message."""
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("polycaption").setLevel(logging.INFO)
