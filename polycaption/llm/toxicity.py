@@ -4,13 +4,14 @@ The model is fitted on a bounded sample of labelled texts and has a bounded size
 pass over the corpus, without a shuffle.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polycaption.functions.columns import require_columns
@@ -21,6 +22,7 @@ from polycaption.llm.rows import readable_text
 from polycaption.llm.terms import Terms, hashed_terms
 from polycaption.session import ship_package
 from polycaption.sources.scratch import StoredTable, materialize
+from polycaption.sources.storage import Storage
 
 HASH_BITS = 40
 # The beginnings of a word count as terms too, so that its inflections are learnt together.
@@ -29,6 +31,8 @@ STEM_LENGTHS = (3, 4, 5, 6, 7)
 MIN_EVIDENCE = 4.0
 # What a unit of weight costs a term without such a link, in summed log loss.
 WEIGHT_PENALTY = 8.0
+# A saved model holds the buckets of this text, which show whether terms are still hashed alike.
+_PROBE = "Wording, words and WORDS: 1 größeres Wort."
 
 
 @dataclass(frozen=True)
@@ -46,6 +50,21 @@ class ToxicityModel:
         ]
         return np.concatenate([np.empty(0), *scores])
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new JSON file, so that later deliveries are scored alike."""
+        content = {"probe": _probe_buckets(), "buckets": self.buckets, **vars(self.machine)}
+        Storage(spark).create(path, json.dumps(content, default=lambda x: x.tolist()).encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read a saved model. One whose terms were cut or hashed in another way is refused."""
+        saved = json.loads(Storage(spark).read_text(path))
+        if saved.get("probe") != _probe_buckets():
+            raise ValueError(f"{path} is not a toxicity model of this version; fit it again")
+        weights, factors = np.array(saved["weights"]), np.array(saved["factors"], ndmin=2)
+        machine = FactorizationMachine(saved["bias"], weights, factors[: len(weights)])
+        return cls(np.array(saved["buckets"], np.int64), machine)
+
 
 def fit_toxicity(
     docs: DataFrame,
@@ -144,6 +163,10 @@ def _term_sets(texts: pa.Array) -> Iterator[Terms]:
         yield Terms(keys & (1 << HASH_BITS) - 1, keys >> HASH_BITS, n_texts)
 
 
+def _probe_buckets() -> list[int]:
+    return next(_term_sets(pa.array([_PROBE]))).hashes.tolist()
+
+
 def _terms_column(buckets: np.ndarray | None = None) -> Column:
     """The ``terms`` of the text: all its buckets, or the places of those among the given ones."""
 
