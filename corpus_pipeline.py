@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, with the operators of ``polycaption.llm``.
 
 Each stage is a function of ``(spark, docs, data_dir)``. Its result is written as Parquet and read
-again as the next stage's input. All stages but the last return the columns of their input.
+again as the next stage's input. All stages but the last return the columns of their input, whatever
+these are called. Every stage reads whole texts of any length, and passes an empty table on as one.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
 
@@ -36,19 +37,31 @@ from polycaption.sources.storage import join_path
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling draws towards those labelled good."""
+    """Keep the documents that importance resampling draws towards those labelled good.
+
+    Null and empty texts weigh as neither good nor bad. Rows whose keys tie, as repeated rows do,
+    stay or go together. Unless there are labels of both kinds, all rows stay.
+    """
     labels = read_table(spark, data_dir, "labels")
     drawn = select_by_quality(docs.select("doc_id", "text", whole_row()), labels)
     return unpack_row(drawn.where("selected"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group whose fingerprints of 4-word shingles are within 4 bits."""
+    """Keep one document of each group whose fingerprints of 4-word shingles are within 4 bits.
+
+    The smallest id stays, with null as the largest, and of repeated rows one. Null, empty and blank
+    texts are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut every 100-byte string that occurred before. A document with nothing left goes."""
+    """Cut every 100-byte string that occurred before. A document with nothing left goes.
+
+    Null, empty and short texts stay as they are. Null ids come last, and repeated rows are cut
+    alike, not against each other. ``n_chars`` is brought up to date.
+    """
     cut = remove_repeats(docs, min_length=100)
     if has_column(docs, "n_chars"):
         return cut.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
@@ -56,14 +69,22 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Weigh the sources 5, 2, 1 in turn. A document appears once for each time it is taken."""
+    """Weigh the sources 5, 2, 1 in turn. A document appears once for each time it is taken.
+
+    The null source is the last one, and null and empty texts have no size. Rows of one source that
+    share an id are taken equally often.
+    """
     carried = docs.select("doc_id", "source", "text", whole_row())
     mixed = mix_sources(carried, cyclic_weights(docs, SOURCE_WEIGHTS), max_epochs=MAX_EPOCHS)
     return unpack_row(repeat_copies(mixed))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise every row and give each piece, with its ids, a place in a sequence."""
+    """Tokenise every row and give each piece, with its ids, a place in a sequence.
+
+    A null or empty text is the end token alone, and only a text longer than a sequence is cut.
+    Repeated rows are each packed, and pieces of equal length are placed in input order.
+    """
     return pack_pieces(training_pieces(docs), SEQUENCE_TOKENS).pieces
 
 
