@@ -1,4 +1,4 @@
-"""Counting the links inside large groups of similar vectors, without listing them.
+"""Finding and counting the links inside large groups of similar vectors, without listing them.
 
 Any two vectors within half the linking angle of their crowd's mean are linked, by the triangle
 inequality. That *core* is counted by a sum, so a tight crowd costs linear time at any size. Only
@@ -10,9 +10,10 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from polycaption.llm.components import spanning_links
 from polycaption.operators.joins import lookup
 from polycaption.sources.scratch import StoredTable, materialize
 
@@ -38,21 +39,42 @@ def count_links(members: StoredTable, threshold: float) -> DataFrame:
         F.expr("sum(if(in_core, copies, 0)) AS core_copies"),
     )
     sized = lookup(placed, materialize(shapes), "root")
-    # The rim's slices are numbered first. They meet every slice, and the core's meet only them.
-    own = "if(in_core, rim + pmod(xxhash64(node), core), pmod(xxhash64(node), rim))"
-    compared = (
-        sized.where("rim > 0")
-        .selectExpr("*", f"{own} AS own")
-        .selectExpr("*", "explode(sequence(0, rim + if(in_core, 0, core) - 1)) AS other")
-        .selectExpr("*", "least(own, other) AS low", "greatest(own, other) AS high")
-        .select("root", "low", "high", "own", "node", "copies", "embedding")
-        .groupBy("root", "low", "high")
-        .applyInArrow(lambda tile: _count_tile(tile, threshold), "node long, counted long")
+    compared = _tiles(sized, "root", "copies").applyInArrow(
+        lambda tile: _count_tile(tile, threshold), "node long, counted long"
     )
     certain = sized.where("in_core").selectExpr("node", "core_copies - copies")
     return compared.union(certain).groupBy("node").agg(F.sum("counted").alias("counted"))
 
 
+def divided_runs(members: DataFrame, window: int) -> StoredTable:
+    """Each ``run`` that is longer than the window and holds more than one ``root``.
+
+    In a run of several slices the largest component is the core, as it is connected already.
+    """
+    return materialize(
+        members.groupBy("run", "root")
+        .agg(F.count("*").alias("n"))
+        .groupBy("run")
+        .agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("largest"))
+        .where(f"n > {window} AND n > largest.n")
+        .selectExpr("run", "n", f"if(n > {SLICE_ROWS}, largest, NULL) AS largest")
+        .selectExpr(
+            "run",
+            "largest.root AS core_root",
+            f"ceil((n - nvl(largest.n, 0)) / {SLICE_ROWS}) AS rim",
+            f"ceil(nvl(largest.n, 0) / {SLICE_ROWS}) AS core",
+        )
+    )
+
+
+def joining_links(members: DataFrame, runs: StoredTable, threshold: float) -> DataFrame:
+    """Links ``(a, b)`` between roots that connect all components that touch in one of the runs."""
+    sized = lookup(members, runs, "run", "inner").selectExpr("*", "root <=> core_root AS in_core")
+    return _tiles(sized, "run", "root").applyInArrow(
+        lambda tile: _join_tile(tile, threshold), "a long, b long"
+    )
+
+
 def unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Finite, non-zero vectors of one length as rows of length 1, in double precision."""
     matrix = pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(len(embeddings), -1)
@@ -81,6 +103,35 @@ def _norm(vector: str) -> Column:
     return F.sqrt(_dot(vector, vector))
 
 
+def _tiles(sized: DataFrame, group: str, carried: str) -> GroupedData:
+    """The rows of each group in tiles, so that all pairs meet except those within the core."""
+    # The rim's slices are numbered first. They meet every slice, and the core's meet only them.
+    own = "if(in_core, rim + pmod(xxhash64(node), core), pmod(xxhash64(node), rim))"
+    return (
+        sized.where("rim > 0")
+        .selectExpr("*", f"{own} AS own")
+        .selectExpr("*", "explode(sequence(0, rim + if(in_core, 0, core) - 1)) AS other")
+        .selectExpr("*", "least(own, other) AS low", "greatest(own, other) AS high")
+        .select(group, "low", "high", "own", "node", carried, "embedding")
+        .groupBy(group, "low", "high")
+    )
+
+
+def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """A spanning forest of the roots that are linked between two slices, or within one."""
+    own, roots = tile["own"].to_numpy(), tile["root"].to_numpy()
+    low, high = (np.flatnonzero(own == tile[side][0].as_py()) for side in ("low", "high"))
+    units = unit_vectors(tile["embedding"])
+    others, (a, b) = units[high].T, np.empty((2, 0), np.int64)
+    for start in range(0, len(low), ROWS_AT_ONCE):
+        rows = low[start : start + ROWS_AT_ONCE]
+        linked = (units[rows] @ others >= threshold) & (roots[rows, None] != roots[high])
+        if linked.any():
+            left, right = np.nonzero(linked)
+            a, b = spanning_links(np.append(a, roots[rows[left]]), np.append(b, roots[high[right]]))
+    return pa.table({"a": a, "b": b})
+
+
 def _count_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """The links between two slices, or within one, as a count per node."""
     own, copies = tile["own"].to_numpy(), tile["copies"].to_numpy()

@@ -5,10 +5,12 @@ vector's key is the string of sides on which it lies of 63 random hyperplanes. V
 angle share long prefixes, so after a lexicographic sort each is compared with just the next few.
 The verified pairs of all passes are united.
 
-A window cannot show a vector all its partners in a crowd that is larger than the window. The passes
-do connect such a crowd, and ``crowds`` then counts its links exactly.
+A window cannot show a vector all its partners in a run of one key prefix that is longer than the
+window. Such a run is compared in full, so the chance of finding a link does not depend on how many
+other vectors lie nearby. ``crowds`` does this, and then counts the links of each component exactly.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial, reduce
 from itertools import pairwise
@@ -21,20 +23,22 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from polycaption.functions.columns import require_columns
 from polycaption.llm.arrays import run_starts
-from polycaption.llm.components import spanning_links, with_roots
-from polycaption.llm.crowds import count_links, unit_vectors
+from polycaption.llm.components import connected_components, spanning_links, with_roots
+from polycaption.llm.crowds import count_links, divided_runs, joining_links, unit_vectors
 from polycaption.operators.joins import lookup
 from polycaption.operators.ranking import with_running_total
 from polycaption.session import ship_package
 from polycaption.sources.scratch import StoredTable, materialize
 
 KEY_BITS = 63
+# The greatest chance that two vectors right at the threshold share a run in none of the passes.
+MISS_CHANCE = 1e-6
 # Rows at the seams of the sorted order are compared in tiles of this many positions.
 TILE_ROWS = 1024
 # Each pass shuffles every vector, so only this many passes are on disk at a time.
 PASSES_AT_ONCE = 2
 
-_PAIR = pa.schema([(name, pa.int64()) for name in ("a", "b", "a_copies", "b_copies")])
+_PAIR = pa.schema([(name, pa.int64()) for name in ("a", "b")])
 # One of a task's first or last rows, with the ``step`` in rows to the next of these.
 _SEAM = pa.schema([(name, pa.int64()) for name in ("position", "step", "node")])
 _FINDINGS = pa.schema({"pair": pa.struct(_PAIR), "seam": pa.struct(_SEAM)})
@@ -49,6 +53,9 @@ def near_duplicate_vectors(
     same length and a cosine of at least ``threshold`` in double precision. ``n_links`` counts the
     other rows linked directly. A component is named by its smallest id, and that row is ``kept``.
 
+    A link is overlooked with at most ``MISS_CHANCE``, however dense the vectors are. The time to
+    compare a run grows with the square of its length; more ``passes`` make the runs shorter.
+
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing.
     Equal vectors always link, and are searched as one. Rows with a null or repeated id keep their
     own result row; a component whose ids are all null has a null name.
@@ -68,8 +75,13 @@ def near_duplicate_vectors(
         .withColumn("node", F.monotonically_increasing_id())
     )
     described.discard()
-    pairs = _sorted_passes(points.rows, threshold, passes, window, seed).rows
-    outcome = materialize(_summarise(points.rows, pairs, threshold, window))
+    pairs = _sorted_passes(points.rows, threshold, passes, window, seed)
+    links = pairs.rows.mapInArrow(_thin_out, "a long, b long")
+    rooted = materialize(with_roots(points.rows, links))
+    points.discard()
+    pairs.discard()
+    joined = _join_long_runs(rooted.rows, threshold, passes, window, seed)
+    outcome = materialize(_summarise(joined, threshold))
     return (
         lookup(ids.rows, outcome, "point")
         .selectExpr(
@@ -106,10 +118,10 @@ def _sorted_passes(
         keys = _sort_keys(range(first, min(first + PASSES_AT_ONCE, passes)), seed)
         swept = (
             points.select("*", F.posexplode(keys).alias("pass", "key"))
-            .drop("point", "first_id")
+            .drop("point", "first_id", "copies")
             .orderBy("pass", "space", "key", "node")
             .withColumn("position", F.monotonically_increasing_id())
-            .select("position", "node", "copies", "space", "embedding")
+            .select("position", "node", "space", "embedding")
             .mapInArrow(sweep, from_arrow_schema(_FINDINGS))
         )
         found.append(materialize(swept.withColumn("sort", F.lit(first))))
@@ -136,7 +148,7 @@ def _across_seams(
     return (
         points.join(placed.for_join(), "node")
         .withColumn("tile", F.explode(F.expr(tiles)))
-        .select("tile", "position", "node", "copies", "space", "embedding")
+        .select("tile", "position", "node", "space", "embedding")
         .groupBy("tile")
         .applyInArrow(
             lambda rows: _neighbours(rows.sort_by("position"), threshold, window),
@@ -145,25 +157,55 @@ def _across_seams(
     )
 
 
-def _summarise(points: DataFrame, pairs: DataFrame, threshold: float, window: int) -> DataFrame:
+def _join_long_runs(
+    rooted: DataFrame, threshold: float, passes: int, window: int, seed: int
+) -> DataFrame:
+    """The points with one ``root`` for all components that link within a run of any pass."""
+    bits = _prefix_bits(threshold, passes)
+    # Without a prefix, all passes have the same runs.
+    numbers = range(passes if bits else 1)
+
+    def in_runs(some: range) -> DataFrame:
+        run = f"concat_ws(':', pass + {some.start}, shiftright(key, {KEY_BITS - bits}), space)"
+        keyed = rooted.select("*", F.posexplode_outer(_sort_keys(some, seed)).alias("pass", "key"))
+        return keyed.selectExpr(f"{run} AS run", "node", "root", "embedding")
+
+    runs = divided_runs(in_runs(numbers), window)
+    if not runs.n_rows:
+        return rooted
+    found = [
+        materialize(joining_links(in_runs(numbers[first:][:PASSES_AT_ONCE]), runs, threshold))
+        for first in numbers[::PASSES_AT_ONCE]
+    ]
+    merged = connected_components(reduce(DataFrame.union, (each.rows for each in found)))
+    for each in [*found, runs]:
+        each.discard()
+    moves = merged.select(F.col("node").alias("root"), F.col("root").alias("above"))
+    moved = lookup(rooted, moves, "root")
+    return moved.withColumn("root", F.coalesce("above", "root")).drop("above")
+
+
+def _prefix_bits(threshold: float, passes: int) -> int:
+    """The longest key prefix that linked vectors share in some pass, but for ``MISS_CHANCE``."""
+    same_side = 1 - math.acos(threshold) / math.pi
+    return max(n for n in range(KEY_BITS + 1) if (1 - same_side**n) ** passes <= MISS_CHANCE)
+
+
+def _summarise(rooted: DataFrame, threshold: float) -> DataFrame:
     """Each ``point`` with its ``component_id`` and the ``n_links`` of each of its copies."""
-    rooted = with_roots(points, pairs.select("a", "b").mapInArrow(_thin_out, "a long, b long"))
     components = rooted.groupBy("root").agg(
-        F.min("first_id").alias("component_id"), F.count("*").alias("n_points")
+        F.min("first_id").alias("component_id"),
+        F.count("*").alias("n_points"),
+        F.sum("copies").alias("n_rows"),
     )
     members = lookup(rooted, materialize(components), "root")
-    counts = (
-        pairs.selectExpr("stack(2, a, b_copies, b, a_copies) AS (node, counted)")
-        .groupBy("node")
-        .agg(F.sum("counted").alias("counted"))
-    )
-    crowded = members.where(F.col("n_points") > window)
+    # In a component of one or two points, every row links with all the others.
+    crowded = members.where("n_points > 2")
     crowds = materialize(crowded.select("root", "node", "copies", "embedding"))
-    if crowds.n_rows:
-        both = counts.union(count_links(crowds, threshold))
-        counts = both.groupBy("node").agg(F.max("counted").alias("counted"))
-    return members.join(counts, "node", "left").selectExpr(
-        "point", "component_id", "coalesce(counted, 0) + copies - 1 AS n_links"
+    if not crowds.n_rows:
+        return members.selectExpr("point", "component_id", "n_rows - 1 AS n_links")
+    return members.join(count_links(crowds, threshold), "node", "left").selectExpr(
+        "point", "component_id", "coalesce(counted + copies, n_rows) - 1 AS n_links"
     )
 
 
@@ -219,7 +261,7 @@ def _thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _neighbours(rows: pa.Table, threshold: float, window: int) -> pa.Table:
     """The links among rows in order of ``position`` that are at most ``window`` positions apart."""
-    positions, nodes, copies = (rows[name].to_numpy() for name in ("position", "node", "copies"))
+    positions, nodes = (rows[name].to_numpy() for name in ("position", "node"))
     found = [np.empty((2, 0), np.int64)]
     for start, stop in pairwise([*run_starts(rows["space"].to_numpy()), len(rows)]):
         units = unit_vectors(rows["embedding"][start:stop])
@@ -231,7 +273,7 @@ def _neighbours(rows: pa.Table, threshold: float, window: int) -> pa.Table:
     # Where one pass ends and the next begins, a point can stand next to itself.
     pairs = pairs[:, nodes[pairs[0]] != nodes[pairs[1]]]
     a, b = np.where(nodes[pairs[0]] < nodes[pairs[1]], pairs, pairs[::-1])
-    return pa.table({"a": nodes[a], "b": nodes[b], "a_copies": copies[a], "b_copies": copies[b]})
+    return pa.table({"a": nodes[a], "b": nodes[b]})
 
 
 @lru_cache(maxsize=32)

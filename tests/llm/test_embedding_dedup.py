@@ -30,6 +30,18 @@ def test_a_crowd_larger_than_the_window_is_counted_exactly(spark, without_broadc
     assert rows_of(found) == brute_force.vector_groups(np.arange(len(labels)), vectors, labels)
 
 
+def test_links_are_found_in_a_loose_crowd_that_fills_the_windows(
+    spark, without_broadcasts, monkeypatch
+):
+    # The typical cosine is 0.95, so nearly all of a vector's neighbours fall short of a link.
+    monkeypatch.setattr(crowds, "SLICE_ROWS", 300)
+    draw = np.random.default_rng(3)
+    vectors = (1 + 0.23 * draw.normal(size=(1500, 32))).astype(np.float32)
+    labels = draw.choice(2, len(vectors), p=[0.85, 0.15])
+    found = near_duplicate_vectors(as_table(spark, vectors, labels), passes=6, window=4)
+    assert rows_of(found) == brute_force.vector_groups(np.arange(len(labels)), vectors, labels)
+
+
 @pytest.mark.parametrize("window", [3, 20])
 def test_windows_reach_across_batches_and_tasks(
     spark, without_broadcasts, configure, monkeypatch, window
