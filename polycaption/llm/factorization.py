@@ -46,10 +46,10 @@ class FactorizationMachine:
         self, terms: np.ndarray, owners: np.ndarray, n_texts: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Probabilities, factor sums and pair scales; linear in the terms, not in their pairs."""
-        starts = run_starts(owners)
+        starts, factors = run_starts(owners), self.factors.take(terms, axis=0)
         sums = np.zeros((n_texts, self.factors.shape[1]))
-        sums[owners[starts]] = np.add.reduceat(self.factors.take(terms, axis=0), starts)
-        squares = np.bincount(owners, (self.factors**2).sum(axis=1)[terms], n_texts)
+        sums[owners[starts]] = np.add.reduceat(factors, starts)
+        squares = np.bincount(owners, np.einsum("ij,ij->i", factors, factors), n_texts)
         # Pairs grow with the square of a text's length, and would drown the weights of a long one.
         scales = 1 / np.sqrt(np.maximum(np.bincount(owners, minlength=n_texts), 1))
         pairs = ((sums**2).sum(axis=1) - squares) / 2
@@ -64,10 +64,12 @@ def fit_machine(
     penalties: np.ndarray,
     rank: int,
     seed: int,
+    factor_penalties: np.ndarray | float = FACTOR_PENALTY,
 ) -> FactorizationMachine:
     """Minimise the penalised log loss with Adam, on random batches of whole texts.
 
     ``penalties`` holds each term's price for its absolute weight, which keeps most weights at 0.
+    ``factor_penalties`` is the price of squared factors, for each term or for all.
     """
     random = np.random.default_rng(seed)
     n_terms, n_texts, n_positive = len(penalties), len(labels), labels.sum()
@@ -76,11 +78,13 @@ def fit_machine(
     batch_size = min(n_texts, max(64, TERMS_PER_STEP * n_texts // max(len(terms), 1)))
     # One row per term: its weight, then its factors. The last row holds the bias.
     table = np.zeros((n_terms + 1, 1 + rank))
-    table[:-1, 1:] = random.normal(0, 0.01, (n_terms, rank))
+    occurs = np.zeros(n_terms, bool)
+    occurs[terms] = True
+    table[:-1, 1:] = random.normal(0, 0.01, (n_terms, rank)) * occurs[:, None]
     table[-1, 0] = np.log((n_positive + 0.5) / (n_texts - n_positive + 1))
     gradient, mean, variance = np.zeros((3, *table.shape))
     weights, factors = table[:-1, 0], table[:-1, 1:]
-    for step in range(1, STEPS + 1 if n_terms else 0):
+    for step in range(1, STEPS + 1 if len(terms) else 0):
         batch = random.choice(n_texts, batch_size, replace=False)
         gradient[-1, 0], gradient[:-1, 0], gradient[:-1, 1:] = FactorizationMachine(
             table[-1, 0], weights.copy(), factors.copy()
@@ -97,5 +101,5 @@ def fit_machine(
         table -= rates * mean / (1 - 0.9**step)
         shrinkage = rates[:-1, 0] * penalties
         weights -= np.clip(weights, -shrinkage, shrinkage)
-        factors /= 1 + rates[:-1, 1:] * FACTOR_PENALTY
+        factors /= 1 + rates[:-1, 1:] * np.reshape(factor_penalties, (-1, 1))
     return FactorizationMachine(float(table[-1, 0]), weights.copy(), factors.copy())

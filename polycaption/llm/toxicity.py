@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from polycaption.functions.columns import require_columns
 from polycaption.llm.arrays import run_starts
-from polycaption.llm.factorization import FactorizationMachine, fit_machine
+from polycaption.llm.factorization import FACTOR_PENALTY, FactorizationMachine, fit_machine
 from polycaption.llm.labelled import labelled_sample
 from polycaption.llm.rows import readable_text
 from polycaption.llm.terms import Terms, hashed_terms
@@ -25,19 +25,24 @@ from polycaption.sources.scratch import StoredTable, materialize
 from polycaption.sources.storage import Storage
 
 HASH_BITS = 40
+# Terms without parameters of their own are hashed into so many shared ones. The number is odd
+# because most buckets are even.
+SHARED_SLOTS = 2**15 - 1
 # The beginnings of a word count as terms too, so that its inflections are learnt together.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 # The log likelihood ratio from which a term's link with the label is not put down to chance.
 MIN_EVIDENCE = 4.0
 # What a unit of weight costs a term without such a link, in summed log loss.
 WEIGHT_PENALTY = 8.0
+# Shared factors cost more, or the many rare terms of a text would learn its label by heart.
+SHARED_FACTOR_PENALTY = 32.0
 # A saved model holds the buckets of this text, which show whether terms are still hashed alike.
 _PROBE = "Wording, words and WORDS: 1 größeres Wort."
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hash buckets that have parameters, in ascending order, and the machine over them."""
+    """The ascending buckets with parameters of their own, and the machine over all terms."""
 
     buckets: np.ndarray
     machine: FactorizationMachine
@@ -59,10 +64,11 @@ class ToxicityModel:
     def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
         """Read a saved model. One whose terms were cut or hashed in another way is refused."""
         saved = json.loads(Storage(spark).read_text(path))
-        if saved.get("probe") != _probe_buckets():
+        n_shared = len(saved.get("weights", ())) - len(saved.get("buckets", ()))
+        if saved.get("probe") != _probe_buckets() or n_shared != SHARED_SLOTS:
             raise ValueError(f"{path} is not a toxicity model of this version; fit it again")
-        weights, factors = np.array(saved["weights"]), np.array(saved["factors"], ndmin=2)
-        machine = FactorizationMachine(saved["bias"], weights, factors[: len(weights)])
+        weights, factors = np.array(saved["weights"]), np.array(saved["factors"])
+        machine = FactorizationMachine(saved["bias"], weights, factors)
         return cls(np.array(saved["buckets"], np.int64), machine)
 
 
@@ -78,9 +84,10 @@ def fit_toxicity(
     """Learn the label ``toxic`` from the texts alone.
 
     Spark counts the terms of a sample of at most ``max_rows`` whole texts, and picks at most
-    ``max_buckets`` hash buckets, each of which gets a weight and ``rank`` factors. The machine is
-    then fitted on as many of these texts as hold ``max_terms`` such terms between them. Rank 0 is a
-    linear model. Copies of a text count once, or all its words would seem to explain its label.
+    ``max_buckets`` hash buckets, each of which gets a weight and ``rank`` factors of its own. All
+    other terms are hashed into a table of shared weights and factors. The machine is then fitted on
+    all terms of as many texts as hold ``max_terms`` picked terms between them. Rank 0 is a linear
+    model. Copies of a text count once, or all its words would seem to explain its label.
     See ``labelled_sample`` for odd labels. Without any, every text scores one third.
     """
     ship_package(docs.sparkSession)
@@ -90,7 +97,8 @@ def fit_toxicity(
     buckets = chosen["bucket"].to_numpy()
     numbered = materialize(sample.rows.select("draw", "label", _terms_column(buckets)))
     sample.discard()
-    sizes = np.array(sorted(numbered.rows.select("draw", F.size("terms")).collect())).reshape(-1, 2)
+    n_picked = F.size(F.filter("terms", lambda place: place < len(buckets)))
+    sizes = np.array(sorted(numbered.rows.select("draw", n_picked).collect())).reshape(-1, 2)
     fitting = sizes[np.cumsum(sizes[:, 1]) <= max_terms, 0].tolist()
     within = F.col("draw") <= fitting[-1] if fitting else F.lit(False)
     rows = numbered.rows.where(within).toArrow().sort_by("draw")
@@ -99,9 +107,10 @@ def fit_toxicity(
         pc.list_flatten(rows["terms"]).to_numpy(),
         pc.list_parent_indices(rows["terms"]).to_numpy(),
         rows["label"].to_numpy(),
-        chosen["penalty"].to_numpy(),
+        np.append(chosen["penalty"].to_numpy(), np.full(SHARED_SLOTS, WEIGHT_PENALTY)),
         rank,
         seed,
+        np.repeat([FACTOR_PENALTY, SHARED_FACTOR_PENALTY], [len(buckets), SHARED_SLOTS]),
     )
     return ToxicityModel(buckets, machine)
 
@@ -110,7 +119,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     """Add each whole text's ``score`` from 0 to 1, and ``predicted``: 1 from the threshold on.
 
     Only the text is read, so equal texts tie and repeated rows stay. Case is ignored. A null or
-    empty text, or one without any known term, gets the model's base rate.
+    empty text gets the model's base rate.
     """
     require_columns(docs, "text")
     ship_package(docs.sparkSession)
@@ -168,22 +177,23 @@ def _probe_buckets() -> list[int]:
 
 
 def _terms_column(buckets: np.ndarray | None = None) -> Column:
-    """The ``terms`` of the text: all its buckets, or the places of those among the given ones."""
+    """The ``terms`` of the text: its buckets, or their places in a model with the given ones."""
+    name, kind = ("long", pa.int64()) if buckets is None else ("int", pa.int32())
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf(f"array<{name}>")
     def terms_of(texts: pa.Array) -> pa.Array:
         lists = []
         for terms in _term_sets(texts):
             values, owners, n_texts = terms if buckets is None else _numbered(terms, buckets)
             offsets = np.searchsorted(owners, np.arange(n_texts + 1))
-            lists.append(pa.ListArray.from_arrays(offsets, values))
-        return pa.chunked_array(lists, pa.list_(pa.int64())).combine_chunks()
+            lists.append(pa.ListArray.from_arrays(offsets, pa.array(values, kind)))
+        return pa.chunked_array(lists, pa.list_(kind)).combine_chunks()
 
     return terms_of("text").alias("terms")
 
 
 def _numbered(terms: Terms, buckets: np.ndarray) -> Terms:
-    """The terms that are among the buckets, each as its place there."""
+    """Each term as its place among the buckets, or else as one of the shared slots after them."""
     places = pc.index_in(terms.hashes, value_set=pa.array(buckets)).fill_null(-1).to_numpy()
-    known = places >= 0
-    return Terms(places[known].astype(np.int64), terms.owners[known], terms.n_texts)
+    shared = len(buckets) + terms.hashes % SHARED_SLOTS
+    return Terms(np.where(places >= 0, places, shared), terms.owners, terms.n_texts)

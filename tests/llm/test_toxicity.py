@@ -58,6 +58,20 @@ def test_it_learns_an_interaction_that_a_linear_model_cannot(spark):
     assert accuracy(rank=0) < 0.8
 
 
+def test_it_learns_the_interactions_of_groups_too_rare_for_buckets_of_their_own(spark):
+    # Each group is named in a twentieth of the texts, and exactly half of those are toxic.
+    groups = [f"{letter}orbs" for letter in "abcdefghijklmnopqrst"]
+    cases = [(n % 2, n // 2 % len(groups)) for n in range(3000)]
+    texts = [
+        f"{prose(n, 9, vocabulary=40)} {('florpy', 'snazzled')[a]} {groups[b]}"
+        for n, (a, b) in enumerate(cases)
+    ]
+    truth = [(n, int(a == b % 2)) for n, (a, b) in enumerate(cases)]
+    docs, labels = documents(spark, texts), table(spark, truth[400:], LABELS)
+    scored = score_toxicity(docs.where("doc_id < 400"), fit_toxicity(docs, labels, max_buckets=64))
+    assert len(set(rows_of(scored.select("doc_id", "predicted"))) & set(truth)) / 400 > 0.97
+
+
 def test_unseen_inflections_odd_rows_and_the_end_of_a_long_text(spark):
     texts = [f"{prose(n, 30)} {'' if n % 4 else f'grumblewort{n}'}" for n in range(400)]
     labels = table(spark, [(n, int(n % 4 == 0)) for n in range(400)], LABELS)
