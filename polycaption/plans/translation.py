@@ -17,6 +17,7 @@ from polycaption.sources.shard_store import NamedStore, ShardStore
 from polycaption.sources.versioned import VersionedTable
 from polycaption.translators import NeuralTranslator, OncePerText, TranslationSettings
 from polycaption.translators.lexicon import JoinedLexicon
+from polycaption.translators.neural import OncePerSegment
 
 
 def translate_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,13 +172,13 @@ MAP_TEXT_BATCHES_SQL = """
 def translate_neural_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate the labelled captions with the pretrained model; needs the ``neural`` extra."""
     captions = batches.spread(load(spark, data_dir, "captions"))
-    return translate.translate_labelled(captions, NeuralTranslator())
+    return translate.translate_labelled(captions, OncePerSegment(NeuralTranslator()))
 
 
 def translate_neural_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate the unlabelled captions with the pretrained model; needs the ``neural`` extra."""
     captions = batches.spread(load(spark, data_dir, "captions_unlabelled"))
-    return translate.translate_unlabelled(captions, NeuralTranslator())
+    return translate.translate_unlabelled(captions, OncePerSegment(NeuralTranslator()))
 
 
 def job_translate_labelled(spark: SparkSession, data_dir: str) -> DataFrame:

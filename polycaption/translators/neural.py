@@ -6,10 +6,17 @@ JMLR 2021). Both libraries are optional and imported on first use.
 
 import functools
 
+import pyarrow as pa
 from pyspark import TaskContext
-
-from polycaption.operators.batches import apply_in_batches
-from polycaption.translators.base import BatchTranslator
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from polycaption.functions.columns import column
+from polycaption.operators.batches import apply_in_batches, python_strings
+from polycaption.session import ship_package, shuffle_partitions
+from polycaption.sources.scratch import materialize
+from polycaption.translators.base import BatchTranslator, TranslationSettings
+from polycaption.translators.distinct import OncePerText
 from polycaption.translators.segments import split_to_fit
 
 DEFAULT_MODEL = "facebook/m2m100_1.2B"
@@ -17,6 +24,8 @@ DEFAULT_MODEL = "facebook/m2m100_1.2B"
 # The model needs some language token on its input, so unlabelled text is marked as English.
 UNLABELLED_SOURCE = "en"
 
+_PART = pa.struct([("segment", pa.string()), ("spacing", pa.string())])
+
 
 class NeuralTranslator(BatchTranslator):
     """Translates with a sequence-to-sequence model that each Python worker loads once.
@@ -81,6 +90,53 @@ class NeuralTranslator(BatchTranslator):
         return tokenizer.batch_decode(token_ids, skip_special_tokens=True)
 
 
+class OncePerSegment(OncePerText):
+    """Runs a ``NeuralTranslator`` on segment rows, so that no task is left with a whole long text.
+
+    Each distinct language and segment is translated once, and Spark regroups the results in order.
+    """
+
+    def translate_distinct(self, texts: DataFrame, settings: TranslationSettings) -> DataFrame:
+        """Explode the texts into segments, translate those, and join them with their spacing."""
+        ship_package(texts.sparkSession)
+
+        @F.arrow_udf("array<struct<segment: string, spacing: string>>")
+        def split(values: pa.Array, sources: pa.Array) -> pa.Array:
+            parts = list(map(self._split, python_strings(values), python_strings(sources)))
+            return pa.array(parts, pa.list_(_PART))
+
+        parts = F.posexplode_outer(split(F.make_valid_utf8("_text"), "_source"))
+        segments = materialize(
+            texts.where("_text IS NOT NULL").select(
+                F.col("_text_key").alias("_whole"), "_source", parts.alias("_place", "_part")
+            )
+        )
+        done = _OnAllTasks(self._translator).add_translation(
+            segments.rows, F.col("_part.segment"), F.col("_source"), settings
+        )
+        piece = F.concat(column(settings.output_col), "_part.spacing").alias("piece")
+        pieces = F.sort_array(F.collect_list(F.struct("_place", piece)))["piece"]
+        return done.groupBy(F.col("_whole").alias("_text_key")).agg(
+            F.array_join(pieces, "").alias("_translation")
+        )
+
+    def _split(self, text: str, source: str | None) -> list[tuple[str, str]]:
+        """Each segment with the spacing after it. Unlabelled text is capped, and not split."""
+        parts = [text] if source is None else split_to_fit(text, self._translator._fits)
+        if len(parts) == 1:
+            return [(text, "")]
+        pairs = zip(parts[::2], [*parts[1::2], ""])
+        return [(part, gap) if part.strip() else ("", part + gap) for part, gap in pairs]
+
+
+class _OnAllTasks(OncePerText):
+    """Deals out the distinct texts, which Spark would otherwise merge into few tasks by bytes."""
+
+    def translate_distinct(self, texts: DataFrame, settings: TranslationSettings) -> DataFrame:
+        dealt = texts.repartition(shuffle_partitions(texts.sparkSession), "_text_key")
+        return super().translate_distinct(dealt, settings)
+
+
 def _task_device() -> str:
     task = TaskContext.get()
     gpus = task.resources().get("gpu") if task else None

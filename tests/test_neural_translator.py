@@ -10,11 +10,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from polycaption.plans import translation
 from polycaption.plans.translation import translate_neural_labelled, translate_neural_unlabelled
 from polycaption.translators import NeuralTranslator, neural
 from polycaption.translators.segments import split_to_fit
 from tests.odd_tables import TABLES
 from tests.stand_ins import transformers
+from tests.support import table
 
 
 @pytest.fixture
@@ -37,6 +39,27 @@ def test_the_model_runs_on_the_workers_and_is_not_loaded_here(spark, odd_dir, ne
     assert not networks
 
 
+def test_segments_are_translated_once_and_in_several_tasks(spark, networks, monkeypatch, tmp_path):
+    class Recording(NeuralTranslator):
+        def _generate(self, texts, *options):
+            with open(tmp_path / str(neural.TaskContext.get().taskAttemptId()), "a") as log:
+                log.writelines(f"{text!r}\n" for text in texts)
+            return super()._generate(texts, *options)
+
+    spark.sparkContext.addPyFile(transformers.__file__)
+    sentences = [f"Satz {n} {'lang ' * 70}aus." for n in range(30)]
+    texts = ["\n\n".join(sentences), " ".join(sentences[::-1]), " " * 999, "", None]
+    captions = table(spark, [(text, "de") for text in texts], "text string, language string")
+    monkeypatch.setattr(translation, "load", lambda *_: captions)
+    monkeypatch.setattr(translation, "NeuralTranslator", Recording)
+    rows = translate_neural_labelled(spark, "").collect()
+    assert len(rows) == len(texts)
+    assert all(row.eng_text == (row.text and row.text.upper()) for row in rows)
+    tasks = [log.read_text().splitlines() for log in tmp_path.iterdir()]
+    assert sorted(sum(tasks, [])) == sorted(map(repr, sentences))
+    assert max(map(len, tasks)) < len(sentences)
+
+
 def test_languages_target_and_cap_reach_a_model_that_is_loaded_once(networks):
     translator = NeuralTranslator()
     assert translator.languages == {"de", "en", "fr"}
